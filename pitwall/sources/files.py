@@ -1,0 +1,89 @@
+"""Plain file access on shared storage that works the same inside and outside Spark tasks."""
+
+import os
+import posixpath
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+from uuid import uuid4
+
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import SparkSession
+
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<authority>//[^/]*)?(?P<path>/.*)?", re.DOTALL)
+
+# Hadoop's names for the file systems that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system spelled out, so that Spark and plain file access agree on its meaning."""
+    if _URI.fullmatch(path):
+        return path.rstrip("/")
+    default = spark.sql("SET fs.defaultFS").first()["value"]
+    if default.startswith("file:"):
+        return f"file:{os.path.abspath(path)}"
+    if not path.startswith("/"):
+        raise ValueError(f"A path on {default} must be absolute: {path!r}")
+    return default.rstrip("/") + posixpath.normpath(path)
+
+
+def without_scheme(path: str) -> str:
+    """The part of `path` after its scheme and host."""
+    uri = _URI.fullmatch(path)
+    return posixpath.normpath(uri["path"] or "/") if uri else os.path.abspath(path)
+
+
+def locate(path: str) -> tuple[FileSystem, str]:
+    """The file system that holds `path`, and the path within it."""
+    uri = _URI.fullmatch(path)
+    if not uri or uri["scheme"] == "file":
+        return LocalFileSystem(), without_scheme(path)
+    scheme = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"])
+    return FileSystem.from_uri(f"{scheme}:{uri['authority'] or '//'}{quote(without_scheme(path))}")
+
+
+def kind(path: str) -> FileType:
+    """Whether `path` is a file, a folder or absent."""
+    filesystem, inner = locate(path)
+    return filesystem.get_file_info(inner).type
+
+
+def exists(path: str) -> bool:
+    return kind(path) != FileType.NotFound
+
+
+def make_folder(path: str) -> None:
+    filesystem, inner = locate(path)
+    filesystem.create_dir(inner)
+
+
+def inside(folder: str, relative_path: str) -> str:
+    """Join a path that came with the data to `folder`, refusing one that could point elsewhere."""
+    if {"", ".", ".."} & set(relative_path.split("/")):
+        raise ValueError(f"Not a plain relative path: {relative_path!r}")
+    return f"{folder}/{relative_path}"
+
+
+@contextmanager
+def whole_file(filesystem: FileSystem, path: str) -> Iterator[NativeFile]:
+    """Write a file that appears only once it is complete, so a lost or repeated task does no harm."""
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid4().hex}.draft"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    filesystem.move(draft, path)
+
+
+def read_text(path: str) -> str:
+    filesystem, inner = locate(path)
+    with filesystem.open_input_stream(inner, compression=None) as stream:
+        return stream.read().decode()
+
+
+def write_text(path: str, text: str) -> None:
+    with whole_file(*locate(path)) as stream:
+        stream.write(text.encode())
