@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cells import cell_text, parse_cell, split_cells
 from pitwall.functions.values import evaluated_once
 from pitwall.operators.joins import join_skewed
-from pitwall.sources.csv_files import CsvLayout, read_cells
+from pitwall.sources.csv_files import CsvLayout, Field, read_cells, read_csv
 from pitwall.sources.landing import is_data_line, is_header_line
 from pitwall.sources.tables import Table
 
@@ -132,6 +132,13 @@ def infer_types(spark: SparkSession, path: str, names: Sequence[str]) -> DataFra
     )
 
 
+def read_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The CSV files at `path` under `names` and the types that `infer_types` finds, at the cost of a second pass."""
+    columns = infer_types(spark, path, names).collect()
+    fields = [Field(f"_c{column['column_no']}", column["inferred_type"], column["column_name"]) for column in sorted(columns)]
+    return read_csv(spark, path, CsvLayout("inferred", tuple(fields))).toDF(*names)
+
+
 def _narrowest_type(text: Column) -> Column:
     """The place in `_INFERRED_TYPES` of the first type that `text` fits; null for an empty cell."""
     return F.coalesce(

@@ -46,8 +46,8 @@ def summarize_bronze(
         "location",
         "country",
         "altitude",
-        rules.race_type().alias("race_type"),
-        rules.near_equator().alias("near_equator"),
+        rules.race_type(),
+        rules.near_equator(),
     )
     return summarize_seasons(weighted_silver(races, labelled, rules, by), "silver_rows", by)
 

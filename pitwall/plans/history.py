@@ -68,7 +68,7 @@ def circuit_as_of_update(
     return (
         answered.select("update_id", "race_id", "circuit_id", "previous.*")
         .fillna({"origin": "none"})
-        .withColumn("altitude_category", rules.altitude_category())
+        .select("*", rules.altitude_category())
     )
 
 

@@ -57,7 +57,7 @@ def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:
     A log beside the table keeps every update that has won so far, withdrawals too. A batch competes with
     it, so an older update that arrives late undoes nothing.
     """
-    log = Table(table.spark, table.catalog, table.schema, f"{table.name}_applied_updates")
+    log = table.sibling("applied_updates")
     needed = {*table.read().columns, *UPDATE_ORDER, "is_deleted"}
     candidates = batch.select(*(name for name in batch.columns if name in needed), F.lit(False).alias("is_logged"))
     if log.exists():

@@ -28,8 +28,8 @@ def highest_circuits(races: DataFrame, circuits: DataFrame, rules: SilverRules =
         "circuit_ref",
         "country",
         "altitude",
-        rules.race_type().alias("race_type"),
-        rules.near_equator().alias("near_equator"),
+        rules.race_type(),
+        rules.near_equator(),
     )
     preference = F.struct(
         -F.col("altitude").cast("bigint"),

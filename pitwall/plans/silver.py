@@ -16,8 +16,6 @@ from pitwall.plans.layers import CIRCUITS_TABLE, RACES_TABLE, SILVER_TABLE
 from pitwall.sources.tables import Table
 
 _FROM_RACE = ("race_id", "round", "circuit_id", "name_race", "ingestion_date", "race_year")
-_DERIVED = ("altitude_category", "years_diferences", "lat_diff", "race_type", "near_equator")
-SILVER_COLUMNS = (*_FROM_RACE, *CIRCUIT_VALUES, *_DERIVED)
 EXPORT_ORDER = ("race_id", "race_year", "circuit_id", "name_race", "circuit_ref")
 
 
@@ -42,18 +40,18 @@ class SilverRules:
 
     def race_age(self) -> Column:
         run_year = F.year(F.current_date()) if self.run_year is None else F.lit(self.run_year)
-        return F.try_subtract(run_year, F.col("race_year"))
+        return F.try_subtract(run_year, F.col("race_year")).alias("years_diferences")
 
     def altitude_category(self) -> Column:
         if self.altitude_rule is not None:
-            return apply_rule(self.altitude_rule, F.col("altitude"))
-        return labels.altitude_category(F.col("altitude"), self.altitude_limits)
+            return apply_rule(self.altitude_rule, F.col("altitude")).alias("altitude_category")
+        return labels.altitude_category(F.col("altitude"), self.altitude_limits).alias("altitude_category")
 
     def race_type(self) -> Column:
-        return labels.race_type(F.col("circuit_ref"), self.international_refs)
+        return labels.race_type(F.col("circuit_ref"), self.international_refs).alias("race_type")
 
     def near_equator(self) -> Column:
-        return labels.near_equator(F.col("latitude"), self.equator_degrees)
+        return labels.near_equator(F.col("latitude"), self.equator_degrees).alias("near_equator")
 
 
 DEFAULT_RULES = SilverRules()
@@ -84,19 +82,17 @@ def pair_with_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 def enrich(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """The silver rows of bronze `races`, which may be a stream, and bronze `circuits`."""
-    banded = clean_circuits(circuits).select(
-        "circuit_id", *CIRCUIT_VALUES, rules.altitude_category().alias("altitude_category")
+    banded = clean_circuits(circuits).select("circuit_id", *CIRCUIT_VALUES, rules.altitude_category())
+    return pair_with_circuits(eligible_races(clean_races(races), rules), banded).select(
+        *_FROM_RACE,
+        *CIRCUIT_VALUES,
+        "altitude_category",
+        rules.race_age(),
+        # The published column compares a latitude with itself; calendar legs give the change between stops.
+        whole_difference(F.col("latitude"), F.col("latitude")).alias("lat_diff"),
+        rules.race_type(),
+        rules.near_equator(),
     )
-    paired = pair_with_circuits(eligible_races(clean_races(races), rules), banded)
-    return paired.withColumns(
-        {
-            "years_diferences": rules.race_age(),
-            # The published column compares a latitude with itself; calendar legs give the change between stops.
-            "lat_diff": whole_difference(F.col("latitude"), F.col("latitude")),
-            "race_type": rules.race_type(),
-            "near_equator": rules.near_equator(),
-        }
-    ).select(*SILVER_COLUMNS)
 
 
 def weighted_silver(

@@ -81,7 +81,7 @@ def clean_and_band_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop empty and keyless circuits and label the rest with a rule written as a plain Python function."""
     rules = replace(RULES, altitude_rule=band_of_altitude)
     return silver.clean_circuits(load(spark, data_dir, "circuits")).select(
-        "circuit_id", "circuit_ref", "name", "altitude", rules.altitude_category().alias("altitude_category")
+        "circuit_id", "circuit_ref", "name", "altitude", rules.altitude_category()
     )
 
 

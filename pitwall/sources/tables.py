@@ -1,7 +1,7 @@
 """Parquet tables in a Spark catalog, with the ways in which jobs change them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyarrow.fs import FileSelector
 from pyspark.errors import AnalysisException
@@ -58,12 +58,21 @@ class Table:
         """Where writes put the table's files: below its namespace's folder."""
         return f"{self.spark.catalog.getDatabase(quoted(self.catalog, self.schema)).locationUri}/{self.name}"
 
+    def sibling(self, suffix: str) -> "Table":
+        """The table `<name>_<suffix>` in the same namespace, for what a job keeps beside this one."""
+        return replace(self, name=f"{self.name}_{suffix}")
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.identifier)
 
+    def refresh(self) -> "Table":
+        """Forget the cached file listing, to see what another session or a stream has added."""
+        self.spark.catalog.refreshTable(self.identifier)
+        return self
+
     def partition_column(self) -> str | None:
         names = [row["col_name"] for row in self.spark.sql(f"DESCRIBE TABLE {self.identifier}").collect()]
         return names[-1] if "# Partition Information" in names else None
@@ -79,13 +88,12 @@ class Table:
         """Replace the whole table, also the partitions that `rows` lacks."""
         writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.identifier, mode="overwrite", path=self.folder)
-        return self
+        return self.refresh()
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
         """Add rows, creating the table if it is new."""
         _writer(rows, partition_by).saveAsTable(self.identifier, mode="append", path=self.folder)
-        self.spark.catalog.refreshTable(self.identifier)
-        return self
+        return self.refresh()
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, rebalance: bool = True) -> "Table":
         """Replace the partitions that occur in `rows`; the files of the others are not touched.

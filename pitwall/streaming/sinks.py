@@ -1,0 +1,42 @@
+"""A table that a stream keeps its state in, so that others can read that state."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitwall.scratch import stage
+from pitwall.sources.tables import Table
+
+STATE_BUCKETS = 8
+_BOOKKEEPING = ("last_batch", "bucket")
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """One row per `key`, kept in a table that each batch is upserted into.
+
+    `combine` reduces any rows of the state's shape to one per key. Keys are hashed into a fixed number of
+    `buckets`, the table's partitions, and a batch rewrites only those that it has keys in. Each bucket
+    records the last batch it took in, so a batch that is replayed after a failure is not counted twice.
+    """
+
+    table: Table
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+    buckets: int = STATE_BUCKETS
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*_BOOKKEEPING)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        rows = self.combine(batch)
+        if self.table.exists():
+            stored, fresh = self.table.read(), stage(rows.withColumn("bucket", bucket))
+            done = stored.where(F.col("last_batch") == batch_id).select("bucket")
+            pending = [number for (number,) in fresh.select("bucket").subtract(done.distinct()).collect()]
+            rows = self.combine(stored.drop("last_batch").unionByName(fresh).where(F.col("bucket").isin(pending)).drop("bucket"))
+        stamped = rows.withColumns({"last_batch": F.lit(batch_id).cast("bigint"), "bucket": bucket})
+        self.table.replace_partitions(stamped, "bucket")
