@@ -1,6 +1,7 @@
 """Parquet tables in a Spark catalog, with the ways in which jobs change them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyarrow.fs import FileSelector
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from pitwall.functions.values import is_among
 from pitwall.operators.joins import join_skewed
 from pitwall.scratch import stage
+from pitwall.session import session_settings
 from pitwall.sources import files
 
 
@@ -86,13 +88,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
         """Replace the whole table, also the partitions that `rows` lacks."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.identifier, mode="overwrite", path=self.folder)
+        with _writer(rows, partition_by) as writer:
+            writer.saveAsTable(self.identifier, mode="overwrite", path=self.folder, partitionOverwriteMode="static")
         return self.refresh()
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
         """Add rows, creating the table if it is new."""
-        _writer(rows, partition_by).saveAsTable(self.identifier, mode="append", path=self.folder)
+        with _writer(rows, partition_by) as writer:
+            writer.saveAsTable(self.identifier, mode="append", path=self.folder)
         return self.refresh()
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, rebalance: bool = True) -> "Table":
@@ -105,8 +108,8 @@ class Table:
             return self.overwrite(rows, partition_by)
         if self.partition_column() != partition_by:
             raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
-        writer = _writer(rows.to(self.read().schema), partition_by, rebalance)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.folder, mode="overwrite")
+        with _writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
+            writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
         self._sync_partitions()
         return self
 
@@ -154,12 +157,16 @@ def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
+@contextmanager
+def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:
+    """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
     if partition_by is None:
-        return rows.write.format("parquet")
-    # Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
-    arranged = rows.hint("rebalance", partition_by) if rebalance else rows
-    return arranged.write.format("parquet").partitionBy(partition_by)
+        yield rows.write.format("parquet")
+        return
+    # Opening a file costs more than a few rows do, so many small partitions must not queue up in one task.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        arranged = rows.hint("rebalance", partition_by) if rebalance else rows
+        yield arranged.write.format("parquet").partitionBy(partition_by)
 
 
 def _changed_partitions(
