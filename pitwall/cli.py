@@ -1,81 +1,180 @@
 """The command line: `python -m pitwall <command>`. A scheduler can call each job, or the whole workflow."""
 
-import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from pitwall.functions.severity import DEFAULT_THRESHOLD
-from pitwall.plans import workflow
+from pitwall.plans import bronze, compaction, deliveries, gold, refresh, silver, workflow
 from pitwall.plans.gate import run_gate
 from pitwall.plans.layers import Layers
-from pitwall.plans.silver import DEFAULT_RULES, SilverRules
+from pitwall.queries.catalog import all_queries
 from pitwall.session import build_session
+from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV
+from pitwall.sources.landing import delivery_path, read_lines
+from pitwall.sources.snapshot import load
+from pitwall.sources.tables import Table
 
 _NAMESPACE_OPTIONS = ("catalog", "raw", "bronze", "silver", "golden", "exploratory")
-_LAYER_COMMANDS = {
-    "prepare": "create the layer namespaces and the landing folder",
-    "ingest-circuits": "replace bronze circuits with the landed files",
-    "ingest-races": "replace bronze races with the landed files",
-    "transform": "replace silver from bronze",
-    "load": "replace gold from silver",
-    "run": "run all four jobs in order, with retries",
-}
+
+Command = Callable[[Namespace], int | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code for the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.handler(build_session(), options)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pitwall", description="Layered motor-racing tables and a release gate.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    for name, summary in _LAYER_COMMANDS.items():
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(handler=_run_layer_command)
-        command.add_argument("root", help="the shared folder that holds the layers")
-        for option in _NAMESPACE_OPTIONS:
-            command.add_argument(f"--{option}", default=getattr(Layers, option), help="default: %(default)s")
-        if name != "prepare":
-            command.add_argument("--landing", help="the folder of delivered files (default: ROOT/landing)")
-            command.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run (default: now)")
-            command.add_argument("--cutoff-year", type=int, default=DEFAULT_RULES.cutoff_year, help="default: %(default)s")
-        if name == "run":
-            command.add_argument("--run-id", help="names the run; give it again to resume after a failure")
-            command.add_argument("--retries", type=int, default=workflow.RETRIES, help="per job (default: %(default)s)")
-
-    gate = commands.add_parser("gate", help="exit with 3 if scanner reports hold a blocking finding")
-    gate.set_defaults(handler=_run_gate)
-    gate.add_argument("path", help="a report, or a folder that is searched for *.sarif")
-    gate.add_argument("threshold", nargs="?", default=DEFAULT_THRESHOLD, help="default: %(default)s")
+    return options.handler(options) or 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="pitwall", description="Layered motor-racing tables and a release gate.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, handler: Command, summary: str, *parents: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        command.set_defaults(handler=handler)
+        return command
+
+    area = _work_area_options()
+    add("prepare", _prepare, "create the layer namespaces and the landing folder", area)
+    add("check-delivery", _check_delivery, "audit the landed files' headers and quarantine faulty lines", area)
+    add("ingest-circuits", _run_task, "replace bronze circuits with the landed files", area)
+    add("ingest-races", _run_task, "replace bronze races with the landed files", area)
+    add("transform", _run_task, "replace silver from bronze", area)
+    add("load", _run_task, "replace gold from silver", area)
+
+    command = add("run", _run_workflow, "run the four jobs above in order, with retries", area)
+    command.add_argument("--run-id", help="names the run; give it again to resume after a failure")
+    command.add_argument("--retries", type=int, default=workflow.RETRIES, help="per job (default: %(default)s)")
+
+    add("reload-seasons", _reload_seasons, "replace only the landed seasons of bronze races", area)
+    add("compact", _compact, "rewrite the small files of bronze races", area)
+
+    command = add("refresh", _refresh, "merge a batch of updates into bronze and silver, then reload gold", area)
+    command.add_argument("updates", help="a folder with race_updates.parquet and circuit_updates.parquet")
+
+    command = add("backfill", _backfill, "recompute a range of gold's seasons from bronze", area)
+    command.add_argument("first_year", type=int)
+    command.add_argument("last_year", type=int)
+
+    command = add("export", _export, "write silver as numbered rows in one global order", area)
+    command.add_argument("folder")
+
+    command = add("gate", _gate, "exit with 3 if scanner reports hold a blocking finding")
+    command.add_argument("path", help="a report, or a folder that is searched for *.sarif")
+    command.add_argument("threshold", nargs="?", default=DEFAULT_THRESHOLD, help="default: %(default)s")
+
+    add("queries", _list_queries, "list the ready-made queries")
+    command = add("query", _run_query, "run a ready-made query over a snapshot of the input tables")
+    command.add_argument("name", choices=all_queries(), metavar="name")
+    command.add_argument("data_dir")
+    command.add_argument("--output", help="a new folder for the whole result as Parquet (default: show some rows)")
     return parser
 
 
-def _run_layer_command(spark: SparkSession, options: argparse.Namespace) -> int:
-    layers = Layers(options.root, **{option: getattr(options, option) for option in _NAMESPACE_OPTIONS}).prepare(spark)
-    if options.command == "prepare":
-        print(f"Deliver circuit and race files to {layers.landing_folder}/circuits and {layers.landing_folder}/races")
-        return 0
-    rules = SilverRules(cutoff_year=options.cutoff_year, run_year=options.run_time and options.run_time.year)
-    job = (spark, layers, options.landing, options.run_time, rules)
-    if options.command == "run":
-        table = workflow.run_workflow(*job, options.run_id, options.retries)
-    else:
-        table = workflow.daily_tasks(*job)[options.command.replace("-", "_")]()
+def _work_area_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument("root", help="the shared folder that holds the layers")
+    for option in _NAMESPACE_OPTIONS:
+        parser.add_argument(f"--{option}", default=getattr(Layers, option), help="default: %(default)s")
+    parser.add_argument("--landing", help="the folder of delivered files (default: ROOT/landing)")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run (default: now)")
+    parser.add_argument("--cutoff-year", type=int, default=silver.SilverRules.cutoff_year, help="default: %(default)s")
+    return parser
+
+
+def _work_area(options: Namespace) -> tuple[SparkSession, Layers]:
+    spark = build_session()
+    namespaces = {option: getattr(options, option) for option in _NAMESPACE_OPTIONS}
+    return spark, Layers(options.root, **namespaces).prepare(spark)
+
+
+def _rules(options: Namespace) -> silver.SilverRules:
+    return silver.SilverRules(cutoff_year=options.cutoff_year, run_year=options.run_time and options.run_time.year)
+
+
+def _print_size(table: Table) -> None:
     print(f"{table.identifier} has {table.read().count()} rows")
-    return 0
 
 
-def _run_gate(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = run_gate(spark, options.path, options.threshold)
+def _prepare(options: Namespace) -> None:
+    _, layers = _work_area(options)
+    print(f"Deliver files to the subfolders circuits and races of {options.landing or layers.landing_folder}")
+
+
+def _check_delivery(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    landing = options.landing or layers.landing_folder
+    landed = {layout: read_lines(spark, delivery_path(spark, landing, layout)) for layout in (CIRCUITS_CSV, RACES_CSV)}
+    _print_size(deliveries.store_odd_headers(spark, landed, layers.catalog, layers.raw))
+    _print_size(deliveries.quarantine(spark, landed, layers.catalog, layers.raw))
+
+
+def _run_task(options: Namespace) -> None:
+    tasks = workflow.daily_tasks(*_work_area(options), options.landing, options.run_time, _rules(options))
+    _print_size(tasks[options.command.replace("-", "_")]())
+
+
+def _run_workflow(options: Namespace) -> None:
+    settings = (options.landing, options.run_time, _rules(options), options.run_id, options.retries)
+    _print_size(workflow.run_workflow(*_work_area(options), *settings))
+
+
+def _reload_seasons(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    landing = options.landing or layers.landing_folder
+    _print_size(bronze.reload_seasons(spark, landing, layers.catalog, layers.bronze, options.run_time))
+
+
+def _compact(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    report = compaction.compact(layers.races_table(spark))
+    before, after = report.groupBy().sum("files_before", "files_after").fillna(0).first()
+    print(f"{before} file(s) became {after}")
+
+
+def _refresh(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    feeds = (load(spark, options.updates, name) for name in ("race_updates", "circuit_updates"))
+    _print_size(refresh.refresh_silver(layers, *feeds, _rules(options)))
+    _print_size(gold.load_gold(spark, layers.catalog, layers.silver, layers.golden))
+
+
+def _backfill(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    sources = (layers.races_table(spark).read(), layers.circuits_table(spark).read())
+    seasons = (options.first_year, options.last_year)
+    _print_size(gold.backfill_seasons(layers.gold_table(spark), *sources, *seasons, _rules(options)))
+
+
+def _export(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    exported = silver.export_sorted(layers.silver_table(spark).read(), options.folder)
+    print(f"{options.folder} has {exported.count()} rows")
+
+
+def _gate(options: Namespace) -> int:
+    result = run_gate(build_session(), options.path, options.threshold)
     verdict = result.verdict.first()
-    print("{files_scanned} report(s) scanned, {finding_count} finding(s) at or above {threshold}".format(**verdict.asDict()))
+    print(f"{verdict.files_scanned} report(s) scanned, {verdict.finding_count} finding(s) from {verdict.threshold} up")
     for finding in result.preview.collect():
-        print("{item_no:>3}. [{severity}] {rule_id} in {file_path}: {message}".format(**finding.asDict()))
-    return verdict["exit_code"]
+        print(f"{finding.item_no:>3}. [{finding.severity}] {finding.rule_id} in {finding.file_path}: {finding.message}")
+    return verdict.exit_code
+
+
+def _list_queries(options: Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:<28} {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_query(options: Namespace) -> None:
+    result = all_queries()[options.name](build_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)

@@ -1,5 +1,7 @@
 """Splitting CSV lines into cells, and the one reading that each cell has under a declared type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,28 +17,43 @@ SPELLINGS = {
 _CELL = r'(?s)\G("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 
 
-def is_blank(line: Column) -> Column:
-    return F.trim(line) == ""
+def is_blank(text: Column | str) -> Column:
+    return F.trim(text) == ""
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of a line as written, quotes included; `cell_text` gives their values."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+def named_cells(line: Column | str, names: Sequence[str]) -> Column:
+    """A struct of the line's first cells as text, split as Spark's CSV reader does. Empty and missing is null.
+
+    Its further field `misfit` is null only if the line has exactly as many cells as there are `names`.
+    """
+    schema = ", ".join(f"{name} string" for name in (*names, "misfit"))
+    return F.from_csv(line, schema, {"columnNameOfCorruptRecord": "misfit"})
+
+
+def all_cells(line: Column | str) -> Column:
+    """An array of a line's cells, however many, without enclosing quotes. Slower than `named_cells`."""
 
+    def unquoted(cell: Column) -> Column:
+        inside = F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), r'\\(["\\])', "$1")
+        return F.when(cell.like('"%"'), inside).otherwise(cell)
 
-def cell_text(cell: Column) -> Column:
-    """A cell without its enclosing quotes and their escapes. An empty cell, quoted or not, is null."""
-    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    unquoted = F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), r'\\(["\\])', "$1")
-    return F.when(cell.isin("", '""'), None).when(is_quoted, unquoted).otherwise(cell)
+    return F.transform(_written_cells(line), unquoted)
+
+
+def cell_count(line: Column | str) -> Column:
+    return F.size(_written_cells(line))
 
 
 def parse_cell(text: Column, data_type: str) -> Column:
     """`text` as a value of `data_type`, or null if it is misspelled or out of the type's range."""
     if data_type == "string":
         return text
-    is_valid = text.rlike(rf"\A(?:{SPELLINGS[data_type]})\z")
+    is_valid = text.rlike(rf"^(?:{SPELLINGS[data_type]})\z")
     value = text.try_cast(data_type)
     if data_type == "double":
         is_valid &= F.abs(value) != float("inf")
     return F.when(is_valid, value)
+
+
+def _written_cells(line: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)

@@ -36,12 +36,12 @@ def squared_length(components: Iterable[Column]) -> Column:
     return reduce(add, (component * component for component in components))
 
 
-def great_circle_km(start: Column, end: Column) -> Column:
-    """The distance between two structs with a latitude and a longitude; exactly 0 for equal positions."""
-    from_latitude, to_latitude = F.radians(start["latitude"]), F.radians(end["latitude"])
-    half_turn = F.radians(end["longitude"] - start["longitude"]) / 2
+def great_circle_km(start: str, end: str) -> Column:
+    """The distance between two struct columns with a latitude and a longitude; exactly 0 for equal positions."""
+    from_latitude, to_latitude = F.radians(f"{start}.latitude"), F.radians(f"{end}.latitude")
+    half_turn = (F.radians(f"{end}.longitude") - F.radians(f"{start}.longitude")) / 2
     narrowing = F.cos(from_latitude) * F.cos(to_latitude)
     # The haversines of the way to the end and of the way to its antipode: together precise at any distance.
-    towards = F.sin((to_latitude - from_latitude) / 2) ** 2 + narrowing * F.sin(half_turn) ** 2
-    away = F.sin((to_latitude + from_latitude) / 2) ** 2 + narrowing * F.cos(half_turn) ** 2
+    towards = F.pow(F.sin((to_latitude - from_latitude) / 2), 2) + narrowing * F.pow(F.sin(half_turn), 2)
+    away = F.pow(F.sin((to_latitude + from_latitude) / 2), 2) + narrowing * F.pow(F.cos(half_turn), 2)
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(towards), F.sqrt(away))

@@ -21,10 +21,13 @@ def severity_of(result: Column) -> Column:
 
 
 def rank_of(severity: Column) -> Column:
-    return F.coalesce(*(F.when(severity == name, rank) for rank, name in enumerate(SEVERITIES)))
+    """A severity's place in `SEVERITIES`; null for any other."""
+    ranks = F.map_from_arrays(F.lit(list(SEVERITIES)), F.lit(list(range(len(SEVERITIES)))))
+    return F.try_element_at(ranks, severity)
 
 
 def severity_with_rank(rank: Column) -> Column:
+    """The reverse of `rank_of`."""
     return F.get(F.lit(list(SEVERITIES)), rank)
 
 

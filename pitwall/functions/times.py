@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitwall.functions.values import floor_divide
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
@@ -16,11 +18,6 @@ def instant(moment: datetime | None = None) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact over the whole range of bigint."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, rounded down."""
     return floor_divide(F.unix_micros(end) - F.unix_micros(start), MICROS_PER_SECOND)

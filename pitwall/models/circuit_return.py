@@ -27,7 +27,8 @@ def hosting_history(races: DataFrame) -> DataFrame:
         F.log(hosted(Window.unboundedPreceding, 0)),
         F.log1p(year - F.min(year).over(by_year)),
     )
-    return seasons.agg(F.count("*").alias("race_count")).withColumns({"hosts_next": hosted(1, 1) > 0, "history": history})
+    counted = seasons.agg(F.count("*").alias("race_count"))
+    return counted.withColumns({"hosts_next": hosted(1, 1) > 0, "history": history})
 
 
 def predict_returns(races: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -36,7 +37,8 @@ def predict_returns(races: DataFrame, first_year: int, last_year: int) -> DataFr
     Without any earlier season to learn from, every probability is one half.
     """
     year = F.col("race_year")
-    seasons = stage(hosting_history(races.where(year <= last_year + 1))).withColumn("features", array_to_vector("history"))
+    histories = stage(hosting_history(races.where(year <= last_year + 1)))
+    seasons = histories.withColumn("features", array_to_vector("history"))
     training = seasons.where(year < first_year).select("features", F.col("hosts_next").cast("double").alias("label"))
     scored = seasons.where(year.between(first_year, last_year))
     if training.isEmpty():

@@ -28,13 +28,15 @@ def predict_severities(files: DataFrame, seed: int = 0, feature_count: int = FEA
     # Only plain words count. Identifiers and numbers belong to one code base and teach nothing about others.
     words = F.regexp_extract_all(F.lower("message"), F.lit(r"(?U)\b\p{L}++\b"), 0)
     terms = wordings.withColumn("terms", F.array_append(words, F.concat(F.lit("rule "), "rule_id")))
-    featured = HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_count, binary=True).transform(terms)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_count, binary=True)
+    featured = hasher.transform(terms)
 
     training = featured.where(is_for_training("label"))
     if training.isEmpty():
         predicted = F.lit(DEFAULT_THRESHOLD)
     else:
         learner = LogisticRegression(family="multinomial", regParam=1e-2, maxIter=25, tol=1e-4)
-        featured, predicted = learner.fit(training).transform(featured), severity_with_rank(F.col("prediction").cast("int"))
+        featured = learner.fit(training).transform(featured)
+        predicted = severity_with_rank(F.col("prediction").cast("int"))
     severity = severity_with_rank(F.col("label")).alias("severity")
     return featured.select("rule_id", "message", severity, "held_out", predicted.alias("predicted_severity"))

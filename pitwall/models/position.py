@@ -35,7 +35,8 @@ class AltitudeModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "AltitudeModel":
         trust = F.count("*") / (F.count("*") + 1)
-        return cls(stage(_in_cells(training).groupBy("cell").agg(F.avg("altitude").alias("mean"), trust.alias("trust"))))
+        cells = _in_cells(training).groupBy("cell").agg(F.avg("altitude").alias("mean"), trust.alias("trust"))
+        return cls(stage(cells))
 
     def predict(self, positions: DataFrame) -> DataFrame:
         """Add predicted_altitude to distinct rows with a latitude and longitude. An untrained model says 0."""

@@ -1,54 +1,51 @@
 """An equi-join that stays balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.scratch import stage
-from pitwall.session import shuffle_tasks
+from pitwall.operators.sizing import fits_broadcast, hot_keys
+from pitwall.session import task_count
 
-_SAMPLED_SHARE = 0.01
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+# Slices land on tasks by chance, so each is kept to a part of a task's fair share.
+_SLICES_PER_TASK = 3
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
-
-def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
     """The same result as `rows.join(lookup, on, how)`, for `rows` whose keys may be very uneven.
 
-    If either side is small, Spark's own choice stands, usually a broadcast. Otherwise a sample of `rows`
-    shows which keys, null included, exceed one task's fair share. Each of those is split into as many
-    salted slices as its share calls for, and only its rows of `lookup` are copied to each slice. The sample
-    decides where rows meet, never which rows are returned.
+    If either side is small, Spark's own choice stands, usually a broadcast. Otherwise a sample shows which
+    keys exceed one task's fair share. Each of those is split into as many salted slices as its share calls
+    for, and only its rows of `lookup` are copied to each slice. The sample decides where rows meet, never
+    which rows are returned. If `rows` is costly to compute, name a cheaper frame to sample in `keyed_like`.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
+    sampled = rows if keyed_like is None else keyed_like
+    is_left_to_spark = rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(sampled)
+    shares = {} if is_left_to_spark else hot_keys(sampled, keys)
+    if not shares:
         return rows.join(lookup, keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def salted(side, salt):
-        is_hot = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
-        return side.join(hot_keys, is_hot, "left").select(*side.columns, salt.alias("_salt"))
-
+    all_slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices_by_key = F.map_from_arrays(
+        F.lit(list(shares)).cast("array<bigint>"), F.lit([math.ceil(share * all_slices) for share in shares.values()])
+    )
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    slices = F.coalesce(F.try_element_at(slices_by_key, key_hash), F.lit(1))
     # Unlike a random number, a row's input partition is the same when a lost task is run again.
     # Unlike a hash of the row, it also separates exact copies.
-    spread_rows = salted(rows, F.pmod(F.spark_partition_id(), slices))
-    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    spread_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), slices))
+    copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread_rows.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys above a fair share, with the slices each needs. There are fewer of them than shuffle tasks."""
-    counts = stage(rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows")))
-    sampled_rows = counts.agg(F.sum("_rows")).first()[0] or 1
-    shares = F.col("_rows") * shuffle_tasks(rows.sparkSession) / sampled_rows
-    return counts.where(shares > 1).select(F.struct(*keys).alias("_hot"), F.ceil(shares).cast("int").alias("_slices"))

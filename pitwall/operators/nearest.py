@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.geo import AXES, great_circle_km, squared_length, unit_vector
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordering import in_order
+from pitwall.operators.walks import in_order
 from pitwall.scratch import stage
 
 # Unit vectors are snapped to a lattice of 2**36 steps per Earth radius, about a tenth of a millimetre each.
@@ -33,31 +33,31 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
             *(F.round((value + 1) * _STEPS).cast("bigint").alias(axis) for axis, value in unit_vector().items()),
         )
     )
-    spots = stage(snapped.groupBy(*AXES).agg(F.min("point").alias("first"), F.count("*").alias("occupants")))
+    occupied = snapped.groupBy(*AXES).agg(F.min("point").alias("first"), F.count("*").alias("occupants"))
+    spots = stage(occupied.withColumn("curve", F.struct(_curve_word(_WORD_BITS), _curve_word(0), *AXES)))
     unmatched = spots.select(F.col("first").alias("point"))
     candidates = (
         _within_spots(snapped, spots)
         .unionByName(_between_spots(spots))
         .unionByName(unmatched, allowMissingColumns=True)
     )
-    distance = great_circle_km(F.col("point"), F.col("other"))
-    offer = F.when(F.col("other").isNotNull(), F.struct(distance.alias("distance_km"), F.col("other.id").alias("nearest_id")))
+    distance = great_circle_km("point", "other").alias("distance_km")
+    offer = F.when(F.isnotnull("other"), F.struct(distance, F.col("other.id").alias("nearest_id")))
     best = candidates.groupBy(F.col("point.id").alias("id")).agg(F.min(offer).alias("best"))
     return best.select("id", "best.nearest_id", "best.distance_km")
 
 
 def _within_spots(snapped: DataFrame, spots: DataFrame) -> DataFrame:
     """Pair the first point of a shared spot with each of the others, both ways."""
-    sharing = join_skewed(snapped, spots.where(F.col("occupants") > 1), AXES).where(F.col("point.id") != F.col("first.id"))
+    sharing = join_skewed(snapped, spots.where("occupants > 1").drop("curve"), AXES).where("point.id <> first.id")
     return sharing.select(F.stack(F.lit(2), "point", "first", "first", "point").alias("point", "other"))
 
 
 def _between_spots(spots: DataFrame) -> DataFrame:
     """Pair each point that has a spot to itself with the first point of every spot within its reach."""
-    on_curve = spots.withColumn("curve", F.struct(_curve_word(_WORD_BITS).alias("high"), _curve_word(0).alias("low"), *AXES))
     reach = F.ceil(F.least(_steps_to(F.col("previous")), _steps_to(F.col("following")))) + _SLACK
     searchers = stage(
-        in_order(on_curve, [], F.col("curve"))
+        in_order(spots, [], "curve")
         .where((F.col("occupants") == 1) & reach.isNotNull())
         .select(F.col("first").alias("point"), F.struct(*AXES).alias("origin"), reach.alias("reach"))
         # Cell edges are the powers of four, and at least twice the reach: two cells per axis cover it.

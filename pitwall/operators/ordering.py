@@ -1,19 +1,12 @@
-"""Sorting, numbering and looking at neighbouring rows without giving any task a whole group."""
+"""Picking, sorting and numbering rows without giving any task a whole group."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.scratch import checkpoint, stage
-from pitwall.session import shuffle_tasks
-
-_CUTS_PER_TASK = 2
-_MAX_CUTS = 4095
-
-# Spark numbers output files with five digits, so name order equals partition order up to this many.
-_MAX_SORTED_PARTITIONS = 100_000
+from pitwall.scratch import checkpoint
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -27,19 +20,18 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"), *measures)
-    own_columns = [name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
+    own_columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
     return grouped.select(*own_columns, *grouped.columns[len(keys) + 1 :])
 
 
+def split_into_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Ascending, equally full partitions. A long run of equal values is cut by the partition its rows came from."""
+    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+
+
 def sort_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """A global sort that can cut a long run of equal values between tasks, by the partition they came from."""
-    partitions = min(shuffle_tasks(rows.sparkSession), _MAX_SORTED_PARTITIONS)
-    return (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(partitions, *order, "_source")
-        .drop("_source")
-        .sortWithinPartitions(*order)
-    )
+    """A global sort that, unlike `orderBy`, doesn't send all rows of one value to one task."""
+    return split_into_ranges(rows, *order).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -51,83 +43,3 @@ def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     row_no = F.lit(list(starts))[partition] + place
     return placed.select(row_no.alias("row_no"), *rows.columns)
-
-
-def in_order(rows: DataFrame, keys: Sequence[str], order: Column, value: Column | None = None) -> DataFrame:
-    """Walk each group of `keys` by `order`, which must be non-null and unique in it. Adds four columns:
-
-    - `position`: the row's place in its group, from 1
-    - `group_size`: the number of rows in its group
-    - `previous`: the last non-null `value` (by default `order`) among the earlier rows
-    - `following`: the `order` of the next row
-
-    A plain window would give a whole group to one task. Here groups are cut at rows picked evenly from the
-    whole input, so large groups get many slices and small ones none. Each slice is walked on its own and then
-    completed from a summary of the other slices. Cuts and summaries are broadcast: there are at most
-    `_MAX_CUTS` of the former and twice as many of the latter.
-    """
-    keyed = stage(rows).withColumns(
-        {"_group": F.struct(*keys or [F.lit(0)]), "_order": order, "_value": order if value is None else value}
-    )
-    sliced = _with_slice(keyed)
-    within = Window.partitionBy("_group", "_slice").orderBy("_order")
-    walked = sliced.withColumns(
-        {
-            "_position": F.count("*").over(within.rowsBetween(Window.unboundedPreceding, 0)),
-            "_size": F.count("*").over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "_previous": F.lag("_value").over(within) if value is None else _last_before("_value", within),
-            "_following": F.lead("_order").over(within),
-        }
-    )
-    return walked.join(F.broadcast(_beyond_slice(sliced)), ["_group", "_slice"], "left").select(
-        *rows.columns,
-        (F.col("_position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
-        F.coalesce("_all_rows", "_size").alias("group_size"),
-        F.coalesce("_previous", "_value_before").alias("previous"),
-        F.coalesce("_following", "_order_after").alias("following"),
-    )
-
-
-def _last_before(name: str, window) -> Column:
-    return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _with_slice(keyed: DataFrame) -> DataFrame:
-    """Add `_slice`, the number of its group's cuts at or before the row; null in a group without cuts."""
-    cut_count = min(_CUTS_PER_TASK * shuffle_tasks(keyed.sparkSession) - 1, _MAX_CUTS)
-    cuts = (
-        keyed.select("_group", "_order", F.xxhash64("_group", "_order").alias("_lot"))
-        .orderBy("_lot", "_group", "_order")
-        .limit(cut_count)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"), F.lit(0).alias("_slice"))
-    )
-    sliced = keyed.join(F.broadcast(cuts), "_group", "left")
-    # A binary search, one projection per bit: this stays in generated code, which reads the cuts in place.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_slice") + 2**bit
-        has_passed = F.get("_cuts", further - 1) <= F.col("_order")
-        sliced = sliced.withColumn("_slice", F.when(has_passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
-
-
-def _beyond_slice(sliced: DataFrame) -> DataFrame:
-    """For each slice of a cut group, what its rows need to know about the group's other slices."""
-    summaries = (
-        sliced.groupBy(F.when(F.col("_slice").isNotNull(), F.col("_group")).alias("_group"), "_slice")
-        .agg(
-            F.count("_slice").alias("rows"),
-            F.min("_order").alias("first_order"),
-            F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_order"))).alias("last_value"),
-        )
-        .where(F.col("rows") > 0)
-    )
-    across = Window.partitionBy("_group").orderBy("_slice")
-    return summaries.select(
-        "_group",
-        "_slice",
-        F.sum("rows").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_before"),
-        F.sum("rows").over(Window.partitionBy("_group")).alias("_all_rows"),
-        _last_before("last_value", across).alias("_value_before"),
-        F.lead("first_order").over(across).alias("_order_after"),
-    )

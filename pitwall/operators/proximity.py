@@ -80,17 +80,16 @@ def _nearby_cells(cells: DataFrame, reach: float, block_edge: float) -> DataFram
 
 def _judged(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop the pairs whose boxes are out of reach, and mark those whose samples are within it."""
-    a, b = F.col("a"), F.col("b")
-    gaps = (
-        F.greatest(a[f"low_{axis}"] - b[f"high_{axis}"], b[f"low_{axis}"] - a[f"high_{axis}"], F.lit(0.0)) for axis in AXES
-    )
-    is_linked = squared_length(a[axis] - b[axis] for axis in AXES) <= reach**2
+    gaps = (F.expr(f"greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0)") for axis in AXES)
+    is_linked = squared_length(F.expr(f"a.{axis} - b.{axis}") for axis in AXES) <= reach**2
     sides = (F.struct(f"{side}.box", f"{side}.points").alias(side) for side in "ab")
-    return stage(pairs.where(squared_length(gaps) <= reach**2).select("source", "target", *sides, is_linked.alias("is_linked")))
+    in_reach = pairs.where(squared_length(gaps) <= reach**2)
+    return stage(in_reach.select("source", "target", *sides, is_linked.alias("is_linked")))
 
 
 def _unsettled(pairs: DataFrame) -> DataFrame:
-    return pairs.join(pairs.where("is_linked").select("source", "target").distinct(), ["source", "target"], "left_anti")
+    linked = pairs.where("is_linked").select("source", "target").distinct()
+    return pairs.join(linked, linked.columns, "left_anti")
 
 
 def _split_boxes(members: DataFrame, unsettled: DataFrame, edge: float) -> DataFrame:

@@ -1,8 +1,16 @@
-"""Rewriting the small files that appends leave in a partitioned table."""
+"""Rewriting the small files that appends leave in a partitioned table.
 
-from pyspark.sql import DataFrame
+All that is collected here has one row per partition of the table.
+"""
+
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitwall.functions.values import is_among
 from pitwall.scratch import checkpoint, stage
 from pitwall.sources.tables import Table
 
@@ -24,48 +32,64 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
         raise ValueError(f"{table.identifier} is not partitioned")
     stored = table.read()
     before = stage(_census(stored, partition_by))
-    wanted_files = F.ceil(F.col("bytes") / target_file_bytes)
-    fragmented = before.withColumn("wanted_files", wanted_files).where(wanted_files < F.col("files"))
-    file_count, *expected = fragmented.agg(F.sum("wanted_files"), F.sum("row_count"), F.sum("checksum")).first()
-
-    if file_count:
-        plan = fragmented.select(F.col(partition_by).alias("_partition"), "wanted_files")
-        placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        # The plan has one row per partition of the table, no more than the catalog itself holds.
-        regrouped = checkpoint(
-            placed.join(F.broadcast(plan), F.col(partition_by).eqNullSafe(F.col("_partition")))
-            .repartition(file_count, partition_by, F.pmod("_place", "wanted_files"))
-            .select(*stored.columns)
-        )
-        if list(regrouped.agg(*_fingerprint(regrouped)).first()) != expected:
-            raise CompactionError(f"Rows of {table.identifier} changed while it was read; it is left as it was")
+    partitions = _by_partition(before)
+    fragmented = {
+        value: row for value, row in partitions.items() if row["files"] > math.ceil(row["bytes"] / target_file_bytes)
+    }
+
+    after = before
+    if fragmented:
+        sizes = {value: row["bytes"] for value, row in fragmented.items()}
+        regrouped = checkpoint(_one_task_per_file(stored, partition_by, sizes, target_file_bytes))
+        fingerprints = regrouped.groupBy(partition_by).agg(*_fingerprint(regrouped))
+        _verify(fingerprints, fragmented, f"The regrouped rows of {table.identifier} differ; it is left as it was")
         table.replace_partitions(regrouped, partition_by, rebalance=False)
+        after = stage(_census(table.read(), partition_by))
+        _verify(after, partitions, f"{table.identifier} does not hold the same rows after compaction")
 
-    after = _census(table.read(), partition_by)
-    both = before.withColumnRenamed("files", "files_before").unionByName(
-        after.withColumnRenamed("files", "files_after"), allowMissingColumns=True
+    later = after.select(F.col(partition_by).alias("_partition"), F.col("files").alias("files_after"))
+    return before.join(later, F.equal_null(partition_by, "_partition")).select(
+        partition_by, "row_count", F.col("files").alias("files_before"), "files_after"
     )
-    report = stage(
-        both.groupBy(partition_by, "row_count", "checksum").agg(
-            F.sum("files_before").alias("files_before"), F.sum("files_after").alias("files_after")
-        )
-    )
-    if not report.where(F.col("files_before").isNull() | F.col("files_after").isNull()).isEmpty():
-        raise CompactionError(f"{table.identifier} does not hold the same rows after compaction")
-    return report.drop("checksum")
 
 
-def _fingerprint(rows: DataFrame) -> list:
+def _one_task_per_file(stored: DataFrame, partition_by: str, sizes: Mapping[object, int], file_bytes: int) -> DataFrame:
+    """Deal the rows of each partition in `sizes` to as many tasks as it needs files. Small files share a task."""
+    file_counts = [math.ceil(size / file_bytes) for size in sizes.values()]
+    tasks = max(math.ceil(sum(sizes.values()) / file_bytes), stored.sparkSession.sparkContext.defaultParallelism)
+    # Wrapped in an array, a null partition value can be looked up like any other.
+    values = F.array(*(F.array(F.lit(value).cast(stored.schema[partition_by].dataType)) for value in sizes))
+    place = F.array_position(values, F.array(partition_by)).cast("int")
+    first_file = F.element_at(F.lit(list(accumulate(file_counts, initial=0))), place)
+    own_file = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), F.element_at(F.lit(file_counts), place))
+    task = F.pmod(first_file + own_file, F.lit(tasks))
+    return stored.where(is_among(F.col(partition_by), sizes)).repartitionById(tasks, task).select(*stored.columns)
+
+
+def _fingerprint(rows: DataFrame) -> list[Column]:
     """Aggregates that ignore row order but change when a row is lost, added or altered."""
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
     return [F.count("*").alias("row_count"), checksum.alias("checksum")]
 
 
 def _census(stored: DataFrame, partition_by: str) -> DataFrame:
-    per_file = stored.groupBy(partition_by, "_metadata.file_path", "_metadata.file_size").agg(*_fingerprint(stored))
+    file = F.xxhash64("_metadata.file_path")
+    per_file = stored.groupBy(partition_by, file, "_metadata.file_size").agg(*_fingerprint(stored))
     return per_file.groupBy(partition_by).agg(
         F.count("*").alias("files"),
         F.sum("file_size").alias("bytes"),
         F.sum("row_count").alias("row_count"),
         F.sum("checksum").alias("checksum"),
     )
+
+
+def _by_partition(census: DataFrame) -> dict[object, Row]:
+    return {row[0]: row for row in census.collect()}
+
+
+def _verify(census: DataFrame, expected: Mapping[object, Row], complaint: str) -> None:
+    def fingerprints(rows: Mapping[object, Row]) -> dict[object, tuple]:
+        return {value: (row["row_count"], row["checksum"]) for value, row in rows.items()}
+
+    if fingerprints(_by_partition(census)) != fingerprints(expected):
+        raise CompactionError(complaint)

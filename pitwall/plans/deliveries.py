@@ -10,14 +10,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.cells import cell_text, parse_cell, split_cells
+from pitwall.functions.cells import all_cells, cell_count, named_cells, parse_cell
 from pitwall.functions.values import evaluated_once
 from pitwall.operators.joins import join_skewed
+from pitwall.scratch import stage
 from pitwall.sources.csv_files import CsvLayout, Field, read_cells, read_csv
 from pitwall.sources.landing import is_data_line, is_header_line
 from pitwall.sources.tables import Table
 
 QUARANTINE_TABLE = "csv_quarantine"
+ODD_HEADERS_TABLE = "odd_headers"
 
 # From narrowest to widest: every cell that fits one type also fits those after it.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -25,26 +27,23 @@ _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 def validate_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Every data line with its typed `record`, and for a faulty one its `reason` and `bad_column`."""
-    split = lines.where(is_data_line()).select("*", evaluated_once(split_cells(F.col("line"))).alias("cells"))
-    texts = [cell_text(F.get("cells", place)).alias(field.name) for place, field in enumerate(layout.fields)]
-    values = [parse_cell(F.col("text")[field.name], field.type).alias(field.name) for field in layout.fields]
-    parsed = split.select("*", evaluated_once(F.struct(*texts)).alias("text")).withColumn("record", F.struct(*values))
-
-    first_bad = F.coalesce(
-        *(
-            F.when(F.col("text")[field.name].isNotNull() & F.col("record")[field.name].isNull(), field.header)
-            for field in layout.fields
-        )
+    split = lines.where(is_data_line()).withColumn("text", evaluated_once(named_cells("line", layout.headers)))
+    typed = layout.typed(split.select("*", "text.*"))
+    unparsed = (
+        F.when(F.isnotnull(f"text.{field.header}") & F.isnull(f"record.{field.header}"), field.header)
+        for field in layout.parsed_fields
     )
-    surplus = F.size("cells") - len(layout.fields)
+    wrong_width = F.when(cell_count("line") < len(layout.fields), "too_few_cells").otherwise("too_many_cells")
     reason = (
-        F.when(surplus < 0, "too_few_cells")
-        .when(surplus > 0, "too_many_cells")
-        .when(F.col("bad_column").isNotNull(), "bad_value")
-        .when(F.col("text")[layout.fields[0].name].isNull(), "missing_id")
+        F.when(F.isnotnull("misfit"), wrong_width)
+        .when(F.isnotnull("bad_column"), "bad_value")
+        .when(F.isnull(f"text.{layout.headers[0]}"), "missing_id")
+    )
+    return (
+        typed.withColumn("record", evaluated_once(F.struct(*layout.headers)))
+        .withColumn("bad_column", F.when(F.isnull("misfit"), F.coalesce(*unparsed)))
+        .select("file_path", "line_no", "line", reason.alias("reason"), "bad_column", "record")
     )
-    judged = parsed.select("*", evaluated_once(F.when(surplus == 0, first_bad)).alias("bad_column"))
-    return judged.select("file_path", "line_no", "line", reason.alias("reason"), "bad_column", "record")
 
 
 def quarantine(spark: SparkSession, deliveries: Mapping[CsvLayout, DataFrame], catalog: str, schema: str) -> Table:
@@ -53,7 +52,7 @@ def quarantine(spark: SparkSession, deliveries: Mapping[CsvLayout, DataFrame], c
     for layout, lines in deliveries.items():
         judged = validate_lines(lines, layout)
         valid = judged.where(F.col("reason").isNull()).select("file_path", "line_no", "record.*")
-        Table(spark, catalog, schema, f"valid_{layout.dataset}").overwrite(valid)
+        Table(spark, catalog, schema, f"valid_{layout.dataset}").overwrite(layout.renamed(valid))
         rejected = judged.where(F.col("reason").isNotNull()).drop("record")
         faulty.append(rejected.select(F.lit(layout.dataset).alias("dataset"), "*"))
     return Table(spark, catalog, schema, QUARANTINE_TABLE).overwrite(reduce(DataFrame.unionByName, faulty))
@@ -73,7 +72,7 @@ def audit_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .when(F.sort_array(names) == F.sort_array(declared), "reordered")
         .otherwise("different")
     )
-    return per_file.withColumn("names", F.coalesce(_header_names(F.lower("header")), F.array())).select(
+    return per_file.withColumn("names", F.coalesce(all_cells(F.lower("header")), F.array())).select(
         F.lit(layout.dataset).alias("dataset"),
         "file_path",
         status.alias("status"),
@@ -83,19 +82,30 @@ def audit_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def store_odd_headers(
+    spark: SparkSession, deliveries: Mapping[CsvLayout, DataFrame], catalog: str, schema: str
+) -> Table:
+    """Replace the table of the files whose header is not the declared one."""
+    audits = reduce(DataFrame.unionByName, (audit_headers(lines, layout) for layout, lines in deliveries.items()))
+    return Table(spark, catalog, schema, ODD_HEADERS_TABLE).overwrite(audits.where(F.col("status") != "match"))
+
+
 def bind_by_header(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Typed rows, with file and line, whose cells are found by the names in their own file's header."""
-    headers = lines.where(is_header_line()).select("file_path", _header_names(F.lower("line")).alias("names"))
-    places = headers.select(
-        "file_path",
-        *((F.array_position("names", field.header.lower()) - 1).cast("int").alias(field.name) for field in layout.fields),
+    names, declared = all_cells(F.lower("line")), F.lit([header.lower() for header in layout.headers])
+    places = F.transform(declared, lambda header: (F.array_position("names", header) - 1).cast("int"))
+    header_lines = lines.where(is_header_line()).withColumn("names", names)
+    headers = stage(header_lines.select("file_path", places.alias("places")))
+    last_place = headers.agg(F.greatest(F.max(F.array_max("places")), F.lit(0))).first()[0]
+
+    slots = [f"_c{place}" for place in range(last_place + 1)]
+    split = (
+        join_skewed(lines.where(is_data_line()), headers, "file_path", "left")
+        .withColumn("text", evaluated_once(named_cells("line", slots)))
+        .withColumn("cells", F.array(*(f"text.{slot}" for slot in slots)))
     )
-    split = join_skewed(lines.where(is_data_line()), places, "file_path", "left").withColumn(
-        "cells", split_cells(F.col("line"))
-    )
-    texts = split.withColumns({field.name: cell_text(F.get("cells", field.name)) for field in layout.fields})
-    values = (parse_cell(F.col(field.name), field.type).alias(field.name) for field in layout.fields)
-    return texts.select("file_path", "line_no", *values)
+    cells = (F.get("cells", F.get("places", number)).alias(header) for number, header in enumerate(layout.headers))
+    return layout.renamed(layout.typed(split.select("file_path", "line_no", *cells)))
 
 
 def ingest_by_header(lines: DataFrame, layout: CsvLayout, catalog: str, schema: str) -> Table:
@@ -107,7 +117,7 @@ def ingest_by_header(lines: DataFrame, layout: CsvLayout, catalog: str, schema:
 def first_header(lines: DataFrame) -> list[str]:
     """The names on line 1 of the first file, by path, that has such a line."""
     first = lines.where(F.col("line_no") == 1).orderBy("file_path").limit(1)
-    row = first.select(_header_names(F.col("line")).alias("names")).first()
+    row = first.select(all_cells(F.col("line")).alias("names")).first()
     return row["names"] if row else []
 
 
@@ -116,27 +126,28 @@ def infer_types(spark: SparkSession, path: str, names: Sequence[str]) -> DataFra
 
     Every cell counts: a single odd value in the last file widens its column.
     """
-    columns = [f"_c{place}" for place in range(max(len(names), 1))]
-    cells = read_cells(spark.read, path, columns)
-    measures = cells.agg(
-        F.array(
-            *(F.struct(F.max(_narrowest_type(F.col(name))).alias("type"), F.count(name).alias("values")) for name in columns)
-        ).alias("columns")
+    slots = [f"_c{place}" for place in range(max(len(names), 1))]
+    cells = read_cells(spark, path, slots).select(F.posexplode(F.array(*slots)).alias("place", "text"))
+    measured = cells.groupBy("place").agg(
+        F.max(_narrowest_type(F.col("text"))).alias("type_no"), F.count("text").alias("value_count")
+    )
+    columns = spark.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(list(names)).cast("array<string>")).alias("place", "column_name")
     )
-    widest = len(_INFERRED_TYPES) - 1
-    return measures.select(F.posexplode(F.slice("columns", 1, len(names)))).select(
-        (F.col("pos") + 1).alias("column_no"),
-        F.get(F.lit(list(names)).cast("array<string>"), "pos").alias("column_name"),
-        F.get(F.lit(list(_INFERRED_TYPES)), F.coalesce("col.type", F.lit(widest))).alias("inferred_type"),
-        F.col("col.values").alias("value_count"),
+    without_values = {"type_no": _INFERRED_TYPES.index("string"), "value_count": 0}
+    inferred_type = F.get(F.lit(list(_INFERRED_TYPES)), "type_no").alias("inferred_type")
+    return (
+        columns.join(measured, "place", "left")
+        .fillna(without_values)
+        .select((F.col("place") + 1).alias("column_no"), "column_name", inferred_type, "value_count")
     )
 
 
 def read_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The CSV files at `path` under `names` and the types that `infer_types` finds, at the cost of a second pass."""
-    columns = infer_types(spark, path, names).collect()
-    fields = [Field(f"_c{column['column_no']}", column["inferred_type"], column["column_name"]) for column in sorted(columns)]
-    return read_csv(spark, path, CsvLayout("inferred", tuple(fields))).toDF(*names)
+    columns = sorted(infer_types(spark, path, names).collect())
+    fields = tuple(Field(f"_c{number}", data_type, name) for number, name, data_type, _ in columns)
+    return read_csv(spark, path, CsvLayout("inferred", fields)).toDF(*names)
 
 
 def _narrowest_type(text: Column) -> Column:
@@ -144,7 +155,3 @@ def _narrowest_type(text: Column) -> Column:
     return F.coalesce(
         *(F.when(parse_cell(text, data_type).isNotNull(), place) for place, data_type in enumerate(_INFERRED_TYPES))
     )
-
-
-def _header_names(header: Column) -> Column:
-    return F.transform(split_cells(header), lambda cell: F.coalesce(cell_text(cell), F.lit("")))

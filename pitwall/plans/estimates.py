@@ -1,11 +1,13 @@
 """Estimates from sketches of fixed size, which replace a shuffle of all rows by a merge of small summaries."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_skewed
+from pitwall.operators.sizing import frequent_values
 from pitwall.plans.quality import circuit_row_counts
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules, eligible_races
 from pitwall.sources.tables import Table
@@ -68,16 +70,10 @@ def altitude_percentiles(
 
 
 def busiest_circuits(races: DataFrame, share: float = 0.01) -> DataFrame:
-    """The circuits that hold at least `share` of the races with a circuit.
+    """The circuits that hold about `share` or more of the races with a circuit, from one pass over them.
 
-    A frequent-items sketch names at most 2 / share candidates and misses none. A second pass counts only
-    those, so the result is exact and neither pass shuffles more than the candidates.
+    The sketch errs by under a sixth of `share`, so none at `share` is missed and none below half of it listed.
     """
-    held = races.select("circuit_id").where(F.col("circuit_id").isNotNull())
-    candidates = held.freqItems(["circuit_id"], share / 2).first()[0]
-    candidate = F.when(F.col("circuit_id").isin(candidates), F.col("circuit_id")).alias("circuit_id")
-    counts = held.groupBy(candidate).agg(F.count("*").alias("row_estimate"))
-    together = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("row_estimate").alias("total_rows"))
-    return together.select(F.inline("counts"), "total_rows").where(
-        F.col("circuit_id").isNotNull() & (F.col("row_estimate") / F.col("total_rows") >= share)
-    )
+    commonest = frequent_values(races.dropna(subset="circuit_id"), F.col("circuit_id"), math.ceil(2 / share))
+    is_busy = F.col("row_estimate") >= 0.75 * share * F.col("total_rows")
+    return commonest.where(is_busy).withColumnRenamed("value", "circuit_id")

@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.severity import DEFAULT_THRESHOLD, SEVERITIES, is_blocking, threshold_rank
@@ -45,7 +45,7 @@ def threshold_sweep(files: DataFrame, thresholds: Sequence[str]) -> DataFrame:
         *(F.count_if(builds[f"findings_{rank}"] > 0).alias(f"builds_{rank}") for rank in ranks),
     )
 
-    def outcome(threshold: str):
+    def outcome(threshold: str) -> Column:
         rank = threshold_rank(threshold)
         return F.struct(
             F.lit(threshold.upper()).alias("threshold"),

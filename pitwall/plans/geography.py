@@ -8,15 +8,15 @@ from pitwall.functions.values import whole_difference
 from pitwall.operators.components import group_members
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.nearest import nearest_neighbours
-from pitwall.operators.ordering import in_order
 from pitwall.operators.proximity import clusters_within
+from pitwall.operators.walks import in_order
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules, eligible_races
 
 
 def circuit_positions(circuits: DataFrame, *measures: Column) -> DataFrame:
     """One row per circuit_id that has a valid position: the smallest one, and `measures` over all its rows."""
-    position = F.min(F.when(has_position(), F.struct("latitude", "longitude")))
-    per_id = circuits.where(F.col("circuit_id").isNotNull()).groupBy("circuit_id").agg(position.alias("position"), *measures)
+    position = F.min(F.when(has_position(), F.struct("latitude", "longitude"))).alias("position")
+    per_id = circuits.where(F.col("circuit_id").isNotNull()).groupBy("circuit_id").agg(position, *measures)
     return per_id.where(F.col("position").isNotNull()).select("*", "position.*").drop("position")
 
 
@@ -61,8 +61,9 @@ def calendar_legs(races: DataFrame, circuits: DataFrame, rules: SilverRules = DE
         F.min("circuit_id").alias("circuit_id"),
         *(F.min_by(name, "circuit_id").alias(name) for name in ("latitude", "longitude")),
     )
-    stops = join_skewed(scheduled, circuit_positions(circuits), "circuit_id").groupBy("calendar", "round").agg(stop.alias("stop"))
-    legs = in_order(stops, ["calendar"], F.col("round"), F.col("stop")).where(F.col("previous").isNotNull())
+    placed = join_skewed(scheduled, circuit_positions(circuits), "circuit_id")
+    stops = placed.groupBy("calendar", "round").agg(stop.alias("stop"))
+    legs = in_order(stops, ["calendar"], "round", "stop").where(F.col("previous").isNotNull())
     return legs.select(
         "calendar",
         "round",
@@ -70,7 +71,7 @@ def calendar_legs(races: DataFrame, circuits: DataFrame, rules: SilverRules = DE
         F.col("previous.circuit_id").alias("from_circuit_id"),
         "stop.circuit_id",
         whole_difference(F.col("stop.latitude"), F.col("previous.latitude")).alias("lat_diff"),
-        great_circle_km(F.col("previous"), F.col("stop")).alias("distance_km"),
+        great_circle_km("previous", "stop").alias("distance_km"),
     )
 
 

@@ -41,14 +41,7 @@ def summarize_bronze(
     races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
     """The gold rows straight from bronze, without making the silver rows in between."""
-    labelled = circuits.select(
-        "circuit_id",
-        "location",
-        "country",
-        "altitude",
-        rules.race_type(),
-        rules.near_equator(),
-    )
+    labelled = circuits.select("circuit_id", "location", "country", "altitude", rules.race_type(), rules.near_equator())
     return summarize_seasons(weighted_silver(races, labelled, rules, by), "silver_rows", by)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.ordering import greatest_per_key, in_order
+from pitwall.operators.ordering import greatest_per_key
+from pitwall.operators.walks import in_order
 from pitwall.plans.bronze import CIRCUIT_VALUES
 from pitwall.plans.merges import without_deletions
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules
@@ -24,9 +25,9 @@ def circuit_versions(circuits: DataFrame, updates: DataFrame) -> DataFrame:
     states = changed.unionByName(stored, allowMissingColumns=True).where(F.col("circuit_id").isNotNull())
     per_moment = greatest_per_key(states, ["circuit_id", "valid_from"], ["update_id", "state"]).drop("update_id")
 
-    walked = in_order(per_moment, ["circuit_id"], F.col("valid_from"), F.col("state"))
+    walked = in_order(per_moment, ["circuit_id"], "valid_from", "state")
     changes = walked.where(~F.col("state").eqNullSafe(F.col("previous"))).select(*per_moment.columns)
-    return in_order(changes, ["circuit_id"], F.col("valid_from")).select(
+    return in_order(changes, ["circuit_id"], "valid_from").select(
         "circuit_id",
         "state.*",
         F.col("position").cast("int").alias("version_no"),
@@ -64,7 +65,7 @@ def circuit_as_of_update(
     # The stored state has no time and so comes first. At equal times the circuit changes before the race.
     is_race = F.col("state").isNull()
     moment = F.struct("changed_at", is_race.alias("is_race"), "update_id")
-    answered = in_order(timeline, ["circuit_id"], moment, F.col("state")).where(is_race)
+    answered = in_order(timeline.withColumn("moment", moment), ["circuit_id"], "moment", "state").where(is_race)
     return (
         answered.select("update_id", "race_id", "circuit_id", "previous.*")
         .fillna({"origin": "none"})

@@ -2,16 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.severity import DEFAULT_THRESHOLD, is_blocking, severity_with_rank
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordering import in_order
-from pitwall.scratch import stage
+from pitwall.operators.walks import in_order
+from pitwall.scratch import stage, temporary_stages
 from pitwall.sources.reports import explode_findings, parse_report_files
 from pitwall.sources.tables import Table
 
+REGISTER_TABLE = "issue_register"
+
 _SIGHTING_KEY = ("repo", "build_id", "is_issue", "rule_id", "message")
 
 
@@ -22,7 +24,8 @@ def sightings(files: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame
     `is_issue` false. So a clean build is known too, without parsing the reports a second time.
     """
     readable = parse_report_files(files).where(F.col("problem").isNull())
-    findings = explode_findings(readable, keep_empty=True).withColumn("is_issue", is_blocking(threshold).eqNullSafe(True))
+    is_issue = is_blocking(threshold).eqNullSafe(True)
+    findings = explode_findings(readable, keep_empty=True).withColumn("is_issue", is_issue)
     blanked = findings.withColumns(
         {name: F.when(F.col("is_issue"), F.col(name)).otherwise("") for name in ("rule_id", "message")}
     )
@@ -34,13 +37,13 @@ def sightings(files: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame
 def new_and_fixed(files: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
     """The issues that each build gained ('new') or lost ('fixed') against its repository's previous build."""
     seen = stage(sightings(files, threshold).select(*_SIGHTING_KEY))
-    builds = in_order(seen.select("repo", "build_id").distinct(), ["repo"], F.col("build_id"))
-    placed = join_skewed(seen.where("is_issue"), builds.select("repo", "build_id", "previous", "following"), ["repo", "build_id"])
+    builds = in_order(seen.select("repo", "build_id").distinct(), ["repo"], "build_id").drop("position")
+    placed = join_skewed(seen.where("is_issue"), builds, ["repo", "build_id"])
 
     # A sighting counts +1 for the step into its build and -1 for the step out of it. Where an issue carries
     # over from one build to the next, the two cancel.
-    def step(start: str, end: str, sign: int):
-        return F.struct(F.col(end).alias("build_id"), F.col(start).alias("previous_build_id"), F.lit(sign).alias("sign"))
+    def step(start: str, end: str, sign: int) -> Column:
+        return F.expr(f"struct({end} AS build_id, {start} AS previous_build_id, {sign} AS sign)")
 
     steps = F.array(step("previous", "build_id", 1), step("build_id", "following", -1))
     balances = (
@@ -66,21 +69,24 @@ class IssueRegister:
 
     @classmethod
     def at(cls, spark: SparkSession, catalog: str, schema: str, threshold: str = DEFAULT_THRESHOLD) -> "IssueRegister":
-        return cls(Table(spark, catalog, schema, "issue_register"), Table(spark, catalog, schema, "issue_sightings"), threshold)
+        issues = Table(spark, catalog, schema, REGISTER_TABLE)
+        return cls(issues, issues.sibling("sightings"), threshold)
 
     def merge(self, files: DataFrame) -> Table:
         """Log what is new in `files`, then restate the issues of their repositories from the log.
 
         If the job dies between the two steps, merging the batch again completes it.
         """
-        batch = stage(sightings(files, self.threshold))
-        known = self.sightings.read() if self.sightings.exists() else batch.limit(0)
-        self.sightings.append(batch.join(known, batch.columns, "left_anti"))
-        if not self.issues.exists():
-            return self.issues.overwrite(_register_rows(self.sightings.read()))
-        repos = batch.select("repo").distinct()
-        restated = _register_rows(join_skewed(self.sightings.read(), repos, "repo", "left_semi"))
-        return self.issues.replace_rows([repos], restated)
+        with temporary_stages(files.sparkSession):
+            if not self.sightings.exists():
+                log = self.sightings.overwrite(sightings(files, self.threshold)).read()
+                return self.issues.overwrite(_register_rows(log))
+            batch = stage(sightings(files, self.threshold))
+            log = self.sightings.append(batch.join(self.sightings.read(), batch.columns, "left_anti")).read()
+            if not self.issues.exists():
+                return self.issues.overwrite(_register_rows(log))
+            repos = batch.select("repo").distinct()
+            return self.issues.replace_rows([repos], _register_rows(join_skewed(log, repos, "repo", "left_semi")))
 
 
 def _register_rows(log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from pitwall.sources import files
+from pitwall.sources import storage
 from pitwall.sources.tables import Table, create_namespace
 
 CIRCUITS_TABLE = "circuits"
@@ -40,10 +40,10 @@ class Layers:
 
     def prepare(self, spark: SparkSession) -> "Layers":
         """Create whatever is missing and leave the rest alone."""
-        root = files.qualified(spark, self.root)
+        root = storage.qualified(spark, self.root)
         for schema in self.schemas:
             create_namespace(spark, self.catalog, schema, f"{root}/{schema}")
-        files.make_folder(files.qualified(spark, self.landing_folder))
+        storage.make_folder(spark, self.landing_folder)
         return self
 
     def table(self, spark: SparkSession, schema: str, name: str) -> Table:

@@ -48,7 +48,7 @@ def circuit_row_counts(circuits: DataFrame, *measures: Column) -> DataFrame:
 def reconcile_layers(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """Per season: where bronze rows are lost on the way to silver, and what repeated circuits add."""
     tallies = races.groupBy("race_year", "circuit_id").agg(
-        F.count("*").alias("rows"), F.count_if(F.col("race_id").isNull() & F.col("circuit_id").isNull()).alias("keyless")
+        F.count("*").alias("rows"), F.count_if(F.isnull("race_id") & F.isnull("circuit_id")).alias("keyless")
     )
     matched = tallies.join(circuit_row_counts(circuits, F.count("location").alias("located")), "circuit_id", "left")
     rows, is_known = F.col("rows"), F.col("circuit_rows").isNotNull()
@@ -107,7 +107,9 @@ def venue_date_clashes(races: DataFrame) -> DataFrame:
     """The circuits and days that more than one race is booked for."""
     bookings = races.select("circuit_id", "race_date", "race_id").dropna().distinct()
     days = bookings.groupBy("circuit_id", "race_date").agg(
-        F.count("*").alias("race_count"), F.min("race_id").alias("first_race_id"), F.max("race_id").alias("last_race_id")
+        F.count("*").alias("race_count"),
+        F.min("race_id").alias("first_race_id"),
+        F.max("race_id").alias("last_race_id"),
     )
     return days.where(F.col("race_count") > 1)
 

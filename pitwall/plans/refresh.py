@@ -13,7 +13,7 @@ from pitwall.plans.gold import latest_first, merge_summaries, summarize_bronze
 from pitwall.plans.layers import Layers
 from pitwall.plans.merges import UPDATE_ORDER, apply_winners, winning_updates, without_deletions
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules, eligible_races, enrich
-from pitwall.scratch import stage
+from pitwall.scratch import stage, temporary_stages
 from pitwall.sources.tables import Table
 
 GOLD_STATES_TABLE = "season_summary_states"
@@ -36,19 +36,17 @@ def refresh_silver(
     """
     spark = race_updates.sparkSession
     races, circuits = layers.races_table(spark), layers.circuits_table(spark)
-    race_winners = _merge_batch(races, race_updates, "race_id")
-    race_ids = race_winners.select("race_id")
-    circuit_ids = _merge_batch(circuits, circuit_updates, "circuit_id").select("circuit_id")
-
-    stored = eligible_races(races.read(), rules)
-    at_updated_circuits = join_skewed(stored, circuit_ids, "circuit_id", "left_semi")
-    affected = (
-        without_deletions(race_winners)
-        .select(*stored.columns)
-        .unionByName(join_skewed(at_updated_circuits, race_ids, "race_id", "left_anti"))
-    )
-    fresh = stage(enrich(affected, circuits.read(), rules))
-    return layers.silver_table(spark).replace_rows([race_ids, circuit_ids], fresh)
+    with temporary_stages(spark):
+        race_winners = _merge_batch(races, race_updates, "race_id")
+        race_ids = race_winners.select("race_id")
+        circuit_ids = _merge_batch(circuits, circuit_updates, "circuit_id").select("circuit_id")
+
+        stored = eligible_races(races.read(), rules)
+        at_updated_circuits = join_skewed(stored, circuit_ids, "circuit_id", "left_semi")
+        not_updated = join_skewed(at_updated_circuits, race_ids, "race_id", "left_anti", keyed_like=stored)
+        affected = without_deletions(race_winners).select(*stored.columns).unionByName(not_updated)
+        fresh = stage(enrich(affected, circuits.read(), rules))
+        return layers.silver_table(spark).replace_rows([race_ids, circuit_ids], fresh)
 
 
 def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:
@@ -70,7 +68,11 @@ def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:
 
 
 def gold_states(
-    races: DataFrame, circuits: DataFrame, updates: DataFrame, months: Sequence[date], rules: SilverRules = DEFAULT_RULES
+    races: DataFrame,
+    circuits: DataFrame,
+    updates: DataFrame,
+    months: Sequence[date],
+    rules: SilverRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The gold rows as of the end of each of `months`, given `races` as they were before all `updates`.
 

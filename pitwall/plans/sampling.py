@@ -1,27 +1,41 @@
 """A small, consistent copy of bronze for development."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.values import floor_divide
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordering import in_order
 from pitwall.plans.layers import CIRCUITS_TABLE, RACES_TABLE
 from pitwall.plans.quality import circuit_row_counts
 from pitwall.scratch import stage
+from pitwall.session import task_count
 from pitwall.sources.tables import Table
 
 _UNIT = ["race_year", "race_id", "circuit_id"]
 
+# Even a season that holds all races has buckets of no more than a sixteenth of a task's fair share.
+_BUCKETS_PER_TASK = 16
+
 
 def draw_races(races: DataFrame, circuits: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Exactly one in `one_in`, rounded up, of each season's distinct races at a known circuit.
 
-    Races are drawn in the order of a seeded hash, so the draw depends on the seed and not on row order.
+    Races are drawn in the order of a seeded hash, so the draw depends on the seed and not on row order. No
+    season is sorted for that: counts by the hash's leading bits show which buckets are drawn whole, and only
+    the bucket in which the quota runs out is ranked.
     """
-    units = join_skewed(races.select(*_UNIT).dropna().distinct(), circuit_row_counts(circuits), "circuit_id")
-    lot = F.struct(F.xxhash64(F.lit(seed), *_UNIT).alias("lot"), "race_id", "circuit_id")
-    drawn = in_order(units, ["race_year"], lot).where((F.col("position") - 1) * one_in < F.col("group_size"))
-    return drawn.select(*_UNIT, F.col("group_size").alias("season_units"), "circuit_rows")
+    bucket_bits = (_BUCKETS_PER_TASK * task_count(races.sparkSession)).bit_length()
+    distinct = races.select(*_UNIT).dropna().distinct()
+    units = (
+        stage(join_skewed(distinct, circuit_row_counts(circuits), "circuit_id", keyed_like=races))
+        .withColumn("lot", F.xxhash64(F.lit(seed), *_UNIT))
+        .withColumn("bucket", F.shiftright("lot", 64 - bucket_bits))
+    )
+    placed = join_skewed(units, stage(_last_buckets(units, one_in)), "race_year")
+    rank = F.row_number().over(Window.partitionBy("race_year").orderBy("lot", "race_id", "circuit_id"))
+    from_last = placed.where("bucket = last_bucket").withColumn("rank", rank).where("rank <= still_wanted")
+    drawn = placed.where("bucket < last_bucket").unionByName(from_last.drop("rank"))
+    return drawn.select(*_UNIT, "season_units", "circuit_rows")
 
 
 def fill_development_schema(
@@ -35,3 +49,16 @@ def fill_development_schema(
     Table(spark, catalog, schema, RACES_TABLE).overwrite(drawn_races.select(*races.columns))
     Table(spark, catalog, schema, CIRCUITS_TABLE).overwrite(their_circuits.select(*circuits.columns))
     return drawn
+
+
+def _last_buckets(units: DataFrame, one_in: int) -> DataFrame:
+    """Per season: its size, the bucket in which its quota runs out, and how many units that bucket must give."""
+    season = Window.partitionBy("race_year")
+    counts = units.groupBy("race_year", F.col("bucket").alias("last_bucket")).agg(F.count("*").alias("units"))
+    units_before = F.sum("units").over(season.orderBy("last_bucket")) - F.col("units")
+    quota = floor_divide(F.col("season_units") + (one_in - 1), one_in)
+    return (
+        counts.withColumn("season_units", F.sum("units").over(season))
+        .withColumn("still_wanted", quota - units_before)
+        .where("still_wanted BETWEEN 1 AND units")
+    )

@@ -4,7 +4,7 @@ They start from bronze and reduce the races before joining, so no report makes t
 Windows here run over the seasons of one country or circuit, never over its races.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.functions.labels import ALTITUDE_BANDS, INTERNATIONAL, NEAR_EQUATOR
@@ -18,7 +18,8 @@ _CUBE_GRAINS = ["country_year", "country", "year", "total"]
 def races_per_circuit(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """The silver rows with a race_id, counted per country and circuit_ref."""
     silver = weighted_silver(races, circuits.select("circuit_id", "country", "circuit_ref"), rules)
-    return silver.groupBy("country", "circuit_ref").agg(F.sum("identified_rows").alias(f"num_races_{rules.cutoff_year}"))
+    race_count = F.sum("identified_rows").alias(f"num_races_{rules.cutoff_year}")
+    return silver.groupBy("country", "circuit_ref").agg(race_count)
 
 
 def highest_circuits(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
@@ -65,6 +66,7 @@ def label_mix(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAUL
         (rules.near_equator() == NEAR_EQUATOR).alias("is_near_equator"),
     )
     altitude, all_rows = F.col("altitude"), F.sum("silver_rows")
+    mean_altitude = F.try_divide(F.sum(altitude * F.col("silver_rows")), _rows_where(altitude.isNotNull()))
     return (
         weighted_silver(races, labelled, rules)
         .groupBy("race_year")
@@ -73,7 +75,7 @@ def label_mix(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAUL
             _rows_where(altitude.isNull()).alias("no_altitude"),
             (_rows_where(F.col("is_international")) / all_rows).alias("international_share"),
             (_rows_where(F.col("is_near_equator")) / all_rows).alias("equator_share"),
-            F.try_divide(F.sum(altitude * F.col("silver_rows")), _rows_where(altitude.isNotNull())).alias("mean_altitude"),
+            mean_altitude.alias("mean_altitude"),
         )
     )
 
@@ -91,8 +93,8 @@ def top_circuits(races: DataFrame, circuits: DataFrame, top: int = 3, rules: Sil
     # Spark applies a limit on row_number in every task before the shuffle, so a large country stays cheap.
     place = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("race_count"), "circuit_id"))
     leaders = counted.withColumn("place", place).where(F.col("place") <= top)
-    share = F.col("race_count") / F.col("country_races")
-    return leaders.join(totals, "country").select("country", "place", "circuit_id", "race_count", share.alias("country_share"))
+    share = (F.col("race_count") / F.col("country_races")).alias("country_share")
+    return leaders.join(totals, "country").select("country", "place", "circuit_id", "race_count", share)
 
 
 def country_growth(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
@@ -101,7 +103,8 @@ def country_growth(races: DataFrame, circuits: DataFrame, rules: SilverRules = D
     A season without races has no row but counts as 0 for the seasons after it.
     """
     countries = circuits.select("circuit_id", "country").distinct()
-    held = join_skewed(eligible_races(races, rules).select("circuit_id", "race_year", "race_id"), countries, "circuit_id")
+    narrow = eligible_races(races, rules).select("circuit_id", "race_year", "race_id")
+    held = join_skewed(narrow, countries, "circuit_id")
     seasons = held.groupBy("country", "race_year").agg(F.count_distinct("race_id").alias("race_count"))
     by_year = Window.partitionBy("country").orderBy("race_year")
 
@@ -121,7 +124,8 @@ def hosting_streaks(races: DataFrame, circuits: DataFrame, rules: SilverRules =
     """Each circuit's unbroken runs of seasons, with the number of seasons missed before each."""
     year, gap = F.col("race_year"), F.col("gap_before")
     opening = F.when(~gap.eqNullSafe(0), F.struct(year.alias("first_year"), gap))
-    hosted = _hosted_seasons(races, circuits, rules).withColumn("run", F.last(opening, ignorenulls=True).over(_by_season()))
+    run = F.last(opening, ignorenulls=True).over(_by_season())
+    hosted = _hosted_seasons(races, circuits, rules).withColumn("run", run)
     return hosted.where(~F.col("hosts_next")).select(
         "circuit_id",
         "run.first_year",
@@ -147,7 +151,7 @@ def season_turnover(races: DataFrame, circuits: DataFrame, rules: SilverRules =
     return counts.where(F.col("host_count") > 0)
 
 
-def _by_season():
+def _by_season() -> WindowSpec:
     return Window.partitionBy("circuit_id").orderBy("race_year")
 
 

@@ -10,14 +10,23 @@ from pitwall.functions import labels
 from pitwall.functions.values import apply_rule, whole_difference
 from pitwall.operators.cleaning import drop_empty_rows, drop_keyless_rows
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordering import number_rows, sort_evenly
-from pitwall.plans.bronze import CIRCUIT_VALUES
+from pitwall.operators.ordering import number_rows, sort_evenly, split_into_ranges
+from pitwall.operators.sizing import fits_broadcast
+from pitwall.plans.bronze import CIRCUIT_VALUES, RACE_COLUMNS
 from pitwall.plans.layers import CIRCUITS_TABLE, RACES_TABLE, SILVER_TABLE
+from pitwall.session import session_settings, task_count
+from pitwall.sources import storage
 from pitwall.sources.tables import Table
 
 _FROM_RACE = ("race_id", "round", "circuit_id", "name_race", "ingestion_date", "race_year")
 EXPORT_ORDER = ("race_id", "race_year", "circuit_id", "name_race", "circuit_ref")
 
+# The file that marks a finished export and names the columns it is sorted by.
+_EXPORT_MARK = "_SORTED_BY"
+
+# Spark numbers output files with five digits, so name order equals row order up to this many.
+_MAX_EXPORT_FILES = 100_000
+
 
 @dataclass(frozen=True)
 class SilverRules:
@@ -95,6 +104,15 @@ def enrich(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_R
     )
 
 
+def enrich_in_id_order(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+    """The silver rows ascending by race_id, null first."""
+    if not fits_broadcast(circuits):
+        return sort_evenly(enrich(races, circuits, rules), "race_id")
+    # A broadcast join leaves races where they are, so they can be shuffled while they are still narrow.
+    ranged = split_into_ranges(eligible_races(races, rules).select(*RACE_COLUMNS), "race_id")
+    return enrich(ranged, F.broadcast(circuits), rules).sortWithinPartitions("race_id")
+
+
 def weighted_silver(
     races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -126,13 +144,22 @@ def transform_silver(
     """
     races = Table(spark, catalog, source_schema, RACES_TABLE).read()
     circuits = Table(spark, catalog, source_schema, CIRCUITS_TABLE).read()
-    silver = enrich(races, circuits, rules)
-    sink = Table(spark, catalog, sink_schema, SILVER_TABLE)
-    return sink.overwrite(sort_evenly(silver, "race_id") if sort else silver)
+    silver = enrich_in_id_order(races, circuits, rules) if sort else enrich(races, circuits, rules)
+    return Table(spark, catalog, sink_schema, SILVER_TABLE).overwrite(silver)
 
 
 def export_sorted(silver: DataFrame, folder: str, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
-    """Replace the export in `folder` with numbered rows that ascend within and across its Parquet files."""
-    numbered = number_rows(silver, *order)
+    """Replace the export in `folder` with numbered rows that ascend within and across its Parquet files.
+
+    A folder that holds anything but an earlier export is refused, so a mistyped path costs no data.
+    """
+    spark = silver.sparkSession
+    present = set(storage.list_names(spark, folder)) - {"_temporary"}
+    if present and _EXPORT_MARK not in present:
+        raise FileExistsError(f"{folder} is not empty and holds no earlier export")
+    partitions = min(task_count(spark), _MAX_EXPORT_FILES)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        numbered = number_rows(silver, *order)
     numbered.write.parquet(folder, mode="overwrite")
-    return silver.sparkSession.read.schema(numbered.schema).parquet(folder)
+    storage.create_text(spark, f"{folder}/{_EXPORT_MARK}", ",".join(order))
+    return spark.read.schema(numbered.schema).parquet(folder)

@@ -1,9 +1,8 @@
 """The daily workflow from landed CSV files to gold, with retries and a way to resume."""
 
-import json
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
@@ -14,8 +13,9 @@ from pitwall.plans.bronze import ingest_circuits, ingest_races
 from pitwall.plans.gold import load_gold
 from pitwall.plans.layers import Layers
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules, transform_silver
-from pitwall.sources import files
+from pitwall.sources import storage
 from pitwall.sources.tables import Table
+from pitwall.sources.task_files import inside
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +23,39 @@ RETRIES = 2
 
 
 class WorkflowFailed(RuntimeError):
-    """A task failed on all its attempts. Running again with the same state file resumes at that task."""
+    """A task failed on all its attempts. Running again with the same journal resumes at that task."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class TaskState:
     """status is 'skipped' until the task is reached, then 'running', 'succeeded' or 'failed'."""
 
-    status: str = "skipped"
-    attempts: int = 0
+    status: str
+    attempts: int
+
+
+@dataclass(frozen=True)
+class Journal:
+    """What has happened in one run, as files `<task>/<attempt>.<status>` that any later process can read.
+
+    Files are only ever added, so a process that dies leaves nothing half-written. A failure's file holds its error.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def of_run(cls, spark: SparkSession, layers: Layers, run_id: str) -> "Journal":
+        return cls(spark, inside(f"{layers.root}/runs", run_id))
+
+    def record(self, task: str, attempt: int, status: str, detail: str = "") -> None:
+        storage.create_text(self.spark, f"{self.folder}/{task}/{attempt}.{status}", detail)
+
+    def state(self, task: str) -> TaskState:
+        entries = storage.list_names(self.spark, f"{self.folder}/{task}")
+        attempts = sum(entry.endswith(".running") for entry in entries)
+        reached = [status for status in ("running", "failed", "succeeded") if f"{attempts}.{status}" in entries]
+        return TaskState(reached[-1] if reached else "skipped", attempts)
 
 
 def daily_tasks(
@@ -66,41 +90,27 @@ def run_workflow(
     The `run_id` of a run that stopped resumes it; any other id, or none, starts from the first task.
     """
     tasks = daily_tasks(spark, layers.prepare(spark), landing_folder, run_time, rules)
-    run_tasks(tasks, state_path(spark, layers, run_id or uuid4().hex), retries)
+    run_tasks(tasks, Journal.of_run(spark, layers, run_id or uuid4().hex), retries)
     return layers.gold_table(spark)
 
 
-def state_path(spark: SparkSession, layers: Layers, run_id: str) -> str:
-    """The file, beside the tables, that holds a run's task states."""
-    return files.inside(f"{files.qualified(spark, layers.root)}/runs", f"{run_id}.json")
-
-
-def read_states(state_file: str) -> dict[str, TaskState]:
-    if not files.exists(state_file):
-        return {}
-    return {name: TaskState(**state) for name, state in json.loads(files.read_text(state_file)).items()}
-
-
-def run_tasks(tasks: Mapping[str, Callable[[], object]], state_file: str, retries: int = RETRIES) -> None:
-    """Run in order the tasks that `state_file` doesn't show as succeeded, and stop at one that keeps failing."""
-    states = {name: TaskState() for name in tasks} | read_states(state_file)
-
-    def record(name: str, status: str) -> None:
-        states[name].status = status
-        files.write_text(state_file, json.dumps({task: asdict(state) for task, state in states.items()}, indent=2))
-
+def run_tasks(tasks: Mapping[str, Callable[[], object]], journal: Journal, retries: int = RETRIES) -> None:
+    """Run in order the tasks that `journal` doesn't show as succeeded, and stop at one that keeps failing."""
     for name, task in tasks.items():
-        retries_left = retries
-        while states[name].status != "succeeded":
-            states[name].attempts += 1
-            record(name, "running")
-            try:
-                task()
-            except Exception as error:
-                record(name, "failed")
-                if retries_left <= 0:
-                    raise WorkflowFailed(f"Task {name} failed; the run's state is in {state_file}") from error
-                log.warning("Task %s failed and is tried again: %s", name, error)
-                retries_left -= 1
-            else:
-                record(name, "succeeded")
+        state = journal.state(name)
+        if state.status != "succeeded":
+            _run_with_retries(name, task, journal, state.attempts + 1, retries)
+
+
+def _run_with_retries(name: str, task: Callable[[], object], journal: Journal, attempt: int, retries: int) -> None:
+    journal.record(name, attempt, "running")
+    try:
+        task()
+    except Exception as error:
+        journal.record(name, attempt, "failed", str(error))
+        if retries <= 0:
+            raise WorkflowFailed(f"Task {name} failed; the run's journal is in {journal.folder}") from error
+        log.warning("Task %s failed and is tried again: %s", name, error)
+        _run_with_retries(name, task, journal, attempt + 1, retries - 1)
+    else:
+        journal.record(name, attempt, "succeeded")

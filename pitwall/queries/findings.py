@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.batches import in_batches
 from pitwall.plans import finding_reports, gate, issues
 from pitwall.queries.sql_parts import REPORTS_AND_FINDINGS
-from pitwall.queries.workspace import new_layers
-from pitwall.scratch import scratch_path
-from pitwall.sources.file_writers import write_texts
+from pitwall.queries.workspace import new_layers, report_folder
 from pitwall.sources.reports import parse_report_files, parse_reports
 from pitwall.sources.snapshot import load
 
@@ -167,12 +165,5 @@ JOIN (SELECT repo, max(build_id) AS newest FROM files WHERE is_report AND readab
 WHERE severity_rank >= 2 GROUP BY repo, rule_id, message"""
 
 
-def report_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the snapshot's scanner files into the folder tree that they came from."""
-    folder = scratch_path(spark, "reports")
-    write_texts(_files(spark, data_dir), folder)
-    return folder
-
-
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "scan_reports")

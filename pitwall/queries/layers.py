@@ -122,13 +122,12 @@ def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = workflow.daily_tasks(spark, layers, land_delivery(spark, data_dir), RUN_TIME, RULES)
     tasks["ingest_races"] = _with_outage(tasks["ingest_races"], attempts=1, after_writing=True)
     tasks["transform"] = _with_outage(tasks["transform"], attempts=workflow.RETRIES + 1)
-    state_file = workflow.state_path(spark, layers, "drill")
+    journal = workflow.Journal.of_run(spark, layers, "drill")
 
     with suppress(workflow.WorkflowFailed):
-        workflow.run_tasks(tasks, state_file)
-    first_run = workflow.read_states(state_file)
-    workflow.run_tasks(tasks, state_file)
-    resumed = workflow.read_states(state_file)
+        workflow.run_tasks(tasks, journal)
+    first_status = {name: journal.state(name).status for name in tasks}
+    workflow.run_tasks(tasks, journal)
 
     tables = (layers.circuits_table, layers.races_table, layers.silver_table, layers.gold_table)
     outcomes = [
@@ -137,8 +136,8 @@ def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.lit(name).alias("task"),
             F.lit(task_no).alias("task_no"),
-            F.lit(first_run[name].status).alias("first_status"),
-            F.lit(resumed[name].attempts).alias("attempts"),
+            F.lit(first_status[name]).alias("first_status"),
+            F.lit(journal.state(name).attempts).alias("attempts"),
             F.count("*").alias("row_count"),
         )
         for task_no, (name, table) in enumerate(zip(tasks, tables), start=1)

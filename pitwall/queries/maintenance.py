@@ -45,8 +45,8 @@ def races_compact(
     for rows in in_batches(races, F.col("ingestion_date"), loads):
         table.append(rows, partition_by="race_year")
     report = compaction.compact(table, target_file_bytes)
-    counts = table.read().groupBy(F.col("race_year").alias("season")).agg(F.count_distinct("race_id").alias("race_count"))
-    return report.join(counts, F.col("race_year").eqNullSafe(F.col("season"))).select(
+    counts = table.read().groupBy("race_year").agg(F.count_distinct("race_id")).toDF("season", "race_count")
+    return report.join(counts, F.equal_null("race_year", "season")).select(
         "race_year", "row_count", "race_count", "files_before", "files_after"
     )
 
@@ -211,7 +211,9 @@ SELECT batch_month, race_year, count(location) AS conteo, max(altitude) AS max_a
 FROM merged JOIN circuits USING (circuit_id) WHERE race_year > 1978 GROUP BY ALL"""
 
 
-def gold_season_backfill(spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2009) -> DataFrame:
+def gold_season_backfill(
+    spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2009
+) -> DataFrame:
     """Publish gold, then recompute a range of its seasons from corrected circuits and leave the others."""
     layers = new_layers(spark)
     races, circuits = store_races(spark, data_dir, layers).read(), load(spark, data_dir, "circuits")

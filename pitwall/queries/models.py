@@ -24,7 +24,9 @@ def predict_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_countries(load(spark, data_dir, "circuits"))
 
 
-def predict_circuit_return(spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
+def predict_circuit_return(
+    spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2025
+) -> DataFrame:
     """How likely each host of the given seasons is to host the next, learned from the seasons before them."""
     return predict_returns(load(spark, data_dir, "races"), first_year, last_year)
 

@@ -2,7 +2,9 @@
 
 RUN_TIME = "TIMESTAMPTZ '2026-12-31 13:00:00+00'"
 
-ALTITUDE_BAND = "CASE WHEN altitude < 100 THEN 'Baja' WHEN altitude < 200 THEN 'Media' WHEN altitude >= 200 THEN 'Alta' END"
+ALTITUDE_BAND = (
+    "CASE WHEN altitude < 100 THEN 'Baja' WHEN altitude < 200 THEN 'Media' WHEN altitude >= 200 THEN 'Alta' END"
+)
 RACE_TYPE = "CASE WHEN circuit_ref IN ('albert_park', 'sepang', 'bahrain') THEN 'Internacional' ELSE 'Local' END"
 EQUATOR_LABEL = "CASE WHEN latitude > -10 AND latitude < 10 THEN 'Cerca del ecuador' ELSE 'Lejos del ecuador' END"
 

@@ -11,13 +11,13 @@ from pitwall.operators.cleaning import drop_empty_rows, drop_keyless_rows
 from pitwall.operators.ordering import sort_evenly
 from pitwall.plans import bronze, deliveries, gate, gold, silver
 from pitwall.queries import sql_parts as sql
-from pitwall.queries.findings import report_folder
 from pitwall.queries.workspace import (
     RULES,
     RUN_TIME,
     land_delivery,
     new_layers,
     races_and_circuits,
+    report_folder,
     store_circuits,
     store_races,
 )
@@ -49,12 +49,11 @@ def inferred_circuit_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_race_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race file, how many cells of each typed column tolerant reading turns into null."""
     folder = _landed(spark, data_dir, RACES_CSV)
-    cells = read_cells(spark.read, folder, RACES_CSV.headers)
-    typed = RACES_CSV.typed(cells.select("*", F.struct("*").alias("text"), delivered_path(folder).alias("file_path")))
+    cells = read_cells(spark, folder, RACES_CSV.headers)
+    typed = RACES_CSV.typed(cells.withColumns({"text": F.struct("*"), "file_path": delivered_path(spark, folder)}))
     losses = (
         F.count_if(F.col("text")[field.header].isNotNull() & F.col(field.header).isNull()).alias(field.name)
-        for field in RACES_CSV.fields
-        if field.type != "string"
+        for field in RACES_CSV.parsed_fields
     )
     return typed.groupBy("file_path").agg(F.count("*").alias("row_count"), *losses)
 
@@ -72,10 +71,12 @@ FROM {sql.cells_of("race_csv_lines")} WHERE is_data GROUP BY file_path"""
 def positions_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuit positions as binding by position reads them, with their file: a swapped header swaps them."""
     folder = _landed(spark, data_dir, CIRCUITS_CSV)
-    return read_csv(spark, folder, CIRCUITS_CSV).select(delivered_path(folder).alias("file_path"), "circuitId", "lat", "lng")
+    file_path = delivered_path(spark, folder).alias("file_path")
+    return read_csv(spark, folder, CIRCUITS_CSV).select(file_path, "circuitId", "lat", "lng")
 
 
-POSITIONS_BY_FILE_SQL = f"SELECT file_path, circuit_id AS circuitId, latitude AS lat, longitude AS lng FROM {sql.CSV_CIRCUITS}"
+POSITIONS_BY_FILE_SQL = f"""
+SELECT file_path, circuit_id AS circuitId, latitude AS lat, longitude AS lng FROM {sql.CSV_CIRCUITS}"""
 
 
 def scanned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ RACES_AFTER_CUTOFF_SQL = "FROM races WHERE race_year > 1978"
 def race_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races of all seasons with the country of each of their circuit's rows."""
     races, circuits = races_and_circuits(spark, data_dir)
-    return silver.pair_with_circuits(races.select("circuit_id", "race_id", "race_year"), circuits.select("circuit_id", "country"))
+    return silver.pair_with_circuits(races, circuits).select("circuit_id", "race_id", "race_year", "country")
 
 
 RACE_COUNTRIES_SQL = "SELECT circuit_id, race_id, race_year, country FROM races JOIN circuits USING (circuit_id)"
@@ -261,7 +262,8 @@ EQUATOR_LABELS_SQL = f"SELECT circuit_id, latitude, {sql.EQUATOR_LABEL} AS near_
 
 def labelled_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole circuit rows with all three labels added."""
-    return load(spark, data_dir, "circuits").select("*", RULES.altitude_category(), RULES.race_type(), RULES.near_equator())
+    labels = (RULES.altitude_category(), RULES.race_type(), RULES.near_equator())
+    return load(spark, data_dir, "circuits").select("*", *labels)
 
 
 LABELLED_CIRCUITS_SQL = f"""

@@ -16,7 +16,7 @@ from pitwall.queries import sql_parts as sql
 from pitwall.queries.workspace import RULES, RUN_TIME, new_layers
 from pitwall.scratch import scratch_path
 from pitwall.sources.csv_files import RACES_CSV
-from pitwall.sources.landing import land, with_headers
+from pitwall.sources.landing import land_in_parts
 from pitwall.sources.snapshot import load
 from pitwall.streaming import gate, layers, updates
 from pitwall.streaming.runs import StreamRun, watch_parquet
@@ -29,7 +29,7 @@ def stream_ingest_races(spark: SparkSession, data_dir: str, batches: int = BATCH
     area, run = new_layers(spark), _new_run(spark)
     races = area.races_table(spark)
     for lines in in_batches(load(spark, data_dir, "race_csv_lines"), F.xxhash64("file_path"), batches):
-        land({RACES_CSV: with_headers(lines, RACES_CSV)}, area.landing_folder)
+        land_in_parts({RACES_CSV: lines}, area.landing_folder)
         layers.ingest_races(area.landing_folder, races, run, RUN_TIME).awaitTermination()
     return races.refresh().read().select(*RACE_COLUMNS, "file_path")
 

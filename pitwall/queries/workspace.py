@@ -5,12 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators.sizing import use_all_cores
 from pitwall.plans.bronze import CIRCUIT_COLUMNS, RACE_COLUMNS
 from pitwall.plans.layers import Layers
 from pitwall.plans.silver import SilverRules
 from pitwall.scratch import scratch_path
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV, CsvLayout
-from pitwall.sources.landing import land, with_headers
+from pitwall.sources.file_writers import write_texts
+from pitwall.sources.landing import land_in_parts
 from pitwall.sources.snapshot import load, table_path
 from pitwall.sources.tables import Table
 
@@ -37,8 +39,14 @@ def delivered_lines(spark: SparkSession, data_dir: str, *layouts: CsvLayout) ->
 def land_delivery(spark: SparkSession, data_dir: str, *layouts: CsvLayout) -> str:
     """Land the snapshot's CSV files, ready to be read, and return the landing folder."""
     folder = scratch_path(spark, "landing")
-    deliveries = delivered_lines(spark, data_dir, *layouts)
-    land({layout: with_headers(lines, layout) for layout, lines in deliveries.items()}, folder)
+    land_in_parts(delivered_lines(spark, data_dir, *layouts), folder)
+    return folder
+
+
+def report_folder(spark: SparkSession, data_dir: str) -> str:
+    """Unpack the snapshot's scanner files into the folder tree that they came from."""
+    folder = scratch_path(spark, "reports")
+    write_texts(use_all_cores(load(spark, data_dir, "scan_reports"), "file_path"), folder)
     return folder
 
 

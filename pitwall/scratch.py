@@ -1,17 +1,33 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.sources import files
+from pitwall.session import on_one_machine
+from pitwall.sources import storage
+
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if on_one_machine(spark):
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path that every executor can reach. It lasts until this process ends."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    return _new_path(_process_folder(spark, shared_folder(spark)), purpose)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -19,8 +35,8 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The copy is Parquet, so later steps read only the columns they need and are planned with its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    spark, folder = rows.sparkSession, _stage_folder.get()
+    path = _new_path(folder, "stage") if folder else scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -33,27 +49,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
-        return f"file:{tempfile.gettempdir()}"
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Free what is staged within a block when it ends. For work whose result goes to a table."""
+    with temporary_folder(spark, _process_folder(spark, shared_folder(spark)), "stages") as folder:
+        token = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
 
 
-_own_folders: dict[str, str] = {}
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A newly made subfolder of `parent`, removed when the block ends."""
+    folder = _new_path(parent, purpose)
+    storage.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem, location = storage.locate(spark, folder)
+        filesystem.delete(location, True)
 
 
-def _own_folder(spark: SparkSession) -> str:
+@cache
+def _process_folder(spark: SparkSession, shared: str) -> str:
     """This process's own subfolder of the shared folder, made on first use and removed at exit."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        folder = f"{files.qualified(spark, shared)}/pitwall-{uuid4().hex}"
-        filesystem, path = files.locate(folder)
-        filesystem.create_dir(path)
-        atexit.register(filesystem.delete_dir, path)
-        _own_folders[shared] = folder
-    return _own_folders[shared]
+    folder = _new_path(storage.qualified(spark, shared), "pitwall")
+    storage.make_folder(spark, folder)
+    filesystem, location = storage.locate(spark, folder)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
+def _new_path(parent: str, purpose: str) -> str:
+    return f"{parent}/{purpose}-{uuid4().hex}"

@@ -22,19 +22,27 @@ def build_session(app_name: str = "pitwall", settings: Mapping[str, str] | None
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for a run on one machine, where tables are small and per-file overhead dominates."""
+    """Settings for a run on one machine."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that large work is spread over."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark lists many folders with a job of one task per folder, which pays only on a cluster."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"} if on_one_machine(spark) else {}
 
 
 @contextmanager

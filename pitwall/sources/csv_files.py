@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.functions.cells import parse_cell
+from pitwall.session import listing_settings, session_settings
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,15 @@ class CsvLayout:
     def headers(self) -> list[str]:
         return [field.header for field in self.fields]
 
+    @property
+    def parsed_fields(self) -> list[Field]:
+        """The fields that are not plain text, whose cells can fail to parse."""
+        return [field for field in self.fields if field.type != "string"]
+
     def typed(self, cells: DataFrame) -> DataFrame:
         """Give text cells their declared types. A cell that doesn't parse is null and spoils no other."""
-        return cells.withColumns({field.header: parse_cell(F.col(field.header), field.type) for field in self.fields})
+        values = {field.header: parse_cell(F.col(field.header), field.type) for field in self.parsed_fields}
+        return cells.withColumns(values)
 
     def renamed(self, rows: DataFrame) -> DataFrame:
         """Exchange the header's names for those of the bronze layer."""
@@ -68,16 +75,19 @@ RACES_CSV = CsvLayout(
 )
 
 
-def read_cells(reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str]) -> DataFrame:
-    """The text cells of a CSV file, or of all files below a folder, as a batch or a stream.
+def read_cells(
+    spark: SparkSession, path: str, columns: Sequence[str], watcher: DataStreamReader | None = None
+) -> DataFrame:
+    """The text cells of a CSV file, or of all files below a folder. With a `watcher` they come as a stream.
 
     Headers and blank lines are skipped. Cells bind to `columns` by position, whatever the header says;
     missing and empty cells are null, and extra cells are ignored.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return reader.csv(path, schema, header=True, mode="PERMISSIVE", enforceSchema=True, recursiveFileLookup=True)
+    reader = (watcher or spark.read).schema(StructType([StructField(name, StringType()) for name in columns]))
+    with session_settings(spark, listing_settings(spark)):
+        return reader.csv(path, header=True, mode="PERMISSIVE", enforceSchema=True, recursiveFileLookup=True)
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """CSV files under their declared schema, with the header's column names."""
-    return layout.typed(read_cells(spark.read, path, layout.headers))
+    return layout.typed(read_cells(spark, path, layout.headers))

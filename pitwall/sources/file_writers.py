@@ -1,116 +1,146 @@
-"""Turn rows into files with given names. Spark's own writers choose the names themselves."""
+"""Turn rows into UTF-8 files with given names. Spark's own writers choose the names themselves.
+
+`lines` is always a table of (file_path, line_no, line). Every line is written with a line feed after it.
+"""
 
-import posixpath
 import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from uuid import uuid4
+from hashlib import sha256
+from itertools import chain, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.scratch import stage
-from pitwall.sources import files
+from pitwall.scratch import stage, temporary_folder
+from pitwall.sources import storage, task_files
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 _COPY_BUFFER_BYTES = 8 * 2**20
 
 
+class _Block(NamedTuple):
+    """Consecutive lines of one piece, as one text."""
+
+    file_path: str
+    piece_no: int
+    first_line_no: int
+    line_count: int
+    text: pa.Buffer
+
+
 def write_texts(texts: DataFrame, folder: str) -> None:
-    """Write each (file_path, content) row as one UTF-8 file below `folder`."""
-    folder = files.qualified(texts.sparkSession, folder)
-    written = texts.select("file_path", "content").mapInArrow(partial(_write_texts, folder), "file_path string")
-    written.write.format("noop").mode("append").save()
+    """Write each (file_path, content) row as one file below `folder`."""
+    write = partial(_write_texts, storage.qualified(texts.sparkSession, folder))
+    _run(texts.select("file_path", "content").mapInArrow(write, "file_path string"))
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Write (file_path, line_no, line) rows as UTF-8 files below `folder`, a line feed after every line.
+def write_pieces(
+    lines: DataFrame,
+    folder: str,
+    name_of: Callable[[str, int], str],
+    header_of: Callable[[str], str],
+    lines_per_piece: int = LINES_PER_PIECE,
+) -> None:
+    """Write each file as pieces named `name_of(file_path, piece_no)`, so that no task gets a long file whole.
 
-    A long file is sorted and written in pieces by many tasks; only joining the finished pieces, a streamed
-    byte copy, falls to one task. Returns (file_path, line_count, byte_count) for every file written.
+    A piece that doesn't begin with its file's line 1 begins with `header_of(file_path)`.
     """
-    folder = files.qualified(lines.sparkSession, folder)
-    workshop = f"{folder}/.pieces-{uuid4().hex}"
-    pieces = (
-        lines.select("file_path", F.floor(F.col("line_no") / lines_per_piece).alias("piece_no"), "line_no", "line")
+    _run(_pieces(lines, storage.qualified(lines.sparkSession, folder), name_of, header_of, lines_per_piece))
+
+
+def write_whole_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Write each file under its own name, and return (file_path, line_count, byte_count) for each.
+
+    A long file is sorted and written in pieces by many tasks. Only joining the finished pieces, a streamed
+    byte copy, falls to one task.
+    """
+    spark = lines.sparkSession
+    folder = storage.qualified(spark, folder)
+    with temporary_folder(spark, folder, ".pieces") as workshop:
+        per_file = (
+            _pieces(lines, workshop, _workshop_name, None, lines_per_piece)
+            .groupBy("file_path")
+            .agg(F.sum("line_count").alias("line_count"), F.sort_array(F.collect_list("piece_no")).alias("piece_nos"))
+        )
+        # A row here stands for a whole file, so Spark must not take these few bytes for little work.
+        dealt = per_file.repartition(spark.sparkContext.defaultParallelism, F.xxhash64("file_path"))
+        listing = "file_path string, line_count bigint, byte_count bigint"
+        return stage(dealt.mapInArrow(partial(_join_pieces, workshop, folder), listing))
+
+
+def _run(writing: DataFrame) -> None:
+    writing.write.save(format="noop", mode="append")
+
+
+def _pieces(
+    lines: DataFrame, folder: str, name_of: Callable, header_of: Callable | None, lines_per_piece: int
+) -> DataFrame:
+    """The step that writes the pieces. It yields (file_path, piece_no, line_count)."""
+    piece_no = F.floor((F.col("line_no") - 1) / lines_per_piece).alias("piece_no")
+    write = partial(_write_pieces, folder, name_of, header_of)
+    return (
+        lines.select("file_path", piece_no, "line_no", "line")
         .repartition("file_path", "piece_no")
         .sortWithinPartitions("file_path", "line_no")
-        .drop("line_no")
-        .mapInArrow(
-            partial(_write_pieces, workshop),
-            "file_path string, piece_no bigint, piece string, line_count bigint, byte_count bigint",
-        )
+        .mapInArrow(write, "file_path string, piece_no bigint, line_count bigint")
     )
-    per_file = pieces.groupBy("file_path").agg(
-        F.sum("line_count").alias("line_count"),
-        F.sum("byte_count").alias("byte_count"),
-        F.sort_array(F.collect_list(F.struct("piece_no", "piece")))["piece"].alias("pieces"),
-    )
-    listing = per_file.mapInArrow(partial(_join_files, folder), per_file.drop("pieces").schema)
-
-    filesystem, workshop_path = files.locate(workshop)
-    filesystem.create_dir(workshop_path)
-    try:
-        return stage(listing)
-    finally:
-        filesystem.delete_dir(workshop_path)
 
 
 def _write_texts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = files.locate(folder)
+    filesystem, root = task_files.locate(folder)
     for batch in batches:
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            with files.whole_file(filesystem, files.inside(root, file_path)) as stream:
+            with task_files.whole_file(filesystem, task_files.inside(root, file_path)) as stream:
                 stream.write(content.as_buffer())
         yield batch.select(["file_path"])
 
 
-def _write_pieces(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = files.locate(workshop)
-    for key, blocks in groupby(_text_blocks(batches), key=itemgetter(0)):
-        piece = {**key, "piece": f"{root}/{uuid4().hex}", "line_count": 0, "byte_count": 0}
-        with filesystem.open_output_stream(piece["piece"], compression=None) as stream:
-            for _, line_count, text in blocks:
-                piece["line_count"] += line_count
-                piece["byte_count"] += stream.write(text) + stream.write(b"\n")
-        yield pa.RecordBatch.from_pylist([piece])
-
-
-def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.Buffer]]:
-    """Cut sorted batches into runs of one piece: (the piece's key, number of lines, the lines as one text)."""
-    keys = ["file_path", "piece_no"]
-    for batch in batches:
-        runs = pa.table(batch).group_by(keys, use_threads=False).aggregate([("line", "list")])
-        runs = runs.sort_by([(key, "ascending") for key in keys])
-        texts = pc.binary_join(runs["line_list"], pa.scalar("\n", batch["line"].type))
-        for key, lines, text in zip(runs.select(keys).to_pylist(), runs["line_list"], texts):
-            yield key, len(lines), text.as_buffer()
-
-
-def _join_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = files.locate(folder)
+def _write_pieces(
+    folder: str, name_of: Callable, header_of: Callable | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    filesystem, root = task_files.locate(folder)
+    blocks = chain.from_iterable(map(_blocks, batches))
+    for (file_path, piece_no), own_blocks in groupby(blocks, attrgetter("file_path", "piece_no")):
+        line_count = 0
+        with task_files.whole_file(filesystem, task_files.inside(root, name_of(file_path, piece_no))) as stream:
+            for block in own_blocks:
+                if header_of and line_count == 0 and block.first_line_no != 1:
+                    stream.write(f"{header_of(file_path)}\n".encode())
+                stream.write(block.text)
+                stream.write(b"\n")
+                line_count += block.line_count
+        yield pa.RecordBatch.from_pylist([{"file_path": file_path, "piece_no": piece_no, "line_count": line_count}])
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[_Block]:
+    """Cut a sorted batch wherever a new piece begins."""
+    ends = {end for key in ("file_path", "piece_no") for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+    bounds = sorted({0} | ends)
+    runs = pa.ListArray.from_arrays(bounds, batch["line"])
+    texts = pc.binary_join(runs, pa.scalar("\n", batch["line"].type))
+    for start, run, text in zip(bounds, runs, texts):
+        place = (batch[name][start].as_py() for name in ("file_path", "piece_no", "line_no"))
+        yield _Block(*place, len(run), text.as_buffer())
+
+
+def _workshop_name(file_path: str, piece_no: int) -> str:
+    return f"{sha256(file_path.encode()).hexdigest()}-{piece_no}"
+
+
+def _join_pieces(workshop: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = task_files.locate(folder)
+    _, workshop_root = task_files.locate(workshop)
     for batch in batches:
-        for row in batch.to_pylist():
-            target = files.inside(root, row["file_path"])
-            _join_pieces(filesystem, row["pieces"], target)
-            if filesystem.get_file_info(target).size != row["byte_count"]:
-                raise OSError(f"{target} does not have the {row['byte_count']} bytes that were written")
-        yield batch.drop_columns(["pieces"])
-
-
-def _join_pieces(filesystem: FileSystem, pieces: list[str], target: str) -> None:
-    if len(pieces) == 1:
-        # When the piece is gone, an earlier attempt of this task has already put it in place.
-        if filesystem.get_file_info(pieces[0]).is_file:
-            filesystem.create_dir(posixpath.dirname(target))
-            filesystem.move(pieces[0], target)
-        return
-    with files.whole_file(filesystem, target) as stream:
-        for piece in pieces:
-            with filesystem.open_input_stream(piece, compression=None) as source:
-                shutil.copyfileobj(source, stream, _COPY_BUFFER_BYTES)
+        byte_counts = []
+        for file_path, piece_nos in zip(batch["file_path"].to_pylist(), batch["piece_nos"].to_pylist()):
+            with task_files.whole_file(filesystem, task_files.inside(root, file_path)) as stream:
+                for piece_no in piece_nos:
+                    with filesystem.open_input_file(f"{workshop_root}/{_workshop_name(file_path, piece_no)}") as piece:
+                        shutil.copyfileobj(piece, stream, _COPY_BUFFER_BYTES)
+                byte_counts.append(stream.tell())
+        yield batch.drop_columns(["piece_nos"]).append_column("byte_count", pa.array(byte_counts, pa.int64()))

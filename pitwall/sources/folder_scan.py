@@ -12,8 +12,8 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.session import shuffle_tasks
-from pitwall.sources import files
+from pitwall.session import task_count
+from pitwall.sources import storage, task_files
 
 _ENTRY_COLUMNS = "file_path string, is_folder boolean"
 _ENTRY = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
@@ -30,17 +30,15 @@ def read_texts(spark: SparkSession, path: str, suffix: str = "", spread_levels:
     The folders of the first `spread_levels` levels are dealt out among the tasks, which list whatever lies
     deeper. The files are dealt out once more, so one crowded folder is still read by the whole cluster.
     """
-    root, start = files.qualified(spark, path), ""
-    kind = files.kind(root)
-    if kind == FileType.File:
-        root, start = root.rsplit("/", 1)
-    entries = spark.range(0 if kind == FileType.NotFound else 1, numPartitions=1).select(
-        F.lit(start).alias("file_path"), F.lit(kind == FileType.Directory).alias("is_folder")
-    )
-    if kind == FileType.Directory:
+    root, is_folder = storage.qualified(spark, path), storage.is_folder(spark, path)
+    root, start = (root, "") if is_folder else root.rsplit("/", 1)
+    entries = spark.range(1, numPartitions=1).select(F.lit(start), F.lit(is_folder)).toDF(*_ENTRY.names)
+    if not storage.exists(spark, path):
+        return entries.select("file_path", F.lit("").alias("content")).limit(0)
+    if is_folder:
         for level in range(spread_levels + 1):
             opened = entries.mapInArrow(partial(_open_folders, root, suffix, level == spread_levels), _ENTRY_COLUMNS)
-            entries = opened.repartition(shuffle_tasks(spark), "file_path")
+            entries = opened.repartition(task_count(spark), "file_path")
     return entries.mapInArrow(partial(_read_files, root), "file_path string, content string")
 
 
@@ -48,7 +46,7 @@ def _open_folders(
     folder: str, suffix: str, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what it holds."""
-    filesystem, root = files.locate(folder)
+    filesystem, root = task_files.locate(folder)
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(_ENTRY)
@@ -64,7 +62,7 @@ def _open_folders(
 
 
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = files.locate(folder)
+    filesystem, root = task_files.locate(folder)
     for batch in batches:
         texts, characters = [], 0
         for file_path in batch["file_path"].to_pylist():

@@ -1,7 +1,7 @@
 """The landing folder, where each dataset's delivered CSV files lie in a subfolder of their own.
 
 A delivery can also be held as a table of lines (file_path, line_no, line), which is the form that the
-line-by-line checks work on. `land` turns lines into files and `read_lines` turns files into lines.
+line-by-line checks work on. `land` and `land_in_parts` turn lines into files, `read_lines` files into lines.
 """
 
 import re
@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.cells import is_blank
-from pitwall.operators.ordering import in_order
-from pitwall.sources import files
+from pitwall.operators.walks import in_order
+from pitwall.sources import storage, task_files
 from pitwall.sources.csv_files import CsvLayout
-from pitwall.sources.file_writers import write_lines
+from pitwall.sources.file_writers import LINES_PER_PIECE, write_pieces, write_whole_files
+
+# What follows a long file's name in the names of its second and later parts.
+_PART_MARK = "%part"
 
 # Spark's readers skip names that start with "_" or "." and fail on ":", so such names are landed with
 # percent escapes. Each entry is a character, the pattern of where it needs escaping, and its escape.
 _NAME_ESCAPES = (
-    ("%", "%(?=25|3A|5F|2E)", "%25"),
+    ("%", "%(?=25|3A|5F|2E|part)", "%25"),
     (":", ":", "%3A"),
     ("_", "(?<![^/])_", "%5F"),
     (".", r"(?<![^/])\.", "%2E"),
@@ -29,65 +32,80 @@ _NAME_ESCAPES = (
 
 def delivery_path(spark: SparkSession, landing_folder: str, layout: CsvLayout) -> str:
     """Where a dataset's delivery lies: its subfolder, or failing that the single file `<dataset>.csv`."""
-    subfolder = f"{files.qualified(spark, landing_folder)}/{layout.dataset}"
-    return subfolder if files.exists(subfolder) else f"{subfolder}.csv"
+    subfolder = storage.qualified(spark, f"{landing_folder}/{layout.dataset}")
+    return subfolder if storage.exists(spark, subfolder) else f"{subfolder}.csv"
 
 
 def land(deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str) -> DataFrame:
     """Write each dataset's lines, unchanged, as files. Returns (dataset, file_path, line_count, byte_count)."""
-    placed = [
-        lines.withColumn("file_path", F.concat(F.lit(f"{layout.dataset}/"), _escaped(F.col("file_path"))))
-        for layout, lines in deliveries.items()
-    ]
-    landing_folder = files.qualified(placed[0].sparkSession, landing_folder)
-    for layout in deliveries:
-        files.make_folder(f"{landing_folder}/{layout.dataset}")
-    listing = write_lines(reduce(DataFrame.unionByName, placed), landing_folder)
-    parts = F.split("file_path", "/", 2)
-    return listing.select(parts[0].alias("dataset"), _unescaped(parts[1]).alias("file_path"), "line_count", "byte_count")
+    listing = write_whole_files(_in_dataset_folders(deliveries, landing_folder), landing_folder)
+    dataset, file_path = (F.split("file_path", "/", 2)[place] for place in (0, 1))
+    return listing.select(
+        dataset.alias("dataset"), _unescaped(file_path).alias("file_path"), "line_count", "byte_count"
+    )
+
+
+def land_in_parts(
+    deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str, lines_per_part: int = LINES_PER_PIECE
+) -> None:
+    """Land files that are new to the folder in the form that loads best: a long file as many parts.
+
+    A reader skips the first line of each file. So every part, and a file whose line 1 is absent or blank,
+    gets the declared header in front.
+    """
+    headers = {layout.dataset: ",".join(layout.headers) for layout in deliveries}
+    write_pieces(
+        _in_dataset_folders(deliveries, landing_folder).where(is_header_line() | is_data_line()),
+        landing_folder,
+        name_of=lambda file_path, part_no: f"{file_path}{_PART_MARK}{part_no}" if part_no else file_path,
+        header_of=lambda file_path: headers[file_path.partition("/")[0]],
+        lines_per_piece=lines_per_part,
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file, or all files below a folder, as (file_path, line_no, line). Long files are read in splits."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     text = spark.read.text(path, recursiveFileLookup=True).select(
-        delivered_path(path).alias("file_path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).alias("place"),
-        F.col("value").alias("line"),
+        _path_below(spark, path).alias("landed_path"), place.alias("place"), F.col("value").alias("line")
     )
-    numbered = in_order(text, ["file_path"], F.col("place"))
-    return numbered.select("file_path", F.col("position").alias("line_no"), "line")
+    numbered = in_order(text, ["landed_path"], "place").withColumnRenamed("position", "line_no")
+    return numbered.select(_unescaped(F.col("landed_path")).alias("file_path"), "line_no", "line")
 
 
-def delivered_path(path: str) -> Column:
+def delivered_path(spark: SparkSession, path: str) -> Column:
     """For rows read from `path`: their file's path as it was delivered, or its name if `path` is that file."""
-    whole_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    folder = re.escape(files.without_scheme(path))
-    return _unescaped(F.regexp_replace(whole_path, rf"(?s)\A(?:[^/]*(?://[^/]*)?{folder}|.*)/", ""))
+    return _unescaped(F.substring_index(_path_below(spark, path), _PART_MARK, 1))
 
 
 def is_header_line() -> Column:
-    return (F.col("line_no") == 1) & ~is_blank(F.col("line"))
+    return (F.col("line_no") == 1) & ~is_blank("line")
 
 
 def is_data_line() -> Column:
-    return (F.col("line_no") > 1) & ~is_blank(F.col("line"))
+    return (F.col("line_no") > 1) & ~is_blank("line")
 
 
-def with_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Give the declared header to files that lack one, whose first record a reader would otherwise skip."""
-    supplied = (
-        lines.groupBy("file_path")
-        .agg(F.bool_or(is_header_line()).alias("has_header"))
-        .where(~F.col("has_header"))
-        .select("file_path", F.lit(1).alias("line_no"), F.lit(",".join(layout.headers)).alias("line"))
-    )
-    return lines.where(is_header_line() | (F.col("line_no") > 1)).unionByName(supplied)
+def _in_dataset_folders(deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str) -> DataFrame:
+    """Make each dataset's subfolder, and return all lines with their paths relative to `landing_folder`."""
+    placed = []
+    for layout, lines in deliveries.items():
+        storage.make_folder(lines.sparkSession, f"{landing_folder}/{layout.dataset}")
+        placed.append(lines.withColumn("file_path", F.concat(F.lit(f"{layout.dataset}/"), "file_path")))
+    return reduce(DataFrame.unionByName, placed).withColumn("file_path", _escaped(F.col("file_path")))
+
+
+def _path_below(spark: SparkSession, path: str) -> Column:
+    whole_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    folder = re.escape(task_files.without_scheme(storage.qualified(spark, path)))
+    return F.regexp_replace(whole_path, rf"(?s)\A(?:[^/]*(?://[^/]*)?{folder}|.*)/", "")
 
 
 def _escaped(path: Column) -> Column:
+    escaped = path
     for _, pattern, escape in _NAME_ESCAPES:
-        path = F.regexp_replace(path, pattern, escape)
-    return path
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    return F.when(path.rlike("[%:]|/[_.]"), escaped).otherwise(path)
 
 
 def _unescaped(path: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.severity import rank_of, severity_of
 from pitwall.functions.values import evaluated_once
+from pitwall.operators.sizing import use_all_cores
 from pitwall.scratch import stage
 from pitwall.sources.folder_scan import read_texts
 
@@ -46,16 +47,17 @@ def parse_reports(files: DataFrame) -> DataFrame:
     problem is null if the content is exactly one JSON object, else 'empty', 'not_object' or 'invalid_json'.
     A well-formed report is parsed once; only the others get a closer look.
     """
-    content, typed = F.col("content"), F.col("_typed")
+    content, fits_schema = F.col("content"), F.isnotnull("_report")
     problem = (
-        F.when(typed["value"].isNotNull() & typed["is_whole"], None)
-        .when(content.rlike(r"\A[ \t\r\n]*+\z"), "empty")
-        .when(~_parse_whole(content, "string")["is_whole"], "invalid_json")
-        .when(~content.rlike(r"\A[ \t\r\n]*+\{"), "not_object")
+        F.when(fits_schema, None)
+        .when(content.rlike(r"^[ \t\r\n]*+\z"), "empty")
+        .when(F.isnull(_only_value(content, "string")), "invalid_json")
+        .when(~content.rlike(r"^[ \t\r\n]*+\{"), "not_object")
     )
-    runs = F.when(typed["is_whole"], typed["value"]["runs"]).when(F.col("problem").isNull(), _salvaged_runs(content))
-    parsed = files.select("*", evaluated_once(_parse_whole(content, _REPORT)).alias("_typed"))
-    return parsed.withColumn("problem", problem).withColumn("runs", runs).drop("content", "_typed")
+    runs = F.when(fits_schema, F.col("_report.runs")).when(F.isnull("problem"), _salvaged_runs(content))
+    report = evaluated_once(F.get(_only_value(content, _REPORT), 0))
+    parsed = use_all_cores(files, "file_path").withColumn("_report", report)
+    return parsed.withColumn("problem", problem).withColumn("runs", runs).drop("content", "_report")
 
 
 def explode_findings(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -77,23 +79,22 @@ def explode_findings(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
     return findings.withColumn("severity_rank", rank_of(F.col("severity"))).drop("result")
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """A struct of the parsed `value` and `is_whole`: whether `text` is exactly one JSON value of that type.
+def _only_value(text: Column, data_type: str) -> Column:
+    """An array of the one JSON value of `data_type` that `text` is; null if it is anything else.
 
     from_json stops after the first value and ignores what follows it. Placed in a list before an end mark,
     the text has to be read to its last character.
     """
-    parsed = F.from_json(
+    wrapper = F.from_json(
         F.concat(F.lit('{"values": ['), text, F.lit('], "end_of_text": true}')),
         f"values array<{data_type}>, end_of_text boolean, misfit string",
         {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false"},
     )
 
-    def outcome(wrapper: Column) -> Column:
-        is_whole = wrapper["misfit"].isNull() & wrapper["end_of_text"] & (F.size(wrapper["values"]) == 1)
-        return F.struct(F.get(wrapper["values"], 0).alias("value"), is_whole.eqNullSafe(True).alias("is_whole"))
+    def is_whole(parsed: Column) -> Column:
+        return F.isnull(parsed["misfit"]) & parsed["end_of_text"] & (F.size(parsed["values"]) == 1)
 
-    return F.transform(F.array(parsed), outcome)[0]
+    return F.get(F.filter(F.array(wrapper), is_whole), 0)["values"]
 
 
 def _salvaged_runs(content: Column) -> Column:
@@ -103,6 +104,7 @@ def _salvaged_runs(content: Column) -> Column:
         return F.from_json(text, f"{name} array<string>")[name]
 
     def parsed_run(run: Column) -> Column:
-        return F.struct(F.transform(entries(run, "results"), lambda result: F.from_json(result, _RESULT)).alias("results"))
+        results = F.transform(entries(run, "results"), lambda result: F.from_json(result, _RESULT))
+        return F.struct(results.alias("results"))
 
     return F.transform(entries(content, "runs"), parsed_run)

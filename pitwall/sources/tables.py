@@ -1,10 +1,11 @@
 """Parquet tables in a Spark catalog, with the ways in which jobs change them."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyarrow.fs import FileSelector
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,16 @@ from pyspark.sql.types import StructType
 
 from pitwall.functions.values import is_among
 from pitwall.operators.joins import join_skewed
-from pitwall.scratch import stage
-from pitwall.session import session_settings
-from pitwall.sources import files
+from pitwall.scratch import stage, temporary_stages
+from pitwall.session import listing_settings, session_settings
+from pitwall.sources import storage
+
+_TABLE_SETTINGS = {
+    # A table's folders alone say which partitions it has, so the catalog can never lag behind the files.
+    "spark.sql.hive.manageFilesourcePartitions": "false",
+    # Opening a file costs more than a few rows do, so many small partitions must not queue up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def quoted(*name_parts: str) -> str:
@@ -29,13 +37,11 @@ def create_namespace(spark: SparkSession, catalog: str, schema: str, folder: str
     """
     if spark.catalog.databaseExists(quoted(catalog, schema)):
         return
+    left_behind = [name for name in storage.list_names(spark, folder) if name.isidentifier()]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} LOCATION {_text_literal(folder)}")
-    filesystem, path = files.locate(folder)
-    for entry in filesystem.get_file_info(FileSelector(path, allow_not_found=True)):
-        if entry.is_file or not entry.base_name.isidentifier():
-            continue
+    for name in left_behind:
         try:
-            Table(spark, catalog, schema, entry.base_name).attach(f"{folder}/{entry.base_name}")
+            Table(spark, catalog, schema, name).attach(f"{folder}/{name}")
         except AnalysisException as error:
             # A write that never committed leaves a folder without data files, which is no table.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -44,7 +50,7 @@ def create_namespace(spark: SparkSession, catalog: str, schema: str, folder: str
 
 @dataclass(frozen=True)
 class Table:
-    """A table known as `catalog.schema.name`, partitioned by at most one column."""
+    """A table known as `catalog.schema.name`, partitioned by at most one column, with one writer at a time."""
 
     spark: SparkSession
     catalog: str
@@ -55,10 +61,11 @@ class Table:
     def identifier(self) -> str:
         return quoted(self.catalog, self.schema, self.name)
 
-    @property
+    @cached_property
     def folder(self) -> str:
         """Where writes put the table's files: below its namespace's folder."""
-        return f"{self.spark.catalog.getDatabase(quoted(self.catalog, self.schema)).locationUri}/{self.name}"
+        namespace = self.spark.catalog.getDatabase(quoted(self.catalog, self.schema))
+        return f"{unquote(namespace.locationUri)}/{self.name}"
 
     def sibling(self, suffix: str) -> "Table":
         """The table `<name>_<suffix>` in the same namespace, for what a job keeps beside this one."""
@@ -68,11 +75,13 @@ class Table:
         return self.spark.catalog.tableExists(self.identifier)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.identifier)
+        with session_settings(self.spark, listing_settings(self.spark)):
+            return self.spark.table(self.identifier)
 
     def refresh(self) -> "Table":
         """Forget the cached file listing, to see what another session or a stream has added."""
-        self.spark.catalog.refreshTable(self.identifier)
+        with session_settings(self.spark, listing_settings(self.spark)):
+            self.spark.catalog.refreshTable(self.identifier)
         return self
 
     def partition_column(self) -> str | None:
@@ -81,22 +90,21 @@ class Table:
 
     def attach(self, path: str, schema: StructType | None = None) -> None:
         """Register existing Parquet files under this name. Writes to the table never go to a foreign path."""
-        path = files.qualified(self.spark, path)
-        self.spark.catalog.createTable(self.identifier, path=path, source="parquet", schema=schema)
-        if schema is None and self.partition_column():
-            self._sync_partitions()
+        path = storage.qualified(self.spark, path)
+        with table_settings(self.spark):
+            self.spark.catalog.createTable(self.identifier, path=path, source="parquet", schema=schema)
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
         """Replace the whole table, also the partitions that `rows` lacks."""
-        with _writer(rows, partition_by) as writer:
+        with self._writer(rows, partition_by) as writer:
             writer.saveAsTable(self.identifier, mode="overwrite", path=self.folder, partitionOverwriteMode="static")
-        return self.refresh()
+        return self
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
         """Add rows, creating the table if it is new."""
-        with _writer(rows, partition_by) as writer:
+        with self._writer(rows, partition_by) as writer:
             writer.saveAsTable(self.identifier, mode="append", path=self.folder)
-        return self.refresh()
+        return self
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, rebalance: bool = True) -> "Table":
         """Replace the partitions that occur in `rows`; the files of the others are not touched.
@@ -108,10 +116,9 @@ class Table:
             return self.overwrite(rows, partition_by)
         if self.partition_column() != partition_by:
             raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
-        with _writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
+        with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
             writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
-        self._sync_partitions()
-        return self
+        return self.refresh()
 
     def replace_rows(self, stale_keys: Sequence[DataFrame], fresh: DataFrame) -> "Table":
         """Remove the rows that match any of `stale_keys`, each a frame of distinct keys, and add `fresh`.
@@ -119,54 +126,56 @@ class Table:
         Of a partitioned table only the partitions that lose or gain a row are rewritten. The arguments are
         read twice, so stage those that are costly.
         """
-        stored = self.read()
+        stored, partition_by = self.read(), self.partition_column()
         fresh = fresh.select(*stored.columns)
-        partition_by = self.partition_column()
-
-        def result(rows: DataFrame) -> DataFrame:
-            for keys in stale_keys:
-                rows = join_skewed(rows, keys, keys.columns, "left_anti")
-            return fresh.unionByName(rows)
-
         if partition_by is None:
-            return self.overwrite(stage(result(stored)))
+            with temporary_stages(self.spark):
+                return self.overwrite(stage(fresh.unionByName(_without_keys(stored, stale_keys))))
 
         keeps_rows = _changed_partitions(stored, stale_keys, fresh, partition_by)
-        rewritten = [value for value, kept in keeps_rows.items() if kept]
+        rewritten = [value for value, keeps in keeps_rows.items() if keeps]
         if rewritten:
-            self.replace_partitions(result(stored.where(is_among(F.col(partition_by), rewritten))), partition_by)
+            kept = _without_keys(stored.where(is_among(F.col(partition_by), rewritten)), stale_keys)
+            self.replace_partitions(fresh.unionByName(kept), partition_by)
         for value in keeps_rows.keys() - rewritten:
             self._empty_partition(partition_by, value)
         return self
 
+    @contextmanager
+    def _writer(self, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:
+        """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
+        if partition_by is None:
+            yield rows.write.format("parquet")
+        else:
+            with table_settings(rows.sparkSession):
+                arranged = rows.hint("rebalance", partition_by) if rebalance else rows
+                yield arranged.write.format("parquet").partitionBy(partition_by)
+        # A stream hands out its batches in a session of its own, whose writes this session doesn't notice.
+        if rows.sparkSession is not self.spark:
+            self.refresh()
+
     def _empty_partition(self, partition_by: str, value: object) -> None:
-        literal = "NULL" if value is None else _text_literal(str(value))
-        no_rows = self.spark.createDataFrame([], self.read().drop(partition_by).schema).limit(0)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.identifier} PARTITION ({quoted(partition_by)} = {literal}) "
-            "SELECT * FROM {no_rows}",
-            no_rows=no_rows,
-        )
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({quoted(partition_by)} = {literal})")
+        """No row stands for this partition, so `replace_partitions` can't reach it. It gets a file without rows."""
+        rows = self.read().where(is_among(F.col(partition_by), [value]))
+        subfolder = unquote(rows.select("_metadata.file_path").first()[0].split("/")[-2])
+        rows.drop(partition_by).limit(0).write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")
+        self.refresh()
 
-    def _sync_partitions(self) -> None:
-        self.spark.sql(f"MSCK REPAIR TABLE {self.identifier} SYNC PARTITIONS")
+
+def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which partitioned tables are created and written."""
+    return session_settings(spark, _TABLE_SETTINGS | listing_settings(spark))
 
 
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@contextmanager
-def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:
-    """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
-    if partition_by is None:
-        yield rows.write.format("parquet")
-        return
-    # Opening a file costs more than a few rows do, so many small partitions must not queue up in one task.
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        arranged = rows.hint("rebalance", partition_by) if rebalance else rows
-        yield arranged.write.format("parquet").partitionBy(partition_by)
+def _without_keys(stored: DataFrame, stale_keys: Sequence[DataFrame]) -> DataFrame:
+    rows = stored
+    for keys in stale_keys:
+        rows = join_skewed(rows, keys, keys.columns, "left_anti", keyed_like=stored)
+    return rows
 
 
 def _changed_partitions(
@@ -175,8 +184,8 @@ def _changed_partitions(
     """The partitions that lose or gain a row, and whether each has any rows afterwards."""
     marked = stored.withColumn("changes", F.lit(False))
     for keys in stale_keys:
-        matched = join_skewed(marked, keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
-        marked = matched.withColumn("changes", F.col("changes") | F.col("_hit").isNotNull()).drop("_hit")
+        matched = join_skewed(marked, keys.withColumn("_hit", F.lit(True)), keys.columns, "left", keyed_like=stored)
+        marked = matched.withColumn("changes", F.coalesce("_hit", "changes")).drop("_hit")
     fates = marked.select(partition_by, "changes", (~F.col("changes")).alias("remains")).union(
         fresh.select(partition_by, F.lit(True), F.lit(True))
     )

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.plans.bronze import bronze_races
 from pitwall.plans.gold import latest_first, merge_summaries, summarize_bronze
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules, eligible_races, enrich
-from pitwall.sources import files
 from pitwall.sources.csv_files import RACES_CSV, read_cells
 from pitwall.sources.landing import delivered_path
 from pitwall.sources.tables import Table
@@ -18,9 +17,10 @@ from pitwall.streaming.sinks import StateTable
 
 def ingest_races(landing_folder: str, races: Table, run: StreamRun, run_time: datetime | None = None) -> StreamingQuery:
     """Append each race file that lands to `races`, once, with the file's path on its rows."""
-    folder = f"{files.qualified(races.spark, landing_folder)}/{RACES_CSV.dataset}"
-    cells = read_cells(folder_watcher(races.spark, folder), folder, RACES_CSV.headers)
-    rows = bronze_races(RACES_CSV.typed(cells.withColumn("file_path", delivered_path(folder))), run_time, "file_path")
+    spark, folder = races.spark, f"{landing_folder}/{RACES_CSV.dataset}"
+    cells = read_cells(spark, folder, RACES_CSV.headers, folder_watcher(spark, folder))
+    traced = cells.withColumn("file_path", delivered_path(spark, folder))
+    rows = bronze_races(RACES_CSV.typed(traced), run_time, "file_path")
     return run.append_to(races, rows.hint("rebalance", "race_year"), partition_by="race_year")
 
 

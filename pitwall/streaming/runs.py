@@ -1,15 +1,17 @@
 """Reading watched folders as streams, and starting a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pitwall.session import session_settings, shuffle_tasks
-from pitwall.sources import files
-from pitwall.sources.tables import Table
+from pitwall.scratch import temporary_stages
+from pitwall.session import session_settings, task_count
+from pitwall.sources import storage
+from pitwall.sources.tables import Table, table_settings
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
@@ -36,26 +38,35 @@ class StreamRun:
 
     def append_to(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> StreamingQuery:
         """Append `rows` to a table that only this job writes. The file sink's log makes that exactly-once."""
-        writer = self._writer(rows).format("parquet").option("path", table.folder)
-        with session_settings(rows.sparkSession, _STATE_SETTINGS):
-            return writer.toTable(table.identifier, partitionBy=partition_by)
+        with self._writer(rows) as writer:
+            return writer.option("path", table.folder).toTable(table.identifier, "parquet", partitionBy=partition_by)
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Call `handle` with each batch and its id. After a failure the last batch comes again."""
-        with session_settings(rows.sparkSession, _STATE_SETTINGS):
-            return self._writer(rows).outputMode(output_mode).foreachBatch(handle).start()
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_stages(rows.sparkSession):
+                handle(batch, batch_id)
+
+        with self._writer(rows) as writer:
+            return writer.outputMode(output_mode).foreachBatch(handle_and_tidy).start()
+
+    @contextmanager
+    def _writer(self, rows: DataFrame) -> Iterator[DataStreamWriter]:
+        """A job keeps the settings that it is started under, so they need to hold only until then."""
+        spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+        with table_settings(spark), session_settings(spark, settings):
+            yield rows.writeStream.trigger(**trigger).option("checkpointLocation", self.checkpoint)
 
 
 def folder_watcher(spark: SparkSession, folder: str) -> DataStreamReader:
     """A reader that takes every new file in `folder`, however old its date, in batches sized to the cluster."""
-    files.make_folder(files.qualified(spark, folder))
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=shuffle_tasks(spark) * _BATCH_BYTES_PER_TASK)
+    storage.make_folder(spark, folder)
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=task_count(spark) * _BATCH_BYTES_PER_TASK)
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

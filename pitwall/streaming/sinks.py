@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.scratch import stage
@@ -31,12 +31,20 @@ class StateTable:
         return self.table.read().drop(*_BOOKKEEPING)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         rows = self.combine(batch)
         if self.table.exists():
-            stored, fresh = self.table.read(), stage(rows.withColumn("bucket", bucket))
-            done = stored.where(F.col("last_batch") == batch_id).select("bucket")
-            pending = [number for (number,) in fresh.select("bucket").subtract(done.distinct()).collect()]
-            rows = self.combine(stored.drop("last_batch").unionByName(fresh).where(F.col("bucket").isin(pending)).drop("bucket"))
-        stamped = rows.withColumns({"last_batch": F.lit(batch_id).cast("bigint"), "bucket": bucket})
+            rows = self._merged_with_stored(stage(rows.withColumn("bucket", self._bucket())), batch_id)
+        stamped = rows.withColumns({"last_batch": F.lit(batch_id).cast("bigint"), "bucket": self._bucket()})
         self.table.replace_partitions(stamped, "bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _merged_with_stored(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The new state of the buckets that `fresh` has keys in and that haven't taken this batch in yet."""
+        stored = self.table.read()
+        done = stored.where(F.col("last_batch") == batch_id).select("bucket", F.lit(False).alias("is_due"))
+        marks = done.union(fresh.select("bucket", F.lit(True)))
+        due = [bucket for bucket, is_due in marks.groupBy("bucket").agg(F.bool_and("is_due")).collect() if is_due]
+        both = stored.drop("last_batch").unionByName(fresh)
+        return self.combine(both.where(F.col("bucket").isin(due)).drop("bucket"))

@@ -7,14 +7,15 @@ import json
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, floor_divide, seconds_between, utc_day
+from pitwall.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, seconds_between, utc_day
+from pitwall.functions.values import floor_divide
 from pitwall.plans.merges import winning_updates, without_deletions
-from pitwall.session import shuffle_tasks
-from pitwall.sources import files
+from pitwall.session import task_count
+from pitwall.sources import storage
 from pitwall.sources.tables import Table
 from pitwall.streaming.runs import StreamRun
 from pitwall.streaming.sinks import STATE_BUCKETS, StateTable
@@ -67,7 +68,7 @@ def find_stale_enrichments(
     The streams are joined on circuit and period of `hours`, so an update meets only the changes near it in
     time. The race updates of `busy_circuits` are spread over slices, each with a copy of the circuit's changes.
     """
-    layout = _join_layout(pairs, run, hours, busy_circuits)
+    layout = _join_layout(pairs.spark, run, hours, busy_circuits)
     window_micros = hours * 3600 * MICROS_PER_SECOND
     period = floor_divide(F.unix_micros("changed_at"), window_micros)
     slices = F.when(F.col("circuit_id").isin(layout["busy_circuits"]), layout["slices"]).otherwise(1)
@@ -102,13 +103,13 @@ def _distinct_updates(updates: DataFrame, *kept: str) -> DataFrame:
     return placed.select("update_id", "circuit_id", "changed_at", *kept).dropDuplicates(["update_id"])
 
 
-def _join_layout(pairs: Table, run: StreamRun, hours: int, busy_circuits: Collection[int]) -> dict:
+def _join_layout(spark: SparkSession, run: StreamRun, hours: int, busy_circuits: Collection[int]) -> dict:
     """The join state is keyed by period and slice, so the layout of the first start is kept with the checkpoint."""
-    path = f"{files.qualified(pairs.spark, run.checkpoint)}/join_layout.json"
-    if not files.exists(path):
-        slices = min(shuffle_tasks(pairs.spark), _MAX_SLICES)
-        files.write_text(path, json.dumps({"hours": hours, "busy_circuits": sorted(busy_circuits), "slices": slices}))
-    layout = json.loads(files.read_text(path))
+    path = f"{run.checkpoint}/join_layout.json"
+    if not storage.exists(spark, path):
+        first = {"hours": hours, "busy_circuits": sorted(busy_circuits), "slices": min(task_count(spark), _MAX_SLICES)}
+        storage.create_text(spark, path, json.dumps(first))
+    layout = json.loads(storage.read_text(spark, path))
     if layout["hours"] != hours:
         raise ValueError(f"This checkpoint matches within {layout['hours']} hours; use a new one for {hours}")
     return layout

@@ -24,6 +24,7 @@ _CIRCUIT_VALUES = {
     "altitude": [None, -7, 0, 99, 100, 199, 200, 200, 2**31 - 1, -(2**31)],
     "url": [None, None, "", "shared", *(f"https://example.org/{no}" for no in range(200))],
 }
+_BAD_TIMES = ["TBC", "14:00", "24:00:00", " 10:00:00", "10:00:00\n", "１0:00:00"]
 _RACE_VALUES = {
     "race_id": [None, None, -5, *range(60), *[2**50] * 30],
     "race_year": [None, 0, 1978, 1979, 1999, 2000, 2001, 2003, 2009, 2010, 2020, 2021, 9999],
@@ -31,7 +32,7 @@ _RACE_VALUES = {
     "circuit_id": [*_CIRCUIT_IDS, 77, 78, *[HOT_CIRCUIT] * 2],
     "name": _TEXTS,
     "race_date": [None, date(1969, 12, 31), date(2000, 2, 29), date(2009, 3, 8), date(2010, 1, 1)],
-    "race_time": [None, "", r"\N", "TBC", "14:00", "24:00:00", "02:30:00", "23:59:59", " 10:00:00", "10:00:00\n", "１0:00:00"],
+    "race_time": [None, "", r"\N", "02:30:00", "23:59:59", *_BAD_TIMES],
     "url": [None, "", "flat", "/", "a/1", "a/2", "a/b/1", "a/b/", "A/1"],
 }
 _MOMENTS = [day(0), day(1e-6), day(7), day(7 + 1e-6), day(30.99), day(31), day(31.2), day(95)]
@@ -39,13 +40,14 @@ _MOMENTS = [day(0), day(1e-6), day(7), day(7 + 1e-6), day(30.99), day(31), day(3
 _INTEGER_CELLS = ["", '""', r"\N", "+3", "007", '"2"', " 4", "4a", "2004.0", "٣", "2147483648", "9223372036854775808"]
 _DOUBLE_CELLS = ["", "NaN", "1e1", "-9.5", ".5", "5.", '"45.25"', r"\N", "12d", "88m", '"1,5"']
 _DATE_CELLS = ["", "2009-03-29", "2009-03-29", '"2000-02-29"', "2011-02-30", "2009/03/29", r"\N"]
-_TEXT_CELLS = ["", '""', "sepang", '"a, b"', r'"say \"go\", now"', " padded ", r"\N", r'"\N"', "Zürich 🏁", "#1", "x" * 20_000]
+_QUOTED_CELLS = ['""', '"a, b"', r'"say \"go\", now"', r'"\N"']
+_TEXT_CELLS = ["", "sepang", " padded ", r"\N", "Zürich 🏁", "#1", "x" * 20_000, *_QUOTED_CELLS]
 _ID_CELLS = [*_INTEGER_CELLS, *"1234" * 6]
 _YEAR_CELLS = [*_INTEGER_CELLS, *["1978", "1979", "2000", "2005"] * 6]
 
-_BROKEN_REPORTS = ["", " \t\r\n", "[]", "null", "7", '"text"', "<html></html>", '{"runs": [', "{} trailing", "{}{}", "{},{}"]
-_BROKEN_REPORTS += [f"[{report(result('HIGH'))}]", report(result("HIGH"))[:-1], "{'runs': []}"]
-_BARE_REPORTS = ["{}", ' {"runs": null}\n', '{"runs": []}', '{"runs": [{}, null, {"results": null}]}', '{"misfit": "x"}']
+_BROKEN_REPORTS = ["", " \t\r\n", "[]", "null", "7", '"text"', "<html></html>", '{"runs": [', "{} trailing", "{}{}"]
+_BROKEN_REPORTS += ["{},{}", f"[{report(result('HIGH'))}]", report(result("HIGH"))[:-1], "{'runs': []}"]
+_BARE_REPORTS = ["{}", ' {"runs": null}\n', '{"runs": []}', '{"runs": [{}, null, {"results": null}]}', '{"misfit": 1}']
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -91,15 +93,15 @@ def _csv_files(random: Random, header: str, cells: list[list[str]]) -> list[dict
 
     def body() -> list[str]:
         records = [[random.choice(choices) for choices in cells] for _ in range(12)]
-        odd = ["", "   ", ",,,", "," * (len(names) - 1), header, ",".join(records[0][:3]), ",".join([*records[1], "extra"])]
-        return [*map(",".join, [*records, records[2]]), *odd]
+        records += [records[0][:3], [*records[1], "extra"], [*records[1], ""], records[2]]
+        return [*map(",".join, records), "", "   ", ",,,", "," * (len(names) - 1), header]
 
     headers = {
         "plain.csv": header,
         "a b/swapped+1%20.csv": ",".join([names[1], names[0], *names[2:]]),
         "_day=1/.upper.csv": ",".join(f'"{name.upper()}"' for name in names),
         "at 10:30/año [2].csv": ",".join([*names[:-1], "remarks", "", names[0], " url", "remarks"]),
-        "blank_first%5F.csv": "  ",
+        "blank_first%5F%part1.csv": "  ",
     }
     return [
         *(row for file_path, first in headers.items() for row in lines_of(file_path, first, *body())),
@@ -122,7 +124,8 @@ def _scan_reports(random: Random) -> list[dict]:
 
     def content() -> str:
         runs = [{"results": [finding() for _ in range(random.randrange(6))]} for _ in range(random.randrange(1, 3))]
-        return json.dumps({"version": "2.1.0", "runs": runs}, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
+        style = {"indent": random.choice([None, 2]), "ensure_ascii": random.random() < 0.5}
+        return json.dumps({"version": "2.1.0", "runs": runs}, **style)
 
     odd_endings = [".json", ".SARIF", ".sarif.bak"]
     files = [(content(), ".sarif") for _ in range(45)] + [(content(), ending) for ending in odd_endings * 2]

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.sources.snapshot import SCHEMAS, table_path
 
@@ -39,8 +40,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     missing = sorted((bag(expected) - bag(actual)).elements(), key=_exact_part)
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
     for found, wanted in zip(surplus, missing):
-        close = tuple(pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value for value in wanted)
-        assert found == close, f"found {found}, wanted {wanted}"
+        assert found == tuple(map(_within_rounding, wanted)), f"found {found}, wanted {wanted}"
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -48,12 +48,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest task holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
+def _within_rounding(value: object) -> object:
+    return pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Test queries are too short-lived to gain from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("pitwall-tests", settings)
@@ -44,15 +46,20 @@ def layers(spark, tmp_path):
 
 
 @pytest.fixture
-def without_broadcast(spark):
-    """Plan as if every table were too large to broadcast, which is what switches salting on."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    """Plan as if no table could be broadcast and no shuffle coalesced, which switches salting and slicing on."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
         yield
 
 
 @pytest.fixture
 def foreign_settings(spark):
     """Session settings that a cluster may well have and that no result may depend on."""
-    settings = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    settings = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, settings):
         yield
