@@ -24,9 +24,9 @@ def floor_divide(number: Column, divisor: int) -> Column:
 
 
 def is_among(value: Column, choices: Collection) -> Column:
-    """Like `isin`, but None is a choice like any other."""
+    """Like `isin`, but None is a choice like any other, and so the answer is never null."""
     among_known = value.isin([choice for choice in choices if choice is not None])
-    return among_known | value.isNull() if None in choices else among_known
+    return F.when(value.isNull(), None in choices).otherwise(among_known)
 
 
 def evaluated_once(costly: Column) -> Column:

@@ -67,9 +67,10 @@ def _settle(points: DataFrame, centres: list[Position], count: int) -> list[Posi
         )
         means = {region["region_no"]: _position(region["direction"]) for region in regions}
         widest_first = sorted(((region["spread"], tuple(region["outlier"])) for region in regions), reverse=True)
-        restarts = [outlier for spread, outlier in widest_first if spread > chord(_DISTINCT_KM) ** 2][: count - len(means)]
-        has_moved = any(math.dist(_vector(centres[no]), _vector(mean)) > chord(_SETTLED_KM) for no, mean in means.items())
-        if not regions or (len(means) == len(centres) and not restarts and not has_moved):
+        outliers = [outlier for spread, outlier in widest_first if spread > chord(_DISTINCT_KM) ** 2]
+        restarts = outliers[: count - len(means)]
+        moves = [math.dist(_vector(centres[number]), _vector(mean)) for number, mean in means.items()]
+        if not regions or (len(means) == len(centres) and not restarts and max(moves) <= chord(_SETTLED_KM)):
             return centres
         centres = sorted([*means.values(), *restarts])
     raise RuntimeError(f"The regions did not settle in {_MAX_PASSES} passes")

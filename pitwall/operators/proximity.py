@@ -97,7 +97,8 @@ def _split_boxes(members: DataFrame, unsettled: DataFrame, edge: float) -> DataF
     wanted = unsettled.select(F.inline(F.array("a", "b"))).distinct()
     own_box = F.struct(F.lit(0.0).alias("edge"), *AXES)
     part = F.when(F.col("points") <= _FEW_POINTS, own_box).otherwise(_grid_box(edge))
-    return stage(join_skewed(members, wanted, "box").select("id", *AXES, F.col("box").alias("parent"), part.alias("box")))
+    concerned = join_skewed(members, wanted, "box")
+    return stage(concerned.select("id", *AXES, F.col("box").alias("parent"), part.alias("box")))
 
 
 def _part_pairs(unsettled: DataFrame, parts: DataFrame) -> DataFrame:

@@ -30,12 +30,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out costly rows by `key` if they are too few bytes for a scan to spread. Large inputs stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= (cores - 1) * _LEAST_SCAN_BYTES:
-        return rows
-    return rows.repartition(cores, key)
+def use_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal out a stored table by `key` if its files are too small for a scan to spread. A large one isn't moved."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if estimated_bytes(table) < (cores - 1) * _LEAST_SCAN_BYTES else table
 
 
 def frequent_values(rows: DataFrame, value: Column, count: int) -> DataFrame:

@@ -41,7 +41,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     if fragmented:
         sizes = {value: row["bytes"] for value, row in fragmented.items()}
         regrouped = checkpoint(_one_task_per_file(stored, partition_by, sizes, target_file_bytes))
-        fingerprints = regrouped.groupBy(partition_by).agg(*_fingerprint(regrouped))
+        fingerprints = _fingerprints(regrouped, partition_by)
         _verify(fingerprints, fragmented, f"The regrouped rows of {table.identifier} differ; it is left as it was")
         table.replace_partitions(regrouped, partition_by, rebalance=False)
         after = stage(_census(table.read(), partition_by))
@@ -66,21 +66,19 @@ def _one_task_per_file(stored: DataFrame, partition_by: str, sizes: Mapping[obje
     return stored.where(is_among(F.col(partition_by), sizes)).repartitionById(tasks, task).select(*stored.columns)
 
 
-def _fingerprint(rows: DataFrame) -> list[Column]:
-    """Aggregates that ignore row order but change when a row is lost, added or altered."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
-    return [F.count("*").alias("row_count"), checksum.alias("checksum")]
+def _fingerprints(rows: DataFrame, partition_by: str, **amounts: Column) -> DataFrame:
+    """Per partition: the sums of `amounts`, and two that change when a row is lost, added or altered."""
+    amounts |= {"row_count": F.lit(1), "checksum": F.hash(*rows.columns)}
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    per_task = rows.groupBy(partition_by, F.spark_partition_id()).agg(*sums)
+    # One task's checksum fits a bigint, which is fast to add up. That of a whole partition might not.
+    widened = per_task.withColumn("checksum", F.col("checksum").cast("decimal(38, 0)"))
+    return widened.groupBy(partition_by).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def _census(stored: DataFrame, partition_by: str) -> DataFrame:
-    file = F.xxhash64("_metadata.file_path")
-    per_file = stored.groupBy(partition_by, file, "_metadata.file_size").agg(*_fingerprint(stored))
-    return per_file.groupBy(partition_by).agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.sum("row_count").alias("row_count"),
-        F.sum("checksum").alias("checksum"),
-    )
+    opens_file = (F.col("_metadata.row_index") == 0).cast("int")
+    return _fingerprints(stored, partition_by, files=opens_file, bytes=opens_file * F.col("_metadata.file_size"))
 
 
 def _by_partition(census: DataFrame) -> dict[object, Row]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.calendars import calendar_of
 from pitwall.functions.geo import great_circle_km, has_position
 from pitwall.functions.values import whole_difference
 from pitwall.operators.components import group_members
@@ -48,12 +49,11 @@ def identity_groups(circuits: DataFrame) -> DataFrame:
 
 
 def calendar_legs(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
-    """The journey to each stop of a calendar from the stop before. A calendar is a race url up to its last slash."""
-    calendar = F.regexp_extract("url", "(?s)^(.*)/", 1).alias("calendar")
+    """The journey to each stop of a calendar from the stop before. A round listed twice stops at the smallest id."""
     scheduled = (
         eligible_races(races, rules)
         .where(F.col("url").contains("/") & F.col("round").isNotNull())
-        .select("circuit_id", calendar, "round")
+        .select("circuit_id", calendar_of(F.col("url")).alias("calendar"), "round")
     )
     # A circuit has one position here, so all three values come from one row without sorting by a struct.
     stop = F.struct(

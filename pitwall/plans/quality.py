@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.calendars import calendar_of
 from pitwall.functions.cells import is_blank
 from pitwall.functions.times import is_clock_time, utc_timestamp
 from pitwall.operators.joins import join_skewed
@@ -114,6 +115,20 @@ def venue_date_clashes(races: DataFrame) -> DataFrame:
     return days.where(F.col("race_count") > 1)
 
 
+def calendar_gaps(races: DataFrame) -> DataFrame:
+    """The calendars whose rounds don't count up from 1 with one race each: rows were lost, or entered twice."""
+    scheduled = races.where("round >= 1 AND contains(url, '/')")
+    rounds = scheduled.groupBy(calendar_of(F.col("url")).alias("calendar"), "round").agg(
+        (F.min("race_id") < F.max("race_id")).alias("is_shared")
+    )
+    calendars = rounds.groupBy("calendar").agg(
+        F.max("round").alias("last_round"),
+        (F.max("round") - F.count("*")).alias("missing_rounds"),
+        F.count_if("is_shared").alias("shared_rounds"),
+    )
+    return calendars.where("missing_rounds > 0 OR shared_rounds > 0")
+
+
 def race_start_times(races: DataFrame) -> DataFrame:
     """Each race's start in UTC, why it has none if so, and whether its date lies outside its season."""
     day, time = F.col("race_date"), F.col("race_time")

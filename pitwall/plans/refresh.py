@@ -120,3 +120,19 @@ def publish_gold_states(
         current = states.read().where(F.col("batch_month") == months[-1]).drop("batch_month")
         layers.gold_table(spark).overwrite(latest_first(current))
     return states
+
+
+def restatements(states: DataFrame) -> DataFrame:
+    """The seasons whose count differs between a published gold state and the one before. Absent counts as 0."""
+    months = sorted(month for (month,) in states.select("batch_month").distinct().collect())
+    calendar = F.lit(months).cast("array<date>")
+    next_month = F.get(calendar, F.array_position(calendar, F.col("batch_month")).cast("int"))
+    nothing = F.lit(0).cast("bigint")
+    sides = F.stack(F.lit(2), "batch_month", nothing, "conteo", next_month, "conteo", nothing)
+    return (
+        states.select("race_year", sides.alias("batch_month", "before", "after"))
+        .where(F.col("batch_month").isin(months[1:]))
+        .groupBy("batch_month", "race_year")
+        .agg(F.sum("before").alias("conteo_before"), F.sum("after").alias("conteo_after"))
+        .where("conteo_before <> conteo_after")
+    )

@@ -91,8 +91,10 @@ def pair_with_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 def enrich(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """The silver rows of bronze `races`, which may be a stream, and bronze `circuits`."""
-    banded = clean_circuits(circuits).select("circuit_id", *CIRCUIT_VALUES, rules.altitude_category())
-    return pair_with_circuits(eligible_races(clean_races(races), rules), banded).select(
+    # Cleaning looks at every column, so the columns that silver doesn't keep go first and are never read.
+    kept_races = eligible_races(clean_races(races.select(*RACE_COLUMNS)), rules)
+    banded = clean_circuits(circuits.select("circuit_id", *CIRCUIT_VALUES)).select("*", rules.altitude_category())
+    return pair_with_circuits(kept_races, banded).select(
         *_FROM_RACE,
         *CIRCUIT_VALUES,
         "altitude_category",

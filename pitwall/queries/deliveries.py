@@ -8,10 +8,21 @@ from pitwall.plans import deliveries
 from pitwall.queries.sql_parts import as_date, as_double, as_integer, cells_of
 from pitwall.queries.workspace import delivered_lines, land_delivery, new_layers
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV
-from pitwall.sources.landing import delivery_path
+from pitwall.sources.landing import delivery_path, land, read_lines
 from pitwall.sources.snapshot import load
 
 
+def landed_race_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the race files and read them back as numbered lines, the form that delivery checks work on."""
+    landing_folder = new_layers(spark).landing_folder
+    land(delivered_lines(spark, data_dir, RACES_CSV), landing_folder)
+    return read_lines(spark, delivery_path(spark, landing_folder, RACES_CSV))
+
+
+NUMBERED_RACE_LINES_SQL = """
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS line_no, line FROM race_csv_lines"""
+
+
 def infer_circuit_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the circuit files show by themselves, to set against the declared ones."""
     names = deliveries.first_header(load(spark, data_dir, "circuit_csv_lines"))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.batches import in_batches
 from pitwall.plans import finding_reports, gate, issues
 from pitwall.queries.sql_parts import REPORTS_AND_FINDINGS
-from pitwall.queries.workspace import new_layers, report_folder
+from pitwall.queries.workspace import new_layers, report_folder, scanner_files
 from pitwall.sources.reports import parse_report_files, parse_reports
-from pitwall.sources.snapshot import load
 
 
 def findings_over_threshold(spark: SparkSession, data_dir: str, threshold: str = "HIGH") -> DataFrame:
@@ -33,7 +32,7 @@ FROM findings WHERE severity_rank >= 2"""
 
 def findings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first blocking findings in file order, shortened for a build log."""
-    return gate.preview(gate.blocking_findings(parse_report_files(_files(spark, data_dir))))
+    return gate.preview(gate.blocking_findings(parse_report_files(scanner_files(spark, data_dir))))
 
 
 FIRST_BLOCKING_FINDINGS_SQL = f"""{REPORTS_AND_FINDINGS}
@@ -44,7 +43,7 @@ FROM findings WHERE severity_rank >= 2 QUALIFY item_no <= 30"""
 
 def findings_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the gate skips because they are empty, broken or no JSON object."""
-    return finding_reports.unreadable_files(_files(spark, data_dir))
+    return finding_reports.unreadable_files(scanner_files(spark, data_dir))
 
 
 UNREADABLE_FILES_SQL = rf"""{REPORTS_AND_FINDINGS}
@@ -57,7 +56,7 @@ FROM files WHERE is_report AND NOT readable"""
 
 def findings_gate_named_files(spark: SparkSession, data_dir: str, threshold: str = "medium") -> DataFrame:
     """Gate every file on its own, as if named directly, so that its ending doesn't matter."""
-    return gate.verdict_per_file(parse_reports(_files(spark, data_dir)), threshold)
+    return gate.verdict_per_file(parse_reports(scanner_files(spark, data_dir)), threshold)
 
 
 VERDICT_PER_FILE_SQL = f"""{REPORTS_AND_FINDINGS}
@@ -69,7 +68,7 @@ FROM files LEFT JOIN results USING (file_path) GROUP BY file_path, readable"""
 def findings_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all nested results, blocking or not, into one table."""
     layers = new_layers(spark)
-    return finding_reports.flatten_findings(_files(spark, data_dir), layers.catalog, layers.silver).read()
+    return finding_reports.flatten_findings(scanner_files(spark, data_dir), layers.catalog, layers.silver).read()
 
 
 FLAT_FINDINGS_SQL = f"""{REPORTS_AND_FINDINGS}
@@ -78,7 +77,7 @@ SELECT file_path, run_index, result_index, repo, build_id, rule_id, severity, se
 
 def findings_gate_per_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every build of every repository."""
-    return gate.verdict_per_build(_files(spark, data_dir))
+    return gate.verdict_per_build(scanner_files(spark, data_dir))
 
 
 VERDICT_PER_BUILD_SQL = f"""{REPORTS_AND_FINDINGS},
@@ -94,7 +93,8 @@ FROM builds LEFT JOIN findings USING (repo, build_id) GROUP BY repo, build_id, f
 
 def findings_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate threshold would block. 'severe' shows that an unknown one acts as HIGH."""
-    return finding_reports.threshold_sweep(_files(spark, data_dir), ("low", "Medium", "HIGH", "critical", "severe"))
+    candidates = ("low", "Medium", "HIGH", "critical", "severe")
+    return finding_reports.threshold_sweep(scanner_files(spark, data_dir), candidates)
 
 
 THRESHOLD_SWEEP_SQL = f"""{REPORTS_AND_FINDINGS}
@@ -107,7 +107,7 @@ LEFT JOIN findings ON severity_rank >= threshold_rank GROUP BY ALL"""
 
 def findings_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings by rule and severity, with how widely each rule occurs and how many builds it blocks."""
-    return finding_reports.findings_by_rule(_files(spark, data_dir))
+    return finding_reports.findings_by_rule(scanner_files(spark, data_dir))
 
 
 FINDINGS_BY_RULE_SQL = f"""{REPORTS_AND_FINDINGS}
@@ -120,7 +120,7 @@ FROM findings GROUP BY rule_id"""
 
 def findings_ignored_severities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's blind spot: severities that it never counts, and the builds that pass in spite of them."""
-    return finding_reports.ignored_severities(_files(spark, data_dir))
+    return finding_reports.ignored_severities(scanner_files(spark, data_dir))
 
 
 IGNORED_SEVERITIES_SQL = f"""{REPORTS_AND_FINDINGS}
@@ -132,7 +132,7 @@ WHERE severity_rank IS NULL GROUP BY severity"""
 
 def findings_new_and_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocking issues that appeared or went away with each build."""
-    return issues.new_and_fixed(_files(spark, data_dir))
+    return issues.new_and_fixed(scanner_files(spark, data_dir))
 
 
 NEW_AND_FIXED_ISSUES_SQL = f"""{REPORTS_AND_FINDINGS},
@@ -151,7 +151,7 @@ def findings_register(spark: SparkSession, data_dir: str, batches: int = 2) -> D
     """Merge the reports, in order of upload, into the register of blocking issues and return the register."""
     layers = new_layers(spark)
     register = issues.IssueRegister.at(spark, layers.catalog, layers.golden)
-    for batch in in_batches(_files(spark, data_dir), F.col("modified_at"), batches):
+    for batch in in_batches(scanner_files(spark, data_dir), F.col("modified_at"), batches):
         register.merge(batch)
     return register.issues.read()
 
@@ -163,7 +163,3 @@ SELECT repo, rule_id, message, arg_max(severity, severity_rank) AS severity, min
 FROM findings
 JOIN (SELECT repo, max(build_id) AS newest FROM files WHERE is_report AND readable GROUP BY repo) USING (repo)
 WHERE severity_rank >= 2 GROUP BY repo, rule_id, message"""
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "scan_reports")

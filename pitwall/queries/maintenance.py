@@ -211,6 +211,23 @@ SELECT batch_month, race_year, count(location) AS conteo, max(altitude) AS max_a
 FROM merged JOIN circuits USING (circuit_id) WHERE race_year > 1978 GROUP BY ALL"""
 
 
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons whose published count changed from one month's gold state to the next."""
+    return refresh.restatements(gold_incremental_refresh(spark, data_dir))
+
+
+RESTATED_SEASONS_SQL = f"""
+WITH states AS ({MONTHLY_GOLD_STATES_SQL}),
+steps AS (
+    SELECT batch_month, lag(batch_month) OVER (ORDER BY batch_month) AS earlier
+    FROM (SELECT DISTINCT batch_month FROM states) QUALIFY earlier IS NOT NULL
+),
+before AS (SELECT steps.batch_month, race_year, conteo FROM steps JOIN states ON states.batch_month = earlier),
+after AS (SELECT batch_month, race_year, conteo FROM steps JOIN states USING (batch_month))
+SELECT batch_month, race_year, coalesce(before.conteo, 0) AS conteo_before, coalesce(after.conteo, 0) AS conteo_after
+FROM before FULL JOIN after USING (batch_month, race_year) WHERE conteo_before <> conteo_after"""
+
+
 def gold_season_backfill(
     spark: SparkSession, data_dir: str, first_year: int = 2000, last_year: int = 2009
 ) -> DataFrame:

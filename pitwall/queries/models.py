@@ -6,6 +6,7 @@ from pitwall.models.circuit_return import predict_returns
 from pitwall.models.finding_severity import predict_severities
 from pitwall.models.position import predict_altitudes, predict_countries
 from pitwall.models.regions import learn_regions
+from pitwall.queries.workspace import scanner_files
 from pitwall.sources.snapshot import load
 
 
@@ -33,4 +34,4 @@ def predict_circuit_return(
 
 def predict_finding_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity learned from rule and message, as a suggestion for the findings that the gate can't rank."""
-    return predict_severities(load(spark, data_dir, "scan_reports"))
+    return predict_severities(scanner_files(spark, data_dir))

@@ -143,6 +143,20 @@ SELECT circuit_id, race_date, count(DISTINCT race_id) AS race_count, min(race_id
 FROM races WHERE circuit_id IS NOT NULL AND race_date IS NOT NULL GROUP BY ALL HAVING race_count > 1"""
 
 
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Racing calendars that skip a round or give one to several races."""
+    return quality.calendar_gaps(load(spark, data_dir, "races"))
+
+
+INCOMPLETE_CALENDARS_SQL = """
+SELECT calendar, max(round) AS last_round, max(round) - count(*) AS missing_rounds,
+       count(*) FILTER (race_count > 1) AS shared_rounds
+FROM (
+    SELECT regexp_replace(url, '/[^/]*$', '') AS calendar, round, count(DISTINCT race_id) AS race_count
+    FROM races WHERE round >= 1 AND contains(url, '/') GROUP BY ALL
+) GROUP BY calendar HAVING missing_rounds > 0 OR shared_rounds > 0"""
+
+
 def race_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's date and free-text time as one timestamp, with a flag for dates outside the season."""
     return quality.race_start_times(load(spark, data_dir, "races"))

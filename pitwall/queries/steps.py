@@ -18,6 +18,7 @@ from pitwall.queries.workspace import (
     new_layers,
     races_and_circuits,
     report_folder,
+    scanner_files,
     store_circuits,
     store_races,
 )
@@ -100,7 +101,7 @@ SKIPPED_REPORTS_SQL = f"{sql.REPORTS_AND_FINDINGS} SELECT file_path FROM files W
 
 def stored_reports_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on reports held in a table, counting only critical findings."""
-    return gate.verdict(parse_report_files(load(spark, data_dir, "scan_reports")), "critical")
+    return gate.verdict(parse_report_files(scanner_files(spark, data_dir)), "critical")
 
 
 CRITICAL_VERDICT_SQL = f"""{sql.REPORTS_AND_FINDINGS}

@@ -43,10 +43,15 @@ def land_delivery(spark: SparkSession, data_dir: str, *layouts: CsvLayout) -> st
     return folder
 
 
+def scanner_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's scanner files. They compress so well that a small table would be parsed by a single core."""
+    return use_all_cores(load(spark, data_dir, "scan_reports"), "file_path")
+
+
 def report_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpack the snapshot's scanner files into the folder tree that they came from."""
     folder = scratch_path(spark, "reports")
-    write_texts(use_all_cores(load(spark, data_dir, "scan_reports"), "file_path"), folder)
+    write_texts(scanner_files(spark, data_dir), folder)
     return folder
 
 

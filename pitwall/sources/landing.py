@@ -48,7 +48,7 @@ def land(deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str) -> Data
 def land_in_parts(
     deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str, lines_per_part: int = LINES_PER_PIECE
 ) -> None:
-    """Land files that are new to the folder in the form that loads best: a long file as many parts.
+    """Land files that are new to the folder for loading by position, a long file as many parts.
 
     A reader skips the first line of each file. So every part, and a file whose line 1 is absent or blank,
     gets the declared header in front.

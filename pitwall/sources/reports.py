@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.severity import rank_of, severity_of
 from pitwall.functions.values import evaluated_once
-from pitwall.operators.sizing import use_all_cores
 from pitwall.scratch import stage
 from pitwall.sources.folder_scan import read_texts
 
@@ -55,8 +54,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
         .when(~content.rlike(r"^[ \t\r\n]*+\{"), "not_object")
     )
     runs = F.when(fits_schema, F.col("_report.runs")).when(F.isnull("problem"), _salvaged_runs(content))
-    report = evaluated_once(F.get(_only_value(content, _REPORT), 0))
-    parsed = use_all_cores(files, "file_path").withColumn("_report", report)
+    parsed = files.withColumn("_report", evaluated_once(F.get(_only_value(content, _REPORT), 0)))
     return parsed.withColumn("problem", problem).withColumn("runs", runs).drop("content", "_report")
 
 

@@ -116,9 +116,7 @@ class Table:
             return self.overwrite(rows, partition_by)
         if self.partition_column() != partition_by:
             raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
-        with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
-            writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
-        return self.refresh()
+        return self._write_partitions(rows, partition_by, rebalance)
 
     def replace_rows(self, stale_keys: Sequence[DataFrame], fresh: DataFrame) -> "Table":
         """Remove the rows that match any of `stale_keys`, each a frame of distinct keys, and add `fresh`.
@@ -132,15 +130,31 @@ class Table:
             with temporary_stages(self.spark):
                 return self.overwrite(stage(fresh.unionByName(_without_keys(stored, stale_keys))))
 
-        keeps_rows = _changed_partitions(stored, stale_keys, fresh, partition_by)
-        rewritten = [value for value, keeps in keeps_rows.items() if keeps]
+        partition = F.col(partition_by)
+        gaining = {value for (value,) in fresh.select(partition).distinct().collect()}
+        # Those are rewritten in any case, so only the other partitions are searched for stale rows.
+        losing = _losing_partitions(stored.where(~is_among(partition, gaining)), stale_keys, partition_by)
+        rewritten = gaining | {value for value, keeps_rows in losing.items() if keeps_rows}
         if rewritten:
-            kept = _without_keys(stored.where(is_among(F.col(partition_by), rewritten)), stale_keys)
-            self.replace_partitions(fresh.unionByName(kept), partition_by)
-        for value in keeps_rows.keys() - rewritten:
+            kept = _without_keys(stored.where(is_among(partition, rewritten)), stale_keys)
+            self._write_partitions(fresh.unionByName(kept), partition_by)
+        for value in losing.keys() - rewritten:
             self._empty_partition(partition_by, value)
         return self
 
+    def _write_partitions(self, rows: DataFrame, partition_by: str, rebalance: bool = True) -> "Table":
+        self._require_own_folder()
+        with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
+            writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
+        return self.refresh()
+
+    def _require_own_folder(self) -> None:
+        """Partitions are written straight to `folder`, where a table made by other means might not look."""
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()}
+        locations = {storage.qualified(self.spark, path) for path in (details["Location"], self.folder)}
+        if len(locations) > 1 or "Partition Provider" in details:
+            raise ValueError(f"{self.identifier} was not written by this library; overwrite it once to take it over")
+
     @contextmanager
     def _writer(self, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:
         """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
@@ -156,6 +170,7 @@ class Table:
 
     def _empty_partition(self, partition_by: str, value: object) -> None:
         """No row stands for this partition, so `replace_partitions` can't reach it. It gets a file without rows."""
+        self._require_own_folder()
         rows = self.read().where(is_among(F.col(partition_by), [value]))
         subfolder = unquote(rows.select("_metadata.file_path").first()[0].split("/")[-2])
         rows.drop(partition_by).limit(0).write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")
@@ -178,16 +193,11 @@ def _without_keys(stored: DataFrame, stale_keys: Sequence[DataFrame]) -> DataFra
     return rows
 
 
-def _changed_partitions(
-    stored: DataFrame, stale_keys: Sequence[DataFrame], fresh: DataFrame, partition_by: str
-) -> dict[object, bool]:
-    """The partitions that lose or gain a row, and whether each has any rows afterwards."""
-    marked = stored.withColumn("changes", F.lit(False))
+def _losing_partitions(stored: DataFrame, stale_keys: Sequence[DataFrame], partition_by: str) -> dict[object, bool]:
+    """The partitions that hold a stale row, and whether each holds any other."""
+    marked = stored.withColumn("_is_stale", F.lit(False))
     for keys in stale_keys:
         matched = join_skewed(marked, keys.withColumn("_hit", F.lit(True)), keys.columns, "left", keyed_like=stored)
-        marked = matched.withColumn("changes", F.coalesce("_hit", "changes")).drop("_hit")
-    fates = marked.select(partition_by, "changes", (~F.col("changes")).alias("remains")).union(
-        fresh.select(partition_by, F.lit(True), F.lit(True))
-    )
-    census = fates.groupBy(partition_by).agg(F.bool_or("changes").alias("changes"), F.bool_or("remains"))
-    return dict(census.where("changes").drop("changes").collect())
+        marked = matched.withColumn("_is_stale", F.coalesce("_hit", "_is_stale")).drop("_hit")
+    census = marked.groupBy(partition_by).agg(F.bool_or("_is_stale"), F.bool_and("_is_stale"))
+    return {value: not all_stale for value, any_stale, all_stale in census.collect() if any_stale}

@@ -21,9 +21,18 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# On a local or mounted disk Hadoop keeps checksums itself, and Spark's default way to rename starts subprocesses.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -59,6 +68,8 @@ class StreamRun:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+        if storage.qualified(spark, self.checkpoint).startswith("file:"):
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
         with table_settings(spark), session_settings(spark, settings):
             yield rows.writeStream.trigger(**trigger).option("checkpointLocation", self.checkpoint)
 

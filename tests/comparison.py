@@ -32,9 +32,9 @@ def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
     return Counter(rows if isinstance(rows, list) else tuples(rows))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Same column names, types and rows. Doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert _column_types(actual) == _column_types(expected)
     surplus = sorted((bag(actual) - bag(expected)).elements(), key=_exact_part)
     missing = sorted((bag(expected) - bag(actual)).elements(), key=_exact_part)

@@ -7,6 +7,7 @@ from pitwall.plans.layers import Layers
 from pitwall.session import build_session, local_settings, session_settings
 from tests.awkward import awkward_tables
 from tests.rows import write_snapshot
+from tests.running import FOREIGN_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -55,11 +56,5 @@ def as_if_large(spark):
 
 @pytest.fixture
 def foreign_settings(spark):
-    """Session settings that a cluster may well have and that no result may depend on."""
-    settings = {
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, FOREIGN_SETTINGS):
         yield

@@ -137,6 +137,6 @@ def test_compaction_that_would_lose_rows_replaces_no_file(fragmented, monkeypatc
 def test_compacted_races_keep_their_counts_in_one_file_per_season(spark, awkward_dir):
     seasons = races_compact(spark, awkward_dir)
     counts = "SELECT race_year, count(*) AS row_count, count(DISTINCT race_id) AS race_count FROM races GROUP BY ALL"
-    assert_matches_sql(seasons.drop("files_before", "files_after"), counts, awkward_dir)
+    assert_matches_sql(seasons.drop("files_before", "files_after").toArrow(), counts, awkward_dir)
     files_before, files_after = zip(*tuples(seasons.select("files_before", "files_after")))
     assert max(files_before) == 3 and set(files_after) == {1}

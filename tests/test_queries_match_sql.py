@@ -4,6 +4,7 @@ import pytest
 
 from pitwall.queries import deliveries, findings, geography, layers, maintenance, quality, seasons, steps, streams
 from tests.comparison import assert_matches_sql
+from tests.running import FOREIGN_SETTINGS, side_by_side
 
 STATEMENTS = {
     layers.prepare_landing_zone: layers.LANDED_FILES_SQL,
@@ -28,6 +29,7 @@ STATEMENTS = {
     findings.findings_ignored_severities: findings.IGNORED_SEVERITIES_SQL,
     findings.findings_new_and_fixed: findings.NEW_AND_FIXED_ISSUES_SQL,
     findings.findings_register: findings.ISSUE_REGISTER_SQL,
+    deliveries.landed_race_lines: deliveries.NUMBERED_RACE_LINES_SQL,
     deliveries.infer_circuit_schema: deliveries.INFERRED_CIRCUIT_COLUMNS_SQL,
     deliveries.csv_quarantine: deliveries.FAULTY_LINES_SQL,
     deliveries.csv_header_audit: deliveries.HEADER_AUDIT_SQL,
@@ -39,6 +41,7 @@ STATEMENTS = {
     quality.column_profile: quality.COLUMN_PROFILE_SQL,
     quality.circuit_value_checks: quality.FAILED_CIRCUIT_CHECKS_SQL,
     quality.venue_date_clashes: quality.DOUBLE_BOOKINGS_SQL,
+    quality.calendar_gaps: quality.INCOMPLETE_CALENDARS_SQL,
     quality.race_start_times: quality.START_TIMES_SQL,
     maintenance.races_deduplicate: maintenance.CURRENT_RACES_SQL,
     maintenance.races_upsert: maintenance.MERGED_RACES_SQL,
@@ -49,6 +52,7 @@ STATEMENTS = {
     maintenance.races_season_replace: maintenance.RELOADED_RACES_SQL,
     maintenance.silver_incremental_refresh: maintenance.SILVER_AFTER_UPDATES_SQL,
     maintenance.gold_incremental_refresh: maintenance.MONTHLY_GOLD_STATES_SQL,
+    maintenance.gold_restatements: maintenance.RESTATED_SEASONS_SQL,
     maintenance.gold_season_backfill: maintenance.BACKFILLED_GOLD_SQL,
     seasons.races_per_circuit: seasons.RACES_PER_CIRCUIT_SQL,
     seasons.season_highest_circuit: seasons.HIGHEST_CIRCUITS_SQL,
@@ -115,12 +119,21 @@ DAILY_JOBS = [
 ]
 
 
-@pytest.mark.usefixtures("foreign_settings")
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    yield from side_by_side(request, spark, awkward_dir, FOREIGN_SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    yield from side_by_side(request, spark, sample_dir, {})
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+def test_on_awkward_tables(awkward_results, awkward_dir, query):
+    assert_matches_sql(awkward_results[query].result(), STATEMENTS[query], awkward_dir)
 
 
 @pytest.mark.parametrize("query", DAILY_JOBS)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+def test_on_sample_tables(sample_results, sample_dir, query):
+    assert_matches_sql(sample_results[query].result(), STATEMENTS[query], sample_dir)

@@ -74,3 +74,13 @@ def test_writing_an_attached_table_leaves_the_attached_files(spark, layers, rows
     table.attach(foreign)
     assert bag(table.overwrite(rows((9, 2002))).read()) == bag([(9, 2002)])
     assert bag(spark.read.parquet(foreign)) == bag(STORED)
+
+
+def test_partitions_of_a_table_made_by_other_means_are_not_replaced_unseen(spark, layers, rows, tmp_path):
+    listed, attached = (layers.table(spark, layers.raw, name) for name in ("listed", "attached"))
+    rows(*STORED).write.saveAsTable(listed.identifier, partitionBy="year")
+    rows(*STORED).write.parquet(str(tmp_path / "foreign"), partitionBy="year")
+    attached.attach(str(tmp_path / "foreign"))
+    for table in (listed, attached):
+        with pytest.raises(ValueError, match="not written by this library"):
+            table.replace_partitions(rows((9, 2010)), "year")
