@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -28,7 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code for the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.handler(options) or 0
+    try:
+        return options.handler(options) or 0
+    except workflow.WorkflowFailed as failure:
+        print(f"{failure}\n{failure.__cause__}", file=sys.stderr)
+        return 1
 
 
 def _parser() -> ArgumentParser:

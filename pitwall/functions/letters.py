@@ -1,0 +1,22 @@
+"""Changing the case of text that is nearly always ASCII.
+
+The first call of Spark's `upper` or `lower` in a process spends seconds on building Unicode tables, which is
+much of a short job such as the release gate. These give the same results and leave only other text to them.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def upper_case(text: Column | str) -> Column:
+    return F.when(_is_ascii(text), F.translate(text, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(text))
+
+
+def lower_case(text: Column | str) -> Column:
+    return F.when(_is_ascii(text), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
+def _is_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) == F.length(text)

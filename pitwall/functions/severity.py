@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitwall.functions.letters import upper_case
+
 # The ranked severities, lowest first. Any other severity has no rank and never blocks a release.
 SEVERITIES = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 DEFAULT_THRESHOLD = "HIGH"
@@ -17,7 +19,7 @@ def threshold_rank(threshold: str) -> int:
 def severity_of(result: Column) -> Column:
     """A result's own severity or, lacking one, its level: upper-cased, untrimmed, and '' with neither."""
     own = F.nullif(result["properties"]["severity"], F.lit(""))
-    return F.upper(F.coalesce(own, result["level"], F.lit("")))
+    return upper_case(F.coalesce(own, result["level"], F.lit("")))
 
 
 def rank_of(severity: Column) -> Column:

@@ -1,7 +1,7 @@
 """Suggesting a severity from a finding's rule and the words of its message."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ def predict_severities(files: DataFrame, seed: int = 0, feature_count: int = FEA
         .withColumn("held_out", held_out("label", "rule_id", "message", seed=seed))
     )
     # Only plain words count. Identifiers and numbers belong to one code base and teach nothing about others.
-    words = F.regexp_extract_all(F.lower("message"), F.lit(r"(?U)\b\p{L}++\b"), 0)
-    terms = wordings.withColumn("terms", F.array_append(words, F.concat(F.lit("rule "), "rule_id")))
+    tokenizer = RegexTokenizer(inputCol="message", outputCol="words", pattern=r"(?U)\b\p{L}++\b", gaps=False)
+    rule_term = F.concat(F.lit("rule "), "rule_id")
+    terms = tokenizer.transform(wordings).withColumn("terms", F.array_append("words", rule_term))
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_count, binary=True)
     featured = hasher.transform(terms)
 

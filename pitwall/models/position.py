@@ -86,6 +86,22 @@ def predict_countries(circuits: DataFrame, seed: int = 0) -> DataFrame:
     return predicted.drop("latitude", "longitude")
 
 
+def fill_gaps(circuits: DataFrame) -> DataFrame:
+    """Each placed circuit's altitude and country, guessed where missing by models fitted to all known values."""
+    measures = (F.max("altitude").alias("altitude"), F.min("country").alias("country"))
+    placed = filled = stage(circuit_positions(circuits, *measures))
+    for name, model in (("altitude", AltitudeModel), ("country", CountryModel)):
+        guesses = model.fit(placed.dropna(subset=name)).predict(placed.where(F.isnull(name)))
+        filled = filled.join(guesses.select("circuit_id", f"predicted_{name}"), "circuit_id", "left")
+    return filled.select(
+        "circuit_id",
+        F.coalesce("altitude", F.round("predicted_altitude").cast("int")).alias("altitude"),
+        F.isnotnull("predicted_altitude").alias("altitude_is_guess"),
+        F.coalesce("country", "predicted_country").alias("country"),
+        F.isnotnull("predicted_country").alias("country_is_guess"),
+    )
+
+
 def _in_cells(positions: DataFrame) -> DataFrame:
     """Each row once per grid, with its `cell` there and the grid's `fineness`, the inverse of a cell's area."""
     cells = []

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.geo import AXES, chord, squared_length, unit_vector
+from pitwall.functions.geo import AXES, chord, unit_vector
 from pitwall.plans.geography import circuit_positions
 from pitwall.scratch import stage
 
@@ -77,8 +77,10 @@ def _settle(points: DataFrame, centres: list[Position], count: int) -> list[Posi
 
 
 def _assigned(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
+    """Add each point's nearest centre as `region_no`, and the squared straight-line distance to it."""
     distances = (
-        squared_length(F.col(axis) - value for axis, value in zip(AXES, _vector(centre))) for centre in centres
+        F.expr(" + ".join(f"pow({axis} - ({value}D), 2)" for axis, value in zip(AXES, _vector(centre))))
+        for centre in centres
     )
     return (
         points.withColumn("distances", F.array(*distances))

@@ -1,7 +1,8 @@
-"""Dropping rows that carry nothing to work with."""
+"""Dropping rows that carry nothing to work with, or nothing new."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -13,3 +14,17 @@ def drop_empty_rows(rows: DataFrame, ignoring: Collection[str] = ("ingestion_dat
 def drop_keyless_rows(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows that have at least one of `keys`."""
     return rows.dropna(how="all", subset=keys)
+
+
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` of a stream in which rows of equal key are copies, however far apart they arrive.
+
+    On a stream, `dropDuplicates` alone sends every copy of a row to one task. So the copies within each Arrow
+    batch are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -57,7 +57,7 @@ def _between_spots(spots: DataFrame) -> DataFrame:
     """Pair each point that has a spot to itself with the first point of every spot within its reach."""
     reach = F.ceil(F.least(_steps_to(F.col("previous")), _steps_to(F.col("following")))) + _SLACK
     searchers = stage(
-        in_order(spots, [], "curve")
+        in_order(spots, [], "curve", is_stored=True)
         .where((F.col("occupants") == 1) & reach.isNotNull())
         .select(F.col("first").alias("point"), F.struct(*AXES).alias("origin"), reach.alias("reach"))
         # Cell edges are the powers of four, and at least twice the reach: two cells per axis cover it.

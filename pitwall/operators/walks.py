@@ -22,15 +22,19 @@ _MAX_CUTS = 50_000
 _LEAST_CUTS = 6
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: str, value: str | None = None) -> DataFrame:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str | None = None, is_stored: bool = False
+) -> DataFrame:
     """Walk each group of `keys` by the column `order`, which must be non-null and unique in it. Adds:
 
     - `position`: the row's place in its group, from 1
     - `previous`: the last non-null `value` (by default `order`) among the earlier rows
     - `following`: the `order` of the next row
+
+    A large input is read more than once, so it is staged first unless it `is_stored` already.
     """
     value = value or order
-    if not fits_broadcast(rows):
+    if not is_stored and not fits_broadcast(rows):
         rows = stage(rows)
     if keys and fits_broadcast(rows):
         return _walk(rows, keys, order, value)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.cells import all_cells, cell_count, named_cells, parse_cell
+from pitwall.functions.letters import lower_case
 from pitwall.functions.values import evaluated_once
 from pitwall.operators.joins import join_skewed
 from pitwall.scratch import stage
@@ -72,7 +73,7 @@ def audit_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .when(F.sort_array(names) == F.sort_array(declared), "reordered")
         .otherwise("different")
     )
-    return per_file.withColumn("names", F.coalesce(all_cells(F.lower("header")), F.array())).select(
+    return per_file.withColumn("names", F.coalesce(all_cells(lower_case("header")), F.array())).select(
         F.lit(layout.dataset).alias("dataset"),
         "file_path",
         status.alias("status"),
@@ -92,7 +93,7 @@ def store_odd_headers(
 
 def bind_by_header(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Typed rows, with file and line, whose cells are found by the names in their own file's header."""
-    names, declared = all_cells(F.lower("line")), F.lit([header.lower() for header in layout.headers])
+    names, declared = all_cells(lower_case("line")), F.lit([header.lower() for header in layout.headers])
     places = F.transform(declared, lambda header: (F.array_position("names", header) - 1).cast("int"))
     header_lines = lines.where(is_header_line()).withColumn("names", names)
     headers = stage(header_lines.select("file_path", places.alias("places")))

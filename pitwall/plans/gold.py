@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.layers import GOLD_TABLE, SILVER_TABLE
 from pitwall.plans.silver import DEFAULT_RULES, SilverRules, weighted_silver
-from pitwall.scratch import stage
 from pitwall.sources.tables import Table
 
 _TEXT_MAXIMA = ("country", "race_type", "near_equator")
@@ -66,4 +65,4 @@ def backfill_seasons(
     """Recompute the gold rows from `first_year` to `last_year`, reading only those seasons of `races`."""
     in_range = F.col("race_year").between(first_year, last_year)
     rebuilt = summarize_bronze(races.where(in_range), circuits, rules)
-    return gold.overwrite(latest_first(stage(gold.read().where(~in_range).unionByName(rebuilt))))
+    return gold.rewrite(latest_first(gold.read().where(~in_range).unionByName(rebuilt)))

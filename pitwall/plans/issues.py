@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.severity import DEFAULT_THRESHOLD, is_blocking, severity_with_rank
+from pitwall.functions.times import SECONDS_PER_DAY, seconds_between
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.walks import in_order
 from pitwall.scratch import stage, temporary_stages
@@ -36,7 +37,32 @@ def sightings(files: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame
 
 def new_and_fixed(files: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
     """The issues that each build gained ('new') or lost ('fixed') against its repository's previous build."""
-    seen = stage(sightings(files, threshold).select(*_SIGHTING_KEY))
+    return _changes(stage(sightings(files, threshold).select(*_SIGHTING_KEY)))
+
+
+def time_to_fix(files: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per rule: how often its issues appeared, how often they were fixed, and the mean and longest wait in days.
+
+    A wait runs from the first upload of the build that gained an issue to that of the build that lost it. Where
+    uploads came out of order, it counts as 0.
+    """
+    seen = stage(sightings(files, threshold))
+    uploads = seen.groupBy("repo", "build_id").agg(F.min("first_seen").alias("uploaded_at"))
+    changes = join_skewed(_changes(seen), uploads, ["repo", "build_id"], keyed_like=seen)
+    # An issue is new and fixed in turns, so the change before a fix is the appearance that it ends.
+    walked = in_order(changes, ["repo", "rule_id", "message"], "build_id", "uploaded_at")
+    is_fix = F.col("change_kind") == "fixed"
+    seconds = F.greatest(seconds_between(F.col("previous"), F.col("uploaded_at")), F.lit(0))
+    days = F.when(is_fix, seconds / SECONDS_PER_DAY)
+    return walked.groupBy("rule_id").agg(
+        F.count_if(~is_fix).alias("opened_count"),
+        F.count_if(is_fix).alias("fixed_count"),
+        F.avg(days).alias("mean_days"),
+        F.max(days).alias("max_days"),
+    )
+
+
+def _changes(seen: DataFrame) -> DataFrame:
     builds = in_order(seen.select("repo", "build_id").distinct(), ["repo"], "build_id").drop("position")
     placed = join_skewed(seen.where("is_issue"), builds, ["repo", "build_id"])
 
@@ -86,7 +112,7 @@ class IssueRegister:
             if not self.issues.exists():
                 return self.issues.overwrite(_register_rows(log))
             repos = batch.select("repo").distinct()
-            return self.issues.replace_rows([repos], _register_rows(join_skewed(log, repos, "repo", "left_semi")))
+            return self.issues.replace_rows(repos, _register_rows(join_skewed(log, repos, "repo", "left_semi")))
 
 
 def _register_rows(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.ordering import greatest_per_key
 from pitwall.plans.bronze import RACE_COLUMNS
-from pitwall.scratch import stage
+from pitwall.scratch import stage, temporary_stages
 from pitwall.sources.tables import Table
 
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -37,13 +37,14 @@ def with_updates(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 def apply_winners(table: Table, winners: DataFrame, key: str) -> Table:
     """Let each winner replace, add or remove all stored rows of its id."""
-    return table.replace_rows([winners.select(key)], without_deletions(winners))
+    return table.replace_rows(winners.select(key), without_deletions(winners))
 
 
 def merge_races(races: Table, updates: DataFrame) -> Table:
     """Merge corrections, new races and withdrawals. Only seasons that gain or lose a row are rewritten."""
     needed = updates.select(*races.read().columns, *UPDATE_ORDER, "is_deleted")
-    return apply_winners(races, stage(winning_updates(needed, "race_id")), "race_id")
+    with temporary_stages(races.spark):
+        return apply_winners(races, stage(winning_updates(needed, "race_id")), "race_id")
 
 
 def merge_circuits(circuits: Table, updates: DataFrame) -> DataFrame:

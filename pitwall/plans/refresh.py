@@ -1,4 +1,4 @@
-"""Keeping silver and gold current as updates arrive, without rebuilding them."""
+"""Keeping silver and gold current as updates arrive."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -28,25 +28,44 @@ def start_silver(spark: SparkSession, layers: Layers, rules: SilverRules = DEFAU
 def refresh_silver(
     layers: Layers, race_updates: DataFrame, circuit_updates: DataFrame, rules: SilverRules = DEFAULT_RULES
 ) -> Table:
-    """Merge one batch of both feeds into bronze, and derive again the silver rows that it affects.
+    """Merge one batch of both feeds into bronze, and derive again the silver seasons that it affects.
 
-    Those are the rows of every updated race and of every race at an updated circuit, which includes races
-    that were waiting for their circuit. Each step sets rows to their final state instead of adding to them,
-    so a batch may be applied twice, or again after a failure.
+    Those are the seasons that an updated race enters or leaves, and those with a race at an updated circuit,
+    which includes races that were waiting for their circuit. A season's files are replaced whole in any case,
+    and joining its narrow races anew costs less than patching its wide silver rows. Each step sets rows to
+    their final state instead of adding to them, so a batch may be applied twice, or again after a failure.
     """
     spark = race_updates.sparkSession
-    races, circuits = layers.races_table(spark), layers.circuits_table(spark)
+    silver = layers.silver_table(spark)
     with temporary_stages(spark):
-        race_winners = _merge_batch(races, race_updates, "race_id")
-        race_ids = race_winners.select("race_id")
-        circuit_ids = _merge_batch(circuits, circuit_updates, "circuit_id").select("circuit_id")
-
-        stored = eligible_races(races.read(), rules)
-        at_updated_circuits = join_skewed(stored, circuit_ids, "circuit_id", "left_semi")
-        not_updated = join_skewed(at_updated_circuits, race_ids, "race_id", "left_anti", keyed_like=stored)
-        affected = without_deletions(race_winners).select(*stored.columns).unionByName(not_updated)
-        fresh = stage(enrich(affected, circuits.read(), rules))
-        return layers.silver_table(spark).replace_rows([race_ids, circuit_ids], fresh)
+        race_winners = _merge_batch(layers.races_table(spark), race_updates, "race_id")
+        circuit_winners = _merge_batch(layers.circuits_table(spark), circuit_updates, "circuit_id")
+        if not silver.exists() or silver.partition_column() is None:
+            return start_silver(spark, layers, rules)
+
+        races, circuits = layers.races_table(spark).read(), layers.circuits_table(spark).read()
+        present, affected = _present_and_entered_seasons(races, circuits, race_winners, circuit_winners, rules)
+        elsewhere = silver.read().where(~F.col("race_year").isin(affected))
+        left = join_skewed(elsewhere, race_winners.select("race_id"), "race_id", "left_semi")
+        affected |= {year for (year,) in left.select("race_year").distinct().collect()}
+
+        rows = enrich(races.where(F.col("race_year").isin(affected)), circuits, rules)
+        return silver.replace_partitions(rows, "race_year", emptied=affected - present)
+
+
+def _present_and_entered_seasons(
+    races: DataFrame, circuits: DataFrame, race_winners: DataFrame, circuit_winners: DataFrame, rules: SilverRules
+) -> tuple[set[int], set[int]]:
+    """The seasons that the merged bronze tables give silver rows for, and those of them that an update is in."""
+    updated = circuit_winners.select("circuit_id", F.lit(True).alias("is_updated"))
+    known = circuits.select("circuit_id").distinct().join(updated, "circuit_id", "left")
+    hosted = eligible_races(races, rules).select("circuit_id", "race_year").distinct().join(known, "circuit_id")
+    marks = hosted.select("race_year", "is_updated", F.lit(True).alias("is_present")).union(
+        without_deletions(race_winners).select("race_year", F.lit(True), F.lit(False))
+    )
+    seasons = marks.groupBy("race_year").agg(F.bool_or("is_updated"), F.bool_or("is_present")).collect()
+    present = {year for year, _, is_present in seasons if is_present}
+    return present, {year for year, is_updated, _ in seasons if is_updated} & present
 
 
 def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:

@@ -147,6 +147,27 @@ SELECT *, 'new' AS change_kind FROM (FROM present EXCEPT FROM earlier)
 UNION ALL SELECT *, 'fixed' FROM (FROM earlier EXCEPT FROM present)"""
 
 
+def findings_time_to_fix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, how long blocking issues stay open before a build is rid of them."""
+    return issues.time_to_fix(scanner_files(spark, data_dir))
+
+
+DAYS_TO_FIX_SQL = f"""{REPORTS_AND_FINDINGS},
+uploads AS (SELECT repo, build_id, epoch_us(min(modified_at)) AS micros FROM files WHERE is_report AND readable
+            GROUP BY ALL),
+changes AS (FROM ({NEW_AND_FIXED_ISSUES_SQL}) JOIN uploads USING (repo, build_id)),
+waits AS (
+    SELECT opened.rule_id,
+           if(fix.micros IS NULL, NULL, greatest(fix.micros - opened.micros, 0) // 1000000 / 86400) AS days
+    FROM (FROM changes WHERE change_kind = 'new') opened
+    ASOF LEFT JOIN (FROM changes WHERE change_kind = 'fixed') fix
+    ON opened.repo = fix.repo AND opened.rule_id = fix.rule_id AND opened.message = fix.message
+       AND opened.build_id < fix.build_id
+)
+SELECT rule_id, count(*) AS opened_count, count(days) AS fixed_count, avg(days) AS mean_days, max(days) AS max_days
+FROM waits GROUP BY rule_id"""
+
+
 def findings_register(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Merge the reports, in order of upload, into the register of blocking issues and return the register."""
     layers = new_layers(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.models.circuit_return import predict_returns
 from pitwall.models.finding_severity import predict_severities
-from pitwall.models.position import predict_altitudes, predict_countries
+from pitwall.models.position import fill_gaps, predict_altitudes, predict_countries
 from pitwall.models.regions import learn_regions
 from pitwall.queries.workspace import scanner_files
 from pitwall.sources.snapshot import load
@@ -25,6 +25,11 @@ def predict_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_countries(load(spark, data_dir, "circuits"))
 
 
+def circuits_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circuits with their missing altitudes and countries filled in from position, and marked as guesses."""
+    return fill_gaps(load(spark, data_dir, "circuits"))
+
+
 def predict_circuit_return(
     spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2025
 ) -> DataFrame:

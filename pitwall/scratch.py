@@ -61,15 +61,18 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, purpose: str, keep_on_error: bool = False) -> Iterator[str]:
     """A newly made subfolder of `parent`, removed when the block ends."""
     folder = _new_path(parent, purpose)
     storage.make_folder(spark, folder)
+    keep = keep_on_error
     try:
         yield folder
+        keep = False
     finally:
-        filesystem, location = storage.locate(spark, folder)
-        filesystem.delete(location, True)
+        if not keep:
+            filesystem, location = storage.locate(spark, folder)
+            filesystem.delete(location, True)
 
 
 @cache

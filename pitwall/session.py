@@ -42,8 +42,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark lists many folders with a job of one task per folder, which pays only on a cluster."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"} if on_one_machine(spark) else {}
+    """Spark lists many folders with a job of one task per folder. Fewer tasks do, and one machine needs no job."""
+    if on_one_machine(spark):
+        return {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """Parquet tables in a Spark catalog, with the ways in which jobs change them."""
 
-from collections.abc import Iterator, Sequence
+import json
+import posixpath
+from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pitwall.functions.values import is_among
 from pitwall.operators.joins import join_skewed
-from pitwall.scratch import stage, temporary_stages
+from pitwall.scratch import temporary_folder
 from pitwall.session import listing_settings, session_settings
 from pitwall.sources import storage
 
@@ -85,8 +87,7 @@ class Table:
         return self
 
     def partition_column(self) -> str | None:
-        names = [row["col_name"] for row in self.spark.sql(f"DESCRIBE TABLE {self.identifier}").collect()]
-        return names[-1] if "# Partition Information" in names else None
+        return self._description().get("partition_columns", [None])[0]
 
     def attach(self, path: str, schema: StructType | None = None) -> None:
         """Register existing Parquet files under this name. Writes to the table never go to a foreign path."""
@@ -106,53 +107,66 @@ class Table:
             writer.saveAsTable(self.identifier, mode="append", path=self.folder)
         return self
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, rebalance: bool = True) -> "Table":
-        """Replace the partitions that occur in `rows`; the files of the others are not touched.
+    def rewrite(self, rows: DataFrame) -> "Table":
+        """Replace an unpartitioned table with `rows` that come from it.
+
+        They are first written beside the table, to `<name>.draft-...`. Should the job die while the table is
+        being replaced, that folder stays and holds all the new rows.
+        """
+        namespace_folder = posixpath.dirname(self.folder)
+        with temporary_folder(self.spark, namespace_folder, f"{self.name}.draft", keep_on_error=True) as draft:
+            rows.write.parquet(draft, mode="append")
+            return self.overwrite(self.spark.read.schema(rows.schema).parquet(draft))
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, emptied: Collection[object] = (), rebalance: bool = True
+    ) -> "Table":
+        """Replace the partitions that occur in `rows`, and clear those in `emptied`. No other file is touched.
 
         `rows` may come from this table: Spark swaps the new files in only after all tasks have succeeded.
         Pass `rebalance=False` if `rows` is already divided into the files that are wanted.
         """
         if not self.exists():
             return self.overwrite(rows, partition_by)
-        if self.partition_column() != partition_by:
-            raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
-        return self._write_partitions(rows, partition_by, rebalance)
+        self._require_own_partitions(partition_by)
+        with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
+            writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
+        for value in emptied:
+            self._empty_partition(partition_by, value)
+        return self.refresh()
 
-    def replace_rows(self, stale_keys: Sequence[DataFrame], fresh: DataFrame) -> "Table":
-        """Remove the rows that match any of `stale_keys`, each a frame of distinct keys, and add `fresh`.
+    def replace_rows(self, stale_keys: DataFrame, fresh: DataFrame) -> "Table":
+        """Remove the rows that match the distinct `stale_keys`, and add `fresh`.
 
         Of a partitioned table only the partitions that lose or gain a row are rewritten. The arguments are
         read twice, so stage those that are costly.
         """
         stored, partition_by = self.read(), self.partition_column()
         fresh = fresh.select(*stored.columns)
-        if partition_by is None:
-            with temporary_stages(self.spark):
-                return self.overwrite(stage(fresh.unionByName(_without_keys(stored, stale_keys))))
 
+        def merged(rows: DataFrame) -> DataFrame:
+            return fresh.unionByName(join_skewed(rows, stale_keys, stale_keys.columns, "left_anti"))
+
+        if partition_by is None:
+            return self.rewrite(merged(stored))
         partition = F.col(partition_by)
         gaining = {value for (value,) in fresh.select(partition).distinct().collect()}
         # Those are rewritten in any case, so only the other partitions are searched for stale rows.
         losing = _losing_partitions(stored.where(~is_among(partition, gaining)), stale_keys, partition_by)
         rewritten = gaining | {value for value, keeps_rows in losing.items() if keeps_rows}
-        if rewritten:
-            kept = _without_keys(stored.where(is_among(partition, rewritten)), stale_keys)
-            self._write_partitions(fresh.unionByName(kept), partition_by)
-        for value in losing.keys() - rewritten:
-            self._empty_partition(partition_by, value)
-        return self
+        rows = merged(stored.where(is_among(partition, rewritten)))
+        return self.replace_partitions(rows, partition_by, emptied=losing.keys() - rewritten)
 
-    def _write_partitions(self, rows: DataFrame, partition_by: str, rebalance: bool = True) -> "Table":
-        self._require_own_folder()
-        with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
-            writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
-        return self.refresh()
+    def _description(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").collect()[0][0])
 
-    def _require_own_folder(self) -> None:
+    def _require_own_partitions(self, partition_by: str) -> None:
         """Partitions are written straight to `folder`, where a table made by other means might not look."""
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()}
-        locations = {storage.qualified(self.spark, path) for path in (details["Location"], self.folder)}
-        if len(locations) > 1 or "Partition Provider" in details:
+        description = self._description()
+        if description.get("partition_columns") != [partition_by]:
+            raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
+        locations = {storage.qualified(self.spark, path) for path in (description["location"], self.folder)}
+        if len(locations) > 1 or "partition_provider" in description:
             raise ValueError(f"{self.identifier} was not written by this library; overwrite it once to take it over")
 
     @contextmanager
@@ -169,12 +183,11 @@ class Table:
             self.refresh()
 
     def _empty_partition(self, partition_by: str, value: object) -> None:
-        """No row stands for this partition, so `replace_partitions` can't reach it. It gets a file without rows."""
-        self._require_own_folder()
-        rows = self.read().where(is_among(F.col(partition_by), [value]))
-        subfolder = unquote(rows.select("_metadata.file_path").first()[0].split("/")[-2])
-        rows.drop(partition_by).limit(0).write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")
-        self.refresh()
+        """A partitioned write can't reach a partition that it has no row for. This gives it a file without rows."""
+        rows = self.refresh().read().where(is_among(F.col(partition_by), [value]))
+        for (file_path,) in rows.select("_metadata.file_path").take(1):
+            subfolder = unquote(file_path.split("/")[-2])
+            rows.drop(partition_by).limit(0).write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")
 
 
 def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
@@ -186,18 +199,8 @@ def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _without_keys(stored: DataFrame, stale_keys: Sequence[DataFrame]) -> DataFrame:
-    rows = stored
-    for keys in stale_keys:
-        rows = join_skewed(rows, keys, keys.columns, "left_anti", keyed_like=stored)
-    return rows
-
-
-def _losing_partitions(stored: DataFrame, stale_keys: Sequence[DataFrame], partition_by: str) -> dict[object, bool]:
+def _losing_partitions(stored: DataFrame, stale_keys: DataFrame, partition_by: str) -> dict[object, bool]:
     """The partitions that hold a stale row, and whether each holds any other."""
-    marked = stored.withColumn("_is_stale", F.lit(False))
-    for keys in stale_keys:
-        matched = join_skewed(marked, keys.withColumn("_hit", F.lit(True)), keys.columns, "left", keyed_like=stored)
-        marked = matched.withColumn("_is_stale", F.coalesce("_hit", "_is_stale")).drop("_hit")
-    census = marked.groupBy(partition_by).agg(F.bool_or("_is_stale"), F.bool_and("_is_stale"))
-    return {value: not all_stale for value, any_stale, all_stale in census.collect() if any_stale}
+    marked = join_skewed(stored, stale_keys.withColumn("_stale", F.lit(True)), stale_keys.columns, "left")
+    census = marked.groupBy(partition_by).agg(F.count("_stale"), F.count("*"))
+    return {value: stale_rows < all_rows for value, stale_rows, all_rows in census.collect() if stale_rows}

@@ -17,9 +17,9 @@ _BOOKKEEPING = ("last_batch", "bucket")
 class StateTable:
     """One row per `key`, kept in a table that each batch is upserted into.
 
-    `combine` reduces any rows of the state's shape to one per key. Keys are hashed into a fixed number of
-    `buckets`, the table's partitions, and a batch rewrites only those that it has keys in. Each bucket
-    records the last batch it took in, so a batch that is replayed after a failure is not counted twice.
+    `combine` reduces any rows of the state's shape to one per key. Keys are hashed into `buckets`, the table's
+    partitions, whose number must never change. A batch rewrites only the buckets that it has keys in. Each
+    bucket records the last batch it took in, so a batch that is replayed after a failure is not counted twice.
     """
 
     table: Table

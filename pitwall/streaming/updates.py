@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, seconds_between, utc_day
 from pitwall.functions.values import floor_divide
+from pitwall.operators.cleaning import drop_copies
 from pitwall.plans.merges import winning_updates, without_deletions
 from pitwall.session import task_count
 from pitwall.sources import storage
@@ -42,8 +43,7 @@ def count_updates(
     """Keep in `counts` the volume, withdrawals and lateness of the feed per UTC day of change."""
     delay = seconds_between(F.col("changed_at"), F.col("ingestion_date"))
     days = (
-        updates.select("update_id", "is_deleted", "changed_at", "ingestion_date")
-        .dropDuplicates(["update_id"])
+        drop_copies(updates.select("update_id", "is_deleted", "changed_at", "ingestion_date"), "update_id")
         .groupBy(utc_day(F.col("changed_at")).alias("change_day"))
         .agg(
             F.count("*").alias("update_count"),
@@ -100,7 +100,7 @@ def find_stale_enrichments(
 
 def _distinct_updates(updates: DataFrame, *kept: str) -> DataFrame:
     placed = updates.where(F.col("circuit_id").isNotNull())
-    return placed.select("update_id", "circuit_id", "changed_at", *kept).dropDuplicates(["update_id"])
+    return drop_copies(placed.select("update_id", "circuit_id", "changed_at", *kept), "update_id")
 
 
 def _join_layout(spark: SparkSession, run: StreamRun, hours: int, busy_circuits: Collection[int]) -> dict:

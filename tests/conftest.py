@@ -14,6 +14,8 @@ from tests.running import FOREIGN_SETTINGS
 def spark(tmp_path_factory):
     settings = {
         **local_settings(8),
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[8, 2]",
         "spark.driver.memory": "4g",
         # Test queries are too short-lived to gain from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -20,15 +20,16 @@ DELIVERY = {
 
 
 def test_a_day_in_the_life_of_a_deployment(spark, layers, tmp_path, capsys):
-    def command(name: str, *arguments: str) -> str:
+    def command(name: str, *arguments: str, exit_code: int = 0) -> str:
         namespaces = (f"--{option}={schema}" for option, schema in zip(Layers("").schemas, layers.schemas))
-        assert main([name, layers.root, *arguments, *namespaces]) == 0
-        return capsys.readouterr().out
+        assert main([name, layers.root, *arguments, *namespaces]) == exit_code
+        return "".join(capsys.readouterr())
 
     def gold_counts() -> dict[int, int]:
         return dict(layers.gold_table(spark).read().select("race_year", "conteo").collect())
 
     assert layers.landing_folder in command("prepare")
+    assert "ingest_circuits failed" in command("run", exit_code=1)
     write_files(Path(layers.landing_folder), DELIVERY)
     assert command("check-delivery").count("has 1 rows") == 2
     quarantined = layers.table(spark, layers.raw, "csv_quarantine").read()

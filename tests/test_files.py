@@ -5,12 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from pitwall import scratch
 from pitwall.session import session_settings
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV, read_csv
-from pitwall.sources.file_writers import write_whole_files
+from pitwall.sources.file_writers import write_pieces, write_whole_files
 from pitwall.sources.landing import delivered_path, delivery_path, land, land_in_parts, read_lines
 from pitwall.sources.task_files import without_scheme
 from tests.comparison import bag, tuples
@@ -74,6 +75,18 @@ def test_parts_read_like_the_files_they_came_from(spark, tmp_path):
     assert bag(read) == bag(list(enumerate(names)))
 
 
+def test_tasks_that_are_lost_halfway_leave_each_piece_whole_and_once(spark, tmp_path):
+    def name_of(file_path: str, piece_no: int) -> str:
+        if piece_no > 10 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+        return f"{file_path}-{piece_no}"
+
+    lines = frame(spark, "race_csv_lines", lines_of("a", "own header", *map(str, range(1, 40))))
+    write_pieces(lines, str(tmp_path), name_of, lambda file_path: "header", lines_per_piece=2)
+    later_pieces = {f"a-{number}": f"header\n{2 * number}\n{2 * number + 1}\n" for number in range(1, 20)}
+    assert files_below(tmp_path) == {"a-0": "own header\n1\n"} | later_pieces
+
+
 def test_a_path_from_the_data_cannot_leave_the_landing_folder(spark, tmp_path):
     lines = frame(spark, "race_csv_lines", lines_of("../escaped.csv", "line"))
     with pytest.raises(PythonException, match="Not a plain relative path"):

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.functions import cells, geo, labels, severity, times, values
+from pitwall.functions import cells, geo, labels, letters, severity, times, values
 from tests.comparison import tuples
 from tests.rows import day
 
@@ -92,6 +92,12 @@ def test_empty_cells_count(check):
     check(lambda line: cells.named_cells(line, "ab")["misfit"].isNotNull(), "string", misfits)
 
 
+def test_case_changes_as_in_python_for_any_text(check):
+    texts = ["High 7.5", "", "crítico", "Straße", "hıgh", "AÑO"]
+    check(letters.upper_case, "string", {text: text.upper() for text in texts} | {None: None})
+    check(letters.lower_case, "string", {text: text.lower() for text in texts} | {None: None})
+
+
 def test_only_four_severities_have_a_rank(check):
     ranks = {"LOW": 0, "MEDIUM": 1, "HIGH": 2, "CRITICAL": 3}
     check(severity.rank_of, "string", ranks | dict.fromkeys(["ERROR", " HIGH", "", None]))

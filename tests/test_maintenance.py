@@ -67,6 +67,21 @@ def test_silver_takes_in_waiting_races_and_ignores_late_and_repeated_updates(spa
         assert bag(silver.read().select("race_id", "altitude")) == bag([(1, 162), (3, 800)])
 
 
+@pytest.mark.usefixtures("races", "circuits")
+def test_a_refresh_that_died_after_bronze_completes_and_leaves_other_seasons_alone(spark, layers, monkeypatch):
+    def outage(*_: object) -> None:
+        raise OSError("storage is down")
+
+    silver = refresh.start_silver(spark, layers)
+    [untouched] = Path(layers.root, layers.silver).rglob("race_year=2001/*.parquet")
+    batch = race_updates(spark, (1, day(5), 2, 2003, 9, False), (2, day(5), 3, 2005, 7, False)), circuit_updates(spark)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(refresh, "enrich", outage)
+        refresh.refresh_silver(layers, *batch)
+    refresh.refresh_silver(layers, *batch)
+    assert bag(silver.read().select("race_id", "race_year")) == bag([(1, 2001), (3, 2005)]) and untouched.exists()
+
+
 def test_published_gold_states_stay_and_the_last_becomes_gold(spark, layers, races, circuits):
     def publish(updates):
         return refresh.publish_gold_states(layers, races.read(), circuits.read(), updates).read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitwall.models.circuit_return import predict_returns
 from pitwall.models.finding_severity import predict_severities
-from pitwall.models.position import predict_altitudes, predict_countries
+from pitwall.models.position import fill_gaps, predict_altitudes, predict_countries
 from pitwall.models.regions import learn_regions
 from pitwall.plans.geography import circuit_positions
 from pitwall.queries import models
@@ -67,6 +67,19 @@ def test_held_out_labels_do_not_move_predictions(spark, awkward_dir, predict, la
     assert bag(predict(circuits.withColumn(label, spoiled)).drop(label)) == bag(honest.drop(label))
 
 
+def test_filling_keeps_known_values_and_comes_close_to_hidden_ones(spark, sample_dir):
+    circuits = load(spark, sample_dir, "circuits")
+    truth = circuit_positions(circuits, F.max("altitude").alias("altitude"), F.min("country").alias("country")).dropna()
+    hidden = {name: F.when(F.hash("circuit_id", F.lit(name)) < 2**30, F.col(name)) for name in ("altitude", "country")}
+    rows = fill_gaps(truth.withColumns(hidden)).toPandas().set_index("circuit_id").sort_index()
+    true = truth.toPandas().set_index("circuit_id").sort_index()
+    metres_off, is_right = (rows.altitude - true.altitude).abs(), rows.country == true.country
+    assert rows.notna().all(axis=None)
+    assert (metres_off[~rows.altitude_is_guess] == 0).all() and is_right[~rows.country_is_guess].all()
+    assert metres_off[rows.altitude_is_guess].mean() <= 0.75 * (true.altitude - true.altitude.median()).abs().mean()
+    assert is_right[rows.country_is_guess].mean() >= 0.75
+
+
 def test_returning_hosts_get_higher_probabilities_without_a_look_ahead(spark, sample_dir):
     races, key = load(spark, sample_dir, "races"), ["circuit_id", "race_year"]
     rows = models.predict_circuit_return(spark, sample_dir).toPandas().set_index(key).sort_index()

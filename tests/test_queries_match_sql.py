@@ -28,6 +28,7 @@ STATEMENTS = {
     findings.findings_by_rule: findings.FINDINGS_BY_RULE_SQL,
     findings.findings_ignored_severities: findings.IGNORED_SEVERITIES_SQL,
     findings.findings_new_and_fixed: findings.NEW_AND_FIXED_ISSUES_SQL,
+    findings.findings_time_to_fix: findings.DAYS_TO_FIX_SQL,
     findings.findings_register: findings.ISSUE_REGISTER_SQL,
     deliveries.landed_race_lines: deliveries.NUMBERED_RACE_LINES_SQL,
     deliveries.infer_circuit_schema: deliveries.INFERRED_CIRCUIT_COLUMNS_SQL,

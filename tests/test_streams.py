@@ -98,6 +98,15 @@ def test_a_re_sent_update_counts_once_and_a_late_one_in_its_own_day(deliver, tab
     assert bag(table.read()) == bag([(day(0).date(), 2, 0, 1, 401 * 86_400), (day(400).date(), 1, 0, 0, 0)])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(deliver, table, run):
+    feed = deliver("race_updates", "update_id", *[(1,)] * 5000, (2,))
+    job = updates.count_updates(feed, table, run)
+    job.awaitTermination()
+    [state] = [operator for operator in job.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert tuples(table.read().select("update_count")) == [(2,)]
+
+
 def test_updates_pair_up_once_however_late_either_side_comes(deliver, table, run):
     columns, week = "update_id circuit_id changed_at", 7 * 86_400
     races = deliver("race_updates", columns, (1, 7, day(0)), (2, 7, day(400)))

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from pitwall.sources.tables import quoted
+from pitwall.sources.tables import Table, quoted
 from tests.comparison import bag
 
 STORED = [(1, 2001), (2, 2001), (3, 2002), (4, 2003), (5, None), (None, 2003)]
@@ -51,11 +51,26 @@ def test_replacing_partitions_of_an_unpartitioned_table_is_refused(table, rows):
 
 def test_replacing_rows_empties_partitions_and_rewrites_only_what_changes(table, rows):
     untouched = files_of(table, 2003)
-    table.replace_rows([rows((1, 0), (3, 0), (5, 0), (None, 0)).select("id")], rows((3, 2004)))
+    table.replace_rows(rows((1, 0), (3, 0), (5, 0), (None, 0)).select("id"), rows((3, 2004)))
     assert bag(table.read()) == bag([(2, 2001), (4, 2003), (None, 2003), (3, 2004)])
     assert files_of(table, 2003) == untouched
 
 
+def test_a_rewrite_keeps_its_draft_only_if_it_fails(spark, layers, table, rows, monkeypatch):
+    def drafts() -> list[Path]:
+        return list(Path(layers.root, layers.bronze).glob("things.draft-*"))
+
+    def outage(*_: object) -> None:
+        raise OSError("storage is down")
+
+    table.overwrite(rows((1, 2001), (2, 2002), (3, 2003)))
+    assert bag(table.rewrite(table.read().where("id > 1")).read()) == bag([(2, 2002), (3, 2003)]) and not drafts()
+    monkeypatch.setattr(Table, "overwrite", outage)
+    with pytest.raises(OSError):
+        table.rewrite(table.read().where("id > 2"))
+    assert [bag(spark.read.parquet(str(draft))) for draft in drafts()] == [bag([(3, 2003)])]
+
+
 def test_a_catalog_that_forgot_its_tables_finds_them_again(spark, layers, table):
     for schema in layers.schemas:
         # Pointing the namespace elsewhere first makes dropping it leave the files, as the end of a process does.
