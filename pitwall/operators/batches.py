@@ -3,7 +3,6 @@
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def in_batches(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:

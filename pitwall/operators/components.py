@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_skewed
+from pitwall.operators.sizing import fits_broadcast
 from pitwall.scratch import stage
 
 # The most edges that a task holds in memory at once.
@@ -33,7 +34,8 @@ def group_members(members: DataFrame, edges: DataFrame, block_edges: int = BLOCK
 def components(edges: DataFrame, block_edges: int = BLOCK_EDGES, seed: int = 0) -> DataFrame:
     """(node, root) for every end of an edge (source, target). Connected nodes share a root from among them."""
     edges = stage(edges.select("source", "target").where(F.col("source") != F.col("target")).distinct())
-    fits_one_block = edges.count() <= block_edges
+    edge_count = edges.count()
+    fits_one_block = edge_count == 0 or (edge_count <= block_edges and fits_broadcast(edges))
     ranked = edges.select("*", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in edges.columns))
     offers = (ranked.coalesce(1) if fits_one_block else ranked).mapInArrow(
         lambda batches: map(_lowest_connected, _blocks(batches, block_edges)), "node bigint, root bigint, rank bigint"

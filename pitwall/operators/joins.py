@@ -27,13 +27,14 @@ def join_skewed(
     If either side is small, Spark's own choice stands, usually a broadcast. Otherwise a sample shows which
     keys exceed one task's fair share. Each of those is split into as many salted slices as its share calls
     for, and only its rows of `lookup` are copied to each slice. The sample decides where rows meet, never
-    which rows are returned. If `rows` is costly to compute, name a cheaper frame to sample in `keyed_like`.
+    which rows are returned. If `rows` is a stream or costly to compute, name a frame to sample in its place
+    in `keyed_like`.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     sampled = rows if keyed_like is None else keyed_like
-    is_left_to_spark = rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(sampled)
+    is_left_to_spark = sampled.isStreaming or fits_broadcast(lookup) or fits_broadcast(sampled)
     shares = {} if is_left_to_spark else hot_keys(sampled, keys)
     if not shares:
         return rows.join(lookup, keys, how)

@@ -7,7 +7,7 @@ completed from one summary row for each of the group's other slices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.operators.sizing import fits_broadcast

@@ -21,14 +21,17 @@ def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, landing_folder: str, layout: CsvLayout) -> DataFrame:
+    """All landed files of one dataset under their declared schema."""
     return read_csv(spark, delivery_path(spark, landing_folder, layout), layout)
 
 
 def bronze_circuits(delivered: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Delivered circuits under their bronze names, stamped and without the url."""
     return stamp(CIRCUITS_CSV.renamed(delivered), run_time).select(*CIRCUIT_COLUMNS)
 
 
 def bronze_races(delivered: DataFrame, run_time: datetime | None = None, *extra_columns: str) -> DataFrame:
+    """Delivered races under their bronze names, stamped and without date, time and url."""
     return stamp(RACES_CSV.renamed(delivered), run_time).select(*RACE_COLUMNS, *extra_columns)
 
 

@@ -42,6 +42,7 @@ def run_gate(spark: SparkSession, path: str, threshold: str = DEFAULT_THRESHOLD)
 
 
 def blocking_findings(reports: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every finding at or above `threshold`, with its place in its file."""
     findings = explode_findings(reports).where(is_blocking(threshold))
     return findings.select("file_path", "run_index", "result_index", "severity", "rule_id", "message")
 
@@ -75,6 +76,7 @@ def verdict(reports: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame
 
 
 def verdict_per_file(reports: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
+    """One row per report, as if each were gated alone."""
     tallies = tally_files(reports, threshold)
     return tallies.select("file_path", F.col("problem").isNull().alias("readable"), "finding_count", exit_code())
 

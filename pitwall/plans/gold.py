@@ -49,9 +49,9 @@ def latest_first(gold: DataFrame) -> DataFrame:
 
 
 def load_gold(spark: SparkSession, catalog: str, source_schema: str, sink_schema: str) -> Table:
-    """Replace the gold table from the silver table."""
+    """Replace the gold table from the silver table. The published rows stay until the new ones are complete."""
     silver = Table(spark, catalog, source_schema, SILVER_TABLE).read()
-    return Table(spark, catalog, sink_schema, GOLD_TABLE).overwrite(latest_first(summarize_seasons(silver)))
+    return Table(spark, catalog, sink_schema, GOLD_TABLE).rewrite(latest_first(summarize_seasons(silver)))
 
 
 def backfill_seasons(

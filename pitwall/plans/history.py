@@ -38,6 +38,7 @@ def circuit_versions(circuits: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def store_circuit_history(circuits: DataFrame, updates: DataFrame, catalog: str, schema: str) -> Table:
+    """Replace the history table with `circuit_versions`."""
     return Table(circuits.sparkSession, catalog, schema, HISTORY_TABLE).overwrite(circuit_versions(circuits, updates))
 
 

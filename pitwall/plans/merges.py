@@ -25,6 +25,7 @@ def winning_updates(updates: DataFrame, key: str) -> DataFrame:
 
 
 def without_deletions(updates: DataFrame) -> DataFrame:
+    """The updates that carry a record. Only the race feed has withdrawals."""
     return updates.where(~F.col("is_deleted")) if "is_deleted" in updates.columns else updates
 
 

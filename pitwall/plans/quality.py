@@ -36,6 +36,7 @@ def rejected_races(races: DataFrame, circuits: DataFrame, rules: SilverRules = D
 def store_rejected_races(
     races: DataFrame, circuits: DataFrame, catalog: str, schema: str, rules: SilverRules = DEFAULT_RULES
 ) -> Table:
+    """Replace the table of `rejected_races`."""
     table = Table(races.sparkSession, catalog, schema, REJECTED_RACES_TABLE)
     return table.overwrite(rejected_races(races, circuits, rules))
 

@@ -67,10 +67,12 @@ DEFAULT_RULES = SilverRules()
 
 
 def clean_circuits(circuits: DataFrame) -> DataFrame:
+    """Drop the circuits that are empty or have neither an id nor a ref."""
     return drop_keyless_rows(drop_empty_rows(circuits), "circuit_id", "circuit_ref")
 
 
 def clean_races(races: DataFrame) -> DataFrame:
+    """Drop the races that are empty or have neither an id nor a circuit."""
     return drop_keyless_rows(drop_empty_rows(races), "race_id", "circuit_id")
 
 
@@ -79,22 +81,27 @@ def eligible_races(races: DataFrame, rules: SilverRules = DEFAULT_RULES) -> Data
     return races.where(rules.is_after_cutoff() & F.col("circuit_id").isNotNull())
 
 
-def pair_with_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
+def pair_with_circuits(races: DataFrame, circuits: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """One row per race and circuit row of equal circuit_id. The race's name becomes name_race.
 
     The id and every other column that both sides have, such as the load stamp, are the race's.
     """
     races = races.withColumnRenamed("name", "name_race")
     circuit_columns = [name for name in circuits.columns if name not in races.columns]
-    return join_skewed(races, circuits.select("circuit_id", *circuit_columns), "circuit_id")
+    return join_skewed(races, circuits.select("circuit_id", *circuit_columns), "circuit_id", keyed_like=keyed_like)
 
 
-def enrich(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
-    """The silver rows of bronze `races`, which may be a stream, and bronze `circuits`."""
+def enrich(
+    races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES, keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """The silver rows of bronze `races` and bronze `circuits`.
+
+    `races` may be a stream, for which the stored races `keyed_like` can show the busy circuits.
+    """
     # Cleaning looks at every column, so the columns that silver doesn't keep go first and are never read.
     kept_races = eligible_races(clean_races(races.select(*RACE_COLUMNS)), rules)
     banded = clean_circuits(circuits.select("circuit_id", *CIRCUIT_VALUES)).select("*", rules.altitude_category())
-    return pair_with_circuits(kept_races, banded).select(
+    return pair_with_circuits(kept_races, banded, keyed_like).select(
         *_FROM_RACE,
         *CIRCUIT_VALUES,
         "altitude_category",

@@ -77,9 +77,11 @@ def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASON_SUMMARY_SQL = f"SELECT * FROM {sql.gold_of(sql.SILVER)} ORDER BY race_year DESC"
 
 
-def clean_and_band_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop empty and keyless circuits and label the rest with a rule written as a plain Python function."""
-    rules = replace(RULES, altitude_rule=band_of_altitude)
+def clean_and_band_circuits(
+    spark: SparkSession, data_dir: str, rule: Callable[[int], str | None] = band_of_altitude
+) -> DataFrame:
+    """Drop empty and keyless circuits and label the rest with `rule`, any Python function of an altitude."""
+    rules = replace(RULES, altitude_rule=rule)
     return silver.clean_circuits(load(spark, data_dir, "circuits")).select(
         "circuit_id", "circuit_ref", "name", "altitude", rules.altitude_category()
     )

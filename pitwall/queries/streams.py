@@ -13,7 +13,7 @@ from pitwall.operators.batches import in_batches
 from pitwall.plans.bronze import RACE_COLUMNS
 from pitwall.plans.estimates import busiest_circuits
 from pitwall.queries import sql_parts as sql
-from pitwall.queries.workspace import RULES, RUN_TIME, new_layers
+from pitwall.queries.workspace import RULES, RUN_TIME, new_layers, races_and_circuits, scanner_files
 from pitwall.scratch import scratch_path
 from pitwall.sources.csv_files import RACES_CSV
 from pitwall.sources.landing import land_in_parts
@@ -40,8 +40,9 @@ RACES_WITH_FILE_SQL = f"SELECT {', '.join(RACE_COLUMNS)}, file_path FROM {sql.CS
 def stream_silver(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Enrich races as they arrive and append them to silver."""
     silver, run = new_layers(spark).silver_table(spark), _new_run(spark)
-    for races in _deliveries(spark, data_dir, "races", batches):
-        layers.enrich_races(races, load(spark, data_dir, "circuits"), silver, run, RULES).awaitTermination()
+    races, circuits = races_and_circuits(spark, data_dir)
+    for feed in _deliveries(races.select(*RACE_COLUMNS), batches):
+        layers.enrich_races(feed, circuits, silver, run, RULES, typical_races=races).awaitTermination()
     return silver.refresh().read()
 
 
@@ -51,8 +52,9 @@ STREAMED_SILVER_SQL = f"SELECT * FROM {sql.SILVER}"
 def stream_gold(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the gold table current while races arrive."""
     gold, run = new_layers(spark).gold_table(spark), _new_run(spark)
-    for races in _deliveries(spark, data_dir, "races", batches):
-        layers.maintain_gold(races, load(spark, data_dir, "circuits"), gold, run, RULES).awaitTermination()
+    races, circuits = races_and_circuits(spark, data_dir)
+    for feed in _deliveries(races.select(*RACE_COLUMNS), batches):
+        layers.maintain_gold(feed, circuits, gold, run, RULES).awaitTermination()
     return gold.read()
 
 
@@ -63,7 +65,7 @@ def stream_race_state(spark: SparkSession, data_dir: str, batches: int = BATCHES
     """Keep the latest state of every race from updates that come out of order and more than once."""
     area, run = new_layers(spark), _new_run(spark)
     states = updates.race_states(area.table(spark, area.silver, "race_states"))
-    for feed in _deliveries(spark, data_dir, "race_updates", batches):
+    for feed in _deliveries(load(spark, data_dir, "race_updates"), batches):
         updates.track_races(feed, states, run).awaitTermination()
     return states.read()
 
@@ -77,7 +79,7 @@ def stream_update_counts(spark: SparkSession, data_dir: str, batches: int = BATC
     """Monitor the race update feed per day of change, counting a re-sent update once."""
     area, run = new_layers(spark), _new_run(spark)
     counts = area.table(spark, area.golden, "update_counts")
-    for feed in _deliveries(spark, data_dir, "race_updates", batches):
+    for feed in _deliveries(load(spark, data_dir, "race_updates"), batches):
         updates.count_updates(feed, counts, run).awaitTermination()
     return counts.read()
 
@@ -97,7 +99,7 @@ def stream_stale_enrichment(spark: SparkSession, data_dir: str, batches: int = B
     area, run = new_layers(spark), _new_run(spark)
     pairs = area.table(spark, area.silver, "stale_enrichments")
     busy = [row["circuit_id"] for row in busiest_circuits(load(spark, data_dir, "race_updates")).collect()]
-    feeds = (_deliveries(spark, data_dir, name, batches) for name in ("race_updates", "circuit_updates"))
+    feeds = (_deliveries(load(spark, data_dir, name), batches) for name in ("race_updates", "circuit_updates"))
     for race_feed, circuit_feed in zip(*feeds):
         updates.find_stale_enrichments(race_feed, circuit_feed, pairs, run, busy_circuits=busy).awaitTermination()
     return pairs.refresh().read()
@@ -114,7 +116,7 @@ def stream_repo_gate(spark: SparkSession, data_dir: str, batches: int = BATCHES)
     """Keep each repository's gate verdict current as scanner reports are uploaded, late ones included."""
     area, run = new_layers(spark), _new_run(spark)
     verdicts = gate.repo_verdicts(area.table(spark, area.golden, "repo_verdicts"))
-    for uploads in _deliveries(spark, data_dir, "scan_reports", batches, arrival="modified_at"):
+    for uploads in _deliveries(scanner_files(spark, data_dir), batches, arrival="modified_at"):
         gate.track_verdicts(uploads, verdicts, run).awaitTermination()
     return verdicts.read()
 
@@ -133,11 +135,9 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_path(spark, "stream"))
 
 
-def _deliveries(
-    spark: SparkSession, data_dir: str, name: str, batches: int, arrival: str = "ingestion_date"
-) -> Iterator[DataFrame]:
-    """Add one batch of a table after the other to a watched folder, yielding the folder's stream each time."""
-    rows, folder = load(spark, data_dir, name), scratch_path(spark, name)
+def _deliveries(rows: DataFrame, batches: int, arrival: str = "ingestion_date") -> Iterator[DataFrame]:
+    """Add one batch of `rows` after the other to a watched folder, yielding the folder's stream each time."""
+    folder = scratch_path(rows.sparkSession, "feed")
     for batch in in_batches(rows, F.col(arrival), batches):
         batch.write.parquet(folder, mode="append")
-        yield watch_parquet(spark, folder, rows.schema)
+        yield watch_parquet(rows.sparkSession, folder, rows.schema)

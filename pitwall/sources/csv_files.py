@@ -23,6 +23,8 @@ class Field:
 
 @dataclass(frozen=True)
 class CsvLayout:
+    """A dataset's name in the landing folder, and its columns in file order. The first is its id."""
+
     dataset: str
     fields: tuple[Field, ...]
 

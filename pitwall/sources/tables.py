@@ -28,6 +28,7 @@ _TABLE_SETTINGS = {
 
 
 def quoted(*name_parts: str) -> str:
+    """A dotted SQL name whose parts may hold any character."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name_parts)
 
 
@@ -108,11 +109,13 @@ class Table:
         return self
 
     def rewrite(self, rows: DataFrame) -> "Table":
-        """Replace an unpartitioned table with `rows` that come from it.
+        """Replace an unpartitioned table only once `rows`, which may come from it, are complete.
 
-        They are first written beside the table, to `<name>.draft-...`. Should the job die while the table is
-        being replaced, that folder stays and holds all the new rows.
+        They are first written beside the table, to `<name>.draft-...`. Should the job die while they are then
+        copied into the table, that folder stays and holds all the new rows.
         """
+        if not self.exists():
+            return self.overwrite(rows)
         namespace_folder = posixpath.dirname(self.folder)
         with temporary_folder(self.spark, namespace_folder, f"{self.name}.draft", keep_on_error=True) as draft:
             rows.write.parquet(draft, mode="append")
@@ -128,9 +131,13 @@ class Table:
         """
         if not self.exists():
             return self.overwrite(rows, partition_by)
-        self._require_own_partitions(partition_by)
+        description = self._description()
+        self._require_own_partitions(description, partition_by)
         with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
             writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
+        # A table made by other means has its partitions listed in the catalog, which must learn of new ones.
+        if "partition_provider" in description:
+            self.spark.catalog.recoverPartitions(self.identifier)
         for value in emptied:
             self._empty_partition(partition_by, value)
         return self.refresh()
@@ -160,14 +167,15 @@ class Table:
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").collect()[0][0])
 
-    def _require_own_partitions(self, partition_by: str) -> None:
-        """Partitions are written straight to `folder`, where a table made by other means might not look."""
-        description = self._description()
+    def _require_own_partitions(self, description: dict, partition_by: str) -> None:
+        """Partitions are written straight to `folder`, so the table must be one that finds them there."""
         if description.get("partition_columns") != [partition_by]:
             raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
         locations = {storage.qualified(self.spark, path) for path in (description["location"], self.folder)}
-        if len(locations) > 1 or "partition_provider" in description:
-            raise ValueError(f"{self.identifier} was not written by this library; overwrite it once to take it over")
+        if len(locations) > 1:
+            raise ValueError(f"{self.identifier} lies outside its namespace's folder")
+        if storage.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            raise ValueError(f"{self.identifier} belongs to a stream, whose log of files would no longer be true")
 
     @contextmanager
     def _writer(self, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:

@@ -25,13 +25,19 @@ def ingest_races(landing_folder: str, races: Table, run: StreamRun, run_time: da
 
 
 def enrich_races(
-    races: DataFrame, circuits: DataFrame, silver: Table, run: StreamRun, rules: SilverRules = DEFAULT_RULES
+    races: DataFrame,
+    circuits: DataFrame,
+    silver: Table,
+    run: StreamRun,
+    rules: SilverRules = DEFAULT_RULES,
+    typical_races: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append the silver rows of the stream `races` to `silver`.
 
-    The job holds no state, so Spark plans each batch adaptively and splits a busy circuit's share of the join.
+    The circuits that are busy in `typical_races` are salted in the join. The job holds no state, so Spark also
+    plans each batch adaptively and splits the share of any other circuit that turns out large.
     """
-    return run.append_to(silver, enrich(races, circuits, rules))
+    return run.append_to(silver, enrich(races, circuits, rules, keyed_like=typical_races))
 
 
 def maintain_gold(

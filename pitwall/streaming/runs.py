@@ -81,4 +81,5 @@ def folder_watcher(spark: SparkSession, folder: str) -> DataStreamReader:
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The stream of the Parquet files that arrive in `folder`."""
     return folder_watcher(spark, folder).schema(schema).parquet(folder)

@@ -52,7 +52,7 @@ def count_updates(
             F.max(delay).alias("max_delay_seconds"),
         )
     )
-    return run.for_each_batch(days, lambda totals, _: counts.overwrite(totals), output_mode="complete")
+    return run.for_each_batch(days, lambda totals, _: counts.rewrite(totals), output_mode="complete")
 
 
 def find_stale_enrichments(

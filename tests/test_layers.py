@@ -1,6 +1,5 @@
-"""Bronze, silver and gold on rows small enough to work out by hand, and the plans that they run by."""
+"""Bronze, silver and gold on rows small enough to work out by hand."""
 
-import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,8 +8,7 @@ import pytest
 
 from pitwall.plans import bronze, gold, silver
 from pitwall.plans.silver import SilverRules
-from pitwall.sources.snapshot import load
-from tests.comparison import bag, physical_plan, tuples
+from tests.comparison import bag, tuples
 from tests.rows import day, frame, records, write_files
 
 NAN = float("nan")
@@ -85,21 +83,15 @@ def test_by_default_all_rows_of_a_load_are_stamped_with_one_present_time(spark,
     assert start <= stamp <= datetime.now(UTC) and row_count == 6
 
 
-def test_the_cutoff_prunes_partitions_and_silver_needs_no_python(spark, layers, races, circuits):
-    stored = layers.races_table(spark).overwrite(races, partition_by="race_year").read()
-    plan = physical_plan(silver.enrich_in_id_order(stored, circuits))
-    assert re.search(r"PartitionFilters: \[[^]]*race_year#\d+ > 1978", plan)
-    assert "IsNotNull(circuit_id)" in plan and "race_time" not in plan
-    assert "Python" not in plan
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_gold_from_bronze_reads_two_race_columns_and_counts_before_it_joins(spark, sample_dir):
-    plan = physical_plan(gold.summarize_bronze(load(spark, sample_dir, "races"), load(spark, sample_dir, "circuits")))
-    assert "ReadSchema: struct<race_year:int,circuit_id:bigint>" in plan
-    assert "GreaterThan(race_year,1978)" in plan
-    assert "partial_count" in plan.partition("Join")[2]
-    assert "Broadcast" not in plan
+def test_gold_stays_published_when_its_reload_fails(spark, layers, races, circuits):
+    layers.silver_table(spark).overwrite(silver.enrich(races, circuits))
+    published = bag(gold.load_gold(spark, layers.catalog, layers.silver, layers.golden).read())
+    for file in Path(layers.root, layers.silver).rglob("*.parquet"):
+        # Damage made up for the test.
+        file.write_text("not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        gold.load_gold(spark, layers.catalog, layers.silver, layers.golden)
+    assert bag(layers.gold_table(spark).refresh().read()) == published != {}
 
 
 @pytest.mark.usefixtures("as_if_large")

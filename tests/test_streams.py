@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from pitwall.plans.compaction import compact
 from pitwall.sources.snapshot import SCHEMAS
 from pitwall.streaming import gate, updates
 from pitwall.streaming import layers as layer_streams
@@ -65,6 +66,17 @@ def test_each_landed_file_is_ingested_once(layers, table, run):
     assert table.partition_column() == "race_year"
 
 
+def test_a_streamed_table_shows_only_committed_files_and_is_not_compacted(layers, table, run):
+    for name in "ab":
+        write_files(Path(layers.landing_folder), {f"races/{name}.csv": "header\n1,2001\n"})
+        layer_streams.ingest_races(layers.landing_folder, table, run).awaitTermination()
+    committed = next(Path(layers.root).rglob("*.parquet"))
+    committed.with_name("left-by-a-lost-task.parquet").write_bytes(committed.read_bytes())
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        compact(table.refresh())
+    assert table.refresh().read().count() == 2
+
+
 def test_silver_gets_each_race_once(deliver, circuits, table, run):
     for race in ((1, 2001, 7), (2, 2001, 8)):
         races = deliver("races", "race_id race_year circuit_id", race)
@@ -72,6 +84,17 @@ def test_silver_gets_each_race_once(deliver, circuits, table, run):
     assert bag(table.refresh().read().select("race_id", "altitude_category")) == bag([(1, "Media"), (2, "Baja")])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_circuit_known_to_be_busy_is_salted_in_the_stream(spark, deliver, circuits, table, run, capsys):
+    races = deliver("races", "race_year circuit_id", *[(2001, 7)] * 20, (2001, 8))
+    typical = spark.range(5000).selectExpr("7L AS circuit_id")
+    job = layer_streams.enrich_races(races, circuits, table, run, typical_races=typical)
+    job.awaitTermination()
+    job.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert bag(table.refresh().read().select("altitude")) == {(162,): 20, (5,): 1}
+
+
 def test_gold_counts_each_race_once(deliver, circuits, table, run):
     races = deliver("races", "race_year circuit_id", (2001, 7), (2002, 7))
     layer_streams.maintain_gold(races, circuits, table, run).awaitTermination()

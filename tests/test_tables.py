@@ -91,11 +91,15 @@ def test_writing_an_attached_table_leaves_the_attached_files(spark, layers, rows
     assert bag(spark.read.parquet(foreign)) == bag(STORED)
 
 
-def test_partitions_of_a_table_made_by_other_means_are_not_replaced_unseen(spark, layers, rows, tmp_path):
-    listed, attached = (layers.table(spark, layers.raw, name) for name in ("listed", "attached"))
-    rows(*STORED).write.saveAsTable(listed.identifier, partitionBy="year")
+def test_a_table_made_by_other_means_shows_its_new_partitions(spark, layers, rows):
+    table = layers.table(spark, layers.raw, "listed")
+    rows(*STORED).write.saveAsTable(table.identifier, partitionBy="year")
+    assert bag(table.replace_partitions(rows((9, 2010)), "year").read()) == bag([*STORED, (9, 2010)])
+
+
+def test_partitions_of_an_attached_table_are_not_replaced(spark, layers, rows, tmp_path):
+    table = layers.table(spark, layers.raw, "borrowed")
     rows(*STORED).write.parquet(str(tmp_path / "foreign"), partitionBy="year")
-    attached.attach(str(tmp_path / "foreign"))
-    for table in (listed, attached):
-        with pytest.raises(ValueError, match="not written by this library"):
-            table.replace_partitions(rows((9, 2010)), "year")
+    table.attach(str(tmp_path / "foreign"))
+    with pytest.raises(ValueError, match="outside its namespace"):
+        table.replace_partitions(rows((9, 2010)), "year")
