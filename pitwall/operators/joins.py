@@ -3,16 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from pitwall.operators.sizing import fits_broadcast, hot_keys
 from pitwall.session import task_count
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
-# Slices land on tasks by chance, so each is kept to a part of a task's fair share.
+# Slices land on tasks by chance, so they are kept small and numerous enough to even out.
 _SLICES_PER_TASK = 3
+_LEAST_SLICES = 256
 
 
 def join_skewed(
@@ -39,14 +41,21 @@ def join_skewed(
     if not shares:
         return rows.join(lookup, keys, how)
 
-    all_slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    all_slices = max(_SLICES_PER_TASK * task_count(rows.sparkSession), _LEAST_SLICES)
     slices_by_key = F.map_from_arrays(
         F.lit(list(shares)).cast("array<bigint>"), F.lit([math.ceil(share * all_slices) for share in shares.values()])
     )
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     slices = F.coalesce(F.try_element_at(slices_by_key, key_hash), F.lit(1))
-    # Unlike a random number, a row's input partition is the same when a lost task is run again.
-    # Unlike a hash of the row, it also separates exact copies.
-    spread_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), slices))
+    spread_rows = rows.withColumn("_salt", F.pmod(_scatter(rows, keys), slices).cast("int"))
     copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread_rows.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies within a key but, unlike a random one, is the same when a lost task is run again.
+
+    The first other whole-number column tells rows apart cheaply, and the input partition separates exact copies.
+    """
+    numbers = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, IntegralType)]
+    return F.hash(numbers[0] if numbers else F.lit(0)).cast("bigint") + F.spark_partition_id()

@@ -40,6 +40,32 @@ def test_there_are_as_many_regions_as_positions_allow(spark):
     assert {number for (number,) in tuples(regions.select("region_no"))} == {0, 1, 2}
 
 
+@pytest.fixture
+def two_towns(spark):
+    """A low town across the 180th meridian and a high one, circuits without labels, and rows that can't be used."""
+    low = [(number, -17.0, (179.99, -179.99)[number % 2], 10, "Fiji") for number in range(40)]
+    high = [(100 + number, -13.5 + number / 1000, -72.0, 3400, "Perú") for number in range(40)]
+    unlabelled = [(200, -17.0, 180.0, None, None), (201, -13.48, -72.0, None, None), (202, 90.0, 0.0, None, None)]
+    unusable = [(None, -17.0, 180.0, 9000, "?"), (300, float("nan"), 1.0, 9000, "?"), (301, 91.0, None, 9000, "?")]
+    rows = [*low, *low[:5], *high, *unlabelled, *unusable]
+    return frame(spark, "circuits", records("circuit_id latitude longitude altitude country", *rows))
+
+
+def test_held_out_circuits_take_after_their_town(two_towns):
+    altitudes = predict_altitudes(two_towns).where("held_out").toPandas()
+    assert altitudes.predicted_altitude.tolist() == pytest.approx(altitudes.altitude.tolist(), abs=1)
+    assert set(zip(altitudes.altitude, altitudes.predicted_category)) == {(10, "Baja"), (3400, "Alta")}
+    countries = predict_countries(two_towns).where("held_out").select("country", "predicted_country")
+    assert set(tuples(countries)) == {("Fiji", "Fiji"), ("Perú", "Perú")}
+
+
+def test_every_placed_circuit_gets_a_guess_however_remote(two_towns):
+    filled = {row[0]: row[1:] for row in tuples(fill_gaps(two_towns))}
+    assert len(filled) == 83 and filled[0] == (10, False, "Fiji", False)
+    assert (filled[200], filled[201]) == ((10, True, "Fiji", True), (3400, True, "Perú", True))
+    assert 10 <= filled[202][0] <= 3400 and filled[202][2] in ("Fiji", "Perú")
+
+
 def test_altitude_beats_the_median_on_held_out_circuits(spark, sample_dir):
     rows = models.predict_altitude(spark, sample_dir).toPandas()
     held, median = rows[rows.held_out], rows[~rows.held_out].altitude.median()
@@ -95,6 +121,29 @@ def test_returning_hosts_get_higher_probabilities_without_a_look_ahead(spark, sa
     assert early.tolist() == pytest.approx(rows.return_probability[early.index].tolist(), abs=1e-6)
 
 
+def test_regular_hosts_are_expected_back_and_one_off_hosts_are_not(spark):
+    regulars = [(circuit, year) for circuit in range(5) for year in range(2010, 2023)]
+    one_offs = [(10 * year + number, year) for year in range(2010, 2023) for number in range(5)]
+    odd = [(None, 2020), (1, None), (1, 2020), (2, 0), (3, 9999), (4, -(2**31))]
+    races = frame(spark, "races", records("circuit_id race_year", *regulars, *one_offs, *odd))
+    rows = tuples(predict_returns(races, 2020, 2021))
+    assert len(rows) == 20
+    for circuit, year, race_count, hosts_next, probability in rows:
+        assert race_count == 1 + ((circuit, year) == (1, 2020))
+        assert hosts_next == (circuit < 5) == (probability > 0.5)
+
+
+def test_severity_is_learned_from_wording_for_held_out_and_unranked_findings(spark):
+    wording = {"critical": "Remote TAKEOVER in", "low": "Tidy up"}
+    ranked = [result(severity, "R", f"{text} file_{no}") for severity, text in wording.items() for no in range(40)]
+    odd = [result("7.5", "R", "🔥 " * 5000 + "remote takeover"), result(None, None, None), None]
+    files = frame(spark, "scan_reports", [{"file_path": "a.sarif", "content": report(*ranked, *ranked, *odd)}])
+    rows = predict_severities(files).toPandas()
+    assert len(rows) == 82 and rows.predicted_severity.notna().all()
+    assert rows.held_out.any() and (rows.severity == rows.predicted_severity)[rows.held_out].all()
+    assert rows[rows.message.str.startswith("🔥")].predicted_severity.tolist() == ["CRITICAL"]
+
+
 def test_severity_beats_the_commonest_one_on_held_out_findings(spark, sample_dir):
     rows = models.predict_finding_severity(spark, sample_dir).toPandas()
     held = rows[rows.held_out]

@@ -40,6 +40,15 @@ def test_a_salted_join_has_the_plain_result_in_even_tasks(skewed, lookup, how):
     assert largest_share(salted) < 0.35
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("partitions", "payload"), [(1, "id"), (32, "7L AS id"), (32, "'copy' AS text")])
+def test_a_hot_key_is_spread_from_one_partition_and_as_exact_copies(spark, lookup, partitions, payload):
+    rows = spark.range(ROWS, numPartitions=partitions).selectExpr("id div 39000 AS key", payload)
+    salted = join_skewed(rows, lookup, "key")
+    assert bag(salted) == bag(rows.join(lookup, "key"))
+    assert largest_share(salted) < 0.35
+
+
 def test_a_small_lookup_is_broadcast_without_salt(skewed, lookup):
     plan = physical_plan(join_skewed(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
