@@ -3,7 +3,7 @@
 Each pass gives every node a random rank and merges it into the lowest-ranked node that it is seen to be
 connected with. Even a long chain shrinks by a constant factor per pass, so the passes are logarithmic in
 number and each handles less data than the one before. Tasks look beyond direct neighbours, as far as the
-edges of one block connect, which saves passes. The last pass is the one whose edges fit a single block.
+edges of one block connect, which saves passes. Passes repeat until no edge is left.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.sizing import fits_broadcast
 from pitwall.scratch import stage
 
 # The most edges that a task holds in memory at once.
@@ -26,7 +25,7 @@ def group_members(members: DataFrame, edges: DataFrame, block_edges: int = BLOCK
 
     Returns (id, group_id, group_size), where group_id is the group's smallest id.
     """
-    placed = stage(_relabel(members, "node", components(edges, block_edges)))
+    placed = stage(relabel(members, "node", components(edges, block_edges)))
     groups = placed.groupBy("node").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return join_skewed(placed, groups, "node").select("id", "group_id", "group_size")
 
@@ -34,20 +33,18 @@ def group_members(members: DataFrame, edges: DataFrame, block_edges: int = BLOCK
 def components(edges: DataFrame, block_edges: int = BLOCK_EDGES, seed: int = 0) -> DataFrame:
     """(node, root) for every end of an edge (source, target). Connected nodes share a root from among them."""
     edges = stage(edges.select("source", "target").where(F.col("source") != F.col("target")).distinct())
-    edge_count = edges.count()
-    fits_one_block = edge_count == 0 or (edge_count <= block_edges and fits_broadcast(edges))
+    if edges.isEmpty():
+        return edges.toDF("node", "root").limit(0)
     ranked = edges.select("*", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in edges.columns))
-    offers = (ranked.coalesce(1) if fits_one_block else ranked).mapInArrow(
+    offers = ranked.mapInArrow(
         lambda batches: map(_lowest_connected, _blocks(batches, block_edges)), "node bigint, root bigint, rank bigint"
     )
-    if fits_one_block:
-        return stage(offers.drop("rank"))
     merges = stage(offers.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
-    contracted = _relabel(_relabel(edges, "source", merges), "target", merges, keyed_like=edges)
-    return _relabel(merges, "root", components(contracted, block_edges, seed + 1))
+    contracted = relabel(relabel(edges, "source", merges), "target", merges, keyed_like=edges)
+    return relabel(merges, "root", components(contracted, block_edges, seed + 1))
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
+def relabel(rows: DataFrame, column: str, roots: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in `column` by their roots, where they have one."""
     lookup = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     joined = join_skewed(rows, lookup, column, "left", keyed_like)

@@ -32,7 +32,8 @@ def local_settings(cores: int) -> dict[str, str]:
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process's own JVM. A `local-cluster` has executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
