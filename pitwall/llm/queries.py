@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, personal_data, secret_scan
-from pitwall.llm.corpus import load_documents
+from pitwall.llm.corpus import load_documents, load_table
+from pitwall.llm.decontamination import contamination
+from pitwall.llm.document_classifier import DocumentClassifier, fit_classifier
+from pitwall.llm.near_duplicates import near_duplicate_groups
+from pitwall.llm.quality import quality_scores
+from pitwall.llm.repeated_passages import remove_repeated_passages
 from pitwall.llm.sharding import ShardTable, assign_shards
+from pitwall.llm.spans import covered
 from pitwall.llm.token_counts import UnigramModel, with_token_counts
 
 SHARD_COUNT = 256
@@ -26,6 +32,46 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def fit_quality_classifier(docs: DataFrame, data_dir: str) -> DocumentClassifier:
+    """A classifier for both columns of the `labels` table: `quality`, and `civil` for the opposite of toxic."""
+    labels = load_table(docs.sparkSession, data_dir, "labels")
+    return fit_classifier(docs, labels.select("doc_id", "quality", (1 - labels["toxic"]).alias("civil")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(load_documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being well made and civil. Its source stands for a host, its language for a path."""
+    docs = load_documents(spark, data_dir)
+    return quality_scores(docs, fit_quality_classifier(docs, data_dir), docs["source"], docs["lang"])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document occurs elsewhere too, and a digest of the rest."""
+    return remove_repeated_passages(load_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        covered(F.col("removed")).alias("n_removed"),
+        _length(F.col("removed")).alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much benchmark text each document holds, and from which items."""
+    return contamination(load_documents(spark, data_dir), load_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _length(F.col("item_ids")).alias("n_items"),
+        _sha256(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its slot and shard."""
     return assign_shards(load_documents(spark, data_dir), ShardTable(range(SHARD_COUNT)))

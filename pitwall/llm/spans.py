@@ -69,4 +69,4 @@ def _gaps(content: Column, runs: Column, unit_bytes: int, convert: Callable[[Col
         return F.zip_with(starts, ends, lambda start, end: convert(data.substr(start + 1, end - start)))
 
     in_bytes = F.transform(runs, lambda run: span(run["start"] * unit_bytes, run["end"] * unit_bytes))
-    return let(content, lambda data: let(in_bytes, lambda holes: cut(data, holes)))
+    return let(F.struct(content.alias("data"), in_bytes.alias("holes")), lambda both: cut(both["data"], both["holes"]))
