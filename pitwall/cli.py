@@ -10,17 +10,18 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from pitwall.functions.severity import DEFAULT_THRESHOLD
-from pitwall.plans import bronze, compaction, deliveries, gold, refresh, silver, workflow
+from pitwall.plans import bronze, compaction, deliveries, gold, inference, refresh, silver, workflow
 from pitwall.plans.gate import run_gate
 from pitwall.plans.layers import Layers
 from pitwall.queries.catalog import all_queries
+from pitwall.scratch import scratch_scope
 from pitwall.session import build_session
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV
 from pitwall.sources.landing import delivery_path, read_lines
 from pitwall.sources.snapshot import load
 from pitwall.sources.tables import Table
 
-_NAMESPACE_OPTIONS = ("catalog", "raw", "bronze", "silver", "golden", "exploratory")
+_NAME_OPTIONS = ("catalog", "raw", "bronze", "silver", "golden", "exploratory", "gold_name")
 
 Command = Callable[[Namespace], int | None]
 
@@ -58,7 +59,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--retries", type=int, default=workflow.RETRIES, help="per job (default: %(default)s)")
 
     add("reload-seasons", _reload_seasons, "replace only the landed seasons of bronze races", area)
-    add("compact", _compact, "rewrite the small files of bronze races", area)
+    add("compact", _compact, "fold pending updates into bronze and silver, and merge small files of races", area)
+    add("roll-back", _roll_back, "return gold to its release before the current one", area)
+    add("unused-folders", _list_unused, "list superseded releases of the layers' tables, which may be deleted", area)
+    add("discover", _discover, "make an exploratory table of each landed dataset, with inferred types", area)
 
     command = add("refresh", _refresh, "merge a batch of updates into bronze and silver, then reload gold", area)
     command.add_argument("updates", help="a folder with race_updates.parquet and circuit_updates.parquet")
@@ -85,8 +89,9 @@ def _parser() -> ArgumentParser:
 def _work_area_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     parser.add_argument("root", help="the shared folder that holds the layers")
-    for option in _NAMESPACE_OPTIONS:
-        parser.add_argument(f"--{option}", default=getattr(Layers, option), help="default: %(default)s")
+    for option in _NAME_OPTIONS:
+        flag = f"--{option.replace('_', '-')}"
+        parser.add_argument(flag, default=getattr(Layers, option), help="default: %(default)s")
     parser.add_argument("--landing", help="the folder of delivered files (default: ROOT/landing)")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run (default: now)")
     parser.add_argument("--cutoff-year", type=int, default=silver.SilverRules.cutoff_year, help="default: %(default)s")
@@ -95,8 +100,8 @@ def _work_area_options() -> ArgumentParser:
 
 def _work_area(options: Namespace) -> tuple[SparkSession, Layers]:
     spark = build_session()
-    namespaces = {option: getattr(options, option) for option in _NAMESPACE_OPTIONS}
-    return spark, Layers(options.root, **namespaces).prepare(spark)
+    names = {option: getattr(options, option) for option in _NAME_OPTIONS}
+    return spark, Layers(options.root, **names).prepare(spark)
 
 
 def _rules(options: Namespace) -> silver.SilverRules:
@@ -138,16 +143,37 @@ def _reload_seasons(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     spark, layers = _work_area(options)
+    refresh.patched_silver(spark, layers).fold()
+    layers.circuits_table(spark).fold()
     report = compaction.compact(layers.races_table(spark))
     before, after = report.groupBy().sum("files_before", "files_after").fillna(0).first()
     print(f"{before} file(s) became {after}")
 
 
+def _roll_back(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    _print_size(layers.gold_table(spark).roll_back())
+
+
+def _list_unused(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    for table in layers.all_tables(spark):
+        for folder in table.releases.unused_folders():
+            print(folder)
+
+
+def _discover(options: Namespace) -> None:
+    spark, layers = _work_area(options)
+    landing = options.landing or layers.landing_folder
+    for column in inference.discover_tables(spark, landing, layers.catalog, layers.exploratory).toLocalIterator():
+        print(f"{column.dataset}.{column.column_name}: {column.inferred_type}, {column.value_count} value(s)")
+
+
 def _refresh(options: Namespace) -> None:
     spark, layers = _work_area(options)
     feeds = (load(spark, options.updates, name) for name in ("race_updates", "circuit_updates"))
     _print_size(refresh.refresh_silver(layers, *feeds, _rules(options)))
-    _print_size(gold.load_gold(spark, layers.catalog, layers.silver, layers.golden))
+    _print_size(gold.load_gold(spark, layers.catalog, layers.silver, layers.golden, layers.gold_name))
 
 
 def _backfill(options: Namespace) -> None:
@@ -165,6 +191,8 @@ def _export(options: Namespace) -> None:
 
 def _gate(options: Namespace) -> int:
     result = run_gate(build_session(), options.path, options.threshold)
+    for file_path, problem in result.skipped.toLocalIterator():
+        print(f"Skipped {file_path} ({problem})", file=sys.stderr)
     verdict = result.verdict.first()
     print(f"{verdict.files_scanned} report(s) scanned, {verdict.finding_count} finding(s) from {verdict.threshold} up")
     for finding in result.preview.collect():
@@ -178,8 +206,10 @@ def _list_queries(options: Namespace) -> None:
 
 
 def _run_query(options: Namespace) -> None:
-    result = all_queries()[options.name](build_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = all_queries()[options.name](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.session import task_count
@@ -10,6 +10,9 @@ from pitwall.session import task_count
 # No key with a smaller share of the rows counts as hot, which bounds the number of hot keys.
 MAX_HOT_KEYS = 1000
 
+# The most partitions or columns that a table is expected to have.
+FEW = 10_000
+
 _SAMPLED_SHARE = 0.01
 
 # A frequent-items sketch that tracks this many values per wanted one errs by under a third of the least share.
@@ -30,6 +33,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def collect_few(rows: DataFrame, what: str, most: int = FEW) -> list[Row]:
+    """All of `rows`, which stand for the `what` of a table. More than `most` mean faulty data and are refused."""
+    found = rows.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"Expected at most {most} {what}; was a column misplaced in a delivery?")
+    return found
+
+
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Deal out a stored table by `key` if its files are too small for a scan to spread. A large one isn't moved."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import is_among
+from pitwall.operators.sizing import collect_few
 from pitwall.scratch import checkpoint, stage
 from pitwall.sources.tables import Table
 
@@ -22,7 +23,7 @@ class CompactionError(RuntimeError):
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Fold in any pending patches, and rewrite the partitions that have more files than their size calls for.
 
     Row counts and checksums are compared twice: on the regrouped rows before any file is replaced, and on
     the table afterwards. Returns row_count, files_before and files_after per partition.
@@ -30,7 +31,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     partition_by = table.partition_column()
     if partition_by is None:
         raise ValueError(f"{table.identifier} is not partitioned")
-    stored = table.read()
+    stored = table.fold().read()
     before = stage(_census(stored, partition_by))
     partitions = _by_partition(before)
     fragmented = {
@@ -82,7 +83,7 @@ def _census(stored: DataFrame, partition_by: str) -> DataFrame:
 
 
 def _by_partition(census: DataFrame) -> dict[object, Row]:
-    return {row[0]: row for row in census.collect()}
+    return {row[0]: row for row in collect_few(census, "partitions")}
 
 
 def _verify(census: DataFrame, expected: Mapping[object, Row], complaint: str) -> None:

@@ -7,24 +7,20 @@ a folder of files.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.cells import all_cells, cell_count, named_cells, parse_cell
-from pitwall.functions.letters import lower_case
+from pitwall.functions.cells import all_cells, cell_count, named_cells
 from pitwall.functions.values import evaluated_once
 from pitwall.operators.joins import join_skewed
 from pitwall.scratch import stage
-from pitwall.sources.csv_files import CsvLayout, Field, read_cells, read_csv
+from pitwall.sources.csv_files import CsvLayout
 from pitwall.sources.landing import is_data_line, is_header_line
-from pitwall.sources.tables import Table
+from pitwall.sources.tables import Table, overwrite_together
 
 QUARANTINE_TABLE = "csv_quarantine"
 ODD_HEADERS_TABLE = "odd_headers"
 
-# From narrowest to widest: every cell that fits one type also fits those after it.
-_INFERRED_TYPES = ("int", "bigint", "double", "string")
-
 
 def validate_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Every data line with its typed `record`, and for a faulty one its `reason` and `bad_column`."""
@@ -48,15 +44,20 @@ def validate_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, deliveries: Mapping[CsvLayout, DataFrame], catalog: str, schema: str) -> Table:
-    """Write each data line either typed to `valid_<dataset>` or, with its fault, to the returned table."""
-    faulty = []
+    """Write each data line either typed to `valid_<dataset>` or, with its fault, to the returned table.
+
+    One pass fills all the tables, so every line is read and judged once.
+    """
+    faulty, is_faulty = Table(spark, catalog, schema, QUARANTINE_TABLE), F.col("reason").isNotNull()
+    tables, parts = {faulty: ["dataset", "file_path", "line_no", "line", "reason", "bad_column"]}, []
     for layout, lines in deliveries.items():
-        judged = validate_lines(lines, layout)
-        valid = judged.where(F.col("reason").isNull()).select("file_path", "line_no", "record.*")
-        Table(spark, catalog, schema, f"valid_{layout.dataset}").overwrite(layout.renamed(valid))
-        rejected = judged.where(F.col("reason").isNotNull()).drop("record")
-        faulty.append(rejected.select(F.lit(layout.dataset).alias("dataset"), "*"))
-    return Table(spark, catalog, schema, QUARANTINE_TABLE).overwrite(reduce(DataFrame.unionByName, faulty))
+        values = {field.name: F.when(~is_faulty, F.col("record")[field.header]) for field in layout.fields}
+        fault = {"dataset": F.lit(layout.dataset), "line": F.when(is_faulty, F.col("line"))}
+        parts.append(validate_lines(lines, layout).withColumns(values | fault).drop("record"))
+        tables[Table(spark, catalog, schema, f"valid_{layout.dataset}")] = ["file_path", "line_no", *values]
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    overwrite_together(rows, F.when(is_faulty, faulty.name).otherwise(F.concat(F.lit("valid_"), "dataset")), tables)
+    return faulty
 
 
 def audit_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -73,7 +74,7 @@ def audit_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .when(F.sort_array(names) == F.sort_array(declared), "reordered")
         .otherwise("different")
     )
-    return per_file.withColumn("names", F.coalesce(all_cells(lower_case("header")), F.array())).select(
+    return per_file.withColumn("names", F.coalesce(all_cells(F.lower("header")), F.array())).select(
         F.lit(layout.dataset).alias("dataset"),
         "file_path",
         status.alias("status"),
@@ -91,68 +92,33 @@ def store_odd_headers(
     return Table(spark, catalog, schema, ODD_HEADERS_TABLE).overwrite(audits.where(F.col("status") != "match"))
 
 
-def bind_by_header(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Typed rows, with file and line, whose cells are found by the names in their own file's header."""
-    names, declared = all_cells(lower_case("line")), F.lit([header.lower() for header in layout.headers])
-    places = F.transform(declared, lambda header: (F.array_position("names", header) - 1).cast("int"))
-    header_lines = lines.where(is_header_line()).withColumn("names", names)
-    headers = stage(header_lines.select("file_path", places.alias("places")))
+def cells_by_name(data_lines: DataFrame, header_lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add to each data line its `cells` under the lower-case `names`, found by its own file's header line."""
+    declared = F.lit(list(names)).cast("array<string>")
+    places = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    headers = header_lines.withColumn("names", all_cells(F.lower("line")))
+    headers = stage(headers.select("file_path", places.alias("places")))
     last_place = headers.agg(F.greatest(F.max(F.array_max("places")), F.lit(0))).first()[0]
 
     slots = [f"_c{place}" for place in range(last_place + 1)]
     split = (
-        join_skewed(lines.where(is_data_line()), headers, "file_path", "left")
+        join_skewed(data_lines, headers, "file_path", "left")
         .withColumn("text", evaluated_once(named_cells("line", slots)))
-        .withColumn("cells", F.array(*(f"text.{slot}" for slot in slots)))
+        .withColumn("in_file_order", F.array(*(f"text.{slot}" for slot in slots)))
     )
-    cells = (F.get("cells", F.get("places", number)).alias(header) for number, header in enumerate(layout.headers))
-    return layout.renamed(layout.typed(split.select("file_path", "line_no", *cells)))
+    cells = F.array(*(F.get("in_file_order", F.get("places", number)) for number in range(len(names))))
+    return split.select(*data_lines.columns, cells.alias("cells"))
+
+
+def bind_by_header(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Typed rows, with file and line, whose cells are found by the names in their own file's header."""
+    names = [header.lower() for header in layout.headers]
+    bound = cells_by_name(lines.where(is_data_line()), lines.where(is_header_line()), names)
+    cells = (F.get("cells", number).alias(header) for number, header in enumerate(layout.headers))
+    return layout.renamed(layout.typed(bound.select("file_path", "line_no", *cells)))
 
 
 def ingest_by_header(lines: DataFrame, layout: CsvLayout, catalog: str, schema: str) -> Table:
     """Replace the table `<dataset>_by_header` with files of any column layout."""
     table = Table(lines.sparkSession, catalog, schema, f"{layout.dataset}_by_header")
     return table.overwrite(bind_by_header(lines, layout))
-
-
-def first_header(lines: DataFrame) -> list[str]:
-    """The names on line 1 of the first file, by path, that has such a line."""
-    first = lines.where(F.col("line_no") == 1).orderBy("file_path").limit(1)
-    row = first.select(all_cells(F.col("line")).alias("names")).first()
-    return row["names"] if row else []
-
-
-def infer_types(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The narrowest type that fits every non-empty cell of each column of the CSV files at `path`.
-
-    Every cell counts: a single odd value in the last file widens its column.
-    """
-    slots = [f"_c{place}" for place in range(max(len(names), 1))]
-    cells = read_cells(spark, path, slots).select(F.posexplode(F.array(*slots)).alias("place", "text"))
-    measured = cells.groupBy("place").agg(
-        F.max(_narrowest_type(F.col("text"))).alias("type_no"), F.count("text").alias("value_count")
-    )
-    columns = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(names)).cast("array<string>")).alias("place", "column_name")
-    )
-    without_values = {"type_no": _INFERRED_TYPES.index("string"), "value_count": 0}
-    inferred_type = F.get(F.lit(list(_INFERRED_TYPES)), "type_no").alias("inferred_type")
-    return (
-        columns.join(measured, "place", "left")
-        .fillna(without_values)
-        .select((F.col("place") + 1).alias("column_no"), "column_name", inferred_type, "value_count")
-    )
-
-
-def read_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The CSV files at `path` under `names` and the types that `infer_types` finds, at the cost of a second pass."""
-    columns = sorted(infer_types(spark, path, names).collect())
-    fields = tuple(Field(f"_c{number}", data_type, name) for number, name, data_type, _ in columns)
-    return read_csv(spark, path, CsvLayout("inferred", fields)).toDF(*names)
-
-
-def _narrowest_type(text: Column) -> Column:
-    """The place in `_INFERRED_TYPES` of the first type that `text` fits; null for an empty cell."""
-    return F.coalesce(
-        *(F.when(parse_cell(text, data_type).isNotNull(), place) for place, data_type in enumerate(_INFERRED_TYPES))
-    )

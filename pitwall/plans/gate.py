@@ -16,7 +16,10 @@ from pitwall.functions.severity import (
     severity_with_rank,
     threshold_rank,
 )
-from pitwall.sources.reports import REPORT_SUFFIX, explode_findings, parse_reports, scan_reports
+from pitwall.operators.joins import join_skewed
+from pitwall.scratch import stage
+from pitwall.sources.folder_scan import look_up, read_below
+from pitwall.sources.reports import REPORT_SUFFIX, explode_findings, parse_reports, scan_reports, skipped_reports
 
 # The exit codes of a gate that passes and of one that blocks.
 PASSED, BLOCKED = 0, 3
@@ -27,18 +30,34 @@ PREVIEW_FINDINGS, PREVIEW_CHARACTERS = 30, 200
 
 @dataclass(frozen=True)
 class GateResult:
-    """Three views of one scan: the one-row verdict, every blocking finding, and the first few for a log."""
+    """Views of one scan: the one-row verdict, every blocking finding, the first few for a log, every skipped file."""
 
     verdict: DataFrame
     findings: DataFrame
     preview: DataFrame
+    skipped: DataFrame
 
 
 def run_gate(spark: SparkSession, path: str, threshold: str = DEFAULT_THRESHOLD) -> GateResult:
-    """Gate one report, or a folder tree of them. A missing path and a folder without reports both pass."""
+    """Gate one report, or a folder tree of them. A missing path and a folder without reports pass with a warning."""
     reports = scan_reports(spark, path)
     findings = blocking_findings(reports, threshold)
-    return GateResult(verdict(reports, threshold), findings, preview(findings))
+    return GateResult(verdict(reports, threshold), findings, preview(findings), skipped_reports(reports))
+
+
+def notices(paths: DataFrame, root: str, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
+    """Gate each `path` below `root` on its own, and list what went unchecked as (path, notice, file_path, exit_code).
+
+    A path is 'not_found', has 'no_reports', or gets a row for each 'unreadable' report. Only findings block a path.
+    """
+    entries = stage(look_up(paths.select("path").distinct(), root))
+    files = stage(tally_files(parse_reports(read_below(entries, root, REPORT_SUFFIX)), threshold))
+    totals = files.groupBy("path").agg(F.sum("finding_count").alias("finding_count"))
+    unreadable = join_skewed(files.where(F.col("problem").isNotNull()).drop("finding_count"), totals, "path")
+    notice = F.when(F.col("is_folder").isNull(), "not_found").otherwise("no_reports")
+    return unreadable.select("path", F.lit("unreadable").alias("notice"), "file_path", exit_code()).union(
+        entries.join(totals, "path", "left_anti").select("path", notice, F.lit(None), F.lit(PASSED))
+    )
 
 
 def blocking_findings(reports: DataFrame, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:

@@ -48,10 +48,10 @@ def latest_first(gold: DataFrame) -> DataFrame:
     return gold.orderBy(F.desc("race_year"))
 
 
-def load_gold(spark: SparkSession, catalog: str, source_schema: str, sink_schema: str) -> Table:
-    """Replace the gold table from the silver table. The published rows stay until the new ones are complete."""
+def load_gold(spark: SparkSession, catalog: str, source_schema: str, sink_schema: str, name: str = GOLD_TABLE) -> Table:
+    """Replace the gold table `name` from the silver table. The published rows stay until the new ones are complete."""
     silver = Table(spark, catalog, source_schema, SILVER_TABLE).read()
-    return Table(spark, catalog, sink_schema, GOLD_TABLE).rewrite(latest_first(summarize_seasons(silver)))
+    return Table(spark, catalog, sink_schema, name).overwrite(latest_first(summarize_seasons(silver)))
 
 
 def backfill_seasons(
@@ -65,4 +65,4 @@ def backfill_seasons(
     """Recompute the gold rows from `first_year` to `last_year`, reading only those seasons of `races`."""
     in_range = F.col("race_year").between(first_year, last_year)
     rebuilt = summarize_bronze(races.where(in_range), circuits, rules)
-    return gold.rewrite(latest_first(gold.read().where(~in_range).unionByName(rebuilt)))
+    return gold.overwrite(latest_first(gold.read().where(~in_range).unionByName(rebuilt)))

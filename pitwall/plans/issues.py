@@ -5,16 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.severity import DEFAULT_THRESHOLD, is_blocking, severity_with_rank
+from pitwall.functions.severity import DEFAULT_THRESHOLD, is_blocking, rank_of, severity_with_rank
 from pitwall.functions.times import SECONDS_PER_DAY, seconds_between
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.walks import in_order
 from pitwall.scratch import stage, temporary_stages
+from pitwall.sources import storage
+from pitwall.sources.patches import PatchedTable
 from pitwall.sources.reports import explode_findings, parse_report_files
 from pitwall.sources.tables import Table
 
 REGISTER_TABLE = "issue_register"
 
+_ISSUE_KEY = ["repo", "rule_id", "message"]
 _SIGHTING_KEY = ("repo", "build_id", "is_issue", "rule_id", "message")
 
 
@@ -86,7 +89,8 @@ def _changes(seen: DataFrame) -> DataFrame:
 class IssueRegister:
     """A stored register of issues that batches of report files are merged into, in any order or twice.
 
-    A build's files can arrive in different batches, so counting distinct builds needs the `sightings` log.
+    A build's files can arrive in different batches, so counting distinct builds needs the `sightings` log. Merges are
+    numbered, and each stored issue has the number of the last one that changed it.
     """
 
     issues: Table
@@ -98,35 +102,62 @@ class IssueRegister:
         issues = Table(spark, catalog, schema, REGISTER_TABLE)
         return cls(issues, issues.sibling("sightings"), threshold)
 
-    def merge(self, files: DataFrame) -> Table:
-        """Log what is new in `files`, then restate the issues of their repositories from the log.
+    def read(self) -> DataFrame:
+        return self.issues.read().drop("merge_no")
 
-        If the job dies between the two steps, merging the batch again completes it.
+    def merge(self, files: DataFrame) -> "IssueRegister":
+        """Log what is new in `files`, and write the issues that this adds, changes or closes.
+
+        If the job dies between the two steps, the next merge completes it.
         """
         with temporary_stages(files.sparkSession):
-            if not self.sightings.exists():
-                log = self.sightings.overwrite(sightings(files, self.threshold)).read()
-                return self.issues.overwrite(_register_rows(log))
-            batch = stage(sightings(files, self.threshold))
-            log = self.sightings.append(batch.join(self.sightings.read(), batch.columns, "left_anti")).read()
-            if not self.issues.exists():
-                return self.issues.overwrite(_register_rows(log))
-            repos = batch.select("repo").distinct()
-            return self.issues.replace_rows(repos, _register_rows(join_skewed(log, repos, "repo", "left_semi")))
-
-
-def _register_rows(log: DataFrame) -> DataFrame:
-    issues = (
-        log.where("is_issue")
-        .groupBy("repo", "rule_id", "message")
-        .agg(
-            severity_with_rank(F.max("severity_rank")).alias("severity"),
-            F.min("build_id").alias("first_build_id"),
-            F.max("build_id").alias("last_build_id"),
-            F.count_distinct("build_id").alias("build_count"),
-            F.min("first_seen").alias("first_seen"),
-        )
+            merge_no, log = self._log(stage(sightings(files, self.threshold)))
+            stored = self.issues.read() if self.issues.exists() else None
+            merged_up_to = stored.agg(F.max("merge_no")).first()[0] if stored else None
+            pending = log.where(F.col("merge_no") > (merged_up_to or 0))
+            changed = _changed_issues(pending, _from_oldest_build(log, pending), stored)
+            PatchedTable(self.issues, [_ISSUE_KEY]).upsert(changed.withColumn("merge_no", F.lit(merge_no)))
+        return self
+
+    def _log(self, batch: DataFrame) -> tuple[int, DataFrame]:
+        """Add the sightings that say anything new under the next number. Returns that number and the whole log."""
+        partitions = (name.partition("=")[2] for name in storage.list_names(batch.sparkSession, self.sightings.folder))
+        merge_no = 1 + max(map(int, filter(None, partitions)), default=0)
+        known = _from_oldest_build(self.sightings.read(), batch) if self.sightings.exists() else batch.limit(0)
+        known = known.groupBy(*_SIGHTING_KEY).agg(F.max("severity_rank").alias("rank"), F.min("first_seen").alias("seen"))
+        compared = batch.join(known, list(_SIGHTING_KEY), "left").withColumn("is_first", F.isnull("rank"))
+        news = compared.where("is_first OR severity_rank > rank OR first_seen < seen").drop("rank", "seen")
+        return merge_no, self.sightings.append(news.withColumn("merge_no", F.lit(merge_no)), "merge_no").read()
+
+
+def _from_oldest_build(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The log without the builds before all those of `batch`. Ids rise with time, so older files are skipped unread."""
+    return log.where(F.col("build_id") >= F.lit(batch.agg(F.min("build_id")).first()[0]))
+
+
+def _changed_issues(pending: DataFrame, recent: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The register's rows that differ once the `pending` sightings are added to the `stored` issues."""
+    touched = pending.select("repo").distinct()
+    newest = stage(recent.groupBy("repo").agg(F.max("build_id").alias("newest_build_id")).join(touched, "repo"))
+    parts = pending.where("is_issue").select(
+        *_ISSUE_KEY,
+        "severity_rank",
+        *(F.col("build_id").alias(name) for name in ("first_build_id", "last_build_id")),
+        F.col("is_first").cast("bigint").alias("build_count"),
+        "first_seen",
+        F.lit(None).cast("boolean").alias("is_open"),
+    )
+    if stored:
+        known = join_skewed(stored, newest, "repo", "left_semi").withColumn("severity_rank", rank_of(F.col("severity")))
+        parts = parts.union(known.select(*parts.columns))
+    issues = parts.groupBy(*_ISSUE_KEY).agg(
+        severity_with_rank(F.max("severity_rank")).alias("severity"),
+        F.min("first_build_id").alias("first_build_id"),
+        F.max("last_build_id").alias("last_build_id"),
+        F.sum("build_count").alias("build_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.when(F.count("*") == 1, F.bool_or("is_open")).alias("unseen_and_was_open"),
     )
-    newest = log.groupBy("repo").agg(F.max("build_id").alias("newest_build_id"))
     is_open = F.col("last_build_id") == F.col("newest_build_id")
-    return join_skewed(issues, newest, "repo").withColumn("is_open", is_open).drop("newest_build_id")
+    judged = join_skewed(issues, newest, "repo", keyed_like=parts).withColumn("is_open", is_open)
+    return judged.where("is_open IS DISTINCT FROM unseen_and_was_open").drop("newest_build_id", "unseen_and_was_open")

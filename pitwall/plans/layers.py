@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from pitwall.sources import storage
+from pitwall.sources.catalog import quoted
 from pitwall.sources.tables import Table, create_namespace
 
 CIRCUITS_TABLE = "circuits"
@@ -24,6 +25,7 @@ class Layers:
     silver: str = "silver"
     golden: str = "golden"
     exploratory: str = "exploratory"
+    gold_name: str = GOLD_TABLE
 
     @classmethod
     def prefixed(cls, root: str, prefix: str, catalog: str = "spark_catalog") -> "Layers":
@@ -49,6 +51,10 @@ class Layers:
     def table(self, spark: SparkSession, schema: str, name: str) -> Table:
         return Table(spark, self.catalog, schema, name)
 
+    def all_tables(self, spark: SparkSession) -> list[Table]:
+        listed = {schema: spark.catalog.listTables(quoted(self.catalog, schema)) for schema in self.schemas}
+        return [self.table(spark, schema, one.name) for schema in listed for one in listed[schema] if not one.isTemporary]
+
     def circuits_table(self, spark: SparkSession) -> Table:
         return self.table(spark, self.bronze, CIRCUITS_TABLE)
 
@@ -59,4 +65,4 @@ class Layers:
         return self.table(spark, self.silver, SILVER_TABLE)
 
     def gold_table(self, spark: SparkSession) -> Table:
-        return self.table(spark, self.golden, GOLD_TABLE)
+        return self.table(spark, self.golden, self.gold_name)

@@ -9,63 +9,45 @@ from pyspark.sql import functions as F
 from pitwall.functions.times import utc_month
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.ordering import greatest_per_key
+from pitwall.operators.sizing import collect_few
 from pitwall.plans.gold import latest_first, merge_summaries, summarize_bronze
 from pitwall.plans.layers import Layers
-from pitwall.plans.merges import UPDATE_ORDER, apply_winners, winning_updates, without_deletions
-from pitwall.plans.silver import DEFAULT_RULES, SilverRules, eligible_races, enrich
+from pitwall.plans.merges import UPDATE_ORDER, winning_updates, without_deletions
+from pitwall.plans.silver import DEFAULT_RULES, SilverRules, eligible_races, enrich, transform_silver
 from pitwall.scratch import stage, temporary_stages
+from pitwall.sources.patches import PatchedTable
 from pitwall.sources.tables import Table
 
 GOLD_STATES_TABLE = "season_summary_states"
 
 
-def start_silver(spark: SparkSession, layers: Layers, rules: SilverRules = DEFAULT_RULES) -> Table:
-    """Write silver partitioned by season, so that a refresh rewrites only the seasons it changes."""
-    rows = enrich(layers.races_table(spark).read(), layers.circuits_table(spark).read(), rules)
-    return layers.silver_table(spark).overwrite(rows, partition_by="race_year")
+def patched_silver(spark: SparkSession, layers: Layers) -> PatchedTable:
+    """Silver as a refresh changes it. Folding gives it the layout that `transform_silver` does."""
+    return PatchedTable(layers.silver_table(spark), [["race_id"], ["circuit_id"]], sorted_by="race_id")
 
 
 def refresh_silver(
     layers: Layers, race_updates: DataFrame, circuit_updates: DataFrame, rules: SilverRules = DEFAULT_RULES
 ) -> Table:
-    """Merge one batch of both feeds into bronze, and derive again the silver seasons that it affects.
+    """Merge one batch of both feeds into bronze and silver, writing only the rows that it changes.
 
-    Those are the seasons that an updated race enters or leaves, and those with a race at an updated circuit,
-    which includes races that were waiting for their circuit. A season's files are replaced whole in any case,
-    and joining its narrow races anew costs less than patching its wide silver rows. Each step sets rows to
-    their final state instead of adding to them, so a batch may be applied twice, or again after a failure.
+    In silver those are the rows of updated races, and of all races at an updated circuit, which includes races that
+    were waiting for their circuit. Each step sets rows to their final state instead of adding to them, so a batch
+    may be applied twice, or again after a failure.
     """
     spark = race_updates.sparkSession
-    silver = layers.silver_table(spark)
     with temporary_stages(spark):
         race_winners = _merge_batch(layers.races_table(spark), race_updates, "race_id")
-        circuit_winners = _merge_batch(layers.circuits_table(spark), circuit_updates, "circuit_id")
-        if not silver.exists() or silver.partition_column() is None:
-            return start_silver(spark, layers, rules)
-
-        races, circuits = layers.races_table(spark).read(), layers.circuits_table(spark).read()
-        present, affected = _present_and_entered_seasons(races, circuits, race_winners, circuit_winners, rules)
-        elsewhere = silver.read().where(~F.col("race_year").isin(affected))
-        left = join_skewed(elsewhere, race_winners.select("race_id"), "race_id", "left_semi")
-        affected |= {year for (year,) in left.select("race_year").distinct().collect()}
-
-        rows = enrich(races.where(F.col("race_year").isin(affected)), circuits, rules)
-        return silver.replace_partitions(rows, "race_year", emptied=affected - present)
-
-
-def _present_and_entered_seasons(
-    races: DataFrame, circuits: DataFrame, race_winners: DataFrame, circuit_winners: DataFrame, rules: SilverRules
-) -> tuple[set[int], set[int]]:
-    """The seasons that the merged bronze tables give silver rows for, and those of them that an update is in."""
-    updated = circuit_winners.select("circuit_id", F.lit(True).alias("is_updated"))
-    known = circuits.select("circuit_id").distinct().join(updated, "circuit_id", "left")
-    hosted = eligible_races(races, rules).select("circuit_id", "race_year").distinct().join(known, "circuit_id")
-    marks = hosted.select("race_year", "is_updated", F.lit(True).alias("is_present")).union(
-        without_deletions(race_winners).select("race_year", F.lit(True), F.lit(False))
-    )
-    seasons = marks.groupBy("race_year").agg(F.bool_or("is_updated"), F.bool_or("is_present")).collect()
-    present = {year for year, _, is_present in seasons if is_present}
-    return present, {year for year, is_updated, _ in seasons if is_updated} & present
+        circuit_ids = _merge_batch(layers.circuits_table(spark), circuit_updates, "circuit_id").select("circuit_id")
+        if not layers.silver_table(spark).exists():
+            return transform_silver(spark, layers.catalog, layers.bronze, layers.silver, rules)
+
+        races, race_ids = layers.races_table(spark).read(), race_winners.select("race_id")
+        at_updated_circuits = join_skewed(eligible_races(races, rules), circuit_ids, "circuit_id", "left_semi")
+        updated_elsewhere = join_skewed(without_deletions(race_winners), circuit_ids, "circuit_id", "left_anti")
+        changed = stage(at_updated_circuits.unionByName(updated_elsewhere.select(*races.columns)))
+        fresh = enrich(changed, layers.circuits_table(spark).read(), rules)
+        return patched_silver(spark, layers).replace([race_ids, circuit_ids], fresh)
 
 
 def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:
@@ -82,7 +64,7 @@ def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:
         candidates = candidates.unionByName(logged.withColumn("is_logged", F.lit(True)))
     winners = stage(winning_updates(candidates, key))
     log.append(winners.where(~F.col("is_logged")).drop("is_logged"))
-    apply_winners(table, winners, key)
+    PatchedTable(table, [[key]]).replace([winners.select(key)], without_deletions(winners))
     return winners
 
 
@@ -131,7 +113,7 @@ def publish_gold_states(
     spark = races.sparkSession
     states = layers.table(spark, layers.golden, GOLD_STATES_TABLE)
     newest = states.read().agg(F.max("batch_month")).first()[0] if states.exists() else None
-    arrival_months = updates.select(utc_month(F.col("ingestion_date"))).distinct().collect()
+    arrival_months = collect_few(updates.select(utc_month(F.col("ingestion_date"))).distinct(), "months")
     months = sorted(month for (month,) in arrival_months if newest is None or month >= newest)
 
     states.replace_partitions(gold_states(races, circuits, updates, months, rules), "batch_month")

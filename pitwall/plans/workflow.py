@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
@@ -48,6 +48,13 @@ class Journal:
     def of_run(cls, spark: SparkSession, layers: Layers, run_id: str) -> "Journal":
         return cls(spark, inside(f"{layers.root}/runs", run_id))
 
+    def run_time(self, proposed: datetime | None = None) -> datetime:
+        """The time of the run: that of its first start, which takes the `proposed` one or the present."""
+        path = f"{self.folder}/run_time"
+        if not storage.exists(self.spark, path):
+            storage.create_text(self.spark, path, (proposed or datetime.now(UTC)).isoformat())
+        return datetime.fromisoformat(storage.read_text(self.spark, path))
+
     def record(self, task: str, attempt: int, status: str, detail: str = "") -> None:
         storage.create_text(self.spark, f"{self.folder}/{task}/{attempt}.{status}", detail)
 
@@ -65,14 +72,18 @@ def daily_tasks(
     run_time: datetime | None = None,
     rules: SilverRules = DEFAULT_RULES,
 ) -> dict[str, Callable[[], Table]]:
-    """The four tasks in running order. Each replaces its table whole, so a second attempt doubles nothing."""
+    """The four tasks in running order. Each replaces its table whole, so a second attempt doubles nothing.
+
+    `run_time` stamps the bronze rows and, unless `rules` name a year, is what race ages count from.
+    """
     landing_folder = landing_folder or layers.landing_folder
     run_time = run_time or datetime.now(UTC)
+    rules = replace(rules, run_year=rules.run_year or run_time.year)
     return {
         "ingest_circuits": partial(ingest_circuits, spark, landing_folder, layers.catalog, layers.bronze, run_time),
         "ingest_races": partial(ingest_races, spark, landing_folder, layers.catalog, layers.bronze, run_time),
         "transform": partial(transform_silver, spark, layers.catalog, layers.bronze, layers.silver, rules),
-        "load": partial(load_gold, spark, layers.catalog, layers.silver, layers.golden),
+        "load": partial(load_gold, spark, layers.catalog, layers.silver, layers.golden, layers.gold_name),
     }
 
 
@@ -87,10 +98,10 @@ def run_workflow(
 ) -> Table:
     """Rebuild bronze, silver and gold from the landed files and return the gold table.
 
-    The `run_id` of a run that stopped resumes it; any other id, or none, starts from the first task.
+    The `run_id` of a run that stopped resumes it, under its first `run_time`. Any other id, or none, starts afresh.
     """
-    tasks = daily_tasks(spark, layers.prepare(spark), landing_folder, run_time, rules)
-    run_tasks(tasks, Journal.of_run(spark, layers, run_id or uuid4().hex), retries)
+    journal = Journal.of_run(spark, layers.prepare(spark), run_id or uuid4().hex)
+    run_tasks(daily_tasks(spark, layers, landing_folder, journal.run_time(run_time), rules), journal, retries)
     return layers.gold_table(spark)
 
 

@@ -14,12 +14,15 @@ from pitwall.queries import (
     maintenance,
     models,
     quality,
+    releases,
     seasons,
     steps,
     streams,
 )
 
-_MODULES = (layers, deliveries, quality, maintenance, seasons, geography, estimates, models, findings, streams, steps)
+_JOBS = (layers, deliveries, quality, maintenance, releases)
+_REPORTS = (seasons, geography, estimates, models, findings)
+_MODULES = (*_JOBS, *_REPORTS, streams, steps)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import deliveries
+from pitwall.plans import deliveries, inference
 from pitwall.queries.sql_parts import as_date, as_double, as_integer, cells_of
 from pitwall.queries.workspace import delivered_lines, land_delivery, new_layers
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV
@@ -25,16 +25,15 @@ SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS
 
 def infer_circuit_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the circuit files show by themselves, to set against the declared ones."""
-    names = deliveries.first_header(load(spark, data_dir, "circuit_csv_lines"))
     landed = delivery_path(spark, land_delivery(spark, data_dir, CIRCUITS_CSV), CIRCUITS_CSV)
-    return deliveries.infer_types(spark, landed, names)
+    return inference.infer_types(spark, landed)
 
 
 INFERRED_CIRCUIT_COLUMNS_SQL = f"""
 WITH split AS {cells_of("circuit_csv_lines")},
 header AS (
     SELECT generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS column_name
-    FROM (SELECT cells FROM split WHERE line_no = 1 ORDER BY file_path LIMIT 1)
+    FROM (SELECT cells FROM split WHERE line_no = 1 AND line <> '' ORDER BY file_path LIMIT 1)
 ),
 filled AS (
     SELECT * FROM (SELECT generate_subscripts(cells, 1) AS place, unnest(cells) AS cell FROM split WHERE is_data)
@@ -48,6 +47,34 @@ SELECT column_no, coalesce(column_name, '') AS column_name,
 FROM header LEFT JOIN filled ON place = column_no GROUP BY column_no, column_name"""
 
 
+def discover_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a typed table of each dataset in the landing folder, knowing nothing but its path, and list their columns."""
+    layers = new_layers(spark)
+    return inference.discover_tables(spark, land_delivery(spark, data_dir), layers.catalog, layers.exploratory)
+
+
+DISCOVERED_COLUMNS_SQL = f"""
+WITH split AS (
+    SELECT 'circuits' AS dataset, * FROM {cells_of("circuit_csv_lines")}
+    UNION ALL SELECT 'races', * FROM {cells_of("race_csv_lines")}
+),
+named AS (
+    SELECT dataset, file_path, lower(cell) AS column_name, min(place) AS place
+    FROM (
+        SELECT dataset, file_path, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM split
+        WHERE line_no = 1 AND trim(line, ' ') <> ''
+    ) WHERE cell IS NOT NULL GROUP BY ALL
+),
+bound AS (SELECT *, cells[place] AS cell FROM named LEFT JOIN (FROM split WHERE is_data) USING (dataset, file_path))
+SELECT dataset, column_name,
+       CASE count(cell) WHEN 0 THEN 'string' WHEN count({as_integer("cell")}) THEN 'int'
+            WHEN count({as_integer("cell", "BIGINT")}) THEN 'bigint' WHEN count({as_double("cell")}) THEN 'double'
+            WHEN count({as_date("cell")}) THEN 'date' ELSE 'string' END AS inferred_type,
+       count(DISTINCT file_path) AS file_count, count(cell) AS value_count, row_count
+FROM bound JOIN (SELECT dataset, count(*) FILTER (is_data) AS row_count FROM split GROUP BY dataset) USING (dataset)
+GROUP BY dataset, column_name, row_count"""
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the data lines of both deliveries into valid rows and a quarantine table, and return the latter."""
     layers = new_layers(spark)

@@ -1,5 +1,7 @@
 """The release gate over code-scanner reports, and the reports that help to tune it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,28 @@ SELECT 'HIGH' AS threshold, (SELECT count(*) FROM files WHERE is_report) AS file
 FROM findings WHERE severity_rank >= 2"""
 
 
+def findings_gate_notices(
+    spark: SparkSession, data_dir: str, more_paths: Sequence[str] = ("no-such-repo/no-such-build",)
+) -> DataFrame:
+    """Gate every build's folder and `more_paths`, and list the paths and reports that went unchecked."""
+    file_paths = scanner_files(spark, data_dir).where(F.col("file_path").like("%/%/%"))
+    builds = file_paths.select(F.substring_index("file_path", "/", 2).alias("path"))
+    others = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(more_paths)).cast("array<string>")))
+    return gate.notices(builds.union(others), report_folder(spark, data_dir))
+
+
+GATE_NOTICES_SQL = f"""{REPORTS_AND_FINDINGS},
+placed AS (
+    SELECT *, array_to_string(string_split(file_path, '/')[:2], '/') AS path,
+           file_path IN (SELECT file_path FROM findings WHERE severity_rank >= 2) AS blocks
+    FROM files WHERE file_path LIKE '%/%/%'
+)
+SELECT path, 'unreadable' AS notice, file_path, if(bool_or(blocks) OVER (PARTITION BY path), 3, 0) AS exit_code
+FROM placed QUALIFY is_report AND NOT readable
+UNION ALL SELECT path, 'no_reports', NULL, 0 FROM placed GROUP BY path HAVING NOT bool_or(is_report)
+UNION ALL SELECT 'no-such-repo/no-such-build', 'not_found', NULL, 0"""
+
+
 def findings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first blocking findings in file order, shortened for a build log."""
     return gate.preview(gate.blocking_findings(parse_report_files(scanner_files(spark, data_dir))))
@@ -174,7 +198,7 @@ def findings_register(spark: SparkSession, data_dir: str, batches: int = 2) -> D
     register = issues.IssueRegister.at(spark, layers.catalog, layers.golden)
     for batch in in_batches(scanner_files(spark, data_dir), F.col("modified_at"), batches):
         register.merge(batch)
-    return register.issues.read()
+    return register.read()
 
 
 ISSUE_REGISTER_SQL = f"""{REPORTS_AND_FINDINGS}

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import geography
-from pitwall.queries.workspace import races_and_circuits
+from pitwall.plans.mart import VenueMart
+from pitwall.queries.workspace import new_layers, races_and_circuits
 from pitwall.sources.snapshot import load
 
 
@@ -57,3 +58,26 @@ reached AS (
 )
 SELECT circuit_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY circuit_id"""
+
+
+def venue_race_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart of venues and races, and return every race with its venue and every venue without a race."""
+    layers = new_layers(spark)
+    return VenueMart.at(spark, layers.catalog, layers.golden).rebuild(*races_and_circuits(spark, data_dir)).read()
+
+
+RACES_AND_VENUES_SQL = f"""
+WITH venue_ids AS (SELECT circuit_id, group_id AS venue_id FROM ({IDENTITY_GROUPS_SQL})),
+venues AS (
+    SELECT venue_id, any_value(name ORDER BY ingestion_date DESC, name DESC) AS venue_name,
+           any_value(country ORDER BY ingestion_date DESC, country DESC) AS country,
+           any_value(altitude ORDER BY ingestion_date DESC, altitude DESC) AS altitude
+    FROM circuits JOIN venue_ids USING (circuit_id) GROUP BY venue_id
+),
+latest AS (
+    SELECT race_id, race_year, round, circuit_id FROM races WHERE race_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY race_id ORDER BY ingestion_date DESC, race_year DESC, round DESC, circuit_id DESC
+    ) = 1
+)
+SELECT * FROM latest LEFT JOIN venue_ids USING (circuit_id) FULL JOIN venues USING (venue_id)"""

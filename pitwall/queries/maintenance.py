@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.batches import in_batches
-from pitwall.plans import bronze, compaction, gold, history, merges, refresh
+from pitwall.plans import bronze, compaction, gold, history, merges, refresh, silver
 from pitwall.queries import sql_parts as sql
 from pitwall.queries.workspace import (
     RULES,
@@ -170,7 +170,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str, batches: int
     layers = new_layers(spark)
     store_circuits(spark, data_dir, layers)
     store_races(spark, data_dir, layers)
-    table = refresh.start_silver(spark, layers, RULES)
+    table = silver.transform_silver(spark, layers.catalog, layers.bronze, layers.silver, RULES)
     race_batches, circuit_batches = (
         in_batches(load(spark, data_dir, feed), F.col("ingestion_date"), batches)
         for feed in ("race_updates", "circuit_updates")

@@ -9,7 +9,7 @@ from pitwall.functions.labels import band_of_altitude
 from pitwall.functions.values import whole_difference
 from pitwall.operators.cleaning import drop_empty_rows, drop_keyless_rows
 from pitwall.operators.ordering import sort_evenly
-from pitwall.plans import bronze, deliveries, gate, gold, silver
+from pitwall.plans import bronze, gate, gold, inference, silver
 from pitwall.queries import sql_parts as sql
 from pitwall.queries.workspace import (
     RULES,
@@ -43,8 +43,7 @@ FROM {sql.CSV_RACES}"""
 
 def inferred_circuit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circuit files under the types that their own cells suggest."""
-    names = deliveries.first_header(load(spark, data_dir, "circuit_csv_lines")) or CIRCUITS_CSV.headers
-    return deliveries.read_inferred(spark, _landed(spark, data_dir, CIRCUITS_CSV), names)
+    return inference.read_inferred(spark, _landed(spark, data_dir, CIRCUITS_CSV))
 
 
 def unparsed_race_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ FROM files LEFT JOIN findings USING (file_path) WHERE files.is_report GROUP BY f
 
 def skipped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that a scan of the folder tree finds but can't read."""
-    return scan_reports(spark, report_folder(spark, data_dir)).where(F.col("problem").isNotNull()).select("file_path")
+    return gate.run_gate(spark, report_folder(spark, data_dir)).skipped.select("file_path")
 
 
 SKIPPED_REPORTS_SQL = f"{sql.REPORTS_AND_FINDINGS} SELECT file_path FROM files WHERE is_report AND NOT readable"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.batches import in_batches
 from pitwall.plans.bronze import RACE_COLUMNS
-from pitwall.plans.estimates import busiest_circuits
 from pitwall.queries import sql_parts as sql
 from pitwall.queries.workspace import RULES, RUN_TIME, new_layers, races_and_circuits, scanner_files
 from pitwall.scratch import scratch_path
@@ -64,7 +63,7 @@ STREAMED_GOLD_SQL = f"SELECT * FROM {sql.gold_of(sql.SILVER)}"
 def stream_race_state(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the latest state of every race from updates that come out of order and more than once."""
     area, run = new_layers(spark), _new_run(spark)
-    states = updates.race_states(area.table(spark, area.silver, "race_states"))
+    states = area.table(spark, area.silver, "race_states")
     for feed in _deliveries(load(spark, data_dir, "race_updates"), batches):
         updates.track_races(feed, states, run).awaitTermination()
     return states.read()
@@ -98,10 +97,9 @@ def stream_stale_enrichment(spark: SparkSession, data_dir: str, batches: int = B
     """Match the two update feeds to find races whose circuit changed soon after they did."""
     area, run = new_layers(spark), _new_run(spark)
     pairs = area.table(spark, area.silver, "stale_enrichments")
-    busy = [row["circuit_id"] for row in busiest_circuits(load(spark, data_dir, "race_updates")).collect()]
     feeds = (_deliveries(load(spark, data_dir, name), batches) for name in ("race_updates", "circuit_updates"))
     for race_feed, circuit_feed in zip(*feeds):
-        updates.find_stale_enrichments(race_feed, circuit_feed, pairs, run, busy_circuits=busy).awaitTermination()
+        updates.find_stale_enrichments(race_feed, circuit_feed, pairs, run).awaitTermination()
     return pairs.refresh().read()
 
 
@@ -115,7 +113,7 @@ WHERE NOT r.is_deleted AND c.changed_at > r.changed_at AND c.changed_at <= r.cha
 def stream_repo_gate(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep each repository's gate verdict current as scanner reports are uploaded, late ones included."""
     area, run = new_layers(spark), _new_run(spark)
-    verdicts = gate.repo_verdicts(area.table(spark, area.golden, "repo_verdicts"))
+    verdicts = area.table(spark, area.golden, "repo_verdicts")
     for uploads in _deliveries(scanner_files(spark, data_dir), batches, arrival="modified_at"):
         gate.track_verdicts(uploads, verdicts, run).awaitTermination()
     return verdicts.read()

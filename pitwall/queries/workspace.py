@@ -1,6 +1,7 @@
 """Scratch work areas for the queries, and the fixed clock that makes their results repeatable."""
 
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pitwall.operators.sizing import use_all_cores
 from pitwall.plans.bronze import CIRCUIT_COLUMNS, RACE_COLUMNS
 from pitwall.plans.layers import Layers
 from pitwall.plans.silver import SilverRules
-from pitwall.scratch import scratch_path
+from pitwall.scratch import at_scope_end, scratch_path
+from pitwall.sources.catalog import quoted
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV, CsvLayout
 from pitwall.sources.file_writers import write_texts
 from pitwall.sources.landing import land_in_parts
@@ -23,8 +25,11 @@ _LINE_TABLES = {CIRCUITS_CSV: "circuit_csv_lines", RACES_CSV: "race_csv_lines"}
 
 
 def new_layers(spark: SparkSession) -> Layers:
-    """An empty, prepared work area that no other run shares."""
-    return Layers.prefixed(scratch_path(spark, "layers"), f"scratch_{uuid4().hex[:12]}_").prepare(spark)
+    """An empty, prepared work area that no other run shares. It is dropped when the `scratch_scope` ends."""
+    layers = Layers.prefixed(scratch_path(spark, "layers"), f"scratch_{uuid4().hex[:12]}_").prepare(spark)
+    for schema in layers.schemas:
+        at_scope_end(partial(spark.sql, f"DROP SCHEMA {quoted(layers.catalog, schema)} CASCADE"))
+    return layers
 
 
 def races_and_circuits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -13,6 +13,7 @@ from pitwall.session import on_one_machine
 from pitwall.sources import storage
 
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+_scope: ContextVar[tuple[str, ExitStack] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,8 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path that every executor can reach. It lasts until this process ends."""
-    return _new_path(_process_folder(spark, shared_folder(spark)), purpose)
+    """A new, unused path that every executor can reach. It lasts until the `scratch_scope` ends, or this process."""
+    scope = _scope.get()
+    return _new_path(scope[0] if scope else _process_folder(spark, shared_folder(spark)), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch files and namespaces that are made within a block when it ends. Use its results inside."""
+    with ExitStack() as cleanup:
+        folder = cleanup.enter_context(temporary_folder(spark, _process_folder(spark, shared_folder(spark)), "scope"))
+        cleanup.callback(_scope.reset, _scope.set((folder, cleanup)))
+        yield
+
+
+def at_scope_end(release: Callable[[], object]) -> None:
+    """Call `release` when the present `scratch_scope` ends, if there is one."""
+    if scope := _scope.get():
+        scope[1].callback(release)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """The declared layouts of the delivered CSV files, and readers for them."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from pitwall.functions.cells import parse_cell
+from pitwall.functions.cells import is_blank, named_cells, parse_cell
 from pitwall.session import listing_settings, session_settings
+from pitwall.sources import storage
+
+_CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -77,17 +82,51 @@ RACES_CSV = CsvLayout(
 )
 
 
+def read_delivered_text(spark: SparkSession, path: str, watcher: DataStreamReader | None = None) -> DataFrame:
+    """Every `line` of a file, or of all files below a folder. With a `watcher` they come as a stream.
+
+    Spark would pass over a CSV file with a hidden name in silence, so a delivery that holds one is refused.
+    """
+    is_hidden = path.rpartition("/")[2].startswith(("_", ".")) and not storage.is_folder(spark, path)
+    if hidden := path if is_hidden else next(filter(_CSV_NAME.search, storage.hidden_files(spark, path)), None):
+        raise ValueError(f'Spark cannot read {hidden}. Rename it so that no part of its path starts with "_" or ".".')
+    with session_settings(spark, listing_settings(spark)):
+        return (watcher or spark.read).text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
+
+
+def with_first_lines_marked(text: DataFrame) -> DataFrame:
+    """Add `is_first` to the lines from `read_delivered_text`, without a shuffle.
+
+    Spark's own header option takes the first line that isn't blank, which loses a record if line 1 is blank.
+    """
+
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for files in batches:
+            shifted = pa.concat_arrays([last, files])
+            yield pc.and_(files.is_valid(), pc.not_equal(files, shifted[:-1]).fill_null(True))
+            last = shifted[-1:]
+
+    # Only this number goes to Python. Calling the function nondeterministic keeps filters from moving below it.
+    file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    return text.withColumn("is_first", F.arrow_udf(opens_file, "boolean").asNondeterministic()(file))
+
+
+def data_lines(marked: DataFrame) -> DataFrame:
+    """All lines but each file's first and those that are empty or all spaces."""
+    return marked.where(~F.col("is_first") & ~is_blank("line"))
+
+
 def read_cells(
     spark: SparkSession, path: str, columns: Sequence[str], watcher: DataStreamReader | None = None
 ) -> DataFrame:
-    """The text cells of a CSV file, or of all files below a folder. With a `watcher` they come as a stream.
+    """The text cells of each of the `data_lines` of a CSV file, or of all files below a folder.
 
-    Headers and blank lines are skipped. Cells bind to `columns` by position, whatever the header says;
-    missing and empty cells are null, and extra cells are ignored.
+    Cells bind to `columns` by position, whatever the header says; missing and empty cells are null, and extra cells
+    are ignored. With a `watcher` the rows come as a stream.
     """
-    reader = (watcher or spark.read).schema(StructType([StructField(name, StringType()) for name in columns]))
-    with session_settings(spark, listing_settings(spark)):
-        return reader.csv(path, header=True, mode="PERMISSIVE", enforceSchema=True, recursiveFileLookup=True)
+    lines = data_lines(with_first_lines_marked(read_delivered_text(spark, path, watcher)))
+    return lines.select(named_cells("line", columns).alias("cells")).select(*(f"cells.{name}" for name in columns))
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:

@@ -40,17 +40,13 @@ def write_texts(texts: DataFrame, folder: str) -> None:
 
 
 def write_pieces(
-    lines: DataFrame,
-    folder: str,
-    name_of: Callable[[str, int], str],
-    header_of: Callable[[str], str],
-    lines_per_piece: int = LINES_PER_PIECE,
+    lines: DataFrame, folder: str, name_of: Callable[[str, int], str], lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
     """Write each file as pieces named `name_of(file_path, piece_no)`, so that no task gets a long file whole.
 
-    A piece that doesn't begin with its file's line 1 begins with `header_of(file_path)`.
+    A piece that doesn't begin with its file's line 1 begins with an empty line.
     """
-    _run(_pieces(lines, storage.qualified(lines.sparkSession, folder), name_of, header_of, lines_per_piece))
+    _run(_pieces(lines, storage.qualified(lines.sparkSession, folder), name_of, True, lines_per_piece))
 
 
 def write_whole_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
@@ -63,7 +59,7 @@ def write_whole_files(lines: DataFrame, folder: str, lines_per_piece: int = LINE
     folder = storage.qualified(spark, folder)
     with temporary_folder(spark, folder, ".pieces") as workshop:
         per_file = (
-            _pieces(lines, workshop, _workshop_name, None, lines_per_piece)
+            _pieces(lines, workshop, _workshop_name, False, lines_per_piece)
             .groupBy("file_path")
             .agg(F.sum("line_count").alias("line_count"), F.sort_array(F.collect_list("piece_no")).alias("piece_nos"))
         )
@@ -77,12 +73,10 @@ def _run(writing: DataFrame) -> None:
     writing.write.save(format="noop", mode="append")
 
 
-def _pieces(
-    lines: DataFrame, folder: str, name_of: Callable, header_of: Callable | None, lines_per_piece: int
-) -> DataFrame:
+def _pieces(lines: DataFrame, folder: str, name_of: Callable, stand_alone: bool, lines_per_piece: int) -> DataFrame:
     """The step that writes the pieces. It yields (file_path, piece_no, line_count)."""
     piece_no = F.floor((F.col("line_no") - 1) / lines_per_piece).alias("piece_no")
-    write = partial(_write_pieces, folder, name_of, header_of)
+    write = partial(_write_pieces, folder, name_of, stand_alone)
     return (
         lines.select("file_path", piece_no, "line_no", "line")
         .repartition("file_path", "piece_no")
@@ -101,7 +95,7 @@ def _write_texts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _write_pieces(
-    folder: str, name_of: Callable, header_of: Callable | None, batches: Iterator[pa.RecordBatch]
+    folder: str, name_of: Callable, stand_alone: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filesystem, root = task_files.locate(folder)
     blocks = chain.from_iterable(map(_blocks, batches))
@@ -109,8 +103,8 @@ def _write_pieces(
         line_count = 0
         with task_files.whole_file(filesystem, task_files.inside(root, name_of(file_path, piece_no))) as stream:
             for block in own_blocks:
-                if header_of and line_count == 0 and block.first_line_no != 1:
-                    stream.write(f"{header_of(file_path)}\n".encode())
+                if stand_alone and line_count == 0 and block.first_line_no != 1:
+                    stream.write(b"\n")
                 stream.write(block.text)
                 stream.write(b"\n")
                 line_count += block.line_count

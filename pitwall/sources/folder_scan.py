@@ -15,49 +15,73 @@ from pyspark.sql import functions as F
 from pitwall.session import task_count
 from pitwall.sources import storage, task_files
 
-_ENTRY_COLUMNS = "file_path string, is_folder boolean"
-_ENTRY = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
-_TEXT = pa.schema([("file_path", pa.string()), ("content", pa.string())])
+_ENTRY_COLUMNS = "path string, file_path string, is_folder boolean"
+_ENTRY = pa.schema({"path": pa.string(), "file_path": pa.string(), "is_folder": pa.bool_()})
+_TEXT = pa.schema({"path": pa.string(), "file_path": pa.string(), "content": pa.string()})
+_IS_FOLDER = {FileType.File: False, FileType.Directory: True}
 _BATCH_CHARACTERS = 8 * 2**20
 
+# The folders of so many levels are dealt out among the tasks, which then walk whatever lies deeper.
+_SPREAD_LEVELS = 2
 
-def read_texts(spark: SparkSession, path: str, suffix: str = "", spread_levels: int = 2) -> DataFrame:
+
+def read_texts(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """(file_path, content) of every file below the folder `path` whose name ends in `suffix`.
 
     file_path is relative to `path`. If `path` is a file, it is read whatever its ending; if it is absent,
     there are no rows. content is null for a file that can't be opened or isn't UTF-8.
+    """
+    is_folder = storage.is_folder(spark, path) if storage.exists(spark, path) else None
+    root, start = (path, "") if is_folder else storage.qualified(spark, path).rsplit("/", 1)
+    entry = spark.range(1, numPartitions=1).select(F.lit(start), F.lit(start), F.lit(is_folder).cast("boolean"))
+    return read_below(entry.toDF(*_ENTRY.names), f"{root}/", suffix).drop("path")
+
+
+def look_up(paths: DataFrame, root: str) -> DataFrame:
+    """An entry (path, file_path, is_folder) for each `path` below `root`. is_folder is null if nothing is there."""
+    spark = paths.sparkSession
+    dealt = paths.repartition(task_count(spark), "path")
+    return dealt.mapInArrow(partial(_look_up, storage.qualified(spark, root)), _ENTRY_COLUMNS)
+
 
-    The folders of the first `spread_levels` levels are dealt out among the tasks, which list whatever lies
-    deeper. The files are dealt out once more, so one crowded folder is still read by the whole cluster.
+def read_below(entries: DataFrame, root: str, suffix: str = "") -> DataFrame:
+    """(path, file_path, content) as from `read_texts`, for many `entries` at once. file_path is relative to `root`.
+
+    Files are dealt out after they are listed, so one crowded folder is still read by the whole cluster.
     """
-    root, is_folder = storage.qualified(spark, path), storage.is_folder(spark, path)
-    root, start = (root, "") if is_folder else root.rsplit("/", 1)
-    entries = spark.range(1, numPartitions=1).select(F.lit(start), F.lit(is_folder)).toDF(*_ENTRY.names)
-    if not storage.exists(spark, path):
-        return entries.select("file_path", F.lit("").alias("content")).limit(0)
-    if is_folder:
-        for level in range(spread_levels + 1):
-            opened = entries.mapInArrow(partial(_open_folders, root, suffix, level == spread_levels), _ENTRY_COLUMNS)
-            entries = opened.repartition(task_count(spark), "file_path")
-    return entries.mapInArrow(partial(_read_files, root), "file_path string, content string")
+    spark = entries.sparkSession
+    root, entries = storage.qualified(spark, root), entries.where(F.col("is_folder").isNotNull())
+    for level in range(_SPREAD_LEVELS + 1):
+        opened = entries.mapInArrow(partial(_open_folders, root, suffix, level == _SPREAD_LEVELS), _ENTRY_COLUMNS)
+        entries = opened.repartition(task_count(spark), "file_path")
+    return entries.mapInArrow(partial(_read_files, root), "path string, file_path string, content string")
+
+
+def _look_up(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = task_files.locate(folder)
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        found = filesystem.get_file_info([task_files.inside(root, path) for path in paths])
+        yield pa.record_batch([paths, paths, [_IS_FOLDER.get(entry.type) for entry in found]], schema=_ENTRY)
 
 
 def _open_folders(
-    folder: str, suffix: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+    folder: str, suffix: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by what it holds."""
+    """Pass files on, and replace each folder by what it holds. Only one folder's listing is held at a time."""
     filesystem, root = task_files.locate(folder)
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(_ENTRY)
-        for subfolder in batch["file_path"].filter(is_folder).to_pylist():
-            listing = filesystem.get_file_info(FileSelector(f"{root}/{subfolder}", recursive=recursive))
-            found = [
-                {"file_path": entry.path[len(root) :].lstrip("/"), "is_folder": not entry.is_file}
-                for entry in listing
-                if (entry.is_file and entry.path.endswith(suffix))
-                or (entry.type == FileType.Directory and not recursive)
-            ]
+        waiting = batch.filter(is_folder).to_pylist()
+        while waiting:
+            parent, found = waiting.pop(), []
+            for entry in filesystem.get_file_info(FileSelector(f"{root}/{parent['file_path']}")):
+                child = parent | {"file_path": entry.path[len(root) :].lstrip("/"), "is_folder": not entry.is_file}
+                if entry.type == FileType.Directory:
+                    (waiting if to_the_bottom else found).append(child)
+                elif entry.is_file and entry.path.endswith(suffix):
+                    found.append(child)
             yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
@@ -65,9 +89,9 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     filesystem, root = task_files.locate(folder)
     for batch in batches:
         texts, characters = [], 0
-        for file_path in batch["file_path"].to_pylist():
-            content = _content(filesystem, f"{root}/{file_path}")
-            texts.append({"file_path": file_path, "content": content})
+        for entry in batch.to_pylist():
+            content = _content(filesystem, f"{root}/{entry['file_path']}")
+            texts.append(entry | {"content": content})
             characters += len(content or "")
             if characters >= _BATCH_CHARACTERS:
                 yield pa.RecordBatch.from_pylist(texts, _TEXT)

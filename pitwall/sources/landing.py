@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cells import is_blank
 from pitwall.operators.walks import in_order
 from pitwall.sources import storage, task_files
-from pitwall.sources.csv_files import CsvLayout
+from pitwall.sources.csv_files import CsvLayout, read_delivered_text
 from pitwall.sources.file_writers import LINES_PER_PIECE, write_pieces, write_whole_files
 
 # What follows a long file's name in the names of its second and later parts.
@@ -48,17 +48,14 @@ def land(deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str) -> Data
 def land_in_parts(
     deliveries: Mapping[CsvLayout, DataFrame], landing_folder: str, lines_per_part: int = LINES_PER_PIECE
 ) -> None:
-    """Land files that are new to the folder for loading by position, a long file as many parts.
+    """Land files that are new to the folder with all their lines unchanged, a long file as many parts.
 
-    A reader skips the first line of each file. So every part, and a file whose line 1 is absent or blank,
-    gets the declared header in front.
+    Line 1 of a file is no record. So a part that doesn't hold its file's line 1 has an empty line in that place.
     """
-    headers = {layout.dataset: ",".join(layout.headers) for layout in deliveries}
     write_pieces(
-        _in_dataset_folders(deliveries, landing_folder).where(is_header_line() | is_data_line()),
+        _in_dataset_folders(deliveries, landing_folder),
         landing_folder,
         name_of=lambda file_path, part_no: f"{file_path}{_PART_MARK}{part_no}" if part_no else file_path,
-        header_of=lambda file_path: headers[file_path.partition("/")[0]],
         lines_per_piece=lines_per_part,
     )
 
@@ -66,9 +63,8 @@ def land_in_parts(
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file, or all files below a folder, as (file_path, line_no, line). Long files are read in splits."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    text = spark.read.text(path, recursiveFileLookup=True).select(
-        _path_below(spark, path).alias("landed_path"), place.alias("place"), F.col("value").alias("line")
-    )
+    landed_path = _path_below(spark, path).alias("landed_path")
+    text = read_delivered_text(spark, path).select(landed_path, place.alias("place"), "line")
     numbered = in_order(text, ["landed_path"], "place").withColumnRenamed("position", "line_no")
     return numbered.select(_unescaped(F.col("landed_path")).alias("file_path"), "line_no", "line")
 

@@ -1,6 +1,8 @@
 """Code-scanner reports in SARIF, from files or from a table of (file_path, content, ...), down to findings."""
 
 import logging
+from collections.abc import Callable
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.severity import rank_of, severity_of
 from pitwall.functions.values import evaluated_once
 from pitwall.scratch import stage
+from pitwall.sources import storage
 from pitwall.sources.folder_scan import read_texts
 
 log = logging.getLogger(__name__)
@@ -16,25 +19,29 @@ REPORT_SUFFIX = ".sarif"
 
 # The parts of a report that are read; all other fields are skipped.
 _RESULT = "struct<ruleId: string, level: string, message: struct<text: string>, properties: struct<severity: string>>"
-_REPORT = f"struct<runs: array<struct<results: array<{_RESULT}>>>>"
-
-_NAMED_IN_WARNING = 20
+_REPORT = f"struct<runs: array<struct<results: array<{_RESULT}>>>, fence: bigint>"
 
 
 def scan_reports(spark: SparkSession, path: str) -> DataFrame:
     """Parse the report `path`, whatever its ending, or all reports in and below that folder.
 
-    Returns the columns of `parse_reports`, and logs a warning if files can't be read.
+    Returns the columns of `parse_reports`. A warning is logged if there is nothing to scan or files can't be read;
+    `skipped_reports` names every one of those.
     """
     reports = stage(parse_reports(read_texts(spark, path, REPORT_SUFFIX)))
-    unreadable = reports.where(F.col("problem").isNotNull()).select("file_path", "problem")
-    named = unreadable.orderBy("file_path").take(_NAMED_IN_WARNING)
-    if named:
-        listing = ", ".join(f"{file_path} ({problem})" for file_path, problem in named)
-        log.warning("Skipped %d unreadable report(s), starting with: %s", unreadable.count(), listing)
+    found, skipped = reports.agg(F.count("*"), F.count("problem")).first()
+    if skipped:
+        log.warning("Skipped %d unreadable report(s) in %s", skipped, path)
+    if not found:
+        log.warning("%s %s", path, "holds no reports" if storage.exists(spark, path) else "does not exist")
     return reports
 
 
+def skipped_reports(reports: DataFrame) -> DataFrame:
+    """(file_path, problem) of all parsed `reports` that can't be read."""
+    return reports.where(F.col("problem").isNotNull()).select("file_path", "problem")
+
+
 def parse_report_files(files: DataFrame) -> DataFrame:
     """`parse_reports` for those rows that a folder scan would pick up by their ending."""
     return parse_reports(files.where(F.col("file_path").endswith(REPORT_SUFFIX)))
@@ -50,11 +57,12 @@ def parse_reports(files: DataFrame) -> DataFrame:
     problem = (
         F.when(fits_schema, None)
         .when(content.rlike(r"^[ \t\r\n]*+\z"), "empty")
-        .when(F.isnull(_only_value(content, "string")), "invalid_json")
+        .when(F.isnull(_only_value(content, "string", _fence_of_text)), "invalid_json")
         .when(~content.rlike(r"^[ \t\r\n]*+\{"), "not_object")
     )
     runs = F.when(fits_schema, F.col("_report.runs")).when(F.isnull("problem"), _salvaged_runs(content))
-    parsed = files.withColumn("_report", evaluated_once(F.get(_only_value(content, _REPORT), 0)))
+    report = F.get(_only_value(content, _REPORT, itemgetter("fence")), 0)
+    parsed = files.withColumn("_report", evaluated_once(report))
     return parsed.withColumn("problem", problem).withColumn("runs", runs).drop("content", "_report")
 
 
@@ -77,22 +85,29 @@ def explode_findings(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
     return findings.withColumn("severity_rank", rank_of(F.col("severity"))).drop("result")
 
 
-def _only_value(text: Column, data_type: str) -> Column:
+def _only_value(text: Column, data_type: str, fence_of: Callable[[Column], Column]) -> Column:
     """An array of the one JSON value of `data_type` that `text` is; null if it is anything else.
 
-    from_json stops after the first value and ignores what follows it. Placed in a list before an end mark,
-    the text has to be read to its last character.
+    from_json stops after the first value and ignores what follows it. So the text is put in a list between two
+    fences, which must both be found there again. They hold the text's own hash, so it can't forge one.
     """
+    fence = F.concat(F.lit('{"fence":'), F.xxhash64(text), F.lit("}"))
     wrapper = F.from_json(
-        F.concat(F.lit('{"values": ['), text, F.lit('], "end_of_text": true}')),
-        f"values array<{data_type}>, end_of_text boolean, misfit string",
-        {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false"},
+        F.concat(F.lit('{"values": ['), fence, F.lit(","), text, F.lit(","), fence, F.lit("]}")),
+        f"values array<{data_type}>, misfit string",
+        {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
     def is_whole(parsed: Column) -> Column:
-        return F.isnull(parsed["misfit"]) & parsed["end_of_text"] & (F.size(parsed["values"]) == 1)
+        first, last = (fence_of(F.get(parsed["values"], place)) for place in (0, 2))
+        is_fenced = (F.size(parsed["values"]) == 3) & (first == last) & (last == F.xxhash64(text))
+        return F.isnull(parsed["misfit"]) & is_fenced
+
+    return F.slice(F.get(F.filter(F.array(wrapper), is_whole), 0)["values"], 2, 1)
+
 
-    return F.get(F.filter(F.array(wrapper), is_whole), 0)["values"]
+def _fence_of_text(value: Column) -> Column:
+    return F.get_json_object(value, "$.fence").try_cast("bigint")
 
 
 def _salvaged_runs(content: Column) -> Column:

@@ -1,5 +1,7 @@
 """Folders and small files, on any storage that the session's Hadoop settings reach. Not for use in tasks."""
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +43,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below `folder` that Spark's readers skip, because a part of their path starts with "_" or "."."""
+    filesystem, _ = locate(spark, folder)
+
+    def matching(pattern: str) -> JavaObject | list:
+        return filesystem.globStatus(locate(spark, pattern)[1]) or []
+
+    level = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    while matching(f"{level}/*"):
+        for entry in matching(f"{level}/[_.]*"):
+            files = filesystem.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                yield files.next().getPath().toString()
+        level += "/[^_.]*"
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    filesystem, target = locate(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(locate(spark, path)[1], target):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = locate(spark, path)
     stream = filesystem.open(location)

@@ -1,35 +1,28 @@
 """Parquet tables in a Spark catalog, with the ways in which jobs change them."""
 
-import json
-import posixpath
-from collections.abc import Collection, Iterator
-from contextlib import AbstractContextManager, contextmanager
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.functions.values import is_among
 from pitwall.operators.joins import join_skewed
+from pitwall.operators.sizing import collect_few
 from pitwall.scratch import temporary_folder
 from pitwall.session import listing_settings, session_settings
 from pitwall.sources import storage
+from pitwall.sources.catalog import describe, quoted, register, registered_release, table_settings, text_literal
+from pitwall.sources.releases import Release, ReleaseLog
 
-_TABLE_SETTINGS = {
-    # A table's folders alone say which partitions it has, so the catalog can never lag behind the files.
-    "spark.sql.hive.manageFilesourcePartitions": "false",
-    # Opening a file costs more than a few rows do, so many small partitions must not queue up in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
-
-def quoted(*name_parts: str) -> str:
-    """A dotted SQL name whose parts may hold any character."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name_parts)
+_RELEASES = ".releases"
+_TABLE_NAME = re.compile(r"\w+", re.ASCII)
 
 
 def create_namespace(spark: SparkSession, catalog: str, schema: str, folder: str) -> None:
@@ -40,20 +33,28 @@ def create_namespace(spark: SparkSession, catalog: str, schema: str, folder: str
     """
     if spark.catalog.databaseExists(quoted(catalog, schema)):
         return
-    left_behind = [name for name in storage.list_names(spark, folder) if name.isidentifier()]
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} LOCATION {_text_literal(folder)}")
-    for name in left_behind:
+    left_behind = {name.removesuffix(_RELEASES) for name in storage.list_names(spark, folder)}
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} LOCATION {text_literal(folder)}")
+    for name in filter(_TABLE_NAME.fullmatch, left_behind):
+        table = Table(spark, catalog, schema, name)
+        if current := table.releases.read()[0]:
+            register(spark, catalog, schema, name, current)
+            continue
         try:
-            Table(spark, catalog, schema, name).attach(f"{folder}/{name}")
+            table.attach(f"{folder}/{name}")
         except AnalysisException as error:
-            # A write that never committed leaves a folder without data files, which is no table.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            # A write that never committed leaves no data files, and so no table.
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
                 raise
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table known as `catalog.schema.name`, partitioned by at most one column, with one writer at a time."""
+    """A table known as `catalog.schema.name`, partitioned by at most one column, with one writer at a time.
+
+    Replacing it writes a new release into a folder of its own and then points the name there. Readers see the old rows
+    until then, also if the write fails, and the release before is kept for `roll_back`.
+    """
 
     spark: SparkSession
     catalog: str
@@ -64,11 +65,20 @@ class Table:
     def identifier(self) -> str:
         return quoted(self.catalog, self.schema, self.name)
 
-    @cached_property
+    @property
     def folder(self) -> str:
-        """Where writes put the table's files: below its namespace's folder."""
+        """Where rows are added in place: the table's present files if they are its own, else below its namespace."""
+        location = describe(self.spark, self.identifier).get("location", "")
+        return location if location.startswith(f"{self.releases.folder}/") else self._home
+
+    @property
+    def releases(self) -> ReleaseLog:
+        return ReleaseLog(self.spark, self._home + _RELEASES)
+
+    @cached_property
+    def _home(self) -> str:
         namespace = self.spark.catalog.getDatabase(quoted(self.catalog, self.schema))
-        return f"{unquote(namespace.locationUri)}/{self.name}"
+        return storage.qualified(self.spark, f"{unquote(namespace.locationUri)}/{self.name}")
 
     def sibling(self, suffix: str) -> "Table":
         """The table `<name>_<suffix>` in the same namespace, for what a job keeps beside this one."""
@@ -87,8 +97,17 @@ class Table:
             self.spark.catalog.refreshTable(self.identifier)
         return self
 
+    def release(self) -> Release | None:
+        """What the name stands for now."""
+        description = describe(self.spark, self.identifier)
+        if description.get("type") == "VIEW":
+            return self.releases.read()[0]
+        return registered_release(self.spark, self.identifier, description)
+
     def partition_column(self) -> str | None:
-        return self._description().get("partition_columns", [None])[0]
+        description = describe(self.spark, self.identifier)
+        is_view = description.get("type") == "VIEW"
+        return self.release().partition_by if is_view else description.get("partition_columns", [None])[0]
 
     def attach(self, path: str, schema: StructType | None = None) -> None:
         """Register existing Parquet files under this name. Writes to the table never go to a foreign path."""
@@ -97,29 +116,39 @@ class Table:
             self.spark.catalog.createTable(self.identifier, path=path, source="parquet", schema=schema)
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
-        """Replace the whole table, also the partitions that `rows` lacks."""
-        with self._writer(rows, partition_by) as writer:
-            writer.saveAsTable(self.identifier, mode="overwrite", path=self.folder, partitionOverwriteMode="static")
-        return self
+        """Replace the whole table, also the partitions that `rows` lacks, with one write. `rows` may come from it."""
+        previous, folder = self.release(), self.releases.new_folder()
+        try:
+            with _writer(rows, partition_by) as writer:
+                writer.save(folder)
+        except Exception:
+            self.releases.discard(folder)
+            raise
+        return self._switch_to(Release.of(folder, rows.schema, partition_by), previous)
+
+    def publish(self, release: Release) -> "Table":
+        """Make finished files the table's current release."""
+        return self._switch_to(release, self.release())
+
+    def roll_back(self) -> "Table":
+        """Return to the release before the current one, without writing any rows. This goes back one step only."""
+        _, previous = self.releases.read()
+        if previous is None:
+            raise ValueError(f"{self.identifier} has no earlier release")
+        return self._switch_to(previous, None)
+
+    def fold(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> "Table":
+        """Make a table with pending patches a plain one again. Any other is left alone."""
+        release, _ = self.releases.read()
+        return self.overwrite(arrange(self.read()), release.partition_by) if release and release.patches else self
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
         """Add rows, creating the table if it is new."""
-        with self._writer(rows, partition_by) as writer:
-            writer.saveAsTable(self.identifier, mode="append", path=self.folder)
-        return self
-
-    def rewrite(self, rows: DataFrame) -> "Table":
-        """Replace an unpartitioned table only once `rows`, which may come from it, are complete.
-
-        They are first written beside the table, to `<name>.draft-...`. Should the job die while they are then
-        copied into the table, that folder stays and holds all the new rows.
-        """
-        if not self.exists():
-            return self.overwrite(rows)
-        namespace_folder = posixpath.dirname(self.folder)
-        with temporary_folder(self.spark, namespace_folder, f"{self.name}.draft", keep_on_error=True) as draft:
-            rows.write.parquet(draft, mode="append")
-            return self.overwrite(self.spark.read.schema(rows.schema).parquet(draft))
+        folder = self.fold().folder
+        with _writer(rows, partition_by) as writer:
+            writer.saveAsTable(self.identifier, mode="append", path=folder)
+        # A stream hands out its batches in a session of its own, whose writes this session doesn't notice.
+        return self if rows.sparkSession is self.spark else self.refresh()
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: str, emptied: Collection[object] = (), rebalance: bool = True
@@ -131,9 +160,9 @@ class Table:
         """
         if not self.exists():
             return self.overwrite(rows, partition_by)
-        description = self._description()
+        description = describe(self.spark, self.fold().identifier)
         self._require_own_partitions(description, partition_by)
-        with self._writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
+        with _writer(rows.to(self.read().schema), partition_by, rebalance) as writer:
             writer.save(self.folder, mode="overwrite", partitionOverwriteMode="dynamic")
         # A table made by other means has its partitions listed in the catalog, which must learn of new ones.
         if "partition_provider" in description:
@@ -148,47 +177,39 @@ class Table:
         Of a partitioned table only the partitions that lose or gain a row are rewritten. The arguments are
         read twice, so stage those that are costly.
         """
-        stored, partition_by = self.read(), self.partition_column()
+        stored, partition_by = self.fold().read(), self.partition_column()
         fresh = fresh.select(*stored.columns)
 
         def merged(rows: DataFrame) -> DataFrame:
             return fresh.unionByName(join_skewed(rows, stale_keys, stale_keys.columns, "left_anti"))
 
         if partition_by is None:
-            return self.rewrite(merged(stored))
+            return self.overwrite(merged(stored))
         partition = F.col(partition_by)
-        gaining = {value for (value,) in fresh.select(partition).distinct().collect()}
+        gaining = {value for (value,) in collect_few(fresh.select(partition).distinct(), "partitions")}
         # Those are rewritten in any case, so only the other partitions are searched for stale rows.
         losing = _losing_partitions(stored.where(~is_among(partition, gaining)), stale_keys, partition_by)
         rewritten = gaining | {value for value, keeps_rows in losing.items() if keeps_rows}
         rows = merged(stored.where(is_among(partition, rewritten)))
         return self.replace_partitions(rows, partition_by, emptied=losing.keys() - rewritten)
 
-    def _description(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").collect()[0][0])
+    def require_no_stream(self) -> "Table":
+        if storage.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            raise ValueError(f"{self.identifier} belongs to a stream, whose log of files would no longer be true")
+        return self
+
+    def _switch_to(self, current: Release, previous: Release | None) -> "Table":
+        self.releases.record(current, previous)
+        register(self.spark, self.catalog, self.schema, self.name, current)
+        return self
 
     def _require_own_partitions(self, description: dict, partition_by: str) -> None:
         """Partitions are written straight to `folder`, so the table must be one that finds them there."""
         if description.get("partition_columns") != [partition_by]:
             raise ValueError(f"{self.identifier} is not partitioned by {partition_by}")
-        locations = {storage.qualified(self.spark, path) for path in (description["location"], self.folder)}
-        if len(locations) > 1:
+        if storage.qualified(self.spark, description["location"]) != self.folder:
             raise ValueError(f"{self.identifier} lies outside its namespace's folder")
-        if storage.exists(self.spark, f"{self.folder}/_spark_metadata"):
-            raise ValueError(f"{self.identifier} belongs to a stream, whose log of files would no longer be true")
-
-    @contextmanager
-    def _writer(self, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:
-        """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
-        if partition_by is None:
-            yield rows.write.format("parquet")
-        else:
-            with table_settings(rows.sparkSession):
-                arranged = rows.hint("rebalance", partition_by) if rebalance else rows
-                yield arranged.write.format("parquet").partitionBy(partition_by)
-        # A stream hands out its batches in a session of its own, whose writes this session doesn't notice.
-        if rows.sparkSession is not self.spark:
-            self.refresh()
+        self.require_no_stream()
 
     def _empty_partition(self, partition_by: str, value: object) -> None:
         """A partitioned write can't reach a partition that it has no row for. This gives it a file without rows."""
@@ -198,17 +219,33 @@ class Table:
             rows.drop(partition_by).limit(0).write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")
 
 
-def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings under which partitioned tables are created and written."""
-    return session_settings(spark, _TABLE_SETTINGS | listing_settings(spark))
+def overwrite_together(rows: DataFrame, destination: Column, tables: Mapping[Table, Sequence[str]]) -> None:
+    """Replace several `tables`, each with its columns of the rows whose `destination` is its name, in one pass."""
+    spark, first = rows.sparkSession, next(iter(tables))
+    with temporary_folder(spark, first.releases.folder, "_draft") as draft:
+        # With a file open for each table, tasks needn't sort their rows by destination.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+            rows.withColumn("destination", destination).write.parquet(f"{draft}/rows", partitionBy="destination")
+        for table, columns in tables.items():
+            written, folder = f"{draft}/rows/destination={table.name}", table.releases.new_folder()
+            storage.make_folder(spark, written)
+            storage.move(spark, written, folder)
+            table.publish(Release.of(folder, rows.select(*columns).schema))
 
 
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+@contextmanager
+def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> Iterator[DataFrameWriter]:
+    """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
+    if partition_by is None:
+        yield rows.write.format("parquet")
+    else:
+        with table_settings(rows.sparkSession):
+            arranged = rows.hint("rebalance", partition_by) if rebalance else rows
+            yield arranged.write.format("parquet").partitionBy(partition_by)
 
 
 def _losing_partitions(stored: DataFrame, stale_keys: DataFrame, partition_by: str) -> dict[object, bool]:
     """The partitions that hold a stale row, and whether each holds any other."""
     marked = join_skewed(stored, stale_keys.withColumn("_stale", F.lit(True)), stale_keys.columns, "left")
     census = marked.groupBy(partition_by).agg(F.count("_stale"), F.count("*"))
-    return {value: stale_rows < all_rows for value, stale_rows, all_rows in census.collect() if stale_rows}
+    return {value: stale < stored for value, stale, stored in collect_few(census, "partitions") if stale}

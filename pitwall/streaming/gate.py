@@ -1,34 +1,54 @@
 """Each repository's current gate verdict, kept up to date as scanner reports arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitwall.functions.severity import DEFAULT_THRESHOLD
-from pitwall.operators.ordering import greatest_per_key
 from pitwall.plans.gate import exit_code, tally_files
+from pitwall.sources.patches import PatchedTable
 from pitwall.sources.reports import parse_report_files
 from pitwall.sources.tables import Table
 from pitwall.streaming.runs import StreamRun
-from pitwall.streaming.sinks import STATE_BUCKETS, StateTable
-
 
-def repo_verdicts(table: Table, buckets: int = STATE_BUCKETS) -> StateTable:
-    """The verdict on each repository's newest build. Older builds leave no state behind."""
-    return StateTable(table, "repo", _newest_builds, buckets)
+_BUILD = "build_id bigint, files_scanned bigint, finding_count bigint"
 
 
 def track_verdicts(
-    files: DataFrame, verdicts: StateTable, run: StreamRun, threshold: str = DEFAULT_THRESHOLD
+    files: DataFrame, verdicts: Table, run: StreamRun, threshold: str = DEFAULT_THRESHOLD
 ) -> StreamingQuery:
-    """Upsert a stream of (file_path, repo, build_id, content) into `repo_verdicts`."""
+    """Keep in `verdicts` that on each repository's newest build, from a stream of (file_path, repo, build_id, content).
+
+    Spark's state store holds one tally per repository, so older builds leave nothing behind. A batch writes only the
+    verdicts that it changes.
+    """
     tallies = tally_files(parse_report_files(files), threshold)
-    per_file = tallies.select("repo", "build_id", F.lit(1).alias("files_scanned"), "finding_count")
-    return run.for_each_batch(per_file, verdicts.upsert)
+    per_file = tallies.select("repo", "build_id", F.lit(1).cast("bigint").alias("files_scanned"), "finding_count")
+    # Summing within each task first keeps a busy repository's files from all going to one.
+    per_build = per_file.mapInPandas(_sum_builds, per_file.schema)
+    newest = per_build.groupBy("repo").applyInPandasWithState(
+        _follow_newest_build, f"repo string, {_BUILD}", _BUILD, "update", GroupStateTimeout.NoTimeout
+    )
+    table = PatchedTable(verdicts, [["repo"]])
+    return run.for_each_batch(newest.select("*", exit_code()), lambda rows, _: table.upsert(rows), output_mode="update")
 
 
-def _newest_builds(tallies: DataFrame) -> DataFrame:
-    builds = tallies.groupBy("repo", "build_id").agg(
-        F.sum("files_scanned").alias("files_scanned"), F.sum("finding_count").alias("finding_count")
-    )
-    return greatest_per_key(builds, ["repo"], ["build_id"]).select("*", exit_code())
+def _sum_builds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.groupby(["repo", "build_id"], as_index=False, dropna=False).sum() for batch in batches)
+
+
+def _follow_newest_build(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    newest = before = state.get if state.exists else None
+    for batch in batches:
+        for _, build_id, files, findings in batch.itertuples(index=False, name=None):
+            if newest is None or build_id > newest[0]:
+                newest = build_id, files, findings
+            elif build_id == newest[0]:
+                newest = build_id, newest[1] + files, newest[2] + findings
+    if newest != before:
+        state.update(newest)
+        yield pd.DataFrame([(*key, *newest)], columns=["repo", "build_id", "files_scanned", "finding_count"])

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.plans.bronze import bronze_races
@@ -12,7 +13,6 @@ from pitwall.sources.csv_files import RACES_CSV, read_cells
 from pitwall.sources.landing import delivered_path
 from pitwall.sources.tables import Table
 from pitwall.streaming.runs import StreamRun, folder_watcher
-from pitwall.streaming.sinks import StateTable
 
 
 def ingest_races(landing_folder: str, races: Table, run: StreamRun, run_time: datetime | None = None) -> StreamingQuery:
@@ -43,11 +43,18 @@ def enrich_races(
 def maintain_gold(
     races: DataFrame, circuits: DataFrame, gold: Table, run: StreamRun, rules: SilverRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Add each batch of the stream `races` to the running totals, and publish them as `gold`."""
-    totals = StateTable(gold.sibling("totals"), "race_year", merge_summaries, buckets=1)
+    """Add each batch of the stream `races` to the running totals, and publish them as `gold`.
+
+    The totals record the last batch that they took in, so one that is replayed after a failure isn't counted twice.
+    """
+    totals = gold.sibling("totals")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert(summarize_bronze(batch, circuits, rules), batch_id)
-        gold.overwrite(latest_first(totals.read()))
+        parts = summarize_bronze(batch, circuits, rules).withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+        stored = totals.read() if totals.exists() else parts.limit(0)
+        if stored.where(F.col("last_batch") == batch_id).isEmpty():
+            merged = merge_summaries(parts.unionByName(stored))
+            totals.overwrite(merged.withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+        gold.overwrite(latest_first(totals.read().drop("last_batch")))
 
     return run.for_each_batch(eligible_races(races, rules).select("race_id", "race_year", "circuit_id"), add_batch)

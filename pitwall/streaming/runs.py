@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from pitwall.scratch import temporary_stages
 from pitwall.session import session_settings, task_count
 from pitwall.sources import storage
-from pitwall.sources.tables import Table, table_settings
+from pitwall.sources.catalog import table_settings
+from pitwall.sources.tables import Table
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 

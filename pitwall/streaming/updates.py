@@ -4,8 +4,6 @@ No update is too late for these jobs, so none of them sets a watermark.
 """
 
 import json
-from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +15,25 @@ from pitwall.operators.cleaning import drop_copies
 from pitwall.plans.merges import winning_updates, without_deletions
 from pitwall.session import task_count
 from pitwall.sources import storage
+from pitwall.sources.patches import PatchedTable
 from pitwall.sources.tables import Table
 from pitwall.streaming.runs import StreamRun
-from pitwall.streaming.sinks import STATE_BUCKETS, StateTable
 
 STALE_WITHIN_HOURS = 168
 
 _RACE_STATE = ("race_id", "update_id", "changed_at", "is_deleted", "race_year", "round", "circuit_id", "name")
-_MAX_SLICES = 256
 
+# Each slice costs a copy of every circuit change, so by default there are no more than this, however many tasks.
+_DEFAULT_SLICES = 32
 
-def race_states(table: Table, buckets: int = STATE_BUCKETS) -> StateTable:
-    """Each race's winning update. A withdrawal stays, so that an older update can't revive its race."""
-    return StateTable(table, "race_id", partial(winning_updates, key="race_id"), buckets)
 
+def track_races(updates: DataFrame, states: Table, run: StreamRun) -> StreamingQuery:
+    """Keep each race's winning update in `states`. A withdrawal stays, so that an older update can't revive its race.
 
-def track_races(updates: DataFrame, states: StateTable, run: StreamRun) -> StreamingQuery:
-    """Upsert the stream `updates` into `race_states`."""
-    return run.for_each_batch(updates.select(*_RACE_STATE), states.upsert)
+    The winners live in Spark's state store, and a batch writes only the races that it has an update for.
+    """
+    winners, table = winning_updates(updates.select(*_RACE_STATE), "race_id"), PatchedTable(states, [["race_id"]])
+    return run.for_each_batch(winners, lambda changed, _: table.upsert(changed), output_mode="update")
 
 
 def count_updates(
@@ -52,7 +51,7 @@ def count_updates(
             F.max(delay).alias("max_delay_seconds"),
         )
     )
-    return run.for_each_batch(days, lambda totals, _: counts.rewrite(totals), output_mode="complete")
+    return run.for_each_batch(days, lambda totals, _: counts.overwrite(totals), output_mode="complete")
 
 
 def find_stale_enrichments(
@@ -61,17 +60,17 @@ def find_stale_enrichments(
     pairs: Table,
     run: StreamRun,
     hours: int = STALE_WITHIN_HOURS,
-    busy_circuits: Collection[int] = (),
+    slices: int | None = None,
 ) -> StreamingQuery:
     """Append to `pairs` each race update and change to its circuit that followed it within `hours`.
 
     The streams are joined on circuit and period of `hours`, so an update meets only the changes near it in
-    time. The race updates of `busy_circuits` are spread over slices, each with a copy of the circuit's changes.
+    time. Any circuit may turn busy, so the race updates of each are spread over `slices`, and its far fewer changes
+    are copied to all of them.
     """
-    layout = _join_layout(pairs.spark, run, hours, busy_circuits)
+    slices = _lasting_slices(pairs.spark, run, hours, slices or min(task_count(pairs.spark), _DEFAULT_SLICES))
     window_micros = hours * 3600 * MICROS_PER_SECOND
     period = floor_divide(F.unix_micros("changed_at"), window_micros)
-    slices = F.when(F.col("circuit_id").isin(layout["busy_circuits"]), layout["slices"]).otherwise(1)
 
     races = _distinct_updates(without_deletions(race_updates), "race_id").select(
         F.col("update_id").alias("race_update_id"),
@@ -79,12 +78,12 @@ def find_stale_enrichments(
         "race_id",
         "circuit_id",
         period.alias("period"),
-        F.pmod(F.hash("update_id"), slices).alias("slice"),
+        F.pmod(F.hash("update_id"), F.lit(slices)).alias("slice"),
     )
     circuits = (
         _distinct_updates(circuit_updates)
         .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     )
     gap_micros = F.unix_micros("changed_at") - F.unix_micros("race_changed_at")
     matched = races.join(circuits, ["circuit_id", "period", "slice"]).where(gap_micros.between(1, window_micros))
@@ -103,13 +102,14 @@ def _distinct_updates(updates: DataFrame, *kept: str) -> DataFrame:
     return drop_copies(placed.select("update_id", "circuit_id", "changed_at", *kept), "update_id")
 
 
-def _join_layout(spark: SparkSession, run: StreamRun, hours: int, busy_circuits: Collection[int]) -> dict:
+def _lasting_slices(spark: SparkSession, run: StreamRun, hours: int, slices: int) -> int:
     """The join state is keyed by period and slice, so the layout of the first start is kept with the checkpoint."""
     path = f"{run.checkpoint}/join_layout.json"
     if not storage.exists(spark, path):
-        first = {"hours": hours, "busy_circuits": sorted(busy_circuits), "slices": min(task_count(spark), _MAX_SLICES)}
-        storage.create_text(spark, path, json.dumps(first))
+        storage.create_text(spark, path, json.dumps({"hours": hours, "slices": slices}))
     layout = json.loads(storage.read_text(spark, path))
     if layout["hours"] != hours:
         raise ValueError(f"This checkpoint matches within {layout['hours']} hours; use a new one for {hours}")
-    return layout
+    if "busy_circuits" in layout:
+        raise ValueError("This checkpoint slices only some circuits, which is no longer supported; use a new one")
+    return layout["slices"]

@@ -47,6 +47,7 @@ _YEAR_CELLS = [*_INTEGER_CELLS, *["1978", "1979", "2000", "2005"] * 6]
 
 _BROKEN_REPORTS = ["", " \t\r\n", "[]", "null", "7", '"text"', "<html></html>", '{"runs": [', "{} trailing", "{}{}"]
 _BROKEN_REPORTS += ["{},{}", f"[{report(result('HIGH'))}]", report(result("HIGH"))[:-1], "{'runs': []}"]
+_BROKEN_REPORTS += ['{}], "x": [1', '{}], "end_of_text": true} junk', '{}], "values": [{}, {}']
 _BARE_REPORTS = ["{}", ' {"runs": null}\n', '{"runs": []}', '{"runs": [{}, null, {"results": null}]}', '{"misfit": 1}']
 
 

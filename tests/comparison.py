@@ -2,10 +2,13 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +57,13 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_written(folder: Path, job: Callable[[], object]) -> int:
+    """How many rows the Parquet files hold that `job` adds below `folder`."""
+    before = set(folder.rglob("*.parquet"))
+    job()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, float) and math.isnan(value):
         return "NaN"

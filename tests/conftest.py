@@ -5,6 +5,7 @@ import pytest
 
 from pitwall.plans.layers import Layers
 from pitwall.session import build_session, local_settings, session_settings
+from pitwall.sources.catalog import quoted
 from tests.awkward import awkward_tables
 from tests.rows import write_snapshot
 from tests.running import FOREIGN_SETTINGS
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -48,6 +51,20 @@ def layers(spark, tmp_path):
     return Layers.prefixed(str(tmp_path / "work area"), f"test_{uuid4().hex[:8]}_").prepare(spark)
 
 
+@pytest.fixture
+def restart(spark, layers):
+    """A function after which the catalog knows of the `layers` only what a new process would find."""
+
+    def forget_and_prepare() -> None:
+        for schema in layers.schemas:
+            # Pointing the namespace elsewhere first makes dropping it leave the files, as the end of a process does.
+            spark.sql(f"ALTER SCHEMA {quoted(schema)} SET LOCATION '{layers.root}/nowhere'")
+            spark.sql(f"DROP SCHEMA {quoted(schema)} CASCADE")
+        layers.prepare(spark)
+
+    return forget_and_prepare
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as if no table could be broadcast and no shuffle coalesced, which switches salting and slicing on."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pitwall.queries import streams
+from pitwall.scratch import scratch_scope
 from pitwall.session import session_settings
 
 # Session settings that a cluster may well have and that no result may depend on.
@@ -25,7 +26,7 @@ def side_by_side(
 
     def run(query: Callable) -> pa.Table:
         session = spark.newSession()
-        with session_settings(session, settings):
+        with session_settings(session, settings), scratch_scope(session):
             before = session.conf.getAll
             rows = query(session, data_dir).toArrow()
             assert session.conf.getAll == before, "the query left the session's settings changed"

@@ -52,6 +52,11 @@ def test_a_day_in_the_life_of_a_deployment(spark, layers, tmp_path, capsys):
     command("load")
     assert gold_counts() == {1970: 1, 2001: 2, 2005: 1}
 
+    command("roll-back")
+    assert "`by_season` has 3 rows" in command("load", "--gold-name=by_season")
+    assert gold_counts() == {2001: 2, 2005: 1} and command("unused-folders") == ""
+    assert "circuits.alt: int, 1 value(s)" in command("discover")
+
 
 def test_the_gate_exits_with_its_verdict(tmp_path, capsys):
     path = write_files(tmp_path, {"scan.sarif": report(result("high", "R1", "unchecked input"))}) + "/scan.sarif"
@@ -60,6 +65,11 @@ def test_the_gate_exits_with_its_verdict(tmp_path, capsys):
     assert main(["gate", path, "critical"]) == 0
 
 
+def test_the_gate_names_each_report_that_it_skips(tmp_path, capsys):
+    assert main(["gate", write_files(tmp_path, {f"{number}.sarif": "" for number in range(50)})]) == 0
+    assert capsys.readouterr().err.count(".sarif (empty)") == 50
+
+
 def test_queries_are_listed_and_run_by_name(sample_dir, tmp_path, capsys):
     main(["queries"])
     assert "races_per_circuit" in capsys.readouterr().out

@@ -9,12 +9,13 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from pitwall import scratch
+from pitwall.queries.layers import ingest_circuits
 from pitwall.session import session_settings
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV, read_csv
 from pitwall.sources.file_writers import write_pieces, write_whole_files
 from pitwall.sources.landing import delivered_path, delivery_path, land, land_in_parts, read_lines
 from pitwall.sources.task_files import without_scheme
-from tests.comparison import bag, tuples
+from tests.comparison import bag, physical_plan, tuples
 from tests.rows import frame, lines_of, write_files
 
 HEADER = ",".join(RACES_CSV.headers)
@@ -36,6 +37,25 @@ def test_reading_binds_by_position_and_tolerates_any_line(spark, tmp_path):
     ]
 
 
+def test_exactly_line_1_of_each_file_is_skipped_however_files_are_split_or_packed(spark, tmp_path):
+    files = {"long.csv": "\n".join(map(str, range(3000))), "blank.csv": "\n3000\n\t\n", "empty.csv": ""}
+    files |= {f"short {number}.csv": f"{number}\n{number}" for number in range(3001, 3020)}
+    settings = {"files.maxPartitionBytes": "2k", "files.openCostInBytes": "1", "execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, {f"spark.sql.{name}": value for name, value in settings.items()}):
+        ids = read_csv(spark, write_files(tmp_path, files), RACES_CSV).select("raceId")
+        assert bag(ids) == bag([(None,), *((number,) for number in range(1, 3020))])
+        assert "Exchange" not in physical_plan(ids) and physical_plan(ids).count("from_csv(") == 1
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "day [1]/.b.CSV", "x/y/_late/z/b.csv.gz"])
+def test_a_delivered_file_that_spark_would_pass_over_is_refused(spark, tmp_path, name):
+    folder = write_files(tmp_path, {"a.csv": "header\n1", "_SUCCESS": "", ".a.csv.uploading": "header\n2"})
+    assert read_csv(spark, folder, RACES_CSV).count() == 1
+    write_files(tmp_path, {name: "header\n3"})
+    with pytest.raises(ValueError, match="Rename it"):
+        read_csv(spark, folder, RACES_CSV)
+
+
 def test_a_delivery_is_a_subfolder_or_a_single_file(spark, tmp_path):
     folder = write_files(tmp_path, {"races/a.csv": HEADER, "circuits.csv": "circuitId"})
     assert delivery_path(spark, folder, RACES_CSV) == f"file:{folder}/races"
@@ -75,6 +95,12 @@ def test_parts_read_like_the_files_they_came_from(spark, tmp_path):
     assert bag(read) == bag(list(enumerate(names)))
 
 
+def test_parts_hold_every_delivered_line_unchanged(spark, tmp_path):
+    lines = frame(spark, "race_csv_lines", lines_of("a.csv", " ", "1", "", "\t", "  "))
+    land_in_parts({RACES_CSV: lines}, str(tmp_path), lines_per_part=3)
+    assert files_below(tmp_path) == {"races/a.csv": " \n1\n\n", "races/a.csv%part1": "\n\t\n  \n"}
+
+
 def test_tasks_that_are_lost_halfway_leave_each_piece_whole_and_once(spark, tmp_path):
     def name_of(file_path: str, piece_no: int) -> str:
         if piece_no > 10 and TaskContext.get().attemptNumber() == 0:
@@ -82,8 +108,8 @@ def test_tasks_that_are_lost_halfway_leave_each_piece_whole_and_once(spark, tmp_
         return f"{file_path}-{piece_no}"
 
     lines = frame(spark, "race_csv_lines", lines_of("a", "own header", *map(str, range(1, 40))))
-    write_pieces(lines, str(tmp_path), name_of, lambda file_path: "header", lines_per_piece=2)
-    later_pieces = {f"a-{number}": f"header\n{2 * number}\n{2 * number + 1}\n" for number in range(1, 20)}
+    write_pieces(lines, str(tmp_path), name_of, lines_per_piece=2)
+    later_pieces = {f"a-{number}": f"\n{2 * number}\n{2 * number + 1}\n" for number in range(1, 20)}
     assert files_below(tmp_path) == {"a-0": "own header\n1\n"} | later_pieces
 
 
@@ -106,6 +132,14 @@ def test_stages_lie_in_the_shared_folder_and_temporary_ones_are_freed(spark):
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in (lasting, passing))
 
 
+def test_a_scratch_scope_releases_the_files_and_namespaces_of_its_queries(spark, awkward_dir):
+    with scratch.scratch_scope(spark):
+        file = Path(without_scheme(ingest_circuits(spark, awkward_dir).inputFiles()[0]))
+        namespace = file.parents[2].name
+        assert file.exists() and spark.catalog.databaseExists(namespace)
+    assert not file.parents[4].exists() and not spark.catalog.databaseExists(namespace)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from pitwall.plans.gate import run_gate
+from pitwall.plans.gate import notices, run_gate
 from tests.comparison import bag, tuples
 from tests.rows import report, result, write_files
 
@@ -28,7 +28,36 @@ def test_a_scan_finds_every_report_and_warns_of_those_it_skips(spark, tmp_path,
             ("_tools/.hidden: 1.sarif", 0, 2, "HIGH", "", ""),
         ]
     )
-    assert "Skipped 3 unreadable" in caplog.text and "empty.sarif (empty)" in caplog.text
+    assert "Skipped 3 unreadable" in caplog.text
+    problems = {"empty.sarif": "empty", "cut.sarif": "invalid_json", "latin.sarif": "invalid_json"}
+    assert dict(tuples(gate.skipped)) == problems
+
+
+def test_every_report_that_is_not_exactly_one_json_object_is_named(spark, tmp_path):
+    endings = ['], "x": [1', '], "end_of_text": true} junk', '], "values": [{}, {}', ', {"fence": 0}]}', "]}"]
+    broken = [report(result("HIGH")) + ending for ending in endings]
+    broken += [f'{{"score": {number}}}' for number in ("+INF", "NaN", "-Infinity", "01", "'1'")]
+    files = {f"build {number % 7}/{number}.sarif": text for number, text in enumerate(broken * 5)}
+    gate = run_gate(spark, write_files(tmp_path, files | {"fine.sarif": '{"fence": "wooden"}'}))
+    assert dict(tuples(gate.skipped)) == dict.fromkeys(files, "invalid_json")
+    assert tuples(gate.verdict) == [("HIGH", 51, 0, 0)]
+
+
+def test_notices_tell_missing_paths_from_empty_folders_and_never_block(spark, tmp_path):
+    files = {"blocked/a.sarif": report(result("medium")), "blocked/x/y/z/b.sarif": b"\xff", "logs/build.log": "done"}
+    root = write_files(tmp_path, files | {"broken/c.sarif": "[]", "clean/d.sarif": "{}"})
+    (tmp_path / "bare").mkdir()
+    names = ["blocked", "broken", "broken", "clean", "logs", "bare", "absent", "logs/build.log"]
+    assert bag(notices(spark.createDataFrame(zip(names), "path string"), root, "medium")) == bag(
+        [
+            ("blocked", "unreadable", "blocked/x/y/z/b.sarif", 3),
+            ("broken", "unreadable", "broken/c.sarif", 0),
+            ("logs/build.log", "unreadable", "logs/build.log", 0),
+            ("logs", "no_reports", None, 0),
+            ("bare", "no_reports", None, 0),
+            ("absent", "not_found", None, 0),
+        ]
+    )
 
 
 @pytest.mark.parametrize(
@@ -40,11 +69,12 @@ def test_a_named_file_is_gated_whatever_its_ending(spark, tmp_path, threshold, v
     assert tuples(run_gate(spark, str(tmp_path / "scan.json"), threshold).verdict) == [verdict]
 
 
-@pytest.mark.parametrize("path", ["missing", "."])
-def test_nothing_to_scan_passes(spark, tmp_path, path):
+@pytest.mark.parametrize(("path", "warning"), [("missing", "does not exist"), (".", "holds no reports")])
+def test_nothing_to_scan_passes_with_a_warning(spark, tmp_path, caplog, path, warning):
     write_files(tmp_path, {"build.log": "done"})
     gate = run_gate(spark, f"{tmp_path}/{path}")
     assert tuples(gate.verdict) == [("HIGH", 0, 0, 0)] and tuples(gate.preview) == []
+    assert warning in caplog.text
 
 
 def test_an_odd_entry_hides_no_other_finding(spark, tmp_path):

@@ -83,6 +83,15 @@ def test_by_default_all_rows_of_a_load_are_stamped_with_one_present_time(spark,
     assert start <= stamp <= datetime.now(UTC) and row_count == 6
 
 
+def test_a_landed_file_loses_only_line_1_and_its_blank_lines(spark, layers):
+    write_files(Path(layers.landing_folder), {"races/a.csv": "\n1,2001\n\t\n \n2,2001\n"})
+    table = bronze.ingest_races(spark, layers.landing_folder, layers.catalog, layers.bronze)
+    write_files(Path(layers.landing_folder), {"races/_b.csv": "header\n3,2001\n"})
+    with pytest.raises(ValueError, match="_b.csv"):
+        bronze.ingest_races(spark, layers.landing_folder, layers.catalog, layers.bronze)
+    assert bag(table.read().select("race_id")) == bag([(1,), (None,), (2,)])
+
+
 def test_gold_stays_published_when_its_reload_fails(spark, layers, races, circuits):
     layers.silver_table(spark).overwrite(silver.enrich(races, circuits))
     published = bag(gold.load_gold(spark, layers.catalog, layers.silver, layers.golden).read())

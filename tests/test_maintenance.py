@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans import compaction, gold, merges, refresh
+from pitwall.plans import compaction, gold, issues, merges, refresh
 from pitwall.plans.bronze import CIRCUIT_COLUMNS, RACE_COLUMNS
 from pitwall.plans.issues import IssueRegister
+from pitwall.plans.silver import enrich, transform_silver
 from pitwall.queries.maintenance import races_compact
-from tests.comparison import assert_matches_sql, bag, tuples
+from tests.comparison import assert_matches_sql, bag, rows_written, tuples
 from tests.rows import day, frame, records, report, result
 
 
@@ -59,7 +60,7 @@ def test_merging_circuits_again_changes_no_value(spark, circuits):
 
 @pytest.mark.usefixtures("races", "circuits")
 def test_silver_takes_in_waiting_races_and_ignores_late_and_repeated_updates(spark, layers):
-    silver = refresh.start_silver(spark, layers)
+    silver = transform_silver(spark, layers.catalog, layers.bronze, layers.silver)
     newer = race_updates(spark, (1, day(5), 2, None, None, True)), circuit_updates(spark, (1, day(5), 8, 800))
     older = race_updates(spark, (2, day(4), 2, 2002, 7, False)), circuit_updates(spark, (2, day(4), 8, 1))
     for batch in (newer, older, newer):
@@ -68,18 +69,36 @@ def test_silver_takes_in_waiting_races_and_ignores_late_and_repeated_updates(spa
 
 
 @pytest.mark.usefixtures("races", "circuits")
-def test_a_refresh_that_died_after_bronze_completes_and_leaves_other_seasons_alone(spark, layers, monkeypatch):
+def test_a_refresh_that_died_after_bronze_completes_and_leaves_other_rows_alone(spark, layers, monkeypatch):
     def outage(*_: object) -> None:
         raise OSError("storage is down")
 
-    silver = refresh.start_silver(spark, layers)
-    [untouched] = Path(layers.root, layers.silver).rglob("race_year=2001/*.parquet")
+    silver = transform_silver(spark, layers.catalog, layers.bronze, layers.silver)
+    untouched = set(silver.read().inputFiles())
     batch = race_updates(spark, (1, day(5), 2, 2003, 9, False), (2, day(5), 3, 2005, 7, False)), circuit_updates(spark)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(refresh, "enrich", outage)
         refresh.refresh_silver(layers, *batch)
     refresh.refresh_silver(layers, *batch)
-    assert bag(silver.read().select("race_id", "race_year")) == bag([(1, 2001), (3, 2005)]) and untouched.exists()
+    assert bag(silver.read().select("race_id", "race_year")) == bag([(1, 2001), (3, 2005)])
+    assert untouched < set(silver.read().inputFiles())
+
+
+def test_a_small_batch_over_many_seasons_writes_only_the_rows_that_it_changes(spark, layers, races, circuits):
+    many = records("race_id race_year circuit_id", *((no, 1980 + no % 40, no % 500) for no in range(5000)))
+    races.overwrite(frame(spark, "races", many).select(*RACE_COLUMNS), "race_year")
+    circuits.overwrite(frame(spark, "circuits", [{"circuit_id": no} for no in range(500)]).select(*CIRCUIT_COLUMNS))
+    silver = transform_silver(spark, layers.catalog, layers.bronze, layers.silver)
+    layout = silver.read().dtypes
+    moved = race_updates(spark, *((no, day(1), no, 1981 + no, 3, False) for no in range(40)))
+    batch = moved, circuit_updates(spark, (1, day(1), 499, 800))
+
+    # Each of the 41 updates is logged, and is a removal in bronze and silver. They give 41 bronze and 50 silver rows.
+    assert rows_written(Path(layers.root), lambda: refresh.refresh_silver(layers, *batch)) == 3 * 41 + 41 + 50
+    rebuilt = bag(enrich(races.read(), circuits.read()))
+    assert bag(silver.read()) == rebuilt and silver.read().dtypes == layout
+    folded = refresh.patched_silver(spark, layers).fold()
+    assert bag(folded.read()) == rebuilt and folded.read().dtypes == layout and folded.partition_column() is None
 
 
 def test_published_gold_states_stay_and_the_last_becomes_gold(spark, layers, races, circuits):
@@ -107,11 +126,31 @@ def test_a_backfill_reads_and_replaces_only_its_seasons(spark, layers, races, ci
     assert bag(table.read().select("race_year", "max_altitude")) == bag([(2001, 5), (2002, 5), (2003, 162)])
 
 
-def test_the_register_closes_issues_and_counts_a_split_or_repeated_build_once(spark, layers):
-    def upload(build_id: int, name: str, *results: dict):
+@pytest.fixture
+def upload(spark):
+    def report_file(build_id: int, name: str, *results: dict):
         row = {"file_path": f"{name}.sarif", "repo": "app", "build_id": build_id, "content": report(*results)}
         return frame(spark, "scan_reports", [row])
 
+    return report_file
+
+
+def test_a_merge_writes_only_changed_issues_and_completes_one_that_died(spark, layers, upload, monkeypatch):
+    def outage(*_: object) -> None:
+        raise OSError("storage is down")
+
+    register = IssueRegister.at(spark, layers.catalog, layers.golden)
+    long_fixed = [result("high", f"R{number}") for number in range(500)]
+    register.merge(upload(1, "a", *long_fixed).union(upload(2, "b", result("high", "R0"), result("high", "R1"))))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(issues, "_changed_issues", outage)
+        register.merge(upload(3, "c", result("high", "R0")))
+    folder = Path(layers.root, layers.golden, f"{issues.REGISTER_TABLE}.releases")
+    assert rows_written(folder, lambda: register.merge(upload(4, "d", result("high", "R0")))) == 2
+    assert tuples(register.read().where("is_open").select("rule_id", "build_count")) == [("R0", 4)]
+
+
+def test_the_register_closes_issues_and_counts_a_split_or_repeated_build_once(spark, layers, upload):
     register = IssueRegister.at(spark, layers.catalog, layers.golden)
     first = upload(1, "a", result("high"))
     for batch, expected in [

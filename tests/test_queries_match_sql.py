@@ -2,7 +2,18 @@
 
 import pytest
 
-from pitwall.queries import deliveries, findings, geography, layers, maintenance, quality, seasons, steps, streams
+from pitwall.queries import (
+    deliveries,
+    findings,
+    geography,
+    layers,
+    maintenance,
+    quality,
+    releases,
+    seasons,
+    steps,
+    streams,
+)
 from tests.comparison import assert_matches_sql
 from tests.running import FOREIGN_SETTINGS, side_by_side
 
@@ -19,6 +30,7 @@ STATEMENTS = {
     layers.workflow_daily_refresh: layers.SEASONS_BEFORE_AND_AFTER_SQL,
     findings.findings_over_threshold: findings.BLOCKING_FINDINGS_SQL,
     findings.findings_gate: findings.GATE_VERDICT_SQL,
+    findings.findings_gate_notices: findings.GATE_NOTICES_SQL,
     findings.findings_preview: findings.FIRST_BLOCKING_FINDINGS_SQL,
     findings.findings_unreadable_files: findings.UNREADABLE_FILES_SQL,
     findings.findings_gate_named_files: findings.VERDICT_PER_FILE_SQL,
@@ -32,6 +44,7 @@ STATEMENTS = {
     findings.findings_register: findings.ISSUE_REGISTER_SQL,
     deliveries.landed_race_lines: deliveries.NUMBERED_RACE_LINES_SQL,
     deliveries.infer_circuit_schema: deliveries.INFERRED_CIRCUIT_COLUMNS_SQL,
+    deliveries.discover_landed_tables: deliveries.DISCOVERED_COLUMNS_SQL,
     deliveries.csv_quarantine: deliveries.FAULTY_LINES_SQL,
     deliveries.csv_header_audit: deliveries.HEADER_AUDIT_SQL,
     deliveries.ingest_races_by_header: deliveries.RACES_BY_HEADER_SQL,
@@ -55,6 +68,8 @@ STATEMENTS = {
     maintenance.gold_incremental_refresh: maintenance.MONTHLY_GOLD_STATES_SQL,
     maintenance.gold_restatements: maintenance.RESTATED_SEASONS_SQL,
     maintenance.gold_season_backfill: maintenance.BACKFILLED_GOLD_SQL,
+    releases.compare_environments: releases.CHANGED_SILVER_ROWS_SQL,
+    releases.gold_publish: releases.GOLD_PER_RELEASE_STAGE_SQL,
     seasons.races_per_circuit: seasons.RACES_PER_CIRCUIT_SQL,
     seasons.season_highest_circuit: seasons.HIGHEST_CIRCUITS_SQL,
     seasons.country_season_cube: seasons.COUNTRY_SEASON_CUBE_SQL,
@@ -65,6 +80,7 @@ STATEMENTS = {
     seasons.season_turnover: seasons.SEASON_TURNOVER_SQL,
     geography.calendar_legs: geography.CALENDAR_LEGS_SQL,
     geography.circuit_identity_groups: geography.IDENTITY_GROUPS_SQL,
+    geography.venue_race_mart: geography.RACES_AND_VENUES_SQL,
     streams.stream_ingest_races: streams.RACES_WITH_FILE_SQL,
     streams.stream_silver: streams.STREAMED_SILVER_SQL,
     streams.stream_gold: streams.STREAMED_GOLD_SQL,
@@ -107,6 +123,15 @@ STATEMENTS = {
     steps.races_latest_first: steps.RACES_LATEST_FIRST_SQL,
 }
 
+# The queries that promise an order: their sort column, and whether it descends. Null is the least value.
+ORDERS = {
+    steps.races_by_id: ("race_id", False),
+    steps.races_latest_first: ("race_year", True),
+    steps.season_summary: ("race_year", True),
+    layers.load_gold: ("race_year", True),
+    layers.workflow_csv_to_gold: ("race_year", True),
+}
+
 # The jobs that a deployment runs every day are also tried on realistic tables.
 DAILY_JOBS = [
     layers.ingest_circuits,
@@ -135,6 +160,14 @@ def test_on_awkward_tables(awkward_results, awkward_dir, query):
     assert_matches_sql(awkward_results[query].result(), STATEMENTS[query], awkward_dir)
 
 
+@pytest.mark.parametrize("query", ORDERS)
+def test_rows_come_in_the_promised_order(sample_results, query):
+    column, descends = ORDERS[query]
+    values = sample_results[query].result()[column].to_pylist()
+    assert values == sorted(values, key=lambda value: (value is not None, value), reverse=descends)
+    assert len(set(values)) > 20
+
+
 @pytest.mark.parametrize("query", DAILY_JOBS)
 def test_on_sample_tables(sample_results, sample_dir, query):
     assert_matches_sql(sample_results[query].result(), STATEMENTS[query], sample_dir)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitwall.plans.compaction import compact
@@ -9,7 +10,7 @@ from pitwall.sources.snapshot import SCHEMAS
 from pitwall.streaming import gate, updates
 from pitwall.streaming import layers as layer_streams
 from pitwall.streaming.runs import StreamRun, watch_parquet
-from tests.comparison import bag, tuples
+from tests.comparison import bag, rows_written, tuples
 from tests.rows import day, frame, records, report, result, write_files
 
 
@@ -66,6 +67,15 @@ def test_each_landed_file_is_ingested_once(layers, table, run):
     assert table.partition_column() == "race_year"
 
 
+def test_no_line_of_a_landed_file_is_lost_in_silence(layers, table, run):
+    write_files(Path(layers.landing_folder), {"races/a.csv": "\n1,2001\n\t\n \n2,2001\n"})
+    layer_streams.ingest_races(layers.landing_folder, table, run).awaitTermination()
+    assert bag(table.refresh().read().select("race_id")) == bag([(1,), (None,), (2,)])
+    write_files(Path(layers.landing_folder), {"races/_b.csv": "header\n3,2001\n"})
+    with pytest.raises(ValueError, match="_b.csv"):
+        layer_streams.ingest_races(layers.landing_folder, table, run)
+
+
 def test_a_streamed_table_shows_only_committed_files_and_is_not_compacted(layers, table, run):
     for name in "ab":
         write_files(Path(layers.landing_folder), {f"races/{name}.csv": "header\n1,2001\n"})
@@ -104,12 +114,20 @@ def test_gold_counts_each_race_once(deliver, circuits, table, run):
 
 
 def test_a_withdrawal_outlasts_older_updates_but_not_newer_ones(deliver, table, run):
-    columns, states = "update_id race_id changed_at is_deleted", updates.race_states(table)
+    columns = "update_id race_id changed_at is_deleted"
     feed = deliver("race_updates", columns, (1, 1, day(5), True), (2, 2, day(5), True))
-    updates.track_races(feed, states, run).awaitTermination()
+    updates.track_races(feed, table, run).awaitTermination()
     deliver("race_updates", columns, (3, 1, day(-400), False), (4, 2, day(6), False), (5, None, day(6), False))
-    with_crash(lambda: updates.track_races(feed, states, run), run)
-    assert bag(states.read().select("race_id", "update_id", "is_deleted")) == bag([(1, 1, True), (2, 4, False)])
+    with_crash(lambda: updates.track_races(feed, table, run), run)
+    assert bag(table.read().select("race_id", "update_id", "is_deleted")) == bag([(1, 1, True), (2, 4, False)])
+
+
+def test_a_small_batch_onto_many_races_writes_only_its_own(deliver, layers, table, run):
+    feed = deliver("race_updates", "update_id race_id", *((no, no) for no in range(15_000)))
+    updates.track_races(feed, table, run).awaitTermination()
+    deliver("race_updates", "update_id race_id", *((20_000 + no, 300 * no) for no in range(40)))
+    assert rows_written(Path(layers.root), lambda: updates.track_races(feed, table, run).awaitTermination()) == 40
+    assert (table.read().count(), table.read().where("update_id >= 20000").count()) == (15_000, 40)
 
 
 def test_a_re_sent_update_counts_once_and_a_late_one_in_its_own_day(deliver, table, run):
@@ -134,35 +152,44 @@ def test_updates_pair_up_once_however_late_either_side_comes(deliver, table, run
     columns, week = "update_id circuit_id changed_at", 7 * 86_400
     races = deliver("race_updates", columns, (1, 7, day(0)), (2, 7, day(400)))
     changes = deliver("circuit_updates", columns, (10, 7, day(7)), (11, 7, day(0)), (12, 8, day(400)))
-    updates.find_stale_enrichments(races, changes, table, run, busy_circuits=[7]).awaitTermination()
+    updates.find_stale_enrichments(races, changes, table, run, slices=3).awaitTermination()
     deliver("race_updates", columns, (1, 7, day(0)), (3, 8, day(399)))
     deliver("circuit_updates", columns, (10, 7, day(7)), (13, 7, day(1)), (14, 7, day(7.001)))
-    with_crash(lambda: updates.find_stale_enrichments(races, changes, table, run, busy_circuits=[8]), run)
+    with_crash(lambda: updates.find_stale_enrichments(races, changes, table, run, slices=5), run)
     pairs = table.refresh().read().select("race_update_id", "circuit_update_id", "gap_seconds")
     assert bag(pairs) == bag([(1, 10, week), (1, 13, 86_400), (3, 12, 86_400)])
     with pytest.raises(ValueError, match="168 hours"):
         updates.find_stale_enrichments(races, changes, table, run, hours=24)
 
 
+def test_a_circuit_that_turns_busy_after_the_first_start_is_spread_over_tasks(deliver, layers, table, run):
+    columns = "update_id circuit_id changed_at"
+    races, changes = deliver("race_updates", columns, (0, 8, day(0))), deliver("circuit_updates", columns, (1, 7, day(1)))
+    updates.find_stale_enrichments(races, changes, table, run).awaitTermination()
+    deliver("race_updates", columns, *((no, 7, day(0)) for no in range(1, 2001)))
+    updates.find_stale_enrichments(races, changes, table, run).awaitTermination()
+    rows_per_task = [pq.read_metadata(file).num_rows for file in Path(layers.root).rglob("*.parquet")]
+    assert sum(rows_per_task) == 2000 and max(rows_per_task) < 850
+
+
 def test_a_verdict_adds_up_a_split_build_and_ignores_older_builds(deliver, table, run):
-    columns, verdicts, blocking = "file_path repo build_id content", gate.repo_verdicts(table), report(result("HIGH"))
+    columns, blocking = "file_path repo build_id content", report(result("HIGH"))
     # The cut-off report is made up for the test.
     uploads = deliver("scan_reports", columns, ("a.sarif", "app", 2, "{"))
-    gate.track_verdicts(uploads, verdicts, run).awaitTermination()
-    assert tuples(verdicts.read()) == [("app", 2, 1, 0, 0)]
+    gate.track_verdicts(uploads, table, run).awaitTermination()
+    assert tuples(table.read()) == [("app", 2, 1, 0, 0)]
     deliver("scan_reports", columns, ("b.sarif", "app", 2, blocking), ("c.sarif", "app", 1, blocking))
-    with_crash(lambda: gate.track_verdicts(uploads, verdicts, run), run)
-    assert tuples(verdicts.read()) == [("app", 2, 2, 1, 3)]
+    with_crash(lambda: gate.track_verdicts(uploads, table, run), run)
+    assert tuples(table.read()) == [("app", 2, 2, 1, 3)]
 
 
 def test_a_job_with_an_interval_keeps_running(deliver, table, run):
-    states = updates.race_states(table)
     feed = deliver("race_updates", "update_id race_id", (1, 1))
-    job = updates.track_races(feed, states, StreamRun(run.checkpoint, interval="100 milliseconds"))
+    job = updates.track_races(feed, table, StreamRun(run.checkpoint, interval="100 milliseconds"))
     try:
         job.processAllAvailable()
         deliver("race_updates", "update_id race_id", (2, 1))
         job.processAllAvailable()
     finally:
         job.stop()
-    assert tuples(states.read().select("race_id", "update_id")) == [(1, 2)]
+    assert tuples(table.read().select("race_id", "update_id")) == [(1, 2)]

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from pitwall.sources.tables import Table, quoted
-from tests.comparison import bag
+from pitwall.sources import releases
+from pitwall.sources.patches import PatchedTable
+from tests.comparison import bag, rows_written
 
 STORED = [(1, 2001), (2, 2001), (3, 2002), (4, 2003), (5, None), (None, 2003)]
 
@@ -56,32 +57,96 @@ def test_replacing_rows_empties_partitions_and_rewrites_only_what_changes(table,
     assert files_of(table, 2003) == untouched
 
 
-def test_a_rewrite_keeps_its_draft_only_if_it_fails(spark, layers, table, rows, monkeypatch):
-    def drafts() -> list[Path]:
-        return list(Path(layers.root, layers.bronze).glob("things.draft-*"))
+def failing(rows):
+    return rows.where("assert_true(id < 9, 'storage is down') IS NULL")
 
-    def outage(*_: object) -> None:
-        raise OSError("storage is down")
 
-    table.overwrite(rows((1, 2001), (2, 2002), (3, 2003)))
-    assert bag(table.rewrite(table.read().where("id > 1")).read()) == bag([(2, 2002), (3, 2003)]) and not drafts()
-    monkeypatch.setattr(Table, "overwrite", outage)
-    with pytest.raises(OSError):
-        table.rewrite(table.read().where("id > 2"))
-    assert [bag(spark.read.parquet(str(draft))) for draft in drafts()] == [bag([(3, 2003)])]
+def stored_rows(spark):
+    """Rows that are computed in tasks, so that a failure among them comes while others are being written."""
+    return spark.range(5, 10, numPartitions=5).selectExpr("id", "2009 AS year")
 
 
-def test_a_catalog_that_forgot_its_tables_finds_them_again(spark, layers, table):
-    for schema in layers.schemas:
-        # Pointing the namespace elsewhere first makes dropping it leave the files, as the end of a process does.
-        spark.sql(f"ALTER SCHEMA {quoted(schema)} SET LOCATION '{layers.root}/nowhere'")
-        spark.sql(f"DROP SCHEMA {quoted(schema)} CASCADE")
-    Path(layers.root, layers.bronze, "unfinished", "_temporary").mkdir(parents=True)
-    layers.prepare(spark)
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_a_failed_overwrite_leaves_the_old_rows_also_for_a_new_process(spark, table, restart, partition_by):
+    with pytest.raises(Exception, match="storage is down"):
+        table.overwrite(failing(stored_rows(spark)), partition_by)
+    assert bag(table.refresh().read()) == bag(STORED)
+    restart()
     assert bag(table.read()) == bag(STORED) and table.partition_column() == "year"
+
+
+def test_a_table_is_replaced_from_its_own_rows_with_one_write_and_open_readers_carry_on(layers, table):
+    opened = table.read()
+    assert rows_written(Path(layers.root), lambda: table.overwrite(opened.where("id < 3"), "year")) == 2
+    assert bag(table.read()) == bag(STORED[:2]) and bag(opened) == bag(STORED)
+
+
+def test_one_release_can_be_rolled_back_by_a_new_process_without_writing(layers, table, rows, restart):
+    table.overwrite(rows((9, 2002)))
+    restart()
+    assert rows_written(Path(layers.root), table.roll_back) == 0
+    restart()
+    assert bag(table.read()) == bag(STORED)
+    with pytest.raises(ValueError, match="no earlier release"):
+        table.roll_back()
+
+
+def test_a_managed_table_keeps_its_files_when_it_is_replaced_by_other_columns(spark, layers, rows):
+    table = layers.table(spark, layers.raw, "ordinary")
+    rows(*STORED).write.saveAsTable(table.identifier)
+    assert bag(table.overwrite(spark.range(1)).read()) == bag([(0,)])
+    assert bag(table.roll_back().read()) == bag(STORED)
+
+
+@pytest.mark.parametrize("options", [{"partitionBy": "year"}, {"format": "json"}])
+def test_a_foreign_table_that_could_not_be_rolled_back_to_is_not_replaced(spark, layers, rows, options):
+    table = layers.table(spark, layers.raw, "ordinary")
+    rows(*STORED).write.saveAsTable(table.identifier, **options)
+    with pytest.raises(ValueError, match="ordinary"):
+        table.overwrite(spark.range(1))
+    assert bag(table.read()) == bag(STORED)
+
+
+def test_only_superseded_releases_of_this_process_are_removed(table, rows, monkeypatch):
+    from_earlier_run = table.folder
+    monkeypatch.setattr(releases, "_own_paths", set())
+    for number in range(4):
+        table.overwrite(rows((number, 2001)))
+    assert table.releases.unused_folders() == [from_earlier_run]
+
+
+def test_a_new_process_finds_appended_and_empty_tables_but_no_unfinished_one(spark, layers, table, rows, restart):
+    appended = table.sibling("log").append(rows(*STORED), "year")
+    table.overwrite(rows(), "year")
+    for unfinished in ("unfinished/_temporary", "unfinished.releases/0a1b"):
+        Path(layers.root, layers.bronze, unfinished).mkdir(parents=True)
+    restart()
+    assert bag(appended.read()) == bag(STORED) and table.read().isEmpty()
+    assert appended.partition_column() == table.partition_column() == "year"
     assert not layers.table(spark, layers.bronze, "unfinished").exists()
 
 
+def test_patches_show_under_the_tables_name_until_they_are_folded_in(spark, layers, table, rows, restart):
+    patched = PatchedTable(table, [["id"], ["year"]], fold_every=3)
+    assert rows_written(Path(layers.root), lambda: patched.upsert(rows((1, 2003), (6, 2001)))) == 2
+    patched.replace([rows((6, 0), (None, 0)).select("id"), rows((0, 2003)).select("year")], rows((7, 2003), (7, 2003)))
+    expected = [(2, 2001), (3, 2002), (5, None), (7, 2003), (7, 2003)]
+    with pytest.raises(Exception, match="storage is down"):
+        patched.upsert(failing(stored_rows(spark)))
+    restart()
+    assert bag(spark.table(table.identifier)) == bag(expected) and table.release().patches
+
+    patched.upsert(rows((8, 2001)))
+    assert bag(table.read()) == bag([*expected, (8, 2001)]) and not table.release().patches
+    assert layers.all_tables(spark) == [table] and table.partition_column() == "year"
+
+
+def test_other_changes_first_fold_pending_patches_in(table, rows):
+    PatchedTable(table, [["id"]]).upsert(rows((1, 2002), (4, 2004)))
+    table.replace_partitions(rows((9, 2002)), "year")
+    assert bag(table.read()) == bag([(2, 2001), (9, 2002), (None, 2003), (4, 2004), (5, None)])
+
+
 def test_writing_an_attached_table_leaves_the_attached_files(spark, layers, rows, tmp_path):
     foreign = str(tmp_path / "foreign")
     rows(*STORED).write.parquet(foreign)

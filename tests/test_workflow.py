@@ -53,15 +53,18 @@ def test_a_task_whose_process_died_is_run_again(journal):
     assert journal.state("first") == TaskState("succeeded", 2)
 
 
-def test_a_run_waits_for_a_missing_delivery_without_redoing_the_other(spark, layers):
+def test_a_run_waits_for_a_missing_delivery_and_resumes_under_its_first_time(spark, layers):
     landing = Path(layers.landing_folder)
     write_files(landing, {"circuits.csv": "header\n7,monza,Monza,Monza,Italy,45.6,9.3,162\n"})
     with pytest.raises(WorkflowFailed, match="ingest_races"):
-        run_workflow(spark, layers, run_time=day(0), run_id="monday", retries=0)
+        run_workflow(spark, layers, run_time=day(-4000), run_id="monday", retries=0)
     assert not layers.silver_table(spark).exists()
 
     write_files(landing, {"races.csv": "header\n1,2009,1,7\n"})
     gold = run_workflow(spark, layers, run_time=day(1), run_id="monday")
     assert tuples(gold.read()) == [(2009, 1, 162, 162, "Italy", "Local", "Lejos del ecuador")]
-    assert tuples(layers.circuits_table(spark).read().select("ingestion_date")) == [(day(0),)]
+    assert tuples(layers.circuits_table(spark).read().select("ingestion_date")) == [(day(-4000),)]
+    assert Journal.of_run(spark, layers, "monday").state("ingest_circuits").attempts == 1
+    stamp_and_age = layers.silver_table(spark).read().select("ingestion_date", "years_diferences")
+    assert tuples(stamp_and_age) == [(day(-4000), 2015 - 2009)]
     assert (layers.races_table(spark).partition_column(), gold.partition_column()) == ("race_year", None)
