@@ -39,8 +39,8 @@ class MergeTable:
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that the `symbols` of non-empty words merge into, and the words' new bounds."""
         tokens = np.full(len(symbols), -1, np.int32)
-        symbols, places, words = symbols.copy(), np.arange(len(symbols), dtype=np.int32), owners(bounds).astype(np.int32)
-        ranks = np.full(len(symbols), _NO_MERGE, np.int32)
+        places, words = np.arange(len(symbols), dtype=np.int32), owners(bounds).astype(np.int32)
+        symbols, ranks = symbols.copy(), np.full(len(symbols), _NO_MERGE, np.int32)
         new_pairs = places[:-1]
         while len(symbols):
             new_pairs = new_pairs[words[new_pairs] == words[new_pairs + 1]]

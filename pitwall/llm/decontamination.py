@@ -142,7 +142,7 @@ def _known_tokens(texts: pa.Array, wanted: BloomFilter, widths: list[int]) -> pa
 
 
 def _scan(texts: pa.Array, wanted: BloomFilter, widths: list[int], window_words: int) -> pa.StructArray:
-    """Each text's word count, and its sightings of `wanted` tokens with all words that a window around them can hold."""
+    """Each text's word count, and its sightings of `wanted` tokens with all words that a window there can hold."""
     words = Words.of(texts, AT_PUNCTUATION)
     tokens, firsts = _sightings(words, wanted, widths)
     text = np.searchsorted(words.bounds, firsts, "right") - 1

@@ -78,7 +78,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
 
 
 def _examples(docs: DataFrame, labels: DataFrame, names: list[str], sample_size: int) -> DataFrame:
-    """(doc_id, surface, words, label_0, ...) of the sample. Of texts with one least shingle, mostly copies, one stays."""
+    """(doc_id, surface, words, label_0, ...) of the sample. Copies, known by their least shingle, count once."""
     targets = [f"label_{place}" for place in range(len(names))]
     known = labels.select("doc_id", *(labels[name].cast("double") for name in names)).toDF("doc_id", *targets)
     known = known.dropna(subset="doc_id").dropna("all", subset=targets)
@@ -103,7 +103,7 @@ def _telling_words(examples: DataFrame, targets: list[str]) -> np.ndarray:
     tallies = [F.struct(F.count(one).alias("known"), F.sum(one).alias("ones")).alias(one) for one in targets]
     overall = examples.agg(*tallies).first()
     by_word = examples.select(F.explode("words").alias("word"), *targets).groupBy("word")
-    by_word = store(by_word.agg(F.count("*").alias("documents"), *tallies).where(F.col("documents") >= _LEAST_DOCUMENTS))
+    by_word = store(by_word.agg(F.count("*").alias("holders"), *tallies).where(F.col("holders") >= _LEAST_DOCUMENTS))
     words = set()
     for target in targets:
         if size := overall[target]["known"]:

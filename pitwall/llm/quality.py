@@ -58,9 +58,10 @@ def _scores(docs: DataFrame, classifier: DocumentClassifier, host: Column, path:
     columns, is_kept = [], F.col("n_words") > 0
     for place, label, base_rate in zip(places, classifier.labels, classifier.base_rates):
         log_odds = F.col("log_odds")[place]
-        prior = _site_prior(place, _chance(log_odds), *_hyperparameters(moments[place]))
+        by_text = _chance(log_odds)
+        prior = _site_prior(place, by_text, *_hyperparameters(moments[place]))
         posterior = _chance(log_odds - _log_odds(F.lit(base_rate)) + _log_odds(prior))
-        columns += [_chance(log_odds).alias(f"{label}_by_text"), prior.alias(f"{label}_by_site"), posterior.alias(label)]
+        columns += [by_text.alias(f"{label}_by_text"), prior.alias(f"{label}_by_site"), posterior.alias(label)]
         is_kept &= posterior >= threshold
     rows = join_skewed(judged, sites.drop("host"), "path", "left")
     return rows.select(*ROW_KEY, "doc_id", "n_words", *columns, is_kept.alias("kept"))

@@ -41,7 +41,7 @@ def odd_documents(first_id: int = 10_000) -> list[Document]:
     """Null, empty, blank and very long texts, a repeated row, a repeated id, missing ids and extreme ones."""
     chance = random.Random(7)
     repeated = prose(chance, 70)
-    texts = [None, None, "", " \t\r\n", "one", "ONE", "\x00", "😀   ﻿中文", prose(chance, 40_000), "z" * 70_000]
+    texts = [None, None, "", " \t\r\n", "one", "ONE", "\x00", "😀 \u00a0 \ufeff中文", prose(chance, 40_000), "z" * 70_000]
     return [
         *enumerate(texts, first_id),
         *[(first_id + 100, repeated)] * 3,

@@ -12,8 +12,9 @@ from pitwall.llm import bpe, queries
 from tests.comparison import bag, physical_plan, tuples
 from tests.llm.corpora import documents, odd_documents, sample_documents
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "'s", "'LL", "aaaaa", "ΟΔΟΣ", "İ", "é", "12"]
-FRAGMENTS += [" ", "  ", "\n", "\x1c", "\x85", " ", "​", "...", "😀", "中文", "ǅ", "ſ", "̣᷻", "</w>"]
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "</w>", "'s", "'LL", "aaaaa", "12", "..."]
+FRAGMENTS += [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u200b"]
+FRAGMENTS += ["ΟΔΟΣ", "İ", "ǅ", "ſ", "😀", "中文", "e\u0301", "\u1dfb\u0323"]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_BPE_FILE, "byte_bpe_50k.json"])
@@ -30,7 +31,8 @@ def by_library(library, texts):
 def assert_equals_library(tokenizers, texts):
     ours, library = tokenizers
     found = [tuple(row.values()) for row in ours.round_trip(pa.array(texts, pa.string())).to_pylist()]
-    assert [text for text, one, other in zip(texts, found, by_library(library, texts), strict=True) if one != other] == []
+    compared = zip(texts, found, by_library(library, texts), strict=True)
+    assert [text for text, one, other in compared if one != other] == []
 
 
 @settings(deadline=None, database=None)
@@ -41,7 +43,7 @@ def test_awkward_texts_are_encoded_and_decoded_as_by_the_library(tokenizers, tex
 
 def test_every_character_of_the_first_two_planes_is_treated_as_by_the_library(tokenizers):
     symbols = (chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000)
-    assert_equals_library(tokenizers, [f"a{symbol}̣ 1{symbol}!{symbol}" for symbol in symbols])
+    assert_equals_library(tokenizers, [f"a{symbol}\u0323 1{symbol}!{symbol}" for symbol in symbols])
 
 
 def test_any_ids_are_decoded_as_by_the_library(tokenizers):
@@ -54,7 +56,8 @@ def test_any_ids_are_decoded_as_by_the_library(tokenizers):
 
 def test_a_merge_whose_result_outranks_it_is_applied_one_pair_at_a_time():
     a, b, ab, aba = range(4)
-    tokens, bounds = bpe.MergeTable([(ab, a, aba), (a, b, ab)]).apply(np.array([a, b, a, b, a], np.int32), np.array([0, 4, 5]))
+    merges = bpe.MergeTable([(ab, a, aba), (a, b, ab)])
+    tokens, bounds = merges.apply(np.array([a, b, a, b, a], np.int32), np.array([0, 4, 5]))
     assert (tokens.tolist(), bounds.tolist()) == ([aba, b, a], [0, 2, 3])
 
 

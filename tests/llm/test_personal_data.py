@@ -28,8 +28,8 @@ RULES = {
 
 def test_shaped_data_in_jumbled_and_odd_rows_equals_plain_regular_expressions(spark):
     chance = random.Random(1)
-    parts = ["1", "25", "256", "0007", "4111", "5550123", ".1", ".1.2", ".", "-", " ", "(", ")", "+", "+1", "@", "a", "b.c"]
-    parts += ["%", "_", "😀", "٣", "\n"]
+    parts = ["1", "25", "256", "0007", "4111", "5550123", ".1", ".1.2", ".", "-", " ", "(", ")", "+", "+1"]
+    parts += ["@", "a", "b.c", "%", "_", "😀", "٣", "\n"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(80))) for _ in range(6000)]
     rows = [*enumerate([*texts, "7 " * 50_000, "a@" * 20_000, "+1" * 20_000]), *odd_documents()]
     found = found_spans(with_personal_data(documents(spark, rows)), "personal_data", SHAPED_KINDS)

@@ -86,7 +86,7 @@ def test_generated_tokens_are_found_and_written_ones_are_not(spark):
 def test_discoveries_follow_the_weighted_step_up_procedure(spark):
     chance = random.Random(4)
     families = [[generated(chance, "base62", chance.randint(12, 24)) for _ in range(6)] + WRITTEN for _ in range(60)]
-    rows = spark.createDataFrame([([(value,) for value in one],) for one in families], "family array<struct<value: string>>")
+    rows = spark.createDataFrame([(list(zip(one)),) for one in families], "family array<struct<value: string>>")
     p_values = F.transform("family.value", randomness.written_p_value)
     found = tuples(rows.select(p_values, randomness.discoveries(F.col("family"), 0.01)["value"]))
     for family, (p, discovered) in zip(families, found):
@@ -99,7 +99,7 @@ def test_discoveries_follow_the_weighted_step_up_procedure(spark):
 
 def test_masking_replaces_overlapping_secrets_once_and_nothing_else(spark):
     masked = {
-        f"﻿😀 token = {'ab12' * 10}﻿ and AKIA{'Q' * 16}": "﻿😀 [SECRET]﻿ and [SECRET]",
+        f"\ufeff😀 token = {'ab12' * 10}\ufeff and AKIA{'Q' * 16}": "\ufeff😀 [SECRET]\ufeff and [SECRET]",
         "password=hunter2hunter2 é": "[SECRET] é",
         "password=short": "password=short",
         "": "",

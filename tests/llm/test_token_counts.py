@@ -1,5 +1,3 @@
-import math
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,7 +11,7 @@ from pitwall.llm.token_counts import ForwardTrie, UnigramModel, with_token_count
 from tests.comparison import bag, tuples
 from tests.llm.corpora import documents, odd_documents, sample_documents
 
-SMALL_MODEL = {"a": -2.0, "b": -2.0, "ab": -4.0, "ba": -3.0, "aab": -7.0, "bbb": -1.5, " a": -1.0, "é": -3.0, "éa": -1.0}
+SMALL_MODEL = {"a": -2, "b": -2, "ab": -4, "ba": -3, "aab": -7, "bbb": -1.5, " a": -1, "é": -3, "éa": -1}
 
 
 def every_segmentation(text):
@@ -54,7 +52,8 @@ def test_a_shared_prefix_is_scored_once():
 
 def test_odd_rows_equal_segmenting_each_text_whole(spark, model):
     rows = odd_documents()
-    assert bag(with_token_counts(documents(spark, rows), model).select("doc_id", "n_tokens")) == bag(by_library(model, rows))
+    counts = with_token_counts(documents(spark, rows), model).select("doc_id", "n_tokens")
+    assert bag(counts) == bag(by_library(model, rows))
     assert with_token_counts(documents(spark, []), model).isEmpty()
 
 
@@ -62,5 +61,6 @@ def test_the_query_equals_segmenting_each_text_whole_and_is_close_to_the_files_o
     rows = sample_documents(sample_dir)
     counts = tuples(queries.unigram_token_counts(spark, sample_dir).select("doc_id", "n_tokens"))
     assert bag(counts) == bag(by_library(model, rows))
-    merged = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_FILE)).encode(list(dict(rows).values()))
+    library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_FILE))
+    merged = library.encode([text for _, text in rows])
     assert sum(dict(counts).values()) == pytest.approx(sum(map(len, merged)), rel=0.04)
