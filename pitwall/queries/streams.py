@@ -41,7 +41,7 @@ def stream_silver(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     silver, run = new_layers(spark).silver_table(spark), _new_run(spark)
     races, circuits = races_and_circuits(spark, data_dir)
     for feed in _deliveries(races.select(*RACE_COLUMNS), batches):
-        layers.enrich_races(feed, circuits, silver, run, RULES, typical_races=races).awaitTermination()
+        layers.enrich_races(feed, circuits, silver, run, RULES).awaitTermination()
     return silver.refresh().read()
 
 

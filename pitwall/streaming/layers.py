@@ -34,9 +34,11 @@ def enrich_races(
 ) -> StreamingQuery:
     """Append the silver rows of the stream `races` to `silver`.
 
-    The circuits that are busy in `typical_races` are salted in the join. The job holds no state, so Spark also
-    plans each batch adaptively and splits the share of any other circuit that turns out large.
+    The circuits that are busy in `typical_races`, by default in `silver` so far, are salted in the join. The job holds
+    no state, so Spark also plans each batch adaptively and splits the share of any other circuit that turns out large.
     """
+    if typical_races is None and silver.exists():
+        typical_races = silver.refresh().read()
     return run.append_to(silver, enrich(races, circuits, rules, keyed_like=typical_races))
 
 

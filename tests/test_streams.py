@@ -105,6 +105,16 @@ def test_a_circuit_known_to_be_busy_is_salted_in_the_stream(spark, deliver, circ
     assert bag(table.refresh().read().select("altitude")) == {(162,): 20, (5,): 1}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_circuit_that_has_been_busy_is_salted_from_the_next_start(deliver, circuits, table, run, capsys):
+    for count in (5000, 20):
+        races = deliver("races", "race_year circuit_id", *[(2001, 7)] * count)
+        job = layer_streams.enrich_races(races, circuits, table, run)
+        job.awaitTermination()
+    job.explain()
+    assert "_salt" in capsys.readouterr().out and table.refresh().read().count() == 5020
+
+
 def test_gold_counts_each_race_once(deliver, circuits, table, run):
     races = deliver("races", "race_year circuit_id", (2001, 7), (2002, 7))
     layer_streams.maintain_gold(races, circuits, table, run).awaitTermination()
@@ -164,7 +174,8 @@ def test_updates_pair_up_once_however_late_either_side_comes(deliver, table, run
 
 def test_a_circuit_that_turns_busy_after_the_first_start_is_spread_over_tasks(deliver, layers, table, run):
     columns = "update_id circuit_id changed_at"
-    races, changes = deliver("race_updates", columns, (0, 8, day(0))), deliver("circuit_updates", columns, (1, 7, day(1)))
+    races = deliver("race_updates", columns, (0, 8, day(0)))
+    changes = deliver("circuit_updates", columns, (1, 7, day(1)))
     updates.find_stale_enrichments(races, changes, table, run).awaitTermination()
     deliver("race_updates", columns, *((no, 7, day(0)) for no in range(1, 2001)))
     updates.find_stale_enrichments(races, changes, table, run).awaitTermination()
