@@ -124,7 +124,8 @@ class IssueRegister:
         partitions = (name.partition("=")[2] for name in storage.list_names(batch.sparkSession, self.sightings.folder))
         merge_no = 1 + max(map(int, filter(None, partitions)), default=0)
         known = _from_oldest_build(self.sightings.read(), batch) if self.sightings.exists() else batch.limit(0)
-        known = known.groupBy(*_SIGHTING_KEY).agg(F.max("severity_rank").alias("rank"), F.min("first_seen").alias("seen"))
+        extremes = F.max("severity_rank").alias("rank"), F.min("first_seen").alias("seen")
+        known = known.groupBy(*_SIGHTING_KEY).agg(*extremes)
         compared = batch.join(known, list(_SIGHTING_KEY), "left").withColumn("is_first", F.isnull("rank"))
         news = compared.where("is_first OR severity_rank > rank OR first_seen < seen").drop("rank", "seen")
         return merge_no, self.sightings.append(news.withColumn("merge_no", F.lit(merge_no)), "merge_no").read()

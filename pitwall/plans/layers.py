@@ -52,8 +52,12 @@ class Layers:
         return Table(spark, self.catalog, schema, name)
 
     def all_tables(self, spark: SparkSession) -> list[Table]:
-        listed = {schema: spark.catalog.listTables(quoted(self.catalog, schema)) for schema in self.schemas}
-        return [self.table(spark, schema, one.name) for schema in listed for one in listed[schema] if not one.isTemporary]
+        return [
+            self.table(spark, schema, listed.name)
+            for schema in self.schemas
+            for listed in spark.catalog.listTables(quoted(self.catalog, schema))
+            if not listed.isTemporary
+        ]
 
     def circuits_table(self, spark: SparkSession) -> Table:
         return self.table(spark, self.bronze, CIRCUITS_TABLE)

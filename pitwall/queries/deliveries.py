@@ -48,7 +48,7 @@ FROM header LEFT JOIN filled ON place = column_no GROUP BY column_no, column_nam
 
 
 def discover_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a typed table of each dataset in the landing folder, knowing nothing but its path, and list their columns."""
+    """Make a typed table of each dataset in the landing folder, knowing only its path, and list their columns."""
     layers = new_layers(spark)
     return inference.discover_tables(spark, land_delivery(spark, data_dir), layers.catalog, layers.exploratory)
 

@@ -47,13 +47,14 @@ def at_scope_end(release: Callable[[], object]) -> None:
         scope[1].callback(release)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute `rows` once and continue from the stored copy.
 
     The copy is Parquet, so later steps read only the columns they need and are planned with its true size.
+    A `lasting` one outlives the `temporary_stages` block that it is made in.
     """
     spark, folder = rows.sparkSession, _stage_folder.get()
-    path = _new_path(folder, "stage") if folder else scratch_path(spark, "stage")
+    path = _new_path(folder, "stage") if folder and not lasting else scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,7 +69,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Free what is staged within a block when it ends. For work whose result goes to a table."""
+    """Free what is staged within a block when it ends. For work whose result goes to a table or a lasting stage."""
     with temporary_folder(spark, _process_folder(spark, shared_folder(spark)), "stages") as folder:
         token = _stage_folder.set(folder)
         try:

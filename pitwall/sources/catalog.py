@@ -47,7 +47,7 @@ def registered_release(spark: SparkSession, identifier: str, description: dict)
     if "location" not in description:
         return None
     if description["type"] == "MANAGED" and "partition_provider" in description:
-        raise ValueError(f"Replacing {identifier} would make Spark delete its partitions; register it as external first")
+        raise ValueError(f"Replacing {identifier} would make Spark delete its partitions; make it external first")
     if description.get("provider", "").lower() != "parquet":
         raise ValueError(f"{identifier} is no Parquet table, so a new release of it could not be rolled back")
     with session_settings(spark, listing_settings(spark)):

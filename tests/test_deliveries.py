@@ -24,9 +24,12 @@ def test_one_pass_over_each_delivery_fills_the_valid_tables_and_the_quarantine(s
     assert seen.value == 6
     restart()
     assert bag(faulty.read()) == bag(
-        [("races", "a.csv", 3, "2,soon,,,,,,", "bad_value", "year"), ("circuits", "a.csv", 2, "7", "too_few_cells", None)]
+        [
+            ("races", "a.csv", 3, "2,soon,,,,,,", "bad_value", "year"),
+            ("circuits", "a.csv", 2, "7", "too_few_cells", None),
+        ]
     )
-    valid_races, valid_circuits = (layers.table(spark, layers.raw, f"valid_{layout.dataset}").read() for layout in files)
+    valid_races, valid_circuits = (layers.table(spark, layers.raw, f"valid_{one.dataset}").read() for one in files)
     assert tuples(valid_races) == [("a.csv", 2, 1, 2001, 1, 7, "GP", date(2001, 5, 27), None, None)]
     assert valid_circuits.isEmpty() and valid_circuits.columns[2:] == [field.name for field in CIRCUITS_CSV.fields]
 
@@ -34,12 +37,13 @@ def test_one_pass_over_each_delivery_fills_the_valid_tables_and_the_quarantine(s
 def test_names_and_types_are_inferred_from_a_path_alone(spark, tmp_path):
     files = {"a.csv": 'id,"big",ratio,note,none\n1,2,3,4,\n', "b/c.csv": "other,names\n5,3000000000,NaN,\\N\n"}
     rows = inference.read_inferred(spark, write_files(tmp_path, files))
-    assert rows.dtypes == [("id", "int"), ("big", "bigint"), ("ratio", "double"), ("note", "string"), ("none", "string")]
+    assert rows.schema.simpleString() == "struct<id:int,big:bigint,ratio:double,note:string,none:string>"
     assert bag(rows) == bag([(1, 2, 3.0, "4", None), (5, 3_000_000_000, "NaN", r"\N", None)])
 
 
 def test_each_landed_dataset_becomes_a_table_with_the_columns_of_all_its_headers(spark, layers):
-    files = {"Pit stops/a.csv": "Lap,Day,t.s,lap\n1,2001-05-27,2,x\n", "Pit stops/b/c.csv": "t.s,lap\n2001-05-27,2,extra\n"}
+    files = {"Pit stops/a.csv": "Lap,Day,t.s,lap\n1,2001-05-27,2,x\n"}
+    files |= {"Pit stops/b/c.csv": "t.s,lap\n2001-05-27,2,extra\n"}
     write_files(Path(layers.landing_folder), files | {"teams.csv": "name\n", "notes.txt": "none", "bare/a.csv": ""})
     assert bag(inference.discover_tables(spark, layers.landing_folder, layers.catalog, layers.exploratory)) == bag(
         [

@@ -40,8 +40,8 @@ def test_reading_binds_by_position_and_tolerates_any_line(spark, tmp_path):
 def test_exactly_line_1_of_each_file_is_skipped_however_files_are_split_or_packed(spark, tmp_path):
     files = {"long.csv": "\n".join(map(str, range(3000))), "blank.csv": "\n3000\n\t\n", "empty.csv": ""}
     files |= {f"short {number}.csv": f"{number}\n{number}" for number in range(3001, 3020)}
-    settings = {"files.maxPartitionBytes": "2k", "files.openCostInBytes": "1", "execution.arrow.maxRecordsPerBatch": "3"}
-    with session_settings(spark, {f"spark.sql.{name}": value for name, value in settings.items()}):
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         ids = read_csv(spark, write_files(tmp_path, files), RACES_CSV).select("raceId")
         assert bag(ids) == bag([(None,), *((number,) for number in range(1, 3020))])
         assert "Exchange" not in physical_plan(ids) and physical_plan(ids).count("from_csv(") == 1

@@ -129,7 +129,8 @@ def test_circuit_coverage(races, circuits):
 
 
 def test_circuit_value_checks(spark):
-    rows = [(1, "Pole", 90.0, -180.0, 0), (2, " ", 0.0, 0.0, None), (3, "A", math.nan, 181.0, 1), (4, "B", -91.0, 0.0, 1)]
+    rows = [(1, "Pole", 90.0, -180.0, 0), (2, " ", 0.0, 0.0, None)]
+    rows += [(3, "A", math.nan, 181.0, 1), (4, "B", -91.0, 0.0, 1)]
     circuits = frame(spark, "circuits", records("circuit_id location latitude longitude altitude", *rows))
     assert_rows(
         quality.circuit_value_checks(circuits).drop("circuit_ref"),
@@ -147,7 +148,8 @@ def test_venue_date_clashes(spark):
 
 
 def test_calendar_gaps(spark):
-    rows = [(1, 1, "whole/1"), (1, 1, "whole/1"), (2, 1, "gap/1"), (3, 4, "gap/4"), (4, 1, "twice/1"), (5, 1, "twice/1")]
+    rows = [(1, 1, "whole/1"), (1, 1, "whole/1"), (2, 1, "gap/1"), (3, 4, "gap/4")]
+    rows += [(4, 1, "twice/1"), (5, 1, "twice/1")]
     races = frame(spark, "races", records("race_id round url", *rows))
     assert_rows(quality.calendar_gaps(races), ("gap", 4, 2, 0), ("twice", 1, 0, 1))
 
@@ -184,7 +186,8 @@ def test_circuit_versions(changing_circuit):
 
 
 def test_circuit_as_of_update(spark, changing_circuit):
-    rows = [(1, 7, day(1), False), (2, 7, day(2), False), (3, 7, day(9), False), (4, 8, day(9), False), (5, 7, day(9), True)]
+    rows = [(1, 7, day(1), False), (2, 7, day(2), False), (3, 7, day(9), False)]
+    rows += [(4, 8, day(9), False), (5, 7, day(9), True)]
     updates = frame(spark, "race_updates", records("update_id circuit_id changed_at is_deleted", *rows, rows[0]))
     assert_rows(
         history.circuit_as_of_update(updates, *changing_circuit).drop("race_id", "circuit_id", "country"),
@@ -208,8 +211,9 @@ def test_calendar_legs(spark):
 
 def test_venue_mart(spark, layers):
     chain = [(2, "a", "", "Old", 10, day(0)), (5, "a", "u", "New", None, day(1)), (9, "", "u", None, None, day(2))]
-    circuits = records("circuit_id circuit_ref url name altitude ingestion_date", *chain, (7, "", "", "Idle", 1, day(0)))
-    races = records("race_id circuit_id ingestion_date", (1, 7, day(0)), (1, 9, day(1)), (2, 99, day(0)), (None, 7, day(0)))
+    idle, moved = (7, "", "", "Idle", 1, day(0)), [(1, 7, day(0)), (1, 9, day(1))]
+    circuits = records("circuit_id circuit_ref url name altitude ingestion_date", *chain, idle)
+    races = records("race_id circuit_id ingestion_date", *moved, (2, 99, day(0)), (None, 7, day(0)))
     mart = VenueMart.at(spark, layers.catalog, layers.golden)
     rows = mart.rebuild(frame(spark, "races", races), frame(spark, "circuits", circuits)).read()
     assert_rows(
