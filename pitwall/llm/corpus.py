@@ -46,14 +46,14 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """`docs` without the rows whose `ROW_KEY` is in `unwanted`."""
-    keys = store(unwanted.select(*ROW_KEY).distinct())
+    keys = store(unwanted.select(*ROW_KEY).distinct(), lasting=True)
     return docs.join(keys, [part == keys[name] for name, part in zip(ROW_KEY, _key_parts(docs))], "left_anti")
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into the shared checkpoint folder, and free the shuffle files that this took."""
+def store(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """`stage` the rows in the shared checkpoint folder, and free the shuffle files that computing them took."""
     with session_settings(rows.sparkSession, _STORE_SETTINGS):
-        return stage(rows)
+        return stage(rows, lasting)
 
 
 def _key_parts(docs: DataFrame) -> tuple[Column, Column]:

@@ -25,6 +25,7 @@ from pitwall.llm.corpus import ROW_KEY, keyed_texts, store, whole_text, without_
 from pitwall.llm.expressions import let
 from pitwall.llm.words import AT_PUNCTUATION, Words
 from pitwall.operators.joins import join_skewed
+from pitwall.scratch import temporary_stages
 
 _SHINGLE_WORDS = 5
 _SCAN = "struct<n_words: bigint, sightings: array<struct<token: bigint, position: bigint, context: binary>>>"
@@ -50,14 +51,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     read whole. An item without an id hits words but isn't listed. Repeated items count once. Rows with repeated or
     missing ids each get their own text's result. Other columns are ignored. Without items nothing is contaminated.
     """
-    return _contamination(docs, benchmark, rule).drop(*ROW_KEY)
+    with temporary_stages(docs.sparkSession):
+        return store(_contamination(docs, benchmark, rule).drop(*ROW_KEY), lasting=True)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The whole rows of `docs` in which `contamination` finds too little."""
-    return without_rows(docs, _contamination(docs, benchmark, rule).where("contaminated"))
+    with temporary_stages(docs.sparkSession):
+        return without_rows(docs, _contamination(docs, benchmark, rule).where("contaminated"))
 
 
 def _contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.arrays import distinct_per_row, flat_bytes, lists, owners, row_sums, run_starts, sliced_udf, structs
 from pitwall.llm.corpus import store, whole_text
 from pitwall.llm.words import AT_PUNCTUATION, Words
+from pitwall.scratch import temporary_stages
 
 # The most labelled documents that a model is fitted on. Only their features reach the driver.
 SAMPLE_SIZE = 10_000
@@ -62,11 +63,13 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
     A label is 0, 1 or null for unknown. Labels that repeat an id are averaged.
     """
     names = labels.drop("doc_id").columns
-    examples = store(_examples(docs, labels, names, sample_size))
     targets = [f"label_{place}" for place in range(len(names))]
-    vocabulary = _telling_words(examples, targets)
-    known = F.array_intersect("words", F.lit(vocabulary.tolist()).cast("array<bigint>")).alias("words")
-    table = examples.select("doc_id", "surface", known, *targets).toArrow().sort_by("doc_id")
+    labels = labels.select("doc_id", *(labels[name].cast("double") for name in names)).toDF("doc_id", *targets)
+    with temporary_stages(docs.sparkSession):
+        examples = store(_examples(docs, labels, targets, sample_size))
+        vocabulary = _telling_words(examples, targets)
+        known = F.array_intersect("words", F.lit(vocabulary.tolist()).cast("array<bigint>")).alias("words")
+        table = examples.select("doc_id", "surface", known, *targets).toArrow().sort_by("doc_id")
     features = _features(table["surface"].combine_chunks(), table["words"].combine_chunks(), vocabulary)
     weights, base_rates = [], []
     for target in targets:
@@ -77,11 +80,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
     return DocumentClassifier(names, vocabulary, np.column_stack(weights), base_rates)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, names: list[str], sample_size: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, targets: list[str], sample_size: int) -> DataFrame:
     """(doc_id, surface, words, label_0, ...) of the sample. Copies, known by their least shingle, count once."""
-    targets = [f"label_{place}" for place in range(len(names))]
-    known = labels.select("doc_id", *(labels[name].cast("double") for name in names)).toDF("doc_id", *targets)
-    known = known.dropna(subset="doc_id").dropna("all", subset=targets)
+    known = labels.dropna(subset="doc_id").dropna("all", subset=targets)
     sample = known.orderBy(F.xxhash64("doc_id"), *targets).limit(sample_size)
     labelled = docs.select("doc_id", whole_text(docs).alias("text")).join(F.broadcast(sample), "doc_id")
     labelled = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), *(F.avg(one).alias(one) for one in targets))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.corpus import ROW_KEY, keyed_texts, store, without_rows
 from pitwall.llm.document_classifier import DocumentClassifier
 from pitwall.operators.joins import join_skewed
+from pitwall.scratch import temporary_stages
 
 # No site is taken to be surer than this, so that a clear text can always outweigh its neighbours.
 _LEAST_PRIOR = 0.02
@@ -37,14 +38,16 @@ def quality_scores(
     null host or path is a site like any other. Rows with repeated or missing ids each count and get their own result.
     A label without examples rejects nothing. Other columns are ignored, and an empty table gives no rows.
     """
-    return _scores(docs, classifier, host, path, threshold).drop(*ROW_KEY)
+    with temporary_stages(docs.sparkSession):
+        return store(_scores(docs, classifier, host, path, threshold).drop(*ROW_KEY), lasting=True)
 
 
 def drop_rejected(
     docs: DataFrame, classifier: DocumentClassifier, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
     """The whole rows of `docs` that `quality_scores` keeps. Rows of one id and text go if any of them does."""
-    return without_rows(docs, _scores(docs, classifier, host, path, threshold).where(~F.col("kept")))
+    with temporary_stages(docs.sparkSession):
+        return without_rows(docs, _scores(docs, classifier, host, path, threshold).where(~F.col("kept")))
 
 
 def _scores(docs: DataFrame, classifier: DocumentClassifier, host: Column, path: Column, threshold: float) -> DataFrame:

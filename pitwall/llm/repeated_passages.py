@@ -27,6 +27,7 @@ from pitwall.llm.corpus import ROW_KEY, keyed_texts, store
 from pitwall.llm.expressions import let
 from pitwall.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
 from pitwall.operators.joins import join_skewed
+from pitwall.scratch import temporary_stages
 from pitwall.session import task_count
 
 WINDOW_BYTES = 200
@@ -57,13 +58,8 @@ def remove_repeated_passages(
     if window_bytes < 8 or not 0 < shard_bytes <= MAX_SHARD_BYTES - _CHUNK_WINDOWS - window_bytes:
         raise ValueError(f"A window needs 8 bytes, and a shard with a segment must fit {MAX_SHARD_BYTES} bytes")
     contents = keyed_texts(docs).select(*ROW_KEY, "doc_id", F.col("text").cast("binary").alias("content"))
-    suspects = store(_cut_out(contents, store(_segments_with_repeated_anchors(contents, window_bytes))))
-    repeats = store(_repeated_windows(suspects, window_bytes, shard_bytes))
-
-    start = F.col("start") + F.col("first")
-    found = join_skewed(suspects.select(*ROW_KEY, "start", "segment"), repeats, "segment").groupBy(*ROW_KEY)
-    found = found.agg(F.collect_set(spans.span(start, start + F.col("windows") + window_bytes - 1)).alias("spans"))
-    runs = store(found.select(*ROW_KEY, spans.merged(F.col("spans")).alias("runs")))
+    with temporary_stages(docs.sparkSession):
+        runs = store(_repeated_runs(contents, window_bytes, shard_bytes), lasting=True)
     removed = F.coalesce("runs", F.array())
     return contents.join(runs, ROW_KEY, "left").select(
         "doc_id",
@@ -73,6 +69,16 @@ def remove_repeated_passages(
     )
 
 
+def _repeated_runs(contents: DataFrame, window_bytes: int, shard_bytes: int) -> DataFrame:
+    """Per row that has any, the maximal `runs` of bytes in repeated windows."""
+    suspects = store(_cut_out(contents, store(_segments_with_repeated_anchors(contents, window_bytes))))
+    repeats = store(_repeated_windows(suspects, window_bytes, shard_bytes))
+    start = F.col("start") + F.col("first")
+    found = join_skewed(suspects.select(*ROW_KEY, "start", "segment"), repeats, "segment").groupBy(*ROW_KEY)
+    found = found.agg(F.collect_set(spans.span(start, start + F.col("windows") + window_bytes - 1)).alias("spans"))
+    return found.select(*ROW_KEY, spans.merged(F.col("spans")).alias("runs"))
+
+
 def _segments_with_repeated_anchors(contents: DataFrame, window_bytes: int) -> DataFrame:
     """Per row that has any, where its `segments` lie whose anchor occurs more than once in the corpus."""
     winnow = arrays.sliced_udf(partial(_segments, window_bytes=window_bytes), _SEGMENTS)
