@@ -5,6 +5,8 @@ return the columns of `docs`, whatever their names. Any column may be null, text
 rows may repeat, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pitwall.llm.near_duplicates import drop_near_duplicates
 from pitwall.llm.quality import drop_rejected
 from pitwall.llm.queries import WORD_BPE_FILE, fit_quality_classifier, tokenizer_path
 from pitwall.llm.secret_scan import mask_secrets
+from pitwall.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = store(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
