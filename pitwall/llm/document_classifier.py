@@ -30,7 +30,7 @@ _SURFACE_FEATURES = len(_CHARACTER_CLASSES) + 4
 _SHORT_WORD_BYTES = 3
 
 # A word becomes a feature if its chi-squared with a label is beyond what chance gives among a million words.
-_WORDS_PER_LABEL = 64
+_WORDS_PER_LABEL = 256
 _LEAST_CHI_SQUARED = 30
 _LEAST_DOCUMENTS = 5
 
@@ -67,17 +67,19 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
     labels = labels.select("doc_id", *(labels[name].cast("double") for name in names)).toDF("doc_id", *targets)
     with temporary_stages(docs.sparkSession):
         examples = store(_examples(docs, labels, targets, sample_size))
-        vocabulary = _telling_words(examples, targets)
+        telling = _telling_words(examples, targets)
+        vocabulary = np.array(sorted(set().union(*telling.values())), np.int64)
         known = F.array_intersect("words", F.lit(vocabulary.tolist()).cast("array<bigint>")).alias("words")
         table = examples.select("doc_id", "surface", known, *targets).toArrow().sort_by("doc_id")
     features = _features(table["surface"].combine_chunks(), table["words"].combine_chunks(), vocabulary)
-    weights, base_rates = [], []
-    for target in targets:
+    weights, base_rates = np.zeros((features.shape[1], len(targets))), []
+    for place, target in enumerate(targets):
         outcomes = table[target].to_numpy()
         is_known = ~np.isnan(outcomes)
-        weights.append(_logistic_regression(features[is_known], outcomes[is_known]))
+        is_used = np.array([True] * (1 + _SURFACE_FEATURES) + [word in telling[target] for word in vocabulary])
+        weights[is_used, place] = _logistic_regression(features[np.ix_(is_known, is_used)], outcomes[is_known])
         base_rates.append(float((outcomes[is_known].sum() + 0.5) / (is_known.sum() + 1)))
-    return DocumentClassifier(names, vocabulary, np.column_stack(weights), base_rates)
+    return DocumentClassifier(names, vocabulary, weights, base_rates)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, targets: list[str], sample_size: int) -> DataFrame:
@@ -99,25 +101,25 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: list[str], sample_siz
     return described.groupBy(F.array_min("shingles")).agg(example).select("example.*").where(F.size("words") > 0)
 
 
-def _telling_words(examples: DataFrame, targets: list[str]) -> np.ndarray:
-    """The hashes of the words whose presence says most about any label, ascending."""
+def _telling_words(examples: DataFrame, targets: list[str]) -> dict[str, set[int]]:
+    """For each label, the hashes of the words whose presence says most about it."""
     tallies = [F.struct(F.count(one).alias("known"), F.sum(one).alias("ones")).alias(one) for one in targets]
     overall = examples.agg(*tallies).first()
     by_word = examples.select(F.explode("words").alias("word"), *targets).groupBy("word")
     by_word = store(by_word.agg(F.count("*").alias("holders"), *tallies).where(F.col("holders") >= _LEAST_DOCUMENTS))
-    words = set()
+    words = {target: set() for target in targets}
     for target in targets:
         if size := overall[target]["known"]:
             rate, known = overall[target]["ones"] / size, F.col(target)["known"]
             surplus = F.col(target)["ones"] - known * rate
             chi_squared = F.try_divide(surplus * surplus, known * rate * (1 - rate) * (1 - known / size))
             telling = by_word.where(chi_squared >= _LEAST_CHI_SQUARED).orderBy(chi_squared.desc(), "word")
-            words.update(row["word"] for row in telling.limit(_WORDS_PER_LABEL).collect())
-    return np.array(sorted(words), np.int64)
+            words[target].update(row["word"] for row in telling.limit(_WORDS_PER_LABEL).collect())
+    return words
 
 
 def _describe(texts: pa.Array, words: Words) -> tuple[pa.ListArray, pa.ListArray]:
-    """Each text's surface features, all between 0 and 1, and its distinct words."""
+    """Each text's surface features and its distinct words. Square roots of shares give small ones their due."""
     data, bounds = flat_bytes(texts)
     byte_counts = np.array([np.bincount(data[first:end], minlength=256) for first, end in pairwise(bounds.tolist())])
     in_class = [byte_counts[:, list(members.encode())].sum(axis=1) for members in _CHARACTER_CLASSES]
@@ -129,7 +131,7 @@ def _describe(texts: pa.Array, words: Words) -> tuple[pa.ListArray, pa.ListArray
 
     n_bytes, n_words = np.maximum(np.diff(bounds), 1), np.maximum(words.counts, 1)
     shares = np.column_stack([*(count / n_bytes for count in in_class), *(count / n_words for count in of_words)])
-    return _as_lists(shares), lists(distinct, distinct_bounds)
+    return _as_lists(np.sqrt(shares)), lists(distinct, distinct_bounds)
 
 
 def _features(surface: pa.ListArray, words: pa.ListArray, vocabulary: np.ndarray) -> np.ndarray:
