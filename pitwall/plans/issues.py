@@ -113,7 +113,7 @@ class IssueRegister:
         with temporary_stages(files.sparkSession):
             merge_no, log = self._log(stage(sightings(files, self.threshold)))
             stored = self.issues.read() if self.issues.exists() else None
-            merged_up_to = stored.agg(F.max("merge_no")).first()[0] if stored else None
+            merged_up_to = None if stored is None else stored.agg(F.max("merge_no")).first()[0]
             pending = log.where(F.col("merge_no") > (merged_up_to or 0))
             changed = _changed_issues(pending, _from_oldest_build(log, pending), stored)
             PatchedTable(self.issues, [_ISSUE_KEY]).upsert(changed.withColumn("merge_no", F.lit(merge_no)))
@@ -148,7 +148,7 @@ def _changed_issues(pending: DataFrame, recent: DataFrame, stored: DataFrame | N
         "first_seen",
         F.lit(None).cast("boolean").alias("is_open"),
     )
-    if stored:
+    if stored is not None:
         known = join_skewed(stored, newest, "repo", "left_semi").withColumn("severity_rank", rank_of(F.col("severity")))
         parts = parts.union(known.select(*parts.columns))
     issues = parts.groupBy(*_ISSUE_KEY).agg(

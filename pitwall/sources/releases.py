@@ -1,7 +1,8 @@
 """The record of which files a table consists of, kept beside them so that any process can find it."""
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,10 +33,16 @@ class Release:
         fields = sorted(schema.toNullable(), key=lambda field: field.name == partition_by)
         return cls(folder, StructType(fields).toDDL(), partition_by)
 
+    def with_paths(self, convert: Callable[[str], str]) -> "Release":
+        return replace(self, folder=convert(self.folder), patches=self.patches and convert(self.patches))
+
 
 @dataclass(frozen=True)
 class ReleaseLog:
-    """Numbered entries in `folder`. The last one names a table's current and previous release."""
+    """Numbered entries in `folder`. The last one names a table's current and previous release.
+
+    Paths within the table's namespace are kept relative to it, so a copy of a deployment never touches the original.
+    """
 
     spark: SparkSession
     folder: str
@@ -54,7 +61,8 @@ class ReleaseLog:
         entries = self._entries()
         superseded = _folders(*self._releases(entries)) - _folders(current, previous)
         entry = self._path(max(entries, default=0) + 1)
-        storage.create_text(self.spark, entry, json.dumps([one and asdict(one) for one in (current, previous)]))
+        both = [one and asdict(one.with_paths(self._relative)) for one in (current, previous)]
+        storage.create_text(self.spark, entry, json.dumps(both))
         _own_paths.add(entry)
         for path in (*superseded, *map(self._path, entries)):
             self.discard(path)
@@ -80,7 +88,13 @@ class ReleaseLog:
 
     def _releases(self, entries: list[int]) -> tuple[Release | None, Release | None]:
         both = json.loads(storage.read_text(self.spark, self._path(max(entries)))) if entries else (None, None)
-        return tuple(fields and Release(**fields) for fields in both)
+        return tuple(fields and Release(**fields).with_paths(self._absolute) for fields in both)
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(self._absolute(""))
+
+    def _absolute(self, path: str) -> str:
+        return path if ":" in path else f"{self.folder.rpartition('/')[0]}/{path}"
 
 
 def _folders(*releases: Release | None) -> set[str]:

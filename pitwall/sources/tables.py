@@ -31,21 +31,23 @@ def create_namespace(spark: SparkSession, catalog: str, schema: str, folder: str
     Tables that earlier runs left in the folder are registered again. So a new process carries on where the
     last one stopped even with Spark's default catalog, which forgets everything at exit.
     """
-    if spark.catalog.databaseExists(quoted(catalog, schema)):
-        return
-    left_behind = {name.removesuffix(_RELEASES) for name in storage.list_names(spark, folder)}
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} LOCATION {text_literal(folder)}")
+    left_behind = {name.removesuffix(_RELEASES) for name in storage.list_names(spark, folder)}
     for name in filter(_TABLE_NAME.fullmatch, left_behind):
-        table = Table(spark, catalog, schema, name)
-        if current := table.releases.read()[0]:
-            register(spark, catalog, schema, name, current)
-            continue
-        try:
-            table.attach(f"{folder}/{name}")
-        except AnalysisException as error:
-            # A write that never committed leaves no data files, and so no table.
-            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-                raise
+        if not (table := Table(spark, catalog, schema, name)).exists():
+            _register_again(table)
+
+
+def _register_again(table: "Table") -> None:
+    if current := table.releases.read()[0]:
+        register(table.spark, table.catalog, table.schema, table.name, current)
+        return
+    try:
+        table.attach(table.folder)
+    except AnalysisException as error:
+        # A write that never committed leaves no data files, and so no table.
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,12 @@ class Table:
     def release(self) -> Release | None:
         """What the name stands for now."""
         description = describe(self.spark, self.identifier)
-        if description.get("type") == "VIEW":
-            return self.releases.read()[0]
-        return registered_release(self.spark, self.identifier, description)
+        if description.get("type") != "VIEW":
+            return registered_release(self.spark, self.identifier, description)
+        current, _ = self.releases.read()
+        if current is None:
+            raise ValueError(f"{self.identifier} is a view that was made by other means")
+        return current
 
     def partition_column(self) -> str | None:
         description = describe(self.spark, self.identifier)

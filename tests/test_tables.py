@@ -1,9 +1,11 @@
 """The ways in which a catalog table changes, and what each leaves alone."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
+from pitwall.plans.layers import Layers
 from pitwall.sources import releases
 from pitwall.sources.patches import PatchedTable
 from tests.comparison import bag, rows_written
@@ -141,6 +143,20 @@ def test_patches_show_under_the_tables_name_until_they_are_folded_in(spark, laye
     assert layers.all_tables(spark) == [table] and table.partition_column() == "year"
 
 
+def test_a_name_that_was_lost_while_it_changed_is_restored_by_the_next_run(spark, layers, table):
+    spark.sql(f"DROP TABLE {table.identifier}")
+    layers.prepare(spark)
+    assert bag(table.read()) == bag(STORED)
+
+
+def test_a_copy_of_a_deployment_changes_only_its_own_files(spark, layers, table, rows, tmp_path):
+    original = bag(PatchedTable(table, [["id"]]).upsert(rows((8, 2001))).read())
+    copy = Layers.prefixed(str(tmp_path / "copy"), f"copy_of_{layers.raw}_")
+    shutil.copytree(Path(layers.root, layers.bronze), Path(copy.root, copy.bronze))
+    copied = PatchedTable(copy.prepare(spark).table(spark, copy.bronze, table.name), [["id"]]).upsert(rows((9, 2001)))
+    assert bag(copied.read()) == original + bag([(9, 2001)]) and bag(table.refresh().read()) == original
+
+
 def test_other_changes_first_fold_pending_patches_in(table, rows):
     PatchedTable(table, [["id"]]).upsert(rows((1, 2002), (4, 2004)))
     table.replace_partitions(rows((9, 2002)), "year")
