@@ -34,7 +34,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The size of each text's shingle set, a digest of the set, and its signature of one token per coordinate."""
-        shingles, bounds = distinct_per_row(*Words.of(texts, AT_WHITESPACE).shingles(self.shingle_words))
+        shingles, bounds = self._distinct_shingles(texts)
         sizes = np.diff(bounds)
         firsts = bounds[:-1][sizes > 0]
         coordinates = np.arange(self.coordinates, dtype=np.uint64)
@@ -47,26 +47,32 @@ class MinHash:
             signature=lists(tokens.ravel().view(np.int64), bounds_of((sizes > 0) * self.coordinates)),
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        shingles, bounds = self._distinct_shingles(texts)
+        return lists(shingles.view(np.int64), bounds)
+
     def collisions(self, tile: pa.StructArray) -> Iterator[tuple[int, int, list[int]]]:
         """(node, group, partners) for the members of a tile that are in a pair above the match threshold.
 
-        Left members meet right ones of other groups. A pair that also shares a list earlier in the left member's
-        prefix is left to that list.
+        Left members meet right ones of other groups. A pair counts in one tile only: where the first list of the
+        left member's `prefix` that they share is among the `lists` that it came for.
         """
         nodes, groups, sizes, is_left, is_right = (
             tile.field(name).to_numpy(zero_copy_only=False)
             for name in ("node", "group", "n_shingles", "is_left", "is_right")
         )
         signatures = tile.field("signature").flatten().to_numpy().reshape(len(tile), -1)
-        prefixes, ranks = tile.field("prefix"), tile.field("rank").to_numpy()
+        prefixes, own_lists = tile.field("prefix"), tile.field("lists")
         partners: dict[int, list[int]] = {}
         for own in np.flatnonzero(is_left).tolist():
             is_open = is_right & (groups != groups[own]) & (~is_left | (nodes > nodes[own]))
             sizes_allow = 100 * np.minimum(sizes, sizes[own]) >= self.percent * np.maximum(sizes, sizes[own])
             others = np.flatnonzero(is_open & sizes_allow)
             equal = signatures[others] == signatures[own]
-            earlier = prefixes[own].values.to_numpy()[: ranks[own]]
-            if matched := others[(equal.sum(axis=1) >= self.least_matches) & ~equal[:, earlier].any(axis=1)].tolist():
+            prefix, came_for = prefixes[own].values.to_numpy(), np.zeros(self.coordinates, bool)
+            came_for[own_lists[own].values.to_numpy()] = True
+            counts_here = came_for[prefix[equal[:, prefix].argmax(axis=1)]]
+            if matched := others[(equal.sum(axis=1) >= self.least_matches) & counts_here].tolist():
                 partners = dict.fromkeys(matched, []) | partners | {own: nodes[matched].tolist()}
         return ((int(nodes[member]), int(groups[member]), others) for member, others in partners.items())
 
@@ -91,6 +97,9 @@ class MinHash:
                         merged_into[other] = group
                         yield group, other
 
+    def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return distinct_per_row(*Words.of(texts, AT_WHITESPACE).shingles(self.shingle_words))
+
     def _shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.translate(AT_WHITESPACE).split()
         return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))

@@ -6,9 +6,10 @@ SIGMOD 2004; Li, Lu and Lu, ICDE 2008), a node's T - 1 longest lists are skipped
 merged to find partners, and collisions in the skipped lists are counted by probing the partner's signature. Pairs
 with T collisions are confirmed on their full shingle sets.
 
-A large group of copies fills whole lists, so lists are merged in two steps and never expanded into pairs. First each
-member meets only the most typical one, which links most of a group in linear time. Then the lists that still hold
-several groups are cut into tiles of bounded size, in which members of different groups meet.
+A large group of copies fills many lists alike, so lists are never expanded into pairs. Each list is led by its most
+typical member, and all lists of one leader are merged. First every follower meets only its leader, which links most of
+a group in linear time. Where followers still form several groups, those with too much text of their own for any link
+are set aside. The rest are cut into tiles of bounded size, in which members of different groups meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -66,7 +67,8 @@ def _group(docs: DataFrame, minhash: MinHash, block_documents: int) -> tuple[Dat
     suspects = store(store(_prefixes(nodes, minhash)).join(contents, ROW_KEY).dropDuplicates(["node"]))
     followers = store(_followers(suspects))
     groups = store(components(_links(_leader_tiles(followers), suspects, minhash)))
-    merges = components(_links(_remaining_tiles(followers, groups, block_documents), suspects, minhash))
+    unsettled = store(_linkable(store(_unsettled(followers, groups)), suspects, minhash))
+    merges = components(_links(_remaining_tiles(unsettled, block_documents), suspects, minhash))
 
     own = nodes.select("set_key", F.col("node").alias("group"), F.struct(*ROW_KEY, "doc_id").alias("row"))
     placed = store(relabel(relabel(own, "group", groups), "group", merges, keyed_like=groups.toDF("node", "group")))
@@ -101,58 +103,87 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _followers(suspects: DataFrame) -> DataFrame:
-    """(token, leader, node, rank, n_shingles) for the members of every prefix list but its most typical one."""
-    tokens = F.transform("prefix", lambda coordinate: F.get("signature", coordinate))
-    entries = suspects.select("node", "n_shingles", "typicality", F.posexplode(tokens).alias("rank", "token"))
+    """(leader, node, n_shingles, lists) with the coordinates of the prefix lists in which a node follows a leader."""
+    entries = suspects.withColumn("coordinate", F.explode("prefix")).select(
+        "node", "n_shingles", "typicality", "coordinate", F.get("signature", "coordinate").alias("token")
+    )
     leaders = entries.groupBy("token").agg(F.max_by("node", F.struct("typicality", "node")).alias("leader"))
-    return join_skewed(entries, leaders, "token").where("node != leader").drop("typicality")
+    following = join_skewed(entries, leaders, "token").where("node != leader")
+    return following.groupBy("leader", "node", "n_shingles").agg(F.collect_list("coordinate").alias("lists"))
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
     """A tile of two for each follower and each of its leaders."""
-    pairs = followers.select("leader", "node").distinct().withColumn("is_left", F.explode(F.lit([True, False])))
-    member = F.when(F.col("is_left"), F.col("leader")).otherwise(F.col("node"))
-    seats = {"tile": F.xxhash64("leader", "node"), "node": member, "group": member, "is_right": ~F.col("is_left")}
-    return pairs.withColumns(seats).withColumn("rank", F.lit(0)).drop("leader")
+    seats = followers.withColumn("is_left", F.explode(F.lit([True, False])))
+    member = F.when(F.col("is_left"), F.col("node")).otherwise(F.col("leader"))
+    return seats.withColumns(
+        {"tile": F.xxhash64("leader", "node"), "node": member, "group": member, "is_right": ~F.col("is_left")}
+    ).withColumn("lists", F.lit(None).cast(followers.schema["lists"].dataType))
+
+
+def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The followers, each with its `group`, of the leaders whose followers aren't all in one."""
+    members = store(relabel(followers.withColumn("group", F.col("node")), "group", groups))
+    leaders = members.groupBy("leader").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    return join_skewed(members, leaders.where("is_mixed"), "leader", "left_semi")
+
+
+def _linkable(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `members` that share enough shingles with any others for a link with even the smallest of their fellows.
+
+    This exact bound spares texts that are mostly one template, but no copies, from all meeting each other.
+    """
+    shingles = F.explode(sliced_udf(minhash.shingle_hashes, "array<bigint>")("text")).alias("shingle")
+    held = suspects.join(members.select("node").distinct(), "node").select("node", shingles)
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    unshared = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
+    most_common = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
+
+    def may_link_with(size: Column) -> Column:
+        return 100 * most_common >= minhash.percent * (F.col("n_shingles") + size - most_common)
+
+    hopeful = store(members.join(unshared, "node", "left").where(may_link_with(most_common)))
+    smallest = hopeful.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    return join_skewed(hopeful, smallest, "leader").where(may_link_with(F.col("smallest")))
 
 
-def _remaining_tiles(followers: DataFrame, groups: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles in which any two followers of a list meet, unless both are in its largest group.
+def _remaining_tiles(members: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles in which any two followers of a leader meet, unless both are in the largest group among them.
 
-    The others form the list's first blocks, and each of those meets itself and every later block.
+    The others form the first blocks, and each of those meets itself and every later block.
     """
-    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1))
-    members = followers.select("token", "rank", "node", F.col("node").alias("group"), load.alias("load"))
-    members = store(relabel(members, "group", groups))
 
     def blocks(documents: Column) -> Column:
         return F.ceil(documents / block_documents).cast("int")
 
-    loads = members.groupBy("token", "group").agg(F.sum("load").alias("load"))
-    outer_blocks = blocks(F.sum("load") - F.max("load"))
-    lists = loads.groupBy("token").agg(
+    load = F.sum(F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_DOCUMENT))) / _SHINGLES_PER_DOCUMENT
+    loads = members.groupBy("leader", "group").agg(load.alias("load"))
+    layouts = loads.groupBy("leader").agg(
         F.max_by("group", F.struct("load", "group")).alias("largest"),
-        outer_blocks.alias("outer_blocks"),
+        blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
         blocks(F.max("load")).alias("inner_blocks"),
     )
-    unsettled = join_skewed(members, store(lists.where("outer_blocks > 0")), "token")
-
     outer, inner, is_outside = F.col("outer_blocks"), F.col("inner_blocks"), F.col("group") != F.col("largest")
     block = F.when(is_outside, F.pmod(F.hash("node"), outer)).otherwise(outer + F.pmod(F.hash("node"), inner))
     met = F.explode(F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1))
-    return unsettled.withColumns({"block": block, "met": met}).select(
-        F.xxhash64("token", F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
-        "node",
-        "group",
-        "rank",
-        (F.col("block") <= F.col("met")).alias("is_left"),
-        (F.col("block") >= F.col("met")).alias("is_right"),
+    seats = join_skewed(members, layouts.where("outer_blocks > 0"), "leader").withColumns({"block": block, "met": met})
+    return seats.withColumns(
+        {
+            "tile": F.xxhash64("leader", F.least("block", "met"), F.greatest("block", "met")),
+            "is_left": F.col("block") <= F.col("met"),
+            "is_right": F.col("block") >= F.col("met"),
+        }
     )
 
 
 def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """Confirmed (source, target) links between groups. Texts go only to the tiles where signatures found a partner."""
-    signed = join_skewed(store(tiles), suspects.select("node", "n_shingles", "signature", "prefix"), "node")
+    """Confirmed (source, target) links between groups. Texts go only to the tiles where signatures found a partner.
+
+    A member whose `lists` are null has come for its whole prefix.
+    """
+    seats = store(tiles.select("tile", "node", "group", "lists", "is_left", "is_right"))
+    signed = join_skewed(seats, suspects.select("node", "n_shingles", "signature", "prefix"), "node")
+    signed = signed.withColumn("lists", F.coalesce("lists", "prefix"))
     candidates = store(_per_tile(signed, minhash.collisions, "node bigint, group bigint, partners array<bigint>"))
     with_texts = join_skewed(candidates, suspects.select("node", "text"), "node")
     return _per_tile(with_texts, minhash.confirm, "source bigint, target bigint")

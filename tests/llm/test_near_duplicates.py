@@ -59,13 +59,32 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     assert bag(queries.near_duplicates(spark, sample_dir)) == bag(brute_force(sample_documents(sample_dir)))
 
 
-def test_a_large_group_of_copies_takes_linear_work_and_leaves_one_whole_row(spark, monkeypatch):
-    chance, seats = random.Random(2), []
+@pytest.fixture
+def seats(monkeypatch):
+    """How many places in tiles each of the two merging steps hands out."""
+    counts, links = [], near_duplicates._links
+
+    def counted(tiles, *more):
+        counts.append(tiles.count())
+        return links(tiles, *more)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    return counts
+
+
+def test_texts_that_are_mostly_one_template_do_not_all_meet(spark, seats):
+    chance = random.Random(4)
+    template = prose(chance, 44)
+    rows = [(doc_id, f"{template} {doc_id} {prose(chance, 8 + doc_id % 9)}") for doc_id in range(500)]
+    assert near_duplicate_groups(documents(spark, rows)).where("kept").count() == 500
+    assert seats[0] > 500 and seats[1] == 0
+
+
+def test_a_large_group_of_copies_takes_linear_work_and_leaves_one_whole_row(spark, seats):
+    chance = random.Random(2)
     original = words(chance, 150)
     rows = [(doc_id, edited(chance, original, 1)) for doc_id in range(600)]
     rows += [rows[0], (0, rows[1][1]), (None, rows[2][1]), (700, None), (701, ""), (702, "alone"), (702, "alone")]
-    links = near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda tiles, *more: seats.append(tiles.count()) or links(tiles, *more))
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
