@@ -25,6 +25,7 @@ from pitwall.llm.corpus import ROW_KEY, keyed_texts, row_key, store
 from pitwall.llm.minhash import COORDINATE_BITS, MinHash
 from pitwall.operators.components import components, relabel
 from pitwall.operators.joins import join_skewed
+from pitwall.scratch import temporary_stages
 
 # Either side of a tile holds about this many documents. One counts as several if it has many times so many shingles.
 BLOCK_DOCUMENTS = 128
@@ -41,18 +42,22 @@ def near_duplicate_groups(
     are compared like any others and each reported. A missing id counts as the largest. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows, firsts = _group(docs, minhash, block_documents)
-    placed = join_skewed(rows, firsts.select("set_key", F.col("first.doc_id").alias("component_id")), "set_key")
-    return placed.drop("set_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    with temporary_stages(docs.sparkSession):
+        rows, firsts = _group(docs, minhash, block_documents)
+        placed = join_skewed(rows, firsts.select("set_key", F.col("first.doc_id").alias("component_id")), "set_key")
+        groups = store(placed.drop("set_key"), lasting=True)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: the one with the smallest id, or one of those."""
-    _, firsts = _group(docs, minhash, block_documents)
+    with temporary_stages(docs.sparkSession):
+        _, firsts = _group(docs, minhash, block_documents)
+        kept = store(firsts.select("first.*").select(*ROW_KEY).distinct(), lasting=True)
     rows = docs.select(*row_key(docs), F.struct("*").alias("row")).dropDuplicates(ROW_KEY)
-    return rows.join(firsts.select("first.*").select(*ROW_KEY).distinct(), ROW_KEY, "left_semi").select("row.*")
+    return rows.join(kept, ROW_KEY, "left_semi").select("row.*")
 
 
 def _group(docs: DataFrame, minhash: MinHash, block_documents: int) -> tuple[DataFrame, DataFrame]:
