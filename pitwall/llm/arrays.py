@@ -36,6 +36,16 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(sizes)])
 
 
+def byte_strings(texts: pa.Array) -> list[bytes]:
+    """Null is empty."""
+    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+
+
+def strings(texts: pa.Array) -> Iterator[str]:
+    """Null is empty. Spark lets a string hold bytes that aren't UTF-8; those become replacement characters."""
+    return (text.decode(errors="replace") for text in byte_strings(texts))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of `texts` and their bounds. Null is empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")

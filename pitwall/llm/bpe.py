@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from pitwall.llm.arrays import bounds_of, flat_bytes, lists, owners, ranges, run_starts, sliced_udf, structs
+from pitwall.llm.arrays import bounds_of, flat_bytes, lists, owners, ranges, run_starts, sliced_udf, strings, structs
 from pitwall.llm.pretokenizer import PreTokenizer
 
 _SLICE_BYTES = 2 * 2**20
@@ -107,9 +107,9 @@ class BytePairTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, word_counts, specials = [], [], {}
-        for text in texts.to_pylist():
+        for text in strings(texts):
             before = len(words)
-            for place, passage in enumerate(self._pre_tokenizer.passages(text or "")):
+            for place, passage in enumerate(self._pre_tokenizer.passages(text)):
                 if place % 2:
                     specials[len(words)] = self._pre_tokenizer.special_ids[passage]
                 words += [passage] if place % 2 else self._pre_tokenizer.words(passage)
@@ -129,7 +129,7 @@ class BytePairTokenizer:
         spellings = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         is_known = spellings.is_valid().to_numpy(zero_copy_only=False)
         joined = pc.binary_join(lists(spellings.drop_null(), bounds_of(is_known)[bounds]), self._joint)
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        return pa.array(strings(joined), pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         token_ids = self.encode(texts)

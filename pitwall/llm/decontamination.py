@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import spans
-from pitwall.llm.arrays import lists, sliced_udf, structs
+from pitwall.llm.arrays import byte_strings, lists, sliced_udf, structs
 from pitwall.llm.bloom import BloomFilter
-from pitwall.llm.corpus import ROW_KEY, keyed_texts, store, whole_text, without_rows
+from pitwall.llm.corpus import ROW_KEY, keyed_texts, store, without_rows
 from pitwall.llm.expressions import let
 from pitwall.llm.words import AT_PUNCTUATION, Words
 from pitwall.operators.joins import join_skewed
@@ -93,7 +93,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
             firsts, lambda first: F.array_compact(F.array(*(F.get(words, first + at) for at in range(window_words))))
         )
 
-    split = benchmark.select("item_id", sliced_udf(_split, "array<string>")(whole_text(benchmark)).alias("all_words"))
+    split = benchmark.select("item_id", sliced_udf(_split, "array<string>")("text").alias("all_words"))
     rows = split.select("item_id", F.explode(let(F.col("all_words"), windows)).alias("words"))
     return rows.where(F.size("words") > 0).distinct().withColumn("window", _digest(F.col("words")))
 
@@ -134,8 +134,7 @@ def _digest(words: Column) -> Column:
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
-    folded = (text.encode().translate(AT_PUNCTUATION) for text in texts.to_pylist())
-    return pa.array([text.split() for text in folded], pa.list_(pa.string()))
+    return pa.array([text.translate(AT_PUNCTUATION).split() for text in byte_strings(texts)], pa.list_(pa.string()))
 
 
 def _known_tokens(texts: pa.Array, wanted: BloomFilter, widths: list[int]) -> pa.ListArray:

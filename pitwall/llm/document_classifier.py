@@ -14,7 +14,7 @@ from pitwall.llm.corpus import store, whole_text
 from pitwall.llm.words import AT_PUNCTUATION, Words
 from pitwall.scratch import temporary_stages
 
-# The most labelled documents that a model is fitted on. Only their features reach the driver.
+# The most labelled documents that a model is fitted on. Only their features are collected.
 SAMPLE_SIZE = 10_000
 
 # A text's share of each of these is a feature.
@@ -26,6 +26,7 @@ _CHARACTER_CLASSES = (
     "!?",
     "#$%&*+/<=>@[\\]^_`{|}~",
 )
+# So are the shares of its words that are distinct, echo the one before or are short, and the share of a single word.
 _SURFACE_FEATURES = len(_CHARACTER_CLASSES) + 4
 _SHORT_WORD_BYTES = 3
 

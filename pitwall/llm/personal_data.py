@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from pitwall.llm import spans
-from pitwall.llm.arrays import sliced_udf
+from pitwall.llm.arrays import sliced_udf, strings
 
 SHAPED_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*SHAPED_KINDS, "login", "ipv6", "local_phone", "iban", "ssn", "account", "street")
@@ -88,7 +88,7 @@ def _scan_texts(texts: pa.Array) -> pa.Array:
             automaton.add_word(anchor, (KINDS.index(kind), parser, len(anchor)))
     automaton.make_automaton()
     span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
-    return pa.array([_scan(text or "", automaton) for text in texts.to_pylist()], pa.list_(span_type))
+    return pa.array([_scan(text, automaton) for text in strings(texts)], pa.list_(span_type))
 
 
 def _scan(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, int]]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from pitwall.llm.arrays import bounds_of, eight_bytes_at, mixed, ranges
+from pitwall.llm.arrays import bounds_of, byte_strings, eight_bytes_at, mixed, ranges
 
 _SPACE = ord(" ")
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -35,7 +35,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, folding: bytes) -> "Words":
-        contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        contents = byte_strings(texts)
         folded = b" ".join([b"", *contents, b" " * 8]).translate(folding)
         in_word = np.frombuffer(folded, np.uint8) != _SPACE
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1

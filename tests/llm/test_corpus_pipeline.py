@@ -67,6 +67,13 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name, sta
     assert stage(spark, corpus(spark, []), data_dir).isEmpty()
 
 
+def test_a_text_that_is_not_utf8_is_masked_and_encoded_with_replacement_characters(spark, data_dir):
+    # The stray byte is damage made up for the test.
+    docs = corpus(spark, [(1, "")]).withColumn("text", F.lit(b"\xc3 token=abcd1234").cast("string"))
+    assert corpus_pipeline.mask_credentials(spark, docs, data_dir).first().text == "\N{REPLACEMENT CHARACTER} [SECRET]"
+    assert "token</w>" in corpus_pipeline.tokenize(spark, docs, data_dir).first().decoded
+
+
 def test_masking_keeps_the_character_count_true(spark, data_dir):
     masked = corpus_pipeline.mask_credentials(spark, corpus(spark, [(1, "é token: abcd1234")]), data_dir).first()
     assert (masked.text, masked.n_chars) == ("é [SECRET]", 10)
