@@ -51,51 +51,37 @@ class MinHash:
         shingles, bounds = self._distinct_shingles(texts)
         return lists(shingles.view(np.int64), bounds)
 
-    def collisions(self, tile: pa.StructArray) -> Iterator[tuple[int, int, list[int]]]:
-        """(node, group, partners) for the members of a tile that are in a pair above the match threshold.
-
-        Left members meet right ones of other groups. A pair counts in one tile only: where the first list of the
-        left member's `prefix` that they share is among the `lists` that it came for.
+    def links(self, tile: pa.StructArray) -> Iterator[tuple[int, int]]:
+        """Links between the groups of a tile's members, confirmed on whole shingle sets, but no redundant ones."""
+        groups, texts = tile.field("group").to_numpy().copy(), tile.field("text")
+        shingles_of = cache(lambda member: self._shingle_set(texts[member].as_py()))
+        for own, other in self._above_match_threshold(tile, groups):
+            if groups[own] != groups[other]:
+                ours, theirs = shingles_of(own), shingles_of(other)
+                common = len(ours & theirs)
+                if 100 * common >= self.percent * (len(ours) + len(theirs) - common):
+                    yield int(groups[own]), int(groups[other])
+                    groups[groups == groups[own]] = groups[other]
+
+    def _above_match_threshold(self, tile: pa.StructArray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The places of left and right members, of different `groups` so far, whose signatures collide often enough.
+
+        A pair counts in one tile only: where the first list of the left member's `prefix` that they share is among the
+        `lists` that it came for.
         """
-        nodes, groups, sizes, is_left, is_right = (
-            tile.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "group", "n_shingles", "is_left", "is_right")
-        )
+        is_left, is_right = (tile.field(side).to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
         signatures = tile.field("signature").flatten().to_numpy().reshape(len(tile), -1)
-        prefixes, own_lists = tile.field("prefix"), tile.field("lists")
-        partners: dict[int, list[int]] = {}
+        sizes, prefixes, own_lists = tile.field("n_shingles").to_numpy(), tile.field("prefix"), tile.field("lists")
         for own in np.flatnonzero(is_left).tolist():
-            is_open = is_right & (groups != groups[own]) & (~is_left | (nodes > nodes[own]))
+            is_right[own] = False
             sizes_allow = 100 * np.minimum(sizes, sizes[own]) >= self.percent * np.maximum(sizes, sizes[own])
-            others = np.flatnonzero(is_open & sizes_allow)
+            others = np.flatnonzero(is_right & (groups != groups[own]) & sizes_allow)
             equal = signatures[others] == signatures[own]
             prefix, came_for = prefixes[own].values.to_numpy(), np.zeros(self.coordinates, bool)
             came_for[own_lists[own].values.to_numpy()] = True
             counts_here = came_for[prefix[equal[:, prefix].argmax(axis=1)]]
-            if matched := others[(equal.sum(axis=1) >= self.least_matches) & counts_here].tolist():
-                partners = dict.fromkeys(matched, []) | partners | {own: nodes[matched].tolist()}
-        return ((int(nodes[member]), int(groups[member]), others) for member, others in partners.items())
-
-    def confirm(self, tile: pa.StructArray) -> Iterator[tuple[int, int]]:
-        """Links between the groups of partners whose whole shingle sets are similar, less those that add nothing."""
-        members = {member["node"]: member for member in tile.to_pylist()}
-        shingles_of = cache(lambda node: self._shingle_set(members[node]["text"]))
-        merged_into: dict[int, int] = {}
-
-        def group_of(node: int) -> int:
-            group = members[node]["group"]
-            while group in merged_into:
-                group = merged_into[group]
-            return group
-
-        for node, member in members.items():
-            for partner in member["partners"]:
-                if (group := group_of(node)) != (other := group_of(partner)):
-                    ours, theirs = shingles_of(node), shingles_of(partner)
-                    common = len(ours & theirs)
-                    if 100 * common >= self.percent * (len(ours) + len(theirs) - common):
-                        merged_into[other] = group
-                        yield group, other
+            for other in others[counts_here & (equal.sum(axis=1) >= self.least_matches)].tolist():
+                yield own, other
 
     def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return distinct_per_row(*Words.of(texts, AT_WHITESPACE).shingles(self.shingle_words))

@@ -12,13 +12,12 @@ a group in linear time. Where followers still form several groups, those with to
 are set aside. The rest are cut into tiles of bounded size, in which members of different groups meet.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from pitwall.llm.arrays import sliced_udf
 from pitwall.llm.corpus import ROW_KEY, keyed_texts, row_key, store
@@ -69,14 +68,16 @@ def _group(docs: DataFrame, minhash: MinHash, block_documents: int) -> tuple[Dat
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     contents = texts.select(*ROW_KEY, F.col("text").cast("binary"))
-    suspects = store(store(_prefixes(nodes, minhash)).join(contents, ROW_KEY).dropDuplicates(["node"]))
+    suspects = store(store(_prefixes(nodes, minhash)).join(contents, ROW_KEY).dropDuplicates(ROW_KEY))
     followers = store(_followers(suspects))
-    groups = store(components(_links(_leader_tiles(followers), suspects, minhash)))
-    unsettled = store(_linkable(store(_unsettled(followers, groups)), suspects, minhash))
-    merges = components(_links(_remaining_tiles(unsettled, block_documents), suspects, minhash))
+    to_leaders = store(_links(_leader_tiles(followers), suspects, minhash))
+    groups = store(_groups_around_leaders(to_leaders))
+    unsettled = _linkable(_unsettled(followers, groups), suspects, minhash)
+    others = _links(store(_remaining_tiles(unsettled, block_documents)), suspects, minhash)
+    roots = store(components(to_leaders.union(others)))
 
     own = nodes.select("set_key", F.col("node").alias("group"), F.struct(*ROW_KEY, "doc_id").alias("row"))
-    placed = store(relabel(relabel(own, "group", groups), "group", merges, keyed_like=groups.toDF("node", "group")))
+    placed = store(relabel(own, "group", roots))
     firsts = placed.groupBy("group").agg(F.min("row").alias("first"))
     rows = sketches.select("doc_id", "n_shingles", "set_key")
     return rows, join_skewed(placed.drop("row"), firsts, "group").select("set_key", "first")
@@ -118,12 +119,23 @@ def _followers(suspects: DataFrame) -> DataFrame:
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
-    """A tile of two for each follower and each of its leaders."""
+    """A tile of two for each follower and each of its leaders. It counts for the follower's whole prefix."""
     seats = followers.withColumn("is_left", F.explode(F.lit([True, False])))
     member = F.when(F.col("is_left"), F.col("node")).otherwise(F.col("leader"))
-    return seats.withColumns(
-        {"tile": F.xxhash64("leader", "node"), "node": member, "group": member, "is_right": ~F.col("is_left")}
-    ).withColumn("lists", F.lit(None).cast(followers.schema["lists"].dataType))
+    return seats.select(
+        F.xxhash64("leader", "node").alias("tile"),
+        *(member.alias(name) for name in ("node", "group")),
+        F.lit(None).alias("lists"),
+        "is_left",
+        (~F.col("is_left")).alias("is_right"),
+    )
+
+
+def _groups_around_leaders(links: DataFrame) -> DataFrame:
+    """(node, root) for each end of the `links` from followers to leaders: itself or its leader with the most links."""
+    leaders = links.groupBy("target").count()
+    choices = join_skewed(links, leaders, "target").unionByName(leaders.withColumn("source", F.col("target")))
+    return choices.groupBy("source").agg(F.max_by("target", F.struct("count", "target"))).toDF("node", "root")
 
 
 def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
@@ -172,38 +184,26 @@ def _remaining_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     block = F.when(is_outside, F.pmod(F.hash("node"), outer)).otherwise(outer + F.pmod(F.hash("node"), inner))
     met = F.explode(F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1))
     seats = join_skewed(members, layouts.where("outer_blocks > 0"), "leader").withColumns({"block": block, "met": met})
-    return seats.withColumns(
-        {
-            "tile": F.xxhash64("leader", F.least("block", "met"), F.greatest("block", "met")),
-            "is_left": F.col("block") <= F.col("met"),
-            "is_right": F.col("block") >= F.col("met"),
-        }
+    return seats.select(
+        F.xxhash64("leader", F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
+        "node",
+        "group",
+        "lists",
+        (F.col("block") <= F.col("met")).alias("is_left"),
+        (F.col("block") >= F.col("met")).alias("is_right"),
     )
 
 
-def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """Confirmed (source, target) links between groups. Texts go only to the tiles where signatures found a partner.
-
-    A member whose `lists` are null has come for its whole prefix.
-    """
-    seats = store(tiles.select("tile", "node", "group", "lists", "is_left", "is_right"))
-    signed = join_skewed(seats, suspects.select("node", "n_shingles", "signature", "prefix"), "node")
-    signed = signed.withColumn("lists", F.coalesce("lists", "prefix"))
-    candidates = store(_per_tile(signed, minhash.collisions, "node bigint, group bigint, partners array<bigint>"))
-    with_texts = join_skewed(candidates, suspects.select("node", "text"), "node")
-    return _per_tile(with_texts, minhash.confirm, "source bigint, target bigint")
-
+def _links(seats: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """The (source, target) links between groups that are confirmed in the tiles of `seats`."""
 
-def _per_tile(members: DataFrame, work: Callable[[pa.StructArray], Iterator[tuple]], columns: str) -> DataFrame:
-    """`tile` and the `columns` that `work` makes of its members. Most tiles are tiny, so many share a batch."""
-    schema = StructType.fromDDL(f"tile bigint, {columns}")
-    row_type = to_arrow_type(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tiles = zip(batch["tile"].to_pylist(), batch["members"])
-            rows = [(tile, *row) for tile, its_members in tiles for row in work(its_members.values)]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    member = F.struct(*members.drop("tile").columns)
-    return members.groupBy("tile").agg(F.collect_list(member).alias("members")).mapInArrow(apply, schema)
+            links = [link for tile in batch["members"] for link in minhash.links(tile.values)]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
+
+    members = join_skewed(seats, suspects.select("node", "n_shingles", "signature", "prefix", "text"), "node")
+    members = members.withColumn("lists", F.coalesce("lists", "prefix")).drop("node")
+    # Most tiles are tiny. As rows they share a batch, where each group would be sent to Python on its own.
+    tiles = members.groupBy("tile").agg(F.collect_list(F.struct(*members.drop("tile").columns)).alias("members"))
+    return tiles.mapInArrow(confirm, "source bigint, target bigint")
