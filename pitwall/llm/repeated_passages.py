@@ -33,10 +33,10 @@ from pitwall.session import task_count
 WINDOW_BYTES = 200
 SHARD_BYTES = 2**19
 
-# Anchors are found for this many windows at a time, which also bounds the length of a segment.
+# Anchors are found for this many windows at a time, however long a text is.
 _CHUNK_WINDOWS = 2**16
 # The windows of an anchor are merged in parts of about this many.
-_MERGED_WINDOWS = 20_000
+_MERGED_WINDOWS = 1000
 _HALF_FACTOR = 0x9E3779B97F4A7C15
 
 _SEGMENTS = "array<struct<anchor: bigint, start: int, windows: int, recurs: boolean>>"
@@ -55,7 +55,7 @@ def remove_repeated_passages(
     loses nothing. Texts of any length are searched whole. Each row is a document, with or without an id of its own,
     so repeated rows remove each other. Other columns are ignored, and an empty table gives no rows.
     """
-    if window_bytes < 8 or not 0 < shard_bytes <= MAX_SHARD_BYTES - _CHUNK_WINDOWS - window_bytes:
+    if window_bytes < 8 or not 0 < shard_bytes <= MAX_SHARD_BYTES - 2 * window_bytes:
         raise ValueError(f"A window needs 8 bytes, and a shard with a segment must fit {MAX_SHARD_BYTES} bytes")
     contents = keyed_texts(docs).select(*ROW_KEY, "doc_id", F.col("text").cast("binary").alias("content"))
     with temporary_stages(docs.sparkSession):
@@ -127,7 +127,7 @@ def _segments(contents: pa.Array, window_bytes: int) -> pa.ListArray:
         hashes, least = _least_hashes(data[offset : offset + _CHUNK_WINDOWS + window_bytes - 1], window_bytes)
         opens = arrays.run_starts(least)
         opens[text_edges[(text_edges >= offset) & (text_edges < offset + len(least))] - offset] = True
-        firsts = np.flatnonzero(opens)
+        firsts = _cut_short(np.flatnonzero(opens), len(least), window_bytes)
         windows = np.diff(firsts, append=len(least))
         # If a window starts with the anchor and the next one still holds it, the anchor occurs again.
         leaving = np.flatnonzero(hashes[: len(least)] == least)
@@ -145,6 +145,12 @@ def _segments(contents: pa.Array, window_bytes: int) -> pa.ListArray:
     return arrays.lists(segments.filter(is_inside), np.searchsorted(starts[is_inside], bounds))
 
 
+def _cut_short(firsts: np.ndarray, end: int, most: int) -> np.ndarray:
+    """Where runs start once none is longer than `most`. Only periodic text keeps one anchor for so long."""
+    pieces = (np.diff(firsts, append=end) - 1) // most + 1
+    return np.repeat(firsts, pieces) + most * arrays.ranges(np.zeros_like(pieces), pieces)
+
+
 def _least_hashes(data: np.ndarray, window_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the substring at each position, of up to a third of a window, and the least one in each window."""
     hashes, length = arrays.mixed(arrays.eight_bytes_at(data).copy()), 8
