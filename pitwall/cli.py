@@ -131,7 +131,8 @@ def _run_task(options: Namespace) -> None:
 
 
 def _run_workflow(options: Namespace) -> None:
-    settings = (options.landing, options.run_time, _rules(options), options.run_id, options.retries)
+    rules = silver.SilverRules(cutoff_year=options.cutoff_year)
+    settings = (options.landing, options.run_time, rules, options.run_id, options.retries)
     _print_size(workflow.run_workflow(*_work_area(options), *settings))
 
 

@@ -52,6 +52,13 @@ def test_replacing_partitions_of_an_unpartitioned_table_is_refused(table, rows):
     assert bag(table.read()) == bag(STORED)
 
 
+def test_a_merge_that_would_make_a_partition_of_every_id_is_refused(spark, table):
+    swapped = spark.range(20_000).selectExpr("2001L AS id", "int(id) AS year")
+    with pytest.raises(ValueError, match="at most 10000 partitions"):
+        table.replace_rows(swapped.select("id").distinct(), swapped)
+    assert bag(table.read()) == bag(STORED)
+
+
 def test_replacing_rows_empties_partitions_and_rewrites_only_what_changes(table, rows):
     untouched = files_of(table, 2003)
     table.replace_rows(rows((1, 0), (3, 0), (5, 0), (None, 0)).select("id"), rows((3, 2004)))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from pitwall.plans.silver import SilverRules
 from pitwall.plans.workflow import Journal, TaskState, WorkflowFailed, run_tasks, run_workflow
 from tests.comparison import tuples
 from tests.rows import day, write_files
@@ -68,3 +69,22 @@ def test_a_run_waits_for_a_missing_delivery_and_resumes_under_its_first_time(spa
     stamp_and_age = layers.silver_table(spark).read().select("ingestion_date", "years_diferences")
     assert tuples(stamp_and_age) == [(day(-4000), 2015 - 2009)]
     assert (layers.races_table(spark).partition_column(), gold.partition_column()) == ("race_year", None)
+
+
+def test_every_layer_keeps_its_rows_for_a_new_process_after_a_write_fails(spark, layers, restart):
+    def stored() -> list[list[tuple]]:
+        tables = (layers.circuits_table, layers.races_table, layers.silver_table, layers.gold_table)
+        return [tuples(table(spark).read()) for table in tables]
+
+    landing = Path(layers.landing_folder)
+    write_files(landing, {"circuits.csv": "header\n7,monza,,Monza,,,,162\n", "races/a.csv": "header\n1,2009,1,7\n"})
+    run_workflow(spark, layers, run_time=day(0))
+    published = stored()
+    with pytest.raises(WorkflowFailed, match="transform"):
+        run_workflow(spark, layers, run_time=day(0), rules=SilverRules(altitude_rule=len), retries=0)
+    # Damage made up for the test.
+    write_files(landing, {"races/b.csv.gz": "not compressed"})
+    with pytest.raises(WorkflowFailed, match="ingest_races"):
+        run_workflow(spark, layers, run_time=day(0), retries=0)
+    restart()
+    assert stored() == published and all(published)
