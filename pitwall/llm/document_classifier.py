@@ -67,7 +67,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
     targets = [f"label_{place}" for place in range(len(names))]
     labels = labels.select("doc_id", *(labels[name].cast("double") for name in names)).toDF("doc_id", *targets)
     with temporary_stages(docs.sparkSession):
-        examples = store(_examples(docs, labels, targets, sample_size))
+        examples = _examples(docs, labels, targets, sample_size)
         telling = _telling_words(examples, targets)
         vocabulary = np.array(sorted(set().union(*telling.values())), np.int64)
         known = F.array_intersect("words", F.lit(vocabulary.tolist()).cast("array<bigint>")).alias("words")
@@ -98,8 +98,9 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: list[str], sample_siz
 
     description = sliced_udf(describe, "struct<surface: array<double>, words: array<bigint>, shingles: array<bigint>>")
     described = labelled.withColumn("own", description("text")).select("doc_id", "own.*", *targets)
-    example = F.min_by(F.struct("doc_id", "surface", "words", *targets), "doc_id").alias("example")
-    return described.groupBy(F.array_min("shingles")).agg(example).select("example.*").where(F.size("words") > 0)
+    examples = store(described.withColumn("least", F.array_min("shingles")).drop("shingles"))
+    originals = examples.dropna(subset="least").groupBy("least").agg(F.min("doc_id").alias("doc_id"))
+    return examples.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
 def _telling_words(examples: DataFrame, targets: list[str]) -> dict[str, set[int]]:
