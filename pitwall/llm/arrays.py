@@ -26,6 +26,8 @@ def sliced_udf(
             sizes = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
             for first, end in slices(sizes.fill_null(0).to_numpy(), limit):
                 yield kernel(batch[first:end])
+            # Workers outlive their tasks, and Arrow's pool would otherwise keep its peak for good.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 
