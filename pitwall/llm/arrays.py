@@ -85,12 +85,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and their bounds."""
+    distinct, _, distinct_bounds = counted_per_row(values, bounds)
+    return distinct, distinct_bounds
+
+
+def counted_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, how often it holds each, and their bounds."""
     ordered = values.copy()
     for first, end in pairwise(bounds.tolist()):
         ordered[first:end].sort()
     is_new = run_starts(ordered)
     is_new[bounds[bounds < len(ordered)]] = True
-    return ordered[is_new], bounds_of(is_new)[bounds]
+    firsts = np.flatnonzero(is_new)
+    return ordered[firsts], np.diff(firsts, append=len(ordered)), np.searchsorted(firsts, bounds)
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -1,4 +1,8 @@
-"""Logistic regressions that judge a document by its own text: the mix of its characters, its repeats, telling words."""
+"""Logistic regressions that judge a document by its own text: the mix of its characters, its repeats, telling terms.
+
+A term is a word or a stem of one, so what is learnt about some inflected forms holds for the others, in any language
+that inflects by endings. A term weighs by how densely a text uses it, so one mention in a long text says little.
+"""
 
 import string
 from dataclasses import dataclass
@@ -9,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrays import distinct_per_row, flat_bytes, lists, owners, row_sums, run_starts, sliced_udf, structs
+from pitwall.llm.arrays import counted_per_row, flat_bytes, lists, owners, row_sums, run_starts, sliced_udf, structs
 from pitwall.llm.corpus import store, whole_text
 from pitwall.llm.words import AT_PUNCTUATION, Words
+from pitwall.operators.sizing import use_all_cores
 from pitwall.scratch import temporary_stages
 
 # The most labelled documents that a model is fitted on. Only their features are collected.
@@ -30,18 +35,26 @@ _CHARACTER_CLASSES = (
 _SURFACE_FEATURES = len(_CHARACTER_CLASSES) + 4
 _SHORT_WORD_BYTES = 3
 
-# A word becomes a feature if its chi-squared with a label is beyond what chance gives among a million words.
-_WORDS_PER_LABEL = 256
+_LONGEST_ENDING_BYTES, _SHORTEST_STEM_BYTES = 5, 4
+
+# As in BM25, a term's weight saturates. Half of it takes one mention, and one more for every so many words of the text.
+_WORDS_PER_MENTION = 100
+
+# A term becomes a feature if its chi-squared with a label is beyond what chance gives among a million terms.
+_TERMS_PER_LABEL = 256
 _LEAST_CHI_SQUARED = 30
-_LEAST_DOCUMENTS = 5
+_LEAST_DOCUMENTS = 4
 
 _RIDGE = 0.01
 _MOST_NEWTON_STEPS = 50
 
+# A text has several times as many terms as words, so a task takes less of it at a time than for other work.
+_SLICE_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """One column of `weights` per label, over a constant, the surface features and the words of `vocabulary`."""
+    """One column of `weights` per label, over a constant, the surface features and the terms of `vocabulary`."""
 
     labels: list[str]
     vocabulary: np.ndarray
@@ -50,11 +63,11 @@ class DocumentClassifier:
 
     def judge(self, text: Column) -> Column:
         """(n_words, log_odds) of a whole text, with one log-odds per label."""
-        return sliced_udf(self._judge, "struct<n_words: bigint, log_odds: array<double>>")(text)
+        return sliced_udf(self._judge, "struct<n_words: bigint, log_odds: array<double>>", _SLICE_BYTES)(text)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts, AT_PUNCTUATION)
-        log_odds = _features(*_describe(texts, words), self.vocabulary) @ self.weights
+        log_odds = _features(texts, words, self.vocabulary) @ self.weights
         return structs(n_words=words.counts, log_odds=_as_lists(log_odds))
 
 
@@ -68,81 +81,115 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE
     labels = labels.select("doc_id", *(labels[name].cast("double") for name in names)).toDF("doc_id", *targets)
     with temporary_stages(docs.sparkSession):
         examples = _examples(docs, labels, targets, sample_size)
-        telling = _telling_words(examples, targets)
+        telling = _telling_terms(examples, targets)
         vocabulary = np.array(sorted(set().union(*telling.values())), np.int64)
-        known = F.array_intersect("words", F.lit(vocabulary.tolist()).cast("array<bigint>")).alias("words")
-        table = examples.select("doc_id", "surface", known, *targets).toArrow().sort_by("doc_id")
-    features = _features(table["surface"].combine_chunks(), table["words"].combine_chunks(), vocabulary)
+        features, table = _training_set(examples, vocabulary)
     weights, base_rates = np.zeros((features.shape[1], len(targets))), []
     for place, target in enumerate(targets):
         outcomes = table[target].to_numpy()
         is_known = ~np.isnan(outcomes)
-        is_used = np.array([True] * (1 + _SURFACE_FEATURES) + [word in telling[target] for word in vocabulary])
+        is_used = np.array([True] * (1 + _SURFACE_FEATURES) + [term in telling[target] for term in vocabulary])
         weights[is_used, place] = _logistic_regression(features[np.ix_(is_known, is_used)], outcomes[is_known])
         base_rates.append(float((outcomes[is_known].sum() + 0.5) / (is_known.sum() + 1)))
     return DocumentClassifier(names, vocabulary, weights, base_rates)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, targets: list[str], sample_size: int) -> DataFrame:
-    """(doc_id, surface, words, label_0, ...) of the sample. Copies, known by their least shingle, count once."""
+    """(doc_id, text, label_0, ...) of sampled texts with words. Copies, known by their least shingle, count once."""
     known = labels.dropna(subset="doc_id").dropna("all", subset=targets)
     sample = known.orderBy(F.xxhash64("doc_id"), *targets).limit(sample_size)
     labelled = docs.select("doc_id", whole_text(docs).alias("text")).join(F.broadcast(sample), "doc_id")
     labelled = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), *(F.avg(one).alias(one) for one in targets))
+    examples = use_all_cores(store(labelled), "doc_id")
 
-    def describe(texts: pa.Array) -> pa.StructArray:
-        words = Words.of(texts, AT_PUNCTUATION)
-        shingles, bounds = words.shingles(5)
-        surface, distinct = _describe(texts, words)
-        return structs(surface=surface, words=distinct, shingles=lists(shingles.view(np.int64), bounds))
-
-    description = sliced_udf(describe, "struct<surface: array<double>, words: array<bigint>, shingles: array<bigint>>")
-    described = labelled.withColumn("own", description("text")).select("doc_id", "own.*", *targets)
-    examples = store(described.withColumn("least", F.array_min("shingles")).drop("shingles"))
-    originals = examples.dropna(subset="least").groupBy("least").agg(F.min("doc_id").alias("doc_id"))
+    def shingles(texts: pa.Array) -> pa.ListArray:
+        hashes, bounds = Words.of(texts, AT_PUNCTUATION).shingles(5)
+        return lists(hashes.view(np.int64), bounds)
+
+    marked = examples.select("doc_id", F.array_min(sliced_udf(shingles, "array<bigint>")("text")).alias("least"))
+    originals = store(marked.groupBy("least").agg(F.min("doc_id").alias("doc_id"))).dropna(subset="least")
     return examples.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
-def _telling_words(examples: DataFrame, targets: list[str]) -> dict[str, set[int]]:
-    """For each label, the hashes of the words whose presence says most about it."""
-    tallies = [F.struct(F.count(one).alias("known"), F.sum(one).alias("ones")).alias(one) for one in targets]
-    overall = examples.agg(*tallies).first()
-    by_word = examples.select(F.explode("words").alias("word"), *targets).groupBy("word")
-    by_word = store(by_word.agg(F.count("*").alias("holders"), *tallies).where(F.col("holders") >= _LEAST_DOCUMENTS))
-    words = {target: set() for target in targets}
-    for target in targets:
-        if size := overall[target]["known"]:
-            rate, known = overall[target]["ones"] / size, F.col(target)["known"]
-            surplus = F.col(target)["ones"] - known * rate
-            chi_squared = F.try_divide(surplus * surplus, known * rate * (1 - rate) * (1 - known / size))
-            telling = by_word.where(chi_squared >= _LEAST_CHI_SQUARED).orderBy(chi_squared.desc(), "word")
-            words[target].update(row["word"] for row in telling.limit(_WORDS_PER_LABEL).collect())
-    return words
-
-
-def _describe(texts: pa.Array, words: Words) -> tuple[pa.ListArray, pa.ListArray]:
-    """Each text's surface features and its distinct words. Square roots of shares give small ones their due."""
+def _telling_terms(examples: DataFrame, targets: list[str]) -> dict[str, set[int]]:
+    """For each label, the hashes of the terms whose weights correlate most with it."""
+
+    def weighted(texts: pa.Array) -> pa.ListArray:
+        hashes, weights, bounds = _weighted_terms(Words.of(texts, AT_PUNCTUATION))
+        return lists(structs(term=hashes, weight=weights), bounds)
+
+    def sums(target: str) -> Column:
+        weight = F.when(F.col(target).isNotNull(), F.col("weight"))
+        parts = {"weights": weight, "squares": weight * weight, "products": weight * F.col(target)}
+        return F.struct(*(F.sum(part).alias(name) for name, part in parts.items())).alias(target)
+
+    overall = examples.agg(*(F.struct(F.count(one), F.avg(one)).alias(one) for one in targets)).first()
+    uses = sliced_udf(weighted, "array<struct<term: bigint, weight: double>>", _SLICE_BYTES)("text")
+    by_term = examples.select(F.inline(uses), *targets).groupBy("term")
+    by_term = by_term.agg(F.count("*").alias("holders"), *map(sums, targets))
+    by_term = store(by_term.where(F.col("holders") >= _LEAST_DOCUMENTS))
+    terms = {target: set() for target in targets}
+    for target, (size, rate) in zip(targets, overall):
+        if size:
+            weights, squares, products = (F.col(target)[name] for name in ("weights", "squares", "products"))
+            surplus, spread = products - weights * rate, squares - weights * weights / size
+            chi_squared = F.try_divide(surplus * surplus, spread * rate * (1 - rate))
+            telling = by_term.where(chi_squared >= _LEAST_CHI_SQUARED).orderBy(chi_squared.desc(), "term")
+            terms[target].update(row["term"] for row in telling.limit(_TERMS_PER_LABEL).collect())
+    return terms
+
+
+def _training_set(examples: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """The features of the `examples` and a table of their labels, both in order of id. Zeros don't travel."""
+
+    def filled_cells(texts: pa.Array) -> pa.ListArray:
+        matrix = _features(texts, Words.of(texts, AT_PUNCTUATION), vocabulary)
+        rows, columns = matrix.nonzero()
+        return lists(structs(column=columns, value=matrix[rows, columns]), np.searchsorted(rows, range(len(texts) + 1)))
+
+    described = sliced_udf(filled_cells, "array<struct<column: bigint, value: double>>", _SLICE_BYTES)("text")
+    table = examples.withColumn("cells", described).drop("text").toArrow().sort_by("doc_id")
+    cells, features = table["cells"].combine_chunks(), np.zeros((len(table), 1 + _SURFACE_FEATURES + len(vocabulary)))
+    columns, values = (part.to_numpy() for part in cells.flatten().flatten())
+    features[cells.value_parent_indices().to_numpy(), columns] = values
+    return features, table
+
+
+def _features(texts: pa.Array, words: Words, vocabulary: np.ndarray) -> np.ndarray:
+    of_terms = np.zeros((len(texts), len(vocabulary)))
+    if len(vocabulary):
+        hashes, weights, bounds = _weighted_terms(words)
+        places = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+        found = np.flatnonzero(vocabulary[places] == hashes)
+        of_terms[owners(bounds)[found], places[found]] = weights[found]
+    return np.hstack([np.ones((len(texts), 1)), _surface(texts, words), of_terms])
+
+
+def _surface(texts: pa.Array, words: Words) -> np.ndarray:
+    """Each text's surface features. Square roots of shares give small ones their due."""
     data, bounds = flat_bytes(texts)
     byte_counts = np.array([np.bincount(data[first:end], minlength=256) for first, end in pairwise(bounds.tolist())])
     in_class = [byte_counts[:, list(members.encode())].sum(axis=1) for members in _CHARACTER_CLASSES]
 
-    distinct, distinct_bounds = distinct_per_row(words.hashes.view(np.int64), words.bounds)
+    *_, distinct_bounds = counted_per_row(words.hashes, words.bounds)
     is_echo = ~run_starts(words.hashes) & ~run_starts(owners(words.bounds))
     is_short = words.ends - words.starts <= _SHORT_WORD_BYTES
     of_words = [np.diff(distinct_bounds), row_sums(is_echo, words.bounds), row_sums(is_short, words.bounds), 1]
 
     n_bytes, n_words = np.maximum(np.diff(bounds), 1), np.maximum(words.counts, 1)
-    shares = np.column_stack([*(count / n_bytes for count in in_class), *(count / n_words for count in of_words)])
-    return _as_lists(np.sqrt(shares)), lists(distinct, distinct_bounds)
+    shares = [*(count / n_bytes for count in in_class), *(count / n_words for count in of_words)]
+    return np.sqrt(np.column_stack(shares))
 
 
-def _features(surface: pa.ListArray, words: pa.ListArray, vocabulary: np.ndarray) -> np.ndarray:
-    hashes, has_word = words.flatten().to_numpy(), np.zeros((len(words), len(vocabulary)))
-    if len(vocabulary):
-        places = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        found = np.flatnonzero(vocabulary[places] == hashes)
-        has_word[words.value_parent_indices().to_numpy()[found], places[found]] = 1
-    return np.hstack([np.ones((len(words), 1)), surface.flatten().to_numpy().reshape(-1, _SURFACE_FEATURES), has_word])
+def _weighted_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each text, their weights from 0 to 1, and their bounds.
+
+    Weights are whole 256ths, which add up exactly in any order. So how the examples are partitioned chooses no term.
+    """
+    hashes, bounds = words.with_stems(_LONGEST_ENDING_BYTES, _SHORTEST_STEM_BYTES)
+    terms, mentions, bounds = counted_per_row(hashes.view(np.int64), bounds)
+    half_weight = np.repeat(1 + words.counts / _WORDS_PER_MENTION, np.diff(bounds))
+    return terms, np.rint(256 * mentions / (mentions + half_weight)) / 256, bounds
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -47,6 +47,16 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def with_stems(self, longest_ending: int, shortest_stem: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words and their stems, and their bounds per text. Both lengths are in bytes.
+
+        A stem is what is left of a word without an ending of any length up to the longest. It hashes like a word.
+        """
+        lengths = self.ends - self.starts
+        forms = 1 + np.clip(lengths - shortest_stem, 0, longest_ending)
+        hashes = _word_hashes(self.folded, np.repeat(self.starts, forms), ranges(lengths - forms + 1, forms))
+        return hashes, bounds_of(forms)[self.bounds]
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every `width` consecutive words of each text, in order, and their bounds.
 

@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import load_table
 from pitwall.llm.document_classifier import fit_classifier
 from pitwall.llm.quality import drop_rejected, quality_scores, site_of
+from pitwall.llm.words import AT_PUNCTUATION, Words
 from tests.comparison import bag, tuples
 from tests.llm.corpora import documents, odd_documents, prose
 
@@ -41,6 +43,40 @@ def test_held_out_documents_are_judged_accurately(spark, sample_dir):
     assert np.mean([kept[doc_id] for doc_id, _, civil in held_out if not civil]) <= 0.25
 
 
+@pytest.fixture(scope="module")
+def insult_classifier(spark):
+    """Has learnt from a made-up insult that never has the same ending in two texts."""
+    chance = random.Random(4)
+    texts = [prose(chance, chance.randint(40, 2000)) for _ in range(160)]
+    texts[:40] = [text + f" grumbl{place}" * (2 + text.count(" ") // 50) for place, text in enumerate(texts[:40])]
+    labels = labelled(spark, [*enumerate([0] * 40 + [1] * 120)])
+    return fit_classifier(documents(spark, [*enumerate(texts)]), labels)
+
+
+@pytest.mark.parametrize(
+    ("word_count", "addition", "is_kept"),
+    [
+        (100, "grumblers grumbling GRUMBLÉE grumbl", False),
+        (1500, "grumbles " * 30, False),
+        (1500, "grumbles", True),
+        (100, "grumblestonewall " * 4, True),
+    ],
+    ids=["unseen endings", "dense use", "one mention in a long text", "another word with the same start"],
+)
+def test_a_term_counts_in_all_its_forms_and_by_its_density(spark, insult_classifier, word_count, addition, is_kept):
+    docs = documents(spark, [(1, f"{prose(random.Random(5), word_count)} {addition}")])
+    (log_odds,) = docs.select(insult_classifier.judge(docs["text"])).first()[0].log_odds
+    assert (log_odds > 0) == is_kept
+
+
+def test_stems_hash_like_the_words_that_they_spell():
+    texts = ["Cat horse", None, "extraordinarily"]
+    spelled = ["cat hors horse", "", " ".join("extraordinarily"[:length] for length in range(10, 16))]
+    hashes, bounds = Words.of(pa.array(texts), AT_PUNCTUATION).with_stems(longest_ending=5, shortest_stem=4)
+    expected = Words.of(pa.array(spelled), AT_PUNCTUATION)
+    assert (hashes.tolist(), bounds.tolist()) == (expected.hashes.tolist(), expected.bounds.tolist())
+
+
 def test_a_site_decides_unclear_texts_by_as_much_as_its_record_weighs(spark, classifier):
     chance, unclear = random.Random(2), " ".join(str(70_000 + place) for place in range(40))
     records = {"good.example/a": (80, 0), "spam.example/a": (0, 80), "new.example/a": (0, 1), "empty.example/a": (0, 0)}
