@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a `tokenizers` file, by batched merge rounds in NumPy.
 
-The distinct words of a few megabytes of text lie in one flat array of symbols. A round looks up the rank of each
+The distinct words of about a megabyte of text lie in one flat array of symbols. A round looks up the rank of each
 new pair of neighbours by binary search over the sorted pair keys, and merges the lowest-ranked pair in every word
 at once. Finished words leave the array. Rows are independent, so there is no shuffle.
 """
@@ -17,7 +17,6 @@ from tokenizers import Tokenizer
 from pitwall.llm.arrays import bounds_of, flat_bytes, lists, owners, ranges, run_starts, sliced_udf, strings, structs
 from pitwall.llm.pretokenizer import PreTokenizer
 
-_SLICE_BYTES = 2 * 2**20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -147,7 +146,7 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
 
     A null or empty text has no tokens. Rows are independent, so missing ids, repeats and an empty table need no care.
     """
-    return docs.withColumn("token_ids", sliced_udf(tokenizer.encode, "array<int>", _SLICE_BYTES)(docs["text"]))
+    return docs.withColumn("token_ids", sliced_udf(tokenizer.encode, "array<int>")(docs["text"]))
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -158,7 +157,7 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """The rows of `decode(encode(docs))` from a single exchange with Python."""
     result_type = "struct<token_ids: array<int>, decoded: string>"
-    both = sliced_udf(tokenizer.round_trip, result_type, _SLICE_BYTES)(docs["text"])
+    both = sliced_udf(tokenizer.round_trip, result_type)(docs["text"])
     return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
 
 
