@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from pitwall.operators.ordering import range_bounds, with_ranges
 from pitwall.operators.sizing import fits_broadcast, hot_keys
 from pitwall.session import task_count
 
@@ -52,6 +53,28 @@ def join_skewed(
     return spread_rows.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_order(rows: DataFrame, lookup: DataFrame, on: str, order: str) -> DataFrame:
+    """The inner join of `rows` and `lookup`, ascending by the whole-number column `order` of `rows`, null first.
+
+    Sorting after a join would shuffle every row twice, the second time with all columns of `lookup`. Here `rows` goes
+    straight to its ranges of `order`, and each range gets one copy of the lookup rows that it refers to, however hot
+    their key is. A long run of one value is spread over several ranges. `rows` is read several times, so stage it if
+    it is costly or may differ between reads.
+    """
+    bounds = range_bounds(rows, order)
+    placed, first, last = with_ranges(rows, order, bounds), F.col("_first"), F.col("_last")
+    ranged_rows = placed.withColumn("_range", (first + F.pmod(_scatter(rows, [order]), last - first + 1)).cast("int"))
+    wanted = placed.select(on, F.explode(F.sequence(first, last)).alias("_range")).distinct()
+    sides = ranged_rows.drop("_first", "_last"), lookup.join(wanted, on)
+    left, right = (side.repartitionById(len(bounds) + 1, "_range") for side in sides)
+    return left.join(right, [on, "_range"]).drop("_range").sortWithinPartitions(order)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of an inner join, drop the rows that match none of `keys`, provided that this takes no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies within a key but, unlike a random one, is the same when a lost task is run again.
 

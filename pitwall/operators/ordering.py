@@ -1,5 +1,6 @@
 """Picking, sorting and numbering rows without giving any task a whole group."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,6 +12,10 @@ from pitwall.scratch import checkpoint
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# A task sorts this many rows of a few hundred bytes in memory.
+_ROWS_PER_RANGE = 1_000_000
+_SAMPLED_PER_RANGE = 200
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """For each key the one row that is greatest by `order` (null lowest), plus any aggregate `measures`.
@@ -34,6 +39,27 @@ def sort_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
     return split_into_ranges(rows, *order).sortWithinPartitions(*order)
 
 
+def range_bounds(rows: DataFrame, order: str) -> list[int | None]:
+    """Ascending values of the whole number `order`, null first, that cut `rows` into ranges of one task each."""
+    total = rows.count()
+    count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_RANGE))
+    sample = rows.select(order).sample(min(1.0, count * _SAMPLED_PER_RANGE / max(total, 1)), seed=0)
+    values = sorted((value for (value,) in sample.collect()), key=lambda value: (value is not None, value))
+    return [values[len(values) * number // count] for number in range(1, count)] if values else []
+
+
+def with_ranges(rows: DataFrame, order: str, bounds: list[int | None]) -> DataFrame:
+    """Add `_first` and `_last`, the ranges that may hold each row. They differ where `order` is one of the `bounds`."""
+    value, first, limits = F.col(order), F.col("_first"), F.lit(bounds).cast("array<bigint>")
+    rows = rows.withColumn("_first", F.when(value.isNull(), 0).otherwise(bounds.count(None)))
+    # A binary search for the number of bounds below the value.
+    for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
+        rows = rows.withColumn("_first", F.when(F.get(limits, first + step - 1) < value, first + step).otherwise(first))
+    last_ranges = {bound: number for number, bound in enumerate(bounds, 1)}
+    last = F.get(F.lit([last_ranges[bound] for bound in bounds]).cast("array<int>"), first)
+    return rows.withColumn("_last", F.coalesce(F.when(F.get(limits, first).eqNullSafe(value), last), first))
+
+
 def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Sort globally and put `row_no`, gapless from 1, in front. Only the partitions' sizes are collected."""
     placed = checkpoint(sort_evenly(rows, *order).withColumn("_id", F.monotonically_increasing_id()))

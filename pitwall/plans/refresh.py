@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.times import utc_month
-from pitwall.operators.joins import join_skewed
+from pitwall.operators.joins import join_skewed, prefilter
 from pitwall.operators.ordering import greatest_per_key
 from pitwall.operators.sizing import collect_few
 from pitwall.plans.gold import latest_first, merge_summaries, summarize_bronze
@@ -38,15 +38,18 @@ def refresh_silver(
     spark = race_updates.sparkSession
     with temporary_stages(spark):
         race_winners = _merge_batch(layers.races_table(spark), race_updates, "race_id")
-        circuit_ids = _merge_batch(layers.circuits_table(spark), circuit_updates, "circuit_id").select("circuit_id")
+        circuit_winners = _merge_batch(layers.circuits_table(spark), circuit_updates, "circuit_id")
         if not layers.silver_table(spark).exists():
             return transform_silver(spark, layers.catalog, layers.bronze, layers.silver, rules)
 
         races, race_ids = layers.races_table(spark).read(), race_winners.select("race_id")
-        at_updated_circuits = join_skewed(eligible_races(races, rules), circuit_ids, "circuit_id", "left_semi")
-        updated_elsewhere = join_skewed(without_deletions(race_winners), circuit_ids, "circuit_id", "left_anti")
-        changed = stage(at_updated_circuits.unionByName(updated_elsewhere.select(*races.columns)))
-        fresh = enrich(changed, layers.circuits_table(spark).read(), rules)
+        circuits, circuit_ids = layers.circuits_table(spark).read(), circuit_winners.select("circuit_id")
+        # A winner is now the only bronze row of its circuit, so its races needn't meet the whole table.
+        at_updated_circuits = enrich(prefilter(races, circuit_ids), without_deletions(circuit_winners), rules)
+        updated_races = without_deletions(race_winners)
+        elsewhere = join_skewed(updated_races, circuit_ids, "circuit_id", "left_anti")
+        at_other_circuits = enrich(elsewhere, prefilter(circuits, updated_races.select("circuit_id")), rules)
+        fresh = at_updated_circuits.unionByName(at_other_circuits)
         return patched_silver(spark, layers).replace([race_ids, circuit_ids], fresh)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pitwall.functions import labels
 from pitwall.functions.values import apply_rule, whole_difference
 from pitwall.operators.cleaning import drop_empty_rows, drop_keyless_rows
-from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordering import number_rows, sort_evenly, split_into_ranges
+from pitwall.operators.joins import join_in_order, join_skewed
+from pitwall.operators.ordering import number_rows, split_into_ranges
 from pitwall.operators.sizing import fits_broadcast
 from pitwall.plans.bronze import CIRCUIT_VALUES, RACE_COLUMNS
 from pitwall.plans.layers import CIRCUITS_TABLE, RACES_TABLE, SILVER_TABLE
@@ -86,9 +86,13 @@ def pair_with_circuits(races: DataFrame, circuits: DataFrame, keyed_like: DataFr
 
     The id and every other column that both sides have, such as the load stamp, are the race's.
     """
+    return join_skewed(*_named_apart(races, circuits), "circuit_id", keyed_like=keyed_like)
+
+
+def _named_apart(races: DataFrame, circuits: DataFrame) -> tuple[DataFrame, DataFrame]:
     races = races.withColumnRenamed("name", "name_race")
     circuit_columns = [name for name in circuits.columns if name not in races.columns]
-    return join_skewed(races, circuits.select("circuit_id", *circuit_columns), "circuit_id", keyed_like=keyed_like)
+    return races, circuits.select("circuit_id", *circuit_columns)
 
 
 def enrich(
@@ -98,10 +102,18 @@ def enrich(
 
     `races` may be a stream, for which the stored races `keyed_like` can show the busy circuits.
     """
+    return _labelled(pair_with_circuits(*_prepared(races, circuits, rules), keyed_like), rules)
+
+
+def _prepared(races: DataFrame, circuits: DataFrame, rules: SilverRules) -> tuple[DataFrame, DataFrame]:
     # Cleaning looks at every column, so the columns that silver doesn't keep go first and are never read.
     kept_races = eligible_races(clean_races(races.select(*RACE_COLUMNS)), rules)
     banded = clean_circuits(circuits.select("circuit_id", *CIRCUIT_VALUES)).select("*", rules.altitude_category())
-    return pair_with_circuits(kept_races, banded, keyed_like).select(
+    return kept_races, banded
+
+
+def _labelled(pairs: DataFrame, rules: SilverRules) -> DataFrame:
+    return pairs.select(
         *_FROM_RACE,
         *CIRCUIT_VALUES,
         "altitude_category",
@@ -116,7 +128,8 @@ def enrich(
 def enrich_in_id_order(races: DataFrame, circuits: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """The silver rows ascending by race_id, null first."""
     if not fits_broadcast(circuits):
-        return sort_evenly(enrich(races, circuits, rules), "race_id")
+        sides = _named_apart(*_prepared(races, circuits, rules))
+        return _labelled(join_in_order(*sides, on="circuit_id", order="race_id"), rules)
     # A broadcast join leaves races where they are, so they can be shuffled while they are still narrow.
     ranged = split_into_ranges(eligible_races(races, rules).select(*RACE_COLUMNS), "race_id")
     return enrich(ranged, F.broadcast(circuits), rules).sortWithinPartitions("race_id")

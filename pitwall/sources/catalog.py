@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from pitwall.operators.sizing import fits_broadcast
 from pitwall.session import listing_settings, session_settings
 from pitwall.sources.releases import Release
 
@@ -13,6 +14,11 @@ from pitwall.sources.releases import Release
 # if it does; whether it only removes them; and the number of its batch.
 REPLACES, IS_REMOVAL, BATCH = "patch_replaces", "patch_is_removal", "patch_batch"
 
+# The most 64-bit words in a Bloom filter of replaced keys, which bounds its broadcast. Beyond a few keys per word it
+# suspects more and more rows in vain, which costs shuffling but changes no result.
+_FILTER_WORDS = 2**20
+_IS_SUSPECT = "patch_is_suspect"
+
 _TABLE_SETTINGS = {
     # A table's folders alone say which partitions it has, so the catalog can never lag behind the files.
     "spark.sql.hive.manageFilesourcePartitions": "false",
@@ -63,8 +69,10 @@ def register(spark: SparkSession, catalog: str, schema: str, name: str, release:
         columns = f"{release.columns},{REPLACES} INT,{IS_REMOVAL} BOOLEAN,{BATCH} INT"
         _point(spark, base, describe(spark, base), release)
         _point(spark, patches, describe(spark, patches), Release(release.patches, columns, BATCH))
+        with session_settings(spark, listing_settings(spark)):
+            is_large = not fits_broadcast(spark.table(base))
         _forget(spark, identifier, description)
-        spark.sql(f"CREATE VIEW {identifier} AS {_patched_rows(base, patches, release.keys)}")
+        spark.sql(f"CREATE VIEW {identifier} AS {_patched_rows(base, patches, release.keys, is_large)}")
     else:
         _point(spark, identifier, description, release)
         for part in (base, patches):
@@ -95,18 +103,60 @@ def _forget(spark: SparkSession, identifier: str, description: dict) -> None:
         spark.sql(f"DROP {'VIEW' if description['type'] == 'VIEW' else 'TABLE'} {identifier}")
 
 
-def _patched_rows(base: str, patches: str, keys: list[list[str]]) -> str:
-    """The query for those rows of either table that no later batch has replaced."""
-    query = f"""
-        SELECT * EXCEPT ({BATCH}) FROM (
-            SELECT *, 0 AS {BATCH} FROM {base}
-            UNION ALL SELECT * EXCEPT ({REPLACES}, {IS_REMOVAL}) FROM {patches} WHERE NOT {IS_REMOVAL}
-        ) stored"""
-    for number, key in enumerate(keys):
+def _patched_rows(base: str, patches: str, keys: list[list[str]], is_large: bool) -> str:
+    """The query for those rows of either table that no later batch has replaced.
+
+    Of a large table only the suspects are compared with the replaced keys, so no other row is ever shuffled.
+    """
+    stored = f"""
+        SELECT *, 0 AS {BATCH} FROM {base}
+        UNION ALL SELECT * EXCEPT ({REPLACES}, {IS_REMOVAL}) FROM {patches} WHERE NOT {IS_REMOVAL}"""
+    if not is_large:
+        return f"SELECT * EXCEPT ({BATCH}) FROM ({stored}) stored {_join_later_batches(patches, keys, 'LEFT ANTI')}"
+    marked = _with_suspects(stored, patches, keys)
+    # Spark would move an anti join ahead of the search for suspects. An outer join stays where it is.
+    is_current = " AND ".join(f"later_{number}.{BATCH} IS NULL" for number in range(len(keys)))
+    return f"""
+        SELECT * EXCEPT ({BATCH}, {_IS_SUSPECT}) FROM (
+            SELECT * FROM ({marked}) WHERE NOT {_IS_SUSPECT}
+            UNION ALL
+            SELECT stored.* FROM (SELECT * FROM ({marked}) WHERE {_IS_SUSPECT}) stored
+            {_join_later_batches(patches, keys, "LEFT")} WHERE {is_current}
+        )"""
+
+
+def _join_later_batches(patches: str, keys: list[list[str]], how: str) -> str:
+    """The joins of `stored` with the last batch that replaces it by each key. The finest key, the first, goes last."""
+    joins = ""
+    for number, key in reversed(list(enumerate(keys))):
         columns, later = [quoted(name) for name in key], f"later_{number}"
         same_key = " AND ".join(f"stored.{column} = {later}.{column}" for column in columns)
-        query += f"""
-        LEFT ANTI JOIN (
+        joins += f"""
+        {how} JOIN (
             SELECT {", ".join(columns)}, max({BATCH}) AS {BATCH} FROM {patches} WHERE {REPLACES} = {number} GROUP BY ALL
         ) {later} ON {same_key} AND stored.{BATCH} < {later}.{BATCH}"""
-    return query
+    return joins
+
+
+def _with_suspects(rows: str, patches: str, keys: list[list[str]]) -> str:
+    """The query that marks all `rows` that a later batch replaces, and a few others, by a Bloom filter for each key."""
+    filters, joins = [f"filter_{number}" for number in range(len(keys))], ""
+    for number, (name, key) in enumerate(zip(filters, keys)):
+        (word, bits), (stored_word, stored_bits) = _filter_place("patch", key), _filter_place("stored", key)
+        joins += f"""
+        LEFT JOIN (
+            SELECT {word} AS word, bit_or({bits}) AS bits, max({BATCH}) AS {BATCH}
+            FROM {patches} patch WHERE {REPLACES} = {number} GROUP BY ALL
+        ) {name} ON {stored_word} = {name}.word AND ({stored_bits} & ~{name}.bits) = 0
+            AND stored.{BATCH} < {name}.{BATCH}"""
+    is_suspect = " OR ".join(f"{name}.word IS NOT NULL" for name in filters)
+    return f"""
+        SELECT /*+ BROADCAST({", ".join(filters)}) */ stored.*, {is_suspect} AS {_IS_SUSPECT}
+        FROM ({rows}) stored {joins}"""
+
+
+def _filter_place(table: str, key: list[str]) -> tuple[str, str]:
+    """Expressions for a key's word in a Bloom filter and for its three bits there."""
+    hashed = f"xxhash64({', '.join(quoted(table, name) for name in key)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (40, 46, 52))
+    return f"({hashed} & {_FILTER_WORDS - 1})", f"({bits})"

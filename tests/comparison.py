@@ -64,6 +64,20 @@ def rows_written(folder: Path, job: Callable[[], object]) -> int:
     return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
 
 
+def values_shuffled(rows: DataFrame, column: str) -> int:
+    """How many rows with a `column` pass through shuffles when `rows` is computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_counted = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _plain(value: object) -> object:
     if isinstance(value, float) and math.isnan(value):
         return "NaN"

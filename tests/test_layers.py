@@ -8,7 +8,7 @@ import pytest
 
 from pitwall.plans import bronze, gold, silver
 from pitwall.plans.silver import SilverRules
-from tests.comparison import bag, tuples
+from tests.comparison import bag, tuples, values_shuffled
 from tests.rows import day, frame, records, write_files
 
 NAN = float("nan")
@@ -75,6 +75,15 @@ def test_silver_is_ordered_by_race_id_with_or_without_a_broadcast(request, races
     assert bag(rows) == bag(silver.enrich(races, circuits))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ordering_silver_does_not_shuffle_a_circuit_once_for_each_of_its_races(spark):
+    races = records("race_id race_year circuit_id", *((no, 2000, no % 50) for no in range(5000)))
+    circuits = records("circuit_id location", *((no, f"town {no}") for no in range(50)))
+    ordered = silver.enrich_in_id_order(frame(spark, "races", races), frame(spark, "circuits", circuits))
+    assert 0 < values_shuffled(ordered, "location") < 1000
+    assert tuples(ordered.select("race_id", "location")) == [(no, f"town {no % 50}") for no in range(5000)]
+
+
 def test_by_default_all_rows_of_a_load_are_stamped_with_one_present_time(spark, layers):
     write_files(Path(layers.landing_folder), {f"circuits/{name}.csv": "header\n1\n2\n" for name in "abc"})
     start = datetime.now(UTC)

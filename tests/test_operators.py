@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.batches import in_batches
 from pitwall.operators.components import group_members
-from pitwall.operators.joins import join_skewed
+from pitwall.operators.joins import join_in_order, join_skewed
 from pitwall.operators.ordering import greatest_per_key, number_rows, sort_evenly
 from pitwall.operators.sizing import hot_keys
 from pitwall.operators.walks import in_order
@@ -40,6 +40,22 @@ def test_a_salted_join_has_the_plain_result_in_even_tasks(skewed, lookup, how):
     assert largest_share(salted) < 0.35
 
 
+@pytest.mark.parametrize("planning", ["spark", "as_if_large"])
+@pytest.mark.parametrize("place", ["-id", "key", "9223372036854775807 - id % 3", "bigint(NULL)"])
+def test_an_ordered_join_has_the_plain_result_ascending_in_even_tasks(request, skewed, lookup, planning, place):
+    request.getfixturevalue(planning)
+    rows = skewed.selectExpr("key", f"{place} AS place")
+    ordered = join_in_order(rows, lookup, "key", "place")
+    found = tuples(ordered)
+    assert found == sorted(found, key=lambda row: (row[1] is not None, row[1]))
+    assert bag(found) == bag(rows.join(lookup, "key"))
+    assert largest_share(ordered) < 0.35
+
+
+def test_an_ordered_join_of_no_rows_is_empty(skewed, lookup):
+    assert tuples(join_in_order(skewed.where("id < 0"), lookup, "key", "id")) == []
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("partitions", "payload"), [(1, "id"), (32, "7L AS id"), (32, "'copy' AS text")])
 def test_a_hot_key_is_spread_from_one_partition_and_as_exact_copies(spark, lookup, partitions, payload):

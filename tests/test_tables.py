@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from pitwall.plans.layers import Layers
-from pitwall.sources import releases
+from pitwall.sources import catalog, releases
 from pitwall.sources.patches import PatchedTable
-from tests.comparison import bag, rows_written
+from tests.comparison import bag, rows_written, values_shuffled
 
 STORED = [(1, 2001), (2, 2001), (3, 2002), (4, 2003), (5, None), (None, 2003)]
 
@@ -150,6 +150,27 @@ def test_patches_show_under_the_tables_name_until_they_are_folded_in(spark, laye
     assert layers.all_tables(spark) == [table] and table.partition_column() == "year"
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("keys", [[["id"]], [["id"], ["year"]]])
+def test_reading_a_large_patched_table_shuffles_no_untouched_rows(spark, table, keys):
+    stored = spark.range(5000).selectExpr("id", "int(id % 50) AS year", "'old' AS state")
+    fresh = stored.where("id < 40").replace("old", "new")
+    PatchedTable(table.overwrite(stored), keys).upsert(fresh)
+    assert 0 < values_shuffled(table.read(), "state") < 100
+    assert bag(table.read()) == bag(fresh.union(stored.where("id >= 40")))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_an_overfull_filter_suspects_in_vain_are_kept(table, rows, monkeypatch):
+    monkeypatch.setattr(catalog, "_FILTER_WORDS", 1)
+    patched = PatchedTable(table, [["id"], ["year"]])
+    patched.upsert(rows((1, 2003), (6, 2001), (8, None)))
+    stale_ids = rows((6, 0), (None, 0), *((no, 0) for no in range(100, 600))).select("id")
+    fresh = [(7, 2003), (7, 2003), (None, 2003)]
+    patched.replace([stale_ids, rows((0, 2003)).select("year")], rows(*fresh))
+    assert bag(table.read()) == bag([(2, 2001), (3, 2002), (5, None), (8, None), *fresh])
+
+
 def test_a_name_that_was_lost_while_it_changed_is_restored_by_the_next_run(spark, layers, table):
     spark.sql(f"DROP TABLE {table.identifier}")
     layers.prepare(spark)
