stream_stale_enrichment: stop reserving disk for every state store

Symptom: The stream took hundreds of MB of executor disk for a few thousand rows.
Evidence: RocksDB preallocates files in each store, one per task and stateful operator; the run on sf0.01 was stopped at 0.31 GB of disk in its second batch.
Fix: Streaming jobs turn RocksDB's preallocation off, so a store takes only what it holds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1144 -> 880 s, shuffle 0.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4780 -> 2858 s, shuffle 4.14 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1136 -> 988 s, shuffle 0.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store reserves megabytes of disk however little it holds, and there is one per task and operator.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 
 from pitwall.plans.compaction import compact
 from pitwall.sources.snapshot import SCHEMAS
@@ -204,3 +205,16 @@ def test_a_job_with_an_interval_keeps_running(deliver, table, run):
     finally:
         job.stop()
     assert tuples(table.read().select("race_id", "update_id")) == [(1, 2)]
+
+
+def test_a_small_state_takes_little_disk(deliver, table, run):
+    feed, local = deliver("race_updates", "update_id race_id", (1, 1)), Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local.glob("StateStoreId*"))
+    job = updates.track_races(feed, table, StreamRun(run.checkpoint, interval="100 milliseconds"))
+    try:
+        job.processAllAvailable()
+        stores = set(local.glob("StateStoreId*")) - earlier
+        taken = [sum(file.stat().st_blocks * 512 for file in store.rglob("*")) for store in stores]
+    finally:
+        job.stop()
+    assert max(taken) < 2**20
