stream_stale_enrichment: keep fewer copies of each circuit change

Symptom: Matching the two feeds cost 3,070 CPU seconds per GB, and the copying behind that grew with the number of tasks.
Evidence: On 285,600 updates the join took 36 of 46 JVM CPU seconds. Four fifths of its 1.18 million state rows were copies of circuit changes, two for each of the 12 tasks.
Fix: The default number of slices grows with the square root of the task count, which balances a busy circuit's share of a task against the copies in it. Existing checkpoints and an explicit slices argument keep their layout.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1144 -> 880 s, shuffle 0.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4780 -> 2858 s, shuffle 4.14 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1136 -> 988 s, shuffle 0.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -4,6 +4,7 @@ No update is too late for these jobs, so none of them sets a watermark.
 """
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ STALE_WITHIN_HOURS = 168
 _RACE_STATE = ("race_id", "update_id", "changed_at", "is_deleted", "race_year", "round", "circuit_id", "name")
 
 # Each slice costs a copy of every circuit change, so by default there are no more than this, however many tasks.
-_DEFAULT_SLICES = 32
+_MOST_SLICES = 32
 
 
 def track_races(updates: DataFrame, states: Table, run: StreamRun) -> StreamingQuery:
@@ -68,7 +69,7 @@ def find_stale_enrichments(
     time. Any circuit may turn busy, so the race updates of each are spread over `slices`, and its far fewer changes
     are copied to all of them.
     """
-    slices = _lasting_slices(pairs.spark, run, hours, slices or min(task_count(pairs.spark), _DEFAULT_SLICES))
+    slices = _lasting_slices(pairs.spark, run, hours, slices or _default_slices(pairs.spark))
     window_micros = hours * 3600 * MICROS_PER_SECOND
     period = floor_divide(F.unix_micros("changed_at"), window_micros)
 
@@ -102,6 +103,14 @@ def _distinct_updates(updates: DataFrame, *kept: str) -> DataFrame:
     return drop_copies(placed.select("update_id", "circuit_id", "changed_at", *kept), "update_id")
 
 
+def _default_slices(spark: SparkSession) -> int:
+    """The fullest task gets 1/slices of a busy circuit, plus copies of changes in proportion to slices/tasks.
+
+    So the best number of slices grows with the root of the task count. More add more to that task than they take away.
+    """
+    return min(math.ceil(math.sqrt(task_count(spark))), _MOST_SLICES)
+
+
 def _lasting_slices(spark: SparkSession, run: StreamRun, hours: int, slices: int) -> int:
     """The join state is keyed by period and slice, so the layout of the first start is kept with the checkpoint."""
     path = f"{run.checkpoint}/join_layout.json"

@@ -7,6 +7,7 @@ import pytest
 from pyspark import SparkFiles
 
 from pitwall.plans.compaction import compact
+from pitwall.session import task_count
 from pitwall.sources.snapshot import SCHEMAS
 from pitwall.streaming import gate, updates
 from pitwall.streaming import layers as layer_streams
@@ -184,6 +185,28 @@ def test_a_circuit_that_turns_busy_after_the_first_start_is_spread_over_tasks(de
     assert sum(rows_per_task) == 2000 and max(rows_per_task) < 850
 
 
+def test_a_circuit_change_is_not_stored_by_every_task(spark, deliver, table, run):
+    columns = "update_id circuit_id changed_at"
+    races = deliver("race_updates", columns, (1, 7, day(0)))
+    changes = deliver("circuit_updates", columns, *((no, no, day(1)) for no in range(100)))
+    job = updates.find_stale_enrichments(races, changes, table, run)
+    job.awaitTermination()
+    [state] = [one for one in job.lastProgress.stateOperators if one.operatorName == "symmetricHashJoin"]
+    assert 100 < state.numRowsUpdated < 100 * task_count(spark)
+    assert tuples(table.refresh().read().select("race_update_id", "circuit_update_id")) == [(1, 7)]
+
+
+def test_withdrawals_copies_and_updates_without_a_circuit_add_no_pair(deliver, table, run):
+    sent = [(1, None, 7, day(0), False), (2, 5, None, day(0), False), (3, 5, 7, day(0), True), (4, 5, 7, None, False)]
+    races = deliver("race_updates", "update_id race_id circuit_id changed_at is_deleted", *sent, *sent)
+    changes = deliver("circuit_updates", "update_id")
+    updates.find_stale_enrichments(races, changes, table, run).awaitTermination()
+    assert table.refresh().read().isEmpty()
+    deliver("circuit_updates", "update_id circuit_id changed_at", *[(10, 7, day(1)), (11, None, day(1))] * 2)
+    updates.find_stale_enrichments(races, changes, table, run).awaitTermination()
+    assert tuples(table.refresh().read()) == [(1, 10, None, 7, 86_400)]
+
+
 def test_a_verdict_adds_up_a_split_build_and_ignores_older_builds(deliver, table, run):
     columns, blocking = "file_path repo build_id content", report(result("HIGH"))
     # The cut-off report is made up for the test.
