@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.times import utc_month
 from pitwall.operators.joins import join_skewed, prefilter
 from pitwall.operators.ordering import greatest_per_key
-from pitwall.operators.sizing import collect_few
+from pitwall.operators.sizing import collect_few, fits_broadcast
 from pitwall.plans.gold import latest_first, merge_summaries, summarize_bronze
 from pitwall.plans.layers import Layers
 from pitwall.plans.merges import UPDATE_ORDER, winning_updates, without_deletions
@@ -42,10 +42,10 @@ def refresh_silver(
         if not layers.silver_table(spark).exists():
             return transform_silver(spark, layers.catalog, layers.bronze, layers.silver, rules)
 
-        races, race_ids = layers.races_table(spark).read(), race_winners.select("race_id")
+        races, race_ids = PatchedTable(layers.races_table(spark), [["race_id"]]), race_winners.select("race_id")
         circuits, circuit_ids = layers.circuits_table(spark).read(), circuit_winners.select("circuit_id")
         # A winner is now the only bronze row of its circuit, so its races needn't meet the whole table.
-        at_updated_circuits = enrich(prefilter(races, circuit_ids), without_deletions(circuit_winners), rules)
+        at_updated_circuits = _silver_rows_at(without_deletions(circuit_winners), races, rules)
         updated_races = without_deletions(race_winners)
         elsewhere = join_skewed(updated_races, circuit_ids, "circuit_id", "left_anti")
         at_other_circuits = enrich(elsewhere, prefilter(circuits, updated_races.select("circuit_id")), rules)
@@ -53,6 +53,19 @@ def refresh_silver(
         return patched_silver(spark, layers).replace([race_ids, circuit_ids], fresh)
 
 
+def _silver_rows_at(circuits: DataFrame, races: PatchedTable, rules: SilverRules) -> DataFrame:
+    """The silver rows of all `races` at some `circuits`.
+
+    Applying patches and finding busy circuits each take passes over the races, so the races are picked out first.
+    """
+    circuit_ids = circuits.select("circuit_id")
+    versions = prefilter(eligible_races(races.versions(), rules), circuit_ids)
+    # With too many circuits to filter by, a stage would be a copy of the whole table.
+    if fits_broadcast(circuit_ids):
+        versions = stage(versions)
+    return enrich(races.current(versions), circuits, rules, versions)
+
+
 def _merge_batch(table: Table, batch: DataFrame, key: str) -> DataFrame:
     """Bring the ids of `batch` up to date in `table`, and return the update that now stands for each.
 

@@ -4,7 +4,7 @@ import json
 from contextlib import AbstractContextManager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.sizing import fits_broadcast
 from pitwall.session import listing_settings, session_settings
@@ -72,7 +72,8 @@ def register(spark: SparkSession, catalog: str, schema: str, name: str, release:
         with session_settings(spark, listing_settings(spark)):
             is_large = not fits_broadcast(spark.table(base))
         _forget(spark, identifier, description)
-        spark.sql(f"CREATE VIEW {identifier} AS {_patched_rows(base, patches, release.keys, is_large)}")
+        rows = _patched_rows(_stored_rows(base, patches), patches, release.keys, is_large)
+        spark.sql(f"CREATE VIEW {identifier} AS {rows}")
     else:
         _point(spark, identifier, description, release)
         for part in (base, patches):
@@ -80,6 +81,23 @@ def register(spark: SparkSession, catalog: str, schema: str, name: str, release:
                 _forget(spark, part, describe(spark, part))
 
 
+def stored_versions(spark: SparkSession, base: str, patches: str) -> DataFrame:
+    """The rows of a patched table's two parts, replaced ones included, each with the number of its batch."""
+    with session_settings(spark, listing_settings(spark)):
+        return spark.sql(_stored_rows(base, patches))
+
+
+def current_versions(versions: DataFrame, patches: str, keys: list[list[str]]) -> DataFrame:
+    """What a patched table's view would show if `versions` were all of its `stored_versions`."""
+    spark, name = versions.sparkSession, f"versions_{uuid4().hex}"
+    versions.createTempView(name)
+    try:
+        with session_settings(spark, listing_settings(spark)):
+            return spark.sql(_patched_rows(f"SELECT * FROM {name}", patches, keys, not fits_broadcast(versions)))
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 def _point(spark: SparkSession, identifier: str, description: dict, release: Release) -> None:
     """A table of the same layout is moved in one step, so that its name never fails to resolve."""
     old = registered_release(spark, identifier, description)
@@ -103,14 +121,17 @@ def _forget(spark: SparkSession, identifier: str, description: dict) -> None:
         spark.sql(f"DROP {'VIEW' if description['type'] == 'VIEW' else 'TABLE'} {identifier}")
 
 
-def _patched_rows(base: str, patches: str, keys: list[list[str]], is_large: bool) -> str:
-    """The query for those rows of either table that no later batch has replaced.
+def _stored_rows(base: str, patches: str) -> str:
+    return f"""
+        SELECT *, 0 AS {BATCH} FROM {base}
+        UNION ALL SELECT * EXCEPT ({REPLACES}, {IS_REMOVAL}) FROM {patches} WHERE NOT {IS_REMOVAL}"""
+
+
+def _patched_rows(stored: str, patches: str, keys: list[list[str]], is_large: bool) -> str:
+    """The query for those rows of the query `stored` that no later batch has replaced.
 
     Of a large table only the suspects are compared with the replaced keys, so no other row is ever shuffled.
     """
-    stored = f"""
-        SELECT *, 0 AS {BATCH} FROM {base}
-        UNION ALL SELECT * EXCEPT ({REPLACES}, {IS_REMOVAL}) FROM {patches} WHERE NOT {IS_REMOVAL}"""
     if not is_large:
         return f"SELECT * EXCEPT ({BATCH}) FROM ({stored}) stored {_join_later_batches(patches, keys, 'LEFT ANTI')}"
     marked = _with_suspects(stored, patches, keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.ordering import sort_evenly
 from pitwall.scratch import temporary_folder
 from pitwall.sources import storage
-from pitwall.sources.catalog import BATCH, IS_REMOVAL, REPLACES
+from pitwall.sources.catalog import BATCH, IS_REMOVAL, REPLACES, current_versions, stored_versions
 from pitwall.sources.tables import Table
 
 FOLD_EVERY = 50
@@ -43,6 +43,20 @@ class PatchedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         return self._append(changes)
 
+    def versions(self) -> DataFrame:
+        """All stored rows, replaced ones included, in one plain scan. Pass the ones that matter on to `current`."""
+        if not self.table.release().patches:
+            return self.table.read().withColumn(BATCH, F.lit(0))
+        base, patches = (self.table.sibling(part).identifier for part in ("base", "patches"))
+        return stored_versions(self.table.spark, base, patches)
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """Those of `versions` that the table still shows. If they are many, they are read twice."""
+        release = self.table.release()
+        if not release.patches:
+            return versions.drop(BATCH)
+        return current_versions(versions, self.table.sibling("patches").identifier, release.keys)
+
     def fold(self) -> Table:
         """Rewrite the table with its pending batches, if it has any."""
         return self.table.fold(lambda rows: sort_evenly(rows, self.sorted_by) if self.sorted_by else rows)

@@ -1,16 +1,18 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.snapshot import SCHEMAS, table_path
@@ -64,6 +66,26 @@ def rows_written(folder: Path, job: Callable[[], object]) -> int:
     return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of `job` read from files, by an event log that is kept while it runs."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def values_shuffled(rows: DataFrame, column: str) -> int:
     """How many rows with a `column` pass through shuffles when `rows` is computed."""
 

@@ -11,7 +11,8 @@ from pitwall.plans.bronze import CIRCUIT_COLUMNS, RACE_COLUMNS
 from pitwall.plans.issues import IssueRegister
 from pitwall.plans.silver import enrich, transform_silver
 from pitwall.queries.maintenance import races_compact
-from tests.comparison import assert_matches_sql, bag, rows_written, tuples
+from pitwall.session import session_settings
+from tests.comparison import assert_matches_sql, bag, rows_read, rows_written, tuples
 from tests.rows import day, frame, records, report, result
 
 
@@ -101,6 +102,37 @@ def test_a_small_batch_over_many_seasons_writes_only_the_rows_that_it_changes(sp
     assert bag(folded.read()) == rebuilt and folded.read().dtypes == layout and folded.partition_column() is None
 
 
+@pytest.mark.parametrize(("broadcast_limit", "passes"), [("8k", 1), ("-1", 3)])
+def test_a_refresh_makes_few_passes_over_large_races(spark, layers, races, circuits, broadcast_limit, passes):
+    many = records("race_id race_year circuit_id", *((no, 2001, no % 20_000) for no in range(100_000)))
+    races.overwrite(frame(spark, "races", many).select(*RACE_COLUMNS), "race_year")
+    silver = transform_silver(spark, layers.catalog, layers.bronze, layers.silver)
+    moved = race_updates(spark, (1, day(1), 5, 2002, 6, False))
+    changed = circuit_updates(spark, *((no, day(1), no, no) for no in range(1000)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        read = rows_read(spark, lambda: refresh.refresh_silver(layers, moved, changed))
+    assert read // len(many) == passes
+    assert bag(silver.read()) == bag(enrich(races.read(), circuits.read()))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1k", "-1"])
+def test_a_circuit_change_reaches_repeated_and_unnamed_races_but_no_replaced_one(
+    spark, layers, races, circuits, broadcast_limit
+):
+    odd = [(None, 2001, 7), (None, 2001, 7), (4, None, 7), (5, 1950, 7), (6, 2001, None), (8, 2001, 7)]
+    added = frame(spark, "races", records("race_id race_year circuit_id", *odd))
+    races.append(added.select(*RACE_COLUMNS), "race_year")
+    silver = transform_silver(spark, layers.catalog, layers.bronze, layers.silver)
+    first = race_updates(spark, (1, day(1), 1, 2001, 9, False), *((no, day(1), no, 2005, 7, False) for no in (3, 9, 9)))
+    second = race_updates(spark, *((no, day(2), race, None, None, True) for no, race in enumerate((8, 9, None), 10)))
+    changes = circuit_updates(spark, *[(1, day(2), 7, 800), (2, day(2), None, 5)] * 2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        refresh.refresh_silver(layers, first, circuit_updates(spark))
+        refresh.refresh_silver(layers, second, changes)
+    expected = [(None, 2001, 800), (None, 2001, 800), (2, 2002, 800), (2, 2003, 800), (3, 2005, 800)]
+    assert bag(silver.read().select("race_id", "race_year", "altitude")) == bag(expected)
+
+
 def test_published_gold_states_stay_and_the_last_becomes_gold(spark, layers, races, circuits):
     def publish(updates):
         return refresh.publish_gold_states(layers, races.read(), circuits.read(), updates).read()

@@ -171,6 +171,15 @@ def test_rows_that_an_overfull_filter_suspects_in_vain_are_kept(table, rows, mon
     assert bag(table.read()) == bag([(2, 2001), (3, 2002), (5, None), (8, None), *fresh])
 
 
+@pytest.mark.parametrize("planning", ["spark", "as_if_large"])
+def test_picking_versions_first_gives_the_same_rows_before_and_after_a_fold(request, table, rows, planning):
+    request.getfixturevalue(planning)
+    patched, picked = PatchedTable(table, [["id"]], fold_every=3), "year IS DISTINCT FROM 2002"
+    for batch in (rows((1, 2002), (3, 2001), (6, None)), rows((3, 2003), (6, 2002)), rows((1, 2001))):
+        patched.upsert(batch)
+        assert bag(patched.current(patched.versions().where(picked))) == bag(table.read().where(picked))
+
+
 def test_a_name_that_was_lost_while_it_changed_is_restored_by_the_next_run(spark, layers, table):
     spark.sql(f"DROP TABLE {table.identifier}")
     layers.prepare(spark)
