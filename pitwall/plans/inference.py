discover_landed_tables: find headers without reading the data lines

Symptom: Discovery read each delivered line eight times, twice only to pick out the one header of each file.
Evidence: For 882,860 lines it read 7.01 million rows. The column list and the cell positions each scanned all staged lines for 496 headers, which shared their files with the data.
Fix: First lines are staged in files of their own, without a sort, and a few tasks read just those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 701 -> 637 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.42 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2848 -> 2724 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 21.69 -> 14.66 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 666 -> 592 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.42 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cells import all_cells, is_blank, parse_cell
 from pitwall.operators.sizing import collect_few
 from pitwall.plans.deliveries import cells_by_name
-from pitwall.scratch import stage, temporary_stages
+from pitwall.scratch import stage, stage_apart, temporary_stages
 from pitwall.sources import csv_files, storage
 from pitwall.sources.landing import delivered_path
 from pitwall.sources.tables import Table
@@ -64,7 +64,7 @@ def discover_tables(spark: SparkSession, landing_folder: str, catalog: str, sche
         raise ValueError(f"Some datasets in {landing_folder} would share a table name: {sorted(tables)}")
     for dataset, path in datasets:
         with temporary_stages(spark):
-            if file_counts := _store_dataset(stage(_lines(spark, path)), tables[dataset]):
+            if file_counts := _store_dataset(stage_apart(_lines(spark, path), "is_first"), tables[dataset]):
                 reports.append(_column_report(dataset, tables[dataset].read(), file_counts))
     return reduce(DataFrame.union, reports)
 
@@ -87,7 +87,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _store_dataset(lines: DataFrame, table: Table) -> dict[str, int]:
     """Replace `table` with the typed `lines`, unless they name no column. Returns how many files name each column."""
-    headers = lines.where(F.col("is_first") & ~is_blank("line"))
+    # There is one header per file, too little to give each of them a task.
+    headers = lines.where(F.col("is_first") & ~is_blank("line")).coalesce(table.spark.sparkContext.defaultParallelism)
     mentions = headers.select(F.posexplode(F.array_distinct(all_cells(F.lower("line")))).alias("place", "name"))
     columns = mentions.where("name != ''").groupBy("name").agg(F.avg("place").alias("place"), F.count("*"))
     file_counts = {name: files for name, _, files in collect_few(columns.orderBy("place", "name"), "columns")}

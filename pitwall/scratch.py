@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import on_one_machine
+from pitwall.session import on_one_machine, session_settings
 from pitwall.sources import storage
 
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
@@ -59,6 +59,16 @@ def stage(rows: DataFrame, lasting: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_apart(rows: DataFrame, flag: str) -> DataFrame:
+    """Like `stage`, in separate files by the boolean column `flag`, so that a filter on it reads no other rows."""
+    spark, folder = rows.sparkSession, _stage_folder.get()
+    path = _new_path(folder, "stage") if folder else scratch_path(spark, "stage")
+    # With a file open for each value, tasks needn't sort their rows by it.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        rows.write.parquet(path, partitionBy=flag)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `stage`, for the steps that need the partitions and their row order to stay as they are."""
     context = rows.sparkSession.sparkContext

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import deliveries, inference
 from pitwall.sources.csv_files import CIRCUITS_CSV, RACES_CSV
-from tests.comparison import bag, tuples
+from tests.comparison import bag, rows_read, tuples
 from tests.rows import frame, lines_of, write_files
 
 
@@ -59,3 +59,29 @@ def test_each_landed_dataset_becomes_a_table_with_the_columns_of_all_its_headers
     write_files(Path(layers.landing_folder), {"pit-stops.csv": "lap\n"})
     with pytest.raises(ValueError, match="share a table name"):
         inference.discover_tables(spark, layers.landing_folder, layers.catalog, layers.exploratory)
+
+
+def test_discovery_makes_few_passes_over_the_data_lines(spark, layers):
+    laps = "lap,driver\n" + "".join(f"{no},someone\n" for no in range(2500))
+    folder = write_files(Path(layers.landing_folder), {f"laps/{name}.csv": laps for name in "abcd"})
+    read = rows_read(spark, lambda: inference.discover_tables(spark, folder, layers.catalog, layers.exploratory))
+    assert read // 10_000 == 4
+
+
+@pytest.mark.parametrize("planning", ["spark", "as_if_large"])
+def test_discovery_keeps_repeated_short_and_unnamed_lines(request, spark, layers, planning):
+    request.getfixturevalue(planning)
+    files = {
+        "laps/a.csv": 'lap,,note\n1,x,""\n1,x,""\n\n  \n,,\n2\n',
+        "laps/a.csv%part1": '\n3000000000,x,"wet, then dry"\n',
+        "laps/no header.csv": " \n4,x,y\n",
+        "laps/only header.csv": "LAP,pit\n",
+        "laps/empty.csv": "",
+        "nameless/a.csv": "\n1\n",
+    }
+    folder = write_files(Path(layers.landing_folder), files)
+    assert bag(inference.discover_tables(spark, folder, layers.catalog, layers.exploratory)) == bag(
+        [("laps", "lap", "bigint", 2, 4, 6), ("laps", "note", "string", 1, 1, 6), ("laps", "pit", "string", 1, 0, 6)]
+    )
+    stored = layers.table(spark, layers.exploratory, "laps").read().select("lap", "note")
+    assert bag(stored) == {(1, None): 2, (None, None): 2, (2, None): 1, (3_000_000_000, "wet, then dry"): 1}
