discover_landed_tables: stage a delivery once instead of twice

Symptom: Each dataset was copied to scratch space twice, as lines and again as cells, before its table was written.
Evidence: The second copy took a pass of its own over all 879,357 data lines and wrote 38 MB, only to be read back for the types and for the table.
Fix: Both steps split the staged lines themselves, so the cells are never stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 701 -> 637 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.42 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2848 -> 2724 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 21.69 -> 14.66 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 666 -> 592 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.42 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cells import all_cells, is_blank, parse_cell
 from pitwall.operators.sizing import collect_few
 from pitwall.plans.deliveries import cells_by_name
-from pitwall.scratch import stage, stage_apart, temporary_stages
+from pitwall.scratch import stage_apart, temporary_stages
 from pitwall.sources import csv_files, storage
 from pitwall.sources.landing import delivered_path
 from pitwall.sources.tables import Table
@@ -93,7 +93,8 @@ def _store_dataset(lines: DataFrame, table: Table) -> dict[str, int]:
     columns = mentions.where("name != ''").groupBy("name").agg(F.avg("place").alias("place"), F.count("*"))
     file_counts = {name: files for name, _, files in collect_few(columns.orderBy("place", "name"), "columns")}
     if file_counts:
-        rows = stage(cells_by_name(csv_files.data_lines(lines), headers, list(file_counts)).select("cells"))
+        # Splitting the staged lines for both steps takes about as much CPU as storing their cells, without that copy.
+        rows = cells_by_name(csv_files.data_lines(lines), headers, list(file_counts)).select("cells")
         types = dict(_measured(rows, rows["cells"], (*_NUMBER_TYPES, "date")).drop("value_count").collect())
         values = (parse_cell(rows["cells"][place], types.get(place, "string")) for place in range(len(file_counts)))
         table.overwrite(rows.select(*values).toDF(*file_counts))

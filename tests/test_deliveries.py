@@ -64,7 +64,9 @@ def test_each_landed_dataset_becomes_a_table_with_the_columns_of_all_its_headers
 def test_discovery_makes_few_passes_over_the_data_lines(spark, layers):
     laps = "lap,driver\n" + "".join(f"{no},someone\n" for no in range(2500))
     folder = write_files(Path(layers.landing_folder), {f"laps/{name}.csv": laps for name in "abcd"})
-    read = rows_read(spark, lambda: inference.discover_tables(spark, folder, layers.catalog, layers.exploratory))
+    namespace = layers.catalog, layers.exploratory
+    read = rows_read(spark, lambda: inference.discover_tables(spark, folder, *namespace).collect())
+    # One pass each to stage the lines, find the types, write the table and count its values.
     assert read // 10_000 == 4
 
 
